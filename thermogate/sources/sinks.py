@@ -1,0 +1,67 @@
+"""Parquet, CSV and JSON Lines outputs. Each is a folder of part files; none overwrites an existing path."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from thermogate.execution import shuffle_partitions
+
+# Standard CSV in which quotes, outer white space and all kinds of line break survive a round trip.
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "quoteAll": "true",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS]'Z'"}
+# A part file is hashed whole and a multi-line CSV file cannot be split, so both are kept moderate.
+_PARQUET_ROWS_PER_FILE = 4_000_000
+_CSV_ROWS_PER_FILE = 50_000
+
+
+def in_order(rows: DataFrame, order: Sequence[str], folders: Sequence[str] = ()) -> DataFrame:
+    """Sort for writing, by ranges, so that a large folder is shared between tasks.
+
+    With ``folders`` the cost lies in the number of files, so small partitions are not merged.
+    """
+    if not folders:
+        return rows.orderBy(*order)
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *folders, *order)
+    return ranges.sortWithinPartitions(*folders, *order)
+
+
+def write_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Write Parquet, with one folder per value of ``folders``, and return the written rows."""
+    rows.write.option("maxRecordsPerFile", _PARQUET_ROWS_PER_FILE).partitionBy(*folders).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Write CSV with a header and return the written rows. Empty text reads back as null."""
+    rows.write.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV).partitionBy(*folders).csv(path)
+    return read_csv(rows.sparkSession, path, rows.schema)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read standard CSV with a header, failing on any record that does not fit the schema."""
+    return spark.read.schema(schema).options(mode="FAILFAST", **_CSV).csv(path)
+
+
+def write_json(rows: DataFrame, path: str) -> DataFrame:
+    """Write one JSON object per row and line, and return the written rows."""
+    rows.write.options(**_JSON).json(path)
+    return read_json(rows.sparkSession, path, rows.schema)
+
+
+def append_json(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+    """Add files of JSON Lines to a folder that may already hold some."""
+    rows.write.mode("append").options(**_JSON).partitionBy(*folders).json(path)
+
+
+def read_json(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
+    """Read JSON Lines as written here, failing on any line that does not fit the schema."""
+    return spark.read.schema(schema).options(mode="FAILFAST", **_JSON).json(path)
