@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from thermogate.functions.columns import define
 
 # Below this size a second stage costs more than the idle cores could save.
-_WORTH_SPREADING_BYTES = 1 << 20
+_WORTH_SPREADING_BYTES = 1 << 19
 
 
 def _settings(spark: SparkSession):
@@ -32,25 +32,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the rows are within the size that the session aims at for one shuffle partition."""
-    size = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    limit = rows.sparkSession._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
-    return estimated_bytes(rows) <= limit
-
-
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan has real work to do, but too few bytes for Spark to give every core a split."""
+def is_single_wave(scan: DataFrame) -> bool:
+    """Whether the scan is so short that one heavy split would keep all other cores waiting."""
     spark = scan.sparkSession
-    busy_from = spark.sparkContext.defaultParallelism * _settings(spark).filesOpenCostInBytes()
-    return _WORTH_SPREADING_BYTES <= estimated_bytes(scan) < busy_from
+    wave = spark.sparkContext.defaultParallelism * _settings(spark).filesMaxPartitionBytes()
+    return _WORTH_SPREADING_BYTES <= estimated_bytes(scan) < 2 * wave
 
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal the rows out to all cores if their scan would leave some idle. Large inputs are not shuffled."""
-    if not leaves_cores_idle(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    """Deal the rows out to all cores if they have too few bytes to give each a split. Others are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    too_few = _WORTH_SPREADING_BYTES <= estimated_bytes(rows) < cores * _settings(
+        rows.sparkSession
+    ).filesOpenCostInBytes()
+    return rows.repartition(cores, *by) if too_few else rows
 
 
 def lookup(

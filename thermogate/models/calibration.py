@@ -21,7 +21,9 @@ def fit_calibration(observations: DataFrame, qa_reference: DataFrame) -> DataFra
         .agg(*named(n="count(*)", x="sum(x)", xx="sum(x * x)"))
     )
     pairs = define(observations, y="CAST(temperature_c * 100 AS DECIMAL(8,0))").join(measured, "record_id")
-    sums = pairs.groupBy("sensor_id").agg(*named(pairs="sum(n)", x="sum(x)", xx="sum(xx)", y="sum(n * y)", xy="sum(x * y)"))
+    sums = pairs.groupBy("sensor_id").agg(
+        *named(pairs="sum(n)", x="sum(x)", xx="sum(xx)", y="sum(n * y)", xy="sum(x * y)")
+    )
     return sums.where(f"pairs >= {MIN_PAIRS} AND pairs * xx > x * x").selectExpr(
         "sensor_id",
         "pairs",

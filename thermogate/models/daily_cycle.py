@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from thermogate.execution import lookup
 from thermogate.functions.columns import define, double, named, record, stack
-from thermogate.sources.storage import Keep
+from thermogate.sources.storage import Keep, recompute
 
 _PHASE = "(hour(event_ts) * 60 + minute(event_ts)) * pi() / 720"
 # Added to the diagonal, as if from two readings that show no cycle, so that sparse sites stay solvable.
@@ -23,7 +23,7 @@ def _with_curve(sums: DataFrame) -> DataFrame:
     return define(sums, level_c="(y - sine_c * s - cosine_c * c) / n", mean_c="double(y) / n")
 
 
-def fit(observations: DataFrame, keep: Keep = lambda rows: rows) -> DataFrame:
+def fit(observations: DataFrame, keep: Keep = recompute) -> DataFrame:
     """The model: one row of parameters per sensor, per site and overall, told apart by ``scope``."""
     terms = observations.selectExpr(
         "coalesce(site, '') AS site",
@@ -33,9 +33,14 @@ def fit(observations: DataFrame, keep: Keep = lambda rows: rows) -> DataFrame:
         "temperature_c AS y",
     )
     centered = {
-        a + b: f"CAST(double(sum({a} * {b})) - double(sum({a})) * sum({b}) / count(*) AS DECIMAL(28,6))" for a, b in _PRODUCTS
+        a + b: f"CAST(double(sum({a} * {b})) - double(sum({a})) * sum({b}) / count(*) AS DECIMAL(28,6))"
+        for a, b in _PRODUCTS
     }
-    sensors = keep(terms.groupBy("site", "sensor_id").agg(*named(n="count(*)", **{term: f"sum({term})" for term in "scy"}, **centered)))
+    sensors = keep(
+        terms.groupBy("site", "sensor_id").agg(
+            *named(n="count(*)", **{term: f"sum({term})" for term in "scy"}, **centered)
+        )
+    )
     pooled = sensors.rollup("site").agg(*named(**{term: f"double(sum({term}))" for term in (*"nscy", *_PRODUCTS)}))
     cycles = define(
         pooled,
@@ -61,7 +66,9 @@ def score(observations: DataFrame, model: DataFrame, untrained_c: float = 0.0) -
     fallback = record(**{name: double(overall[name]) for name in _PARAMETERS})
     rows = define(observations, site="coalesce(site, '')")
     for scope, key in (("sensor", "sensor_id"), ("site", "site")):
-        curves = model.where(f"scope = '{scope}'").selectExpr(f"name AS {key}", f"struct({', '.join(_PARAMETERS)}) AS of_{scope}")
+        curves = model.where(f"scope = '{scope}'").selectExpr(
+            f"name AS {key}", f"struct({', '.join(_PARAMETERS)}) AS of_{scope}"
+        )
         rows = lookup(rows, curves, [key], "left", spread_by=["record_id"], salts=32)
     return define(rows, curve=f"coalesce(of_sensor, of_site, {fallback})").selectExpr(
         "record_id",

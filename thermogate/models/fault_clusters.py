@@ -40,7 +40,9 @@ def cluster_sensors(winners: DataFrame, keep: Keep, clusters: int = 5) -> DataFr
     equally noisy. Clusters are numbered from 1 by how troubled they are, the worst first.
     """
     counts = keep(fault_counts(winners))
-    totals = counts.agg(*named(sensors="count(*)", **{fault: f"sum({fault}) / sum(winners)" for fault in FAULTS})).first()
+    totals = counts.agg(
+        *named(sensors="count(*)", **{fault: f"sum({fault}) / sum(winners)" for fault in FAULTS})
+    ).first()
     fleet = {fault: f"{totals[fault] or 0.0!r}D" for fault in FAULTS}
     roots = [f"sqrt(({fault} + {_PRIOR_ROWS} * {fleet[fault]}) / (winners + {_PRIOR_ROWS}))" for fault in FAULTS]
     profiles = define(counts, features=array_to_vector(F.expr(f"array({', '.join(roots)})")))
@@ -48,12 +50,18 @@ def cluster_sensors(winners: DataFrame, keep: Keep, clusters: int = 5) -> DataFr
         assigned = define(profiles, prediction="0")
     else:
         # The seeded start depends on the layout of the rows, so the layout is made a function of the ids.
-        laid_out = profiles.repartition(shuffle_partitions(winners.sparkSession), "sensor_id").sortWithinPartitions("sensor_id")
+        laid_out = profiles.repartition(
+            shuffle_partitions(winners.sparkSession), "sensor_id"
+        ).sortWithinPartitions("sensor_id")
         assigned = KMeans(k=min(clusters, totals.sensors), seed=_SEED, tol=1e-3).fit(laid_out).transform(profiles)
 
-    excess = ", ".join(record(excess=f"sum({fault}) / sum(winners) - {fleet[fault]}", fault=text(fault)) for fault in FAULTS)
+    excess = ", ".join(
+        record(excess=f"sum({fault}) / sum(winners) - {fleet[fault]}", fault=text(fault)) for fault in FAULTS
+    )
     groups = assigned.groupBy("prediction").agg(
-        *named(cluster_sensors="count(*)", trouble=f"sum({' + '.join(FAULTS)}) / sum(winners)", mark=f"greatest({excess})")
+        *named(
+            cluster_sensors="count(*)", trouble=f"sum({' + '.join(FAULTS)}) / sum(winners)", mark=f"greatest({excess})"
+        )
     )
     # One row per cluster, so both the window and the broadcast are bounded by ``clusters``.
     described = groups.selectExpr(

@@ -73,7 +73,9 @@ def evaluate(scores: DataFrame) -> dict:
     levels = (
         scores.selectExpr(
             "quarantined",
-            unfold(record(name=text(name), level=f"round({column}, {_ROC_PLACES})") for name, column in predictors.items()),
+            unfold(
+                record(name=text(name), level=f"round({column}, {_ROC_PLACES})") for name, column in predictors.items()
+            ),
         )
         .groupBy("name", "level")
         .agg(*named(bad="double(count_if(quarantined))", good="double(count_if(NOT quarantined))"))

@@ -72,7 +72,9 @@ def audit_provenance(candidates: DataFrame, rows: DataFrame, manifests: DataFram
         .groupBy("batch_id", *named(source_object="object_uri"))
         .agg(*named(claims="collect_set(struct(sha256, records))"))
     )
-    trusted = lookup(candidates.select("candidate_id", "batch_id"), listed, ["batch_id"], "inner", spread_by=["candidate_id"])
+    trusted = lookup(
+        candidates.select("candidate_id", "batch_id"), listed, ["batch_id"], "inner", spread_by=["candidate_id"]
+    )
     findings = {
         "unknown_object": "claims IS NULL",
         "wrong_digest": "array_contains(claims.sha256, source_sha256) IS NOT TRUE",

@@ -82,7 +82,9 @@ def count_candidates(
 
 
 def gate_on_thresholds(
-    candidates: DataFrame, rows: DataFrame, sensors: DataFrame, qa_reference: DataFrame, contracts: Mapping[int, Contract]
+    candidates: DataFrame, rows: DataFrame, sensors: DataFrame, qa_reference: DataFrame, contracts: Mapping[
+        int, Contract
+    ]
 ) -> DataFrame:
     """Judge each candidate by all eight thresholds of each contract. The rows are counted once for all contracts."""
     if not contracts:
@@ -103,10 +105,14 @@ def gate_on_thresholds(
             failures[metric.rule.rule_id] = f"NOT ({metrics.passes(measured, contract.thresholds)})"
         return all_codes(dict(sorted(failures.items())))
 
-    verdicts = [record(contract_id=f"{key}L", failed_rules=failed_rules(contract)) for key, contract in contracts.items()]
+    verdicts = [
+        record(contract_id=f"{key}L", failed_rules=failed_rules(contract)) for key, contract in contracts.items()
+    ]
     limits = {name: aggregate for aggregate, name in columns.items()}
     return (
         count_candidates(candidates, rows, sensors, qa_reference, limits)
         .selectExpr("candidate_id", unfold(verdicts))
-        .selectExpr("candidate_id", "contract_id", "IF(failed_rules = '', 'PASS', 'REJECT') AS decision", "failed_rules")
+        .selectExpr(
+            "candidate_id", "contract_id", "IF(failed_rules = '', 'PASS', 'REJECT') AS decision", "failed_rules"
+        )
     )

@@ -8,7 +8,7 @@ from thermogate.functions.columns import all_codes, define, named, stack, text
 from thermogate.functions.times import latest_first
 from thermogate.schemas import CATALOG_ENTRY, TABLES
 from thermogate.sources.commits import CommitLog
-from thermogate.sources.sinks import write_table
+from thermogate.sources.formats import write_table
 
 IS_RESTRICTED = "contains(lower(classification), 'restricted')"
 

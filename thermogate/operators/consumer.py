@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
-from thermogate.execution import lookup
 from thermogate.functions.columns import define, first_code, named, record, stack, text, texts
 from thermogate.functions.json_text import variant_number, variant_text, with_json_object
 from thermogate.operators import metrics, qa
@@ -60,7 +59,9 @@ def check_artifacts(objects: DataFrame) -> DataFrame:
 
 def summarize_releases(objects: DataFrame, log: DataFrame) -> DataFrame:
     """One verdict per release, from the log of ``check_artifacts``."""
-    present = objects.where("area = 'release'").selectExpr("batch_id", f"object_key = {text(RELEASE_MANIFEST)} AS is_manifest")
+    present = objects.where("area = 'release'").selectExpr(
+        "batch_id", f"object_key = {text(RELEASE_MANIFEST)} AS is_manifest"
+    )
     releases = (
         stack([present, log.select("batch_id", "object_key", "result")])
         .groupBy("batch_id")
@@ -74,7 +75,9 @@ def summarize_releases(objects: DataFrame, log: DataFrame) -> DataFrame:
             )
         )
     )
-    status = first_code({"NO_MANIFEST": "NOT has_manifest", "BAD_MANIFEST": "listed = 0", "FAIL": "failures > 0"}, "PASS")
+    status = first_code(
+        {"NO_MANIFEST": "NOT has_manifest", "BAD_MANIFEST": "listed = 0", "FAIL": "failures > 0"}, "PASS"
+    )
     return releases.selectExpr("batch_id", f"{status} AS status", "listed", "array_join(failed, ';') AS failed_keys")
 
 
@@ -105,8 +108,9 @@ def check_candidates(
     files = candidates.selectExpr("candidate_id", "folder_uri", "inline(artifacts)").selectExpr(
         "candidate_id", "name", "folder_uri || '/' || name AS artifact_uri", "sha256 AS claimed"
     )
+    unchanged = "(claimed = sha256) IS TRUE"
     hash_checks = {
-        f"{artifact.name.partition('.')[0]}_hash": f"bool_and(IF(name = {text(artifact.name)}, (claimed = sha256) IS TRUE, NULL))"
+        f"{artifact.name.partition('.')[0]}_hash": f"bool_and(IF(name = {text(artifact.name)}, {unchanged}, NULL))"
         for artifact in ARTIFACTS
     }
     hashes = files.join(inventory, "artifact_uri", "left").groupBy("candidate_id").agg(*named(**hash_checks))
@@ -117,7 +121,9 @@ def check_candidates(
         qa.count_confirmed(candidates, rows, qa_reference),
     )
     placed = " + ".join(f"CAST(reconciliation.{artifact.count} AS DECIMAL(20,0))" for artifact in ARTIFACTS)
-    residual = [metrics.passes(metric, contract.thresholds) for metric in metrics.AFTER if metric.rule in _RESIDUAL_RULES]
+    residual = [
+        metrics.passes(metric, contract.thresholds) for metric in metrics.AFTER if metric.rule in _RESIDUAL_RULES
+    ]
     checks = {
         "catalog_count": f"catalogued = {len(DATASETS)}",
         "publication_status": f"publication_status = {text(UNPUBLISHED)}",

@@ -63,5 +63,7 @@ def run_counterexamples(spark: SparkSession, contract: Contract = DEFAULT_CONTRA
     results = []
     for case in CASES:
         found = tuple(row.fate for row in sorted(fates) if row.source_object == case.claim)
-        results.append({"claim": case.claim, "expected": case.expected, "found": found, "holds": found == case.expected})
+        results.append(
+            {"claim": case.claim, "expected": case.expected, "found": found, "holds": found == case.expected}
+        )
     return results

@@ -16,15 +16,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from thermogate.contract import DEFAULT_CONTRACT, SUPPORTED_UNITS, Contract
-from thermogate.execution import lookup
+from thermogate.execution import fits_broadcast, lookup
 from thermogate.functions.columns import all_codes, define, first_code, named, texts
 from thermogate.functions.times import latest_first, parse_utc, seconds_between
 from thermogate.functions.values import finite_number, is_blank, matches_whole, normalized, to_celsius, to_hundredths
 from thermogate.schemas import CURATED, DUPLICATES, PHYSICAL_KEY, PROVENANCE, QUARANTINE
-from thermogate.sources.storage import Keep
+from thermogate.sources.storage import Keep, recompute
 
-# What validation needs to know about a winner.
+# What validation needs to know about a winner, and what a release needs besides.
 OBSERVED_VALUES = ("sensor_id", "event_ts", "celsius", "required_complete", "finite_numeric", "unit_supported")
+RELEASED_VALUES = (*OBSERVED_VALUES, "source_sha256")
 # The rules that a row must pass to compete for its id, by precedence, each with the condition that fails it.
 KEY_RULES = {"PARSE": "NOT parsed", "KEY": "NOT well_formed_id", "INGEST_PARSE": "ingest_ts IS NULL"}
 
@@ -191,7 +192,9 @@ def with_disposition(envelopes: DataFrame) -> DataFrame:
     """Name each envelope's output in ``disposition``, from its screening, ``superseded`` and ``all_reasons``."""
     explained = with_reasons(envelopes, "IF(superseded, NULL, coalesce(key_reasons, all_reasons))")
     return define(
-        explained, disposition=first_code({"duplicates": "superseded", "quarantine": "all_reasons IS NOT NULL"}, "curated")
+        explained, disposition=first_code(
+            {"duplicates": "superseded", "quarantine": "all_reasons IS NOT NULL"}, "curated"
+        )
     )
 
 
@@ -221,29 +224,44 @@ def superseded_versions(envelopes: DataFrame, contract: Contract = DEFAULT_CONTR
     return attach_winners(screened, contested, ["ingest_ts AS winner_ingest_ts"]).where("superseded")
 
 
+def split_envelopes(
+    screened: DataFrame, winners: DataFrame, scope: Sequence[str] = (), keep: Keep = recompute
+) -> Outputs:
+    """The three outputs, given the validated winners with their source digests.
+
+    Curated rows come straight from the winners. The ledgers need payloads, so the envelopes are read
+    once more and meet only the winners that are contested or invalid.
+    """
+    noteworthy = winners.where("versions > 1 OR versions = 1 AND all_reasons IS NOT NULL").selectExpr(
+        *scope, "record_id", *PROVENANCE, "all_reasons", "salts"
+    )
+    if not fits_broadcast(noteworthy):
+        # The estimate is that of all winners. Their real size may still spare the payloads a shuffle.
+        noteworthy = keep(noteworthy)
+    disposed = with_disposition(attach_winners(screened, noteworthy, ["all_reasons"], scope))
+    in_ledgers = [name for name in QUARANTINE | DUPLICATES if name != "reason"]
+    set_aside = keep(disposed.where("disposition != 'curated'").selectExpr(*scope, *in_ledgers, "disposition"))
+    return Outputs(
+        curated=as_curated(winners.where("all_reasons IS NULL"), scope),
+        quarantine=as_quarantine(set_aside.where("disposition = 'quarantine'"), scope),
+        duplicates=as_duplicates(set_aside.where("disposition = 'duplicates'"), scope),
+    )
+
+
 def curate(
     envelopes: DataFrame,
     sensors: DataFrame,
     contract: Contract = DEFAULT_CONTRACT,
     scope: Sequence[str] = (),
-    keep: Keep = lambda rows: rows,
+    keep: Keep = recompute,
 ) -> Outputs:
     """Split the envelopes into the three outputs.
 
-    ``keep`` is applied to the two results that several outputs share. Pass that of
-    ``storage.scratch`` when more than one output is used, so that each is computed once.
+    ``keep`` is applied to the results that several outputs share. Pass that of ``storage.scratch``
+    when more than one output is used, so that each is computed once.
     """
     screened = screen_keys(envelopes, contract)
-    judged = validate(select_winners(screened, [*OBSERVED_VALUES, "source_sha256"], scope), sensors, contract, scope)
+    judged = validate(select_winners(screened, RELEASED_VALUES, scope), sensors, contract, scope)
     values = ("record_id", "sensor_id", "site", "event_ts", "ingest_ts", "temperature_c", "is_late")
     winners = keep(judged.selectExpr(*scope, *values, *PROVENANCE, "all_reasons", "versions", "salts"))
-
-    noteworthy = winners.where("versions > 1 OR all_reasons IS NOT NULL")
-    disposed = with_disposition(attach_winners(screened, noteworthy, ["all_reasons"], scope))
-    in_ledgers = [name for name in QUARANTINE | DUPLICATES if name != "reason"]
-    set_aside = keep(disposed.where("disposition != 'curated'").selectExpr(*scope, *in_ledgers, "disposition"))
-    return Outputs(
-        curated=as_curated(winners.where("all_reasons IS NULL"), scope),
-        quarantine=as_quarantine(set_aside.where("disposition = 'quarantine'"), scope),
-        duplicates=as_duplicates(set_aside.where("disposition = 'duplicates'"), scope),
-    )
+    return split_envelopes(screened, winners, scope, keep)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from thermogate.execution import first_per_group
-from thermogate.functions.columns import define, named, record, stack, text, texts, unfold
+from thermogate.functions.columns import define, named, record, stack, text, unfold
 from thermogate.operators.curation import attach_winners
 from thermogate.schemas import PHYSICAL_KEY
 
@@ -24,27 +24,37 @@ DEFECTS = {
     "REFERENCE": ("UNKNOWN_SENSOR", "Deterministic winners W"),
     "LATE": ("LATE_RETAINED", "Chronologically valid winners W"),
 }
-# Findings that do not make a row invalid.
-NOTICES = ("DUPLICATE_VERSION", "LATE_RETAINED")
 
 _IDENTITY = (*PHYSICAL_KEY, "record_id", "sensor_id")
 
 
-def list_defects(screened: DataFrame, winners: DataFrame) -> DataFrame:
-    """One row per envelope and defect code, from the screened envelopes and their validated winners."""
-    contested = winners.where("versions > 1")
-    of_others = attach_winners(screened, contested).selectExpr(
-        *_IDENTITY, "IF(superseded, 'SUPERSEDED', substring_index(key_reasons, ';', 1)) AS reasons"
-    )
-    of_winners = winners.selectExpr(*_IDENTITY, "IF(is_late, concat_ws(';', all_reasons, 'LATE'), all_reasons) AS reasons")
-    codes = ", ".join(
-        f"{text(reason)}, {record(code=text(code), population=text(population))}"
+def _with_defects(rows: DataFrame, reasons: str) -> DataFrame:
+    """One row per ';'-joined reason, with its ``defect_code`` and ``population``."""
+    known = ", ".join(
+        f"{text(reason)}, {record(defect_code=text(code), population=text(population))}"
         for reason, (code, population) in DEFECTS.items()
     )
-    findings = stack([of_others, of_winners]).selectExpr(*_IDENTITY, "explode(split(reasons, ';')) AS reason")
-    return define(findings, defect=f"map({codes})[reason]").selectExpr(
-        "defect.code AS defect_code", *PHYSICAL_KEY, "defect.population", "record_id", "sensor_id"
+    findings = rows.selectExpr("*", f"explode(split({reasons}, ';')) AS reason")
+    return define(findings, defect=f"map({known})[reason]").selectExpr("*", "defect.*")
+
+
+def list_defects(screened: DataFrame, winners: DataFrame) -> DataFrame:
+    """One row per envelope and defect code, from the screened envelopes and their validated winners.
+
+    An ineligible envelope is reported under its primary reason only.
+    """
+    noteworthy = define(
+        winners.where("versions > 1 OR is_late OR NOT valid"),
+        findings="IF(is_late, concat_ws(';', all_reasons, 'LATE'), all_reasons)",
     )
+    reasons = "IF(superseded, 'SUPERSEDED', coalesce(substring_index(key_reasons, ';', 1), findings))"
+    found = _with_defects(attach_winners(screened, noteworthy, ["findings"]), reasons)
+    return found.selectExpr("defect_code", *PHYSICAL_KEY, "population", "record_id", "sensor_id")
+
+
+def count_defects(defects: DataFrame) -> DataFrame:
+    """The number of rows of each code that occurs."""
+    return defects.groupBy("defect_code", "population").agg(*named(defect_count="count(*)"))
 
 
 def sample_defects(defects: DataFrame, size: int = 5) -> DataFrame:
@@ -54,12 +64,12 @@ def sample_defects(defects: DataFrame, size: int = 5) -> DataFrame:
     )
 
 
-def most_frequent_defects(defects: DataFrame, top: int = 3) -> DataFrame:
-    """The ``top`` codes of invalid rows by count, each with its first row as an example."""
+def most_frequent_defects(rejected: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` codes among ``intake_quality.rejections``, each with its first row as an example."""
     counted = (
-        defects.where(f"defect_code NOT IN ({texts(NOTICES)})")
+        _with_defects(rejected, "IF(eligible, reasons, substring_index(reasons, ';', 1))")
         .groupBy("defect_code")
-        .agg(*named(defect_count="count(*)", example="min(struct(source_object, source_row))"))
+        .agg(*named(defect_count="sum(records)", example="min(example)"))
     )
     # The window sees one row per code.
     return counted.selectExpr(

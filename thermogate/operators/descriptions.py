@@ -39,7 +39,11 @@ class Dataset:
 
 DATASETS = {
     "source_a": Dataset(
-        "Observations delivered as CSV", "Input to curation", "restricted-raw", "Curation and investigation", "raw_source"
+        "Observations delivered as CSV",
+        "Input to curation",
+        "restricted-raw",
+        "Curation and investigation",
+        "raw_source",
     ),
     "source_b": Dataset(
         "Observations delivered as JSON Lines",
@@ -55,7 +59,9 @@ DATASETS = {
         "Evaluation only, never repair",
         "raw_source",
     ),
-    "registry": Dataset("Sensor registry", "Known sensors and their sites", "internal", "Curation and analysis", "raw_source"),
+    "registry": Dataset(
+        "Sensor registry", "Known sensors and their sites", "internal", "Curation and analysis", "raw_source"
+    ),
     CURATED_FILE.dataset_id: Dataset(
         "Curated observations",
         "One valid Celsius observation per record id",

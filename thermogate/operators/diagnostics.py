@@ -60,7 +60,9 @@ def reporting_gaps(winners: DataFrame, longer_than_seconds: int = 21600) -> Data
     most one row per second and is reduced to one summary; only summaries are ordered per sensor.
     A sensor with most of the rows therefore loads no task more than any other.
     """
-    moments = winners.groupBy("sensor_id", "event_ts").agg(*named(curated="bool_or(valid)", invalid="count_if(NOT valid)"))
+    moments = winners.groupBy("sensor_id", "event_ts").agg(
+        *named(curated="bool_or(valid)", invalid="count_if(NOT valid)")
+    )
     in_slot = "OVER (PARTITION BY sensor_id, slot)"
     slotted = define(
         moments.where("sensor_id IS NOT NULL AND event_ts IS NOT NULL"),

@@ -4,18 +4,25 @@ import hashlib
 from collections.abc import Iterator, Sequence
 from functools import cache
 from importlib import resources
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogate.execution import fits_one_task, shuffle_partitions
+from thermogate.execution import lookup, shuffle_partitions
 from thermogate.functions.columns import named, stack, text
 from thermogate.functions.times import format_utc
-from thermogate.schemas import CURATED
+from thermogate.schemas import CURATED, PHYSICAL_KEY
+from thermogate.sources.formats import read_files
+from thermogate.sources.storage import materialize
 
 EMPTY_SHA256 = hashlib.sha256().hexdigest()
 
+# About 10 MB of text.
+_ROWS_IN_MEMORY = 50_000
+
 
 def multiset_digest(columns: Sequence[str]) -> str:
     """An aggregate of 64 hex digits that changes if a row is changed, added, repeated or lost.
@@ -40,8 +47,7 @@ def fingerprints(**tables: DataFrame) -> dict[str, dict]:
 
 def part_files(spark: SparkSession, *folders: str) -> DataFrame:
     """The ``path``, size in ``bytes`` and ``sha256`` of every data file below the folders, hashed by the executors."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(folders))
-    return files.selectExpr("path", "length AS bytes", "sha2(content, 256) AS sha256")
+    return read_files(spark, *folders).selectExpr("path", "length AS bytes", "sha2(content, 256) AS sha256")
 
 
 def summarize_files(files: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -55,58 +61,65 @@ def _canonical_lines(rows: DataFrame, key: str) -> DataFrame:
         f"coalesce({format_utc(name) if kind == 'timestamp_ntz' else f'string({name})'}, '')"
         for name, kind in CURATED.items()
     )
-    return rows.selectExpr(key, f"binary(concat_ws('|', {cells})) AS text", "1L AS lines")
+    return rows.selectExpr(key, f"binary(concat_ws('|', {cells})) AS text")
+
+
+def _hash_in_memory(lines: DataFrame, key: str) -> DataFrame:
+    whole_text = r"array_join(sort_array(collect_list(string(text))), '\n')"
+    return lines.repartition(key).groupBy(key).agg(*named(row_count="count(*)", digest=f"sha2({whole_text}, 256)"))
 
 
-def _presort(lines: DataFrame, key: str) -> DataFrame:
-    """Sort the lines on all executors and join them into blocks, so that the hashing task only orders blocks."""
+def _sorted_blocks(lines: DataFrame, key: str) -> DataFrame:
+    """Sort the lines on all executors and join them into blocks, whose ``position`` gives their order."""
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = pc.run_end_encode(batch.column(key))
             blocks = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch.column("text"))
             joined = pc.binary_join(blocks, pa.scalar(b"\n", batch.column("text").type))
-            yield pa.record_batch([runs.values, joined, blocks.value_lengths().cast(pa.int64())], batch.schema)
+            yield pa.record_batch({key: runs.values, "text": joined, "lines": blocks.value_lengths()})
 
     ranges = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), key, "text")
-    blocks = ranges.sortWithinPartitions(key, "text").mapInArrow(join_runs, lines.schema)
+    blocks = ranges.sortWithinPartitions(key, "text").mapInArrow(join_runs, f"{lines.schema.toDDL()}, lines int")
     return blocks.selectExpr("*", "monotonically_increasing_id() AS position")
 
 
-def content_digests(rows: DataFrame, key: str = "candidate_id") -> DataFrame:
+def _hash_streaming(lines: DataFrame, key: str) -> DataFrame:
+    def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (block for batch in batches for block in batch.to_pylist())
+        for value, run in groupby(blocks, itemgetter(key)):
+            hasher, count = hashlib.sha256(), 0
+            for block in run:
+                hasher.update(b"\n" if count else b"")
+                hasher.update(block["text"])
+                count += block["lines"]
+            yield pa.record_batch({key: [value], "row_count": [count], "digest": [hasher.hexdigest()]})
+
+    ordered = _sorted_blocks(lines, key).repartition(key).sortWithinPartitions(key, "position")
+    return ordered.mapInArrow(hash_blocks, f"{key} {dict(lines.dtypes)[key]}, row_count bigint, digest string")
+
+
+def content_digests(
+    rows: DataFrame, key: str = "candidate_id", sizes: DataFrame | None = None, rows_in_memory: int = _ROWS_IN_MEMORY
+) -> DataFrame:
     """Per ``key``, the ``row_count`` and the SHA-256 ``digest`` of its release rows as sorted lines of text.
 
-    SHA-256 is sequential by design, so the last step has to stream a key's text through one task,
-    which it does in constant memory. Beyond the size of one shuffle partition, formatting and
-    sorting, by far the larger cost, are spread over the cluster first.
+    A key with up to ``rows_in_memory`` rows is hashed by one aggregate. A larger one is formatted and
+    sorted across the cluster; only the hashing, which SHA-256 makes sequential, streams its finished
+    text through one task, in constant memory. The rows are counted at once to tell the two apart,
+    unless ``sizes`` already has a rough ``row_count`` per key.
     """
-
-    def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_key, hasher, count, schema = None, None, 0, None
-        for batch in batches:
-            schema = pa.schema([(key, batch.column(key).type), ("row_count", pa.int64()), ("digest", pa.string())])
-            runs = pc.run_end_encode(batch.column(key))
-            texts, lines = batch.column("text").to_numpy(zero_copy_only=False), batch.column("lines").to_numpy()
-            finished, start = [], 0
-            for run_key, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-                if hasher and run_key == open_key:
-                    hasher.update(b"\n")
-                else:
-                    if hasher:
-                        finished.append((open_key, count, hasher.hexdigest()))
-                    open_key, hasher, count = run_key, hashlib.sha256(), 0
-                hasher.update(b"\n".join(texts[start:end]))
-                count += int(lines[start:end].sum())
-                start = end
-            if finished:
-                yield pa.record_batch(list(zip(*finished)), schema)
-        if hasher:
-            yield pa.record_batch([[open_key], [count], [hasher.hexdigest()]], schema)
-
-    lines = _canonical_lines(rows, key)
-    pieces, order = (lines, "text") if fits_one_task(rows) else (_presort(lines, key), "position")
-    result = f"{key} {rows.schema[key].dataType.simpleString()}, row_count bigint, digest string"
-    return pieces.repartition(key).sortWithinPartitions(key, order).mapInArrow(hash_runs, result)
+    if sizes is None:
+        sizes = rows.groupBy(key).agg(*named(row_count="count(*)"))
+    large = sizes.where(f"row_count > {rows_in_memory}").select(key)
+    if large.isEmpty():
+        return _hash_in_memory(_canonical_lines(rows, key), key)
+    large = materialize(large, "large-keys")
+    of_small, of_large = (
+        _canonical_lines(lookup(rows, large, [key], how, spread_by=["record_id", *PHYSICAL_KEY]), key)
+        for how in ("left_anti", "left_semi")
+    )
+    return stack([_hash_in_memory(of_small, key), _hash_streaming(of_large, key)])
 
 
 @cache

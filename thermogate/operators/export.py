@@ -14,7 +14,7 @@ from thermogate.operators import checks
 from thermogate.operators.curation import Outputs, curate
 from thermogate.operators.digests import EMPTY_SHA256, code_sha256, part_files, summarize_files
 from thermogate.schemas import PHYSICAL_KEY
-from thermogate.sources.sinks import in_order, write_csv, write_table
+from thermogate.sources.formats import in_order, write_csv, write_table
 from thermogate.sources.storage import scratch, write_document
 
 UNPUBLISHED = "LOCAL_CANDIDATE_NOT_PUBLISHED"
@@ -37,9 +37,15 @@ class Artifact:
         return writer(in_order(rows, self.order, scope), f"{folder}/{self.name}", scope)
 
 
-CURATED_FILE = Artifact("curated.parquet", "parquet", "analyst-release", ("record_id",), "curated_candidate", "n_curated")
-QUARANTINE_FILE = Artifact("quarantine.csv", "csv", "restricted-staging", (*PHYSICAL_KEY,), "quarantine", "n_quarantine")
-DUPLICATES_FILE = Artifact("duplicates.csv", "csv", "restricted-staging", (*PHYSICAL_KEY,), "duplicates", "n_duplicates")
+CURATED_FILE = Artifact(
+    "curated.parquet", "parquet", "analyst-release", ("record_id",), "curated_candidate", "n_curated"
+)
+QUARANTINE_FILE = Artifact(
+    "quarantine.csv", "csv", "restricted-staging", (*PHYSICAL_KEY,), "quarantine", "n_quarantine"
+)
+DUPLICATES_FILE = Artifact(
+    "duplicates.csv", "csv", "restricted-staging", (*PHYSICAL_KEY,), "duplicates", "n_duplicates"
+)
 ARTIFACTS = (CURATED_FILE, QUARANTINE_FILE, DUPLICATES_FILE)
 
 
@@ -58,15 +64,18 @@ class Candidate:
         return self
 
 
+def write_artifacts(outputs: Outputs, folder: str, scope: Sequence[str] = ()) -> Outputs:
+    """Write the three outputs into ``folder`` and return them as read back."""
+    writes = (partial(artifact.write, rows, folder, scope) for artifact, rows in zip(ARTIFACTS, outputs))
+    return Outputs(*concurrently(outputs.curated.sparkSession, *writes))
+
+
 def write_outputs(
-    envelopes: DataFrame, sensors: DataFrame, folder: str, contract: Contract = DEFAULT_CONTRACT, scope: Sequence[str] = ()
+    envelopes: DataFrame, sensors: DataFrame, folder: str, contract: Contract = DEFAULT_CONTRACT
 ) -> Outputs:
-    """Curate, write the three artifacts into ``folder`` and return them as read back."""
-    spark = envelopes.sparkSession
-    with scratch(spark) as keep:
-        outputs = curate(envelopes, sensors, contract, scope, keep)
-        writes = (partial(artifact.write, rows, folder, scope) for artifact, rows in zip(ARTIFACTS, outputs))
-        return Outputs(*concurrently(spark, *writes))
+    """Curate, and then ``write_artifacts``."""
+    with scratch(envelopes.sparkSession) as keep:
+        return write_artifacts(curate(envelopes, sensors, contract, keep=keep), folder)
 
 
 def measure_artifacts(spark: SparkSession, folder: str, per_batch: bool = False) -> DataFrame:
@@ -91,7 +100,9 @@ def _reconcile(conservation: DataFrame) -> dict:
     }
 
 
-def export_candidate(envelopes: DataFrame, sensors: DataFrame, folder: str, contract: Contract = DEFAULT_CONTRACT) -> Candidate:
+def export_candidate(
+    envelopes: DataFrame, sensors: DataFrame, folder: str, contract: Contract = DEFAULT_CONTRACT
+) -> Candidate:
     """Write the artifacts, reconcile what was written with the envelopes, and write the manifest last."""
     spark = envelopes.sparkSession
     written = write_outputs(envelopes, sensors, folder, contract)

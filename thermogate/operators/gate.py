@@ -28,9 +28,10 @@ STATISTICS = (
     "qa_coverage",
     "qa_agreement",
 )
+DIGEST_OK = "digest <=> content_sha256"
 # The reasons to reject that do not lie in the rows' content, each with the condition that raises it.
 EVIDENCE_RULES = {
-    "INTEGRITY": "digest_ok IS NOT TRUE",
+    "INTEGRITY": f"NOT {DIGEST_OK}",
     "METADATA": "(catalog_valid AND lowest_claim = row_count AND highest_claim = row_count) IS NOT TRUE",
     "INPUT_INTEGRITY": "sources_intact IS NOT TRUE",
     "LINEAGE": "outputs_recorded IS NOT TRUE",
@@ -38,18 +39,24 @@ EVIDENCE_RULES = {
 
 
 @dataclass(frozen=True)
-class Submissions:
-    """Candidates and the evidence about them. Each field is named after the table whose columns it has."""
+class Evidence:
+    """Candidates and what is on record about them. Each field is named after the table whose columns it has."""
 
     candidate_manifests: DataFrame
-    candidate_rows: DataFrame
-    qa_reference: DataFrame
     catalog_entries: DataFrame
     lineage_events: DataFrame
     trusted_manifests: DataFrame
     artifact_inventory: DataFrame
 
 
+@dataclass(frozen=True)
+class Submissions(Evidence):
+    """The evidence together with the candidates' rows and their batches' reference measurements."""
+
+    candidate_rows: DataFrame
+    qa_reference: DataFrame
+
+
 def content_rules(contract: Contract) -> dict[str, str]:
     """The reasons to reject that ``content_statistics`` can give, each with the condition that raises it."""
     return {
@@ -91,14 +98,16 @@ def content_statistics(
     return statistics.selectExpr("candidate_id", *STATISTICS)
 
 
-def verify_digests(candidates: DataFrame, digests: DataFrame) -> DataFrame:
-    """Compare each candidate's claimed digest with the one that ``content_digests`` found for its rows."""
-    found = define(
-        candidates.join(digests, "candidate_id", "left"),
-        row_count="coalesce(row_count, 0L)",
-        digest=f"coalesce(digest, {text(EMPTY_SHA256)})",
-    )
-    return found.selectExpr("candidate_id", "batch_id", "row_count", "digest", "digest <=> content_sha256 AS digest_ok")
+def with_digests(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the ``row_count`` and ``digest`` that each candidate's rows really have."""
+    found = candidates.join(content_digests(rows), "candidate_id", "left")
+    return define(found, row_count="coalesce(row_count, 0L)", digest=f"coalesce(digest, {text(EMPTY_SHA256)})")
+
+
+def measure(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame, contract: Contract) -> DataFrame:
+    """All that the gate needs to know about the rows: per candidate, the ``STATISTICS`` and the ``digest``."""
+    digests = with_digests(candidates, rows).select("candidate_id", "digest")
+    return content_statistics(candidates, rows, qa_reference, contract).join(digests, "candidate_id")
 
 
 def decide(facts: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -106,29 +115,30 @@ def decide(facts: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return define(facts, reasons=all_codes(dict(sorted(rules.items()))), decision="IF(reasons = '', 'PASS', 'REJECT')")
 
 
-def judge(submissions: Submissions, contract: Contract = DEFAULT_CONTRACT, digests: DataFrame | None = None) -> DataFrame:
-    """One decision per candidate, with reasons, recomputed digest and statistics.
+def judge(submissions: Submissions, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """One decision per candidate, with reasons, recomputed digest and statistics."""
+    measured = measure(submissions.candidate_manifests, submissions.candidate_rows, submissions.qa_reference, contract)
+    return weigh(measured, submissions, contract)
 
-    Every kind of evidence is reduced to one row per candidate or batch before any of them meet.
-    ``digests`` may pass in the rows' ``content_digests`` where they have been computed already.
-    """
-    candidates, rows = submissions.candidate_manifests, submissions.candidate_rows
-    integrity = verify_digests(candidates, content_digests(rows) if digests is None else digests).drop("row_count")
+
+def weigh(measured: DataFrame, evidence: Evidence, contract: Contract) -> DataFrame:
+    """Decide on measured candidates. Each kind of evidence is reduced to one row per key before any of them meet."""
+    candidates = evidence.candidate_manifests
     sources = (
-        check_archived_sources(submissions.trusted_manifests, submissions.artifact_inventory)
+        check_archived_sources(evidence.trusted_manifests, evidence.artifact_inventory)
         .groupBy("batch_id")
         .agg(*named(sources_intact="bool_and(intact)"))
     )
     claim = f"IF(dataset_id = {text(CURATED_FILE.dataset_id)}, row_count, NULL)"
     catalogs = (
-        catalog.validate_entries(submissions.catalog_entries)
+        catalog.validate_entries(evidence.catalog_entries)
         .groupBy("candidate_id")
         .agg(*named(catalog_valid="bool_and(valid)", lowest_claim=f"min({claim})", highest_claim=f"max({claim})"))
     )
-    recorded = lineage.check_required_outputs(candidates, submissions.lineage_events)
+    recorded = lineage.check_required_outputs(candidates, evidence.lineage_events)
     facts = (
-        lookup(integrity, sources, ["batch_id"], "left", spread_by=["candidate_id"])
-        .join(content_statistics(candidates, rows, submissions.qa_reference, contract), "candidate_id")
+        lookup(candidates, sources, ["batch_id"], "left", spread_by=["candidate_id"])
+        .join(measured, "candidate_id")
         .join(catalogs, "candidate_id", "left")
         .join(recorded.selectExpr("candidate_id", "ok AS outputs_recorded"), "candidate_id", "left")
     )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from thermogate.execution import fits_broadcast, lookup
+from thermogate.execution import concurrently, fits_broadcast, lookup
 from thermogate.functions.columns import define, named, stack
-from thermogate.sources.sinks import write_table
+from thermogate.sources.formats import write_table
 from thermogate.sources.storage import work_folder
 
 # On a small graph a job's fixed cost dominates, so several moves share one job.
@@ -30,7 +30,12 @@ def shortest_paths(origins: DataFrame, edges: DataFrame, nearest_only: bool = Fa
     # Every node also gets a free step to itself, so that one join both extends a path and keeps it.
     onward = edges.selectExpr("tail AS node", "head", "length", "1 AS move")
     staying = edges.selectExpr("head AS node", "head", "0 AS length", "0 AS move")
-    steps = write_table(stack([onward, staying]).distinct(), f"{folder}/steps")
+    start = origins.selectExpr("origin", "origin AS node", "0 AS hops", "0 AS moves")
+    steps, frontier = concurrently(
+        origins.sparkSession,
+        lambda: write_table(stack([onward, staying]).distinct(), f"{folder}/steps"),
+        lambda: write_table(start.distinct(), f"{folder}/found-0"),
+    )
     small = fits_broadcast(steps)
     stride = _MOVES_PER_JOB_ON_SMALL_GRAPHS if small else 1
 
@@ -41,9 +46,7 @@ def shortest_paths(origins: DataFrame, edges: DataFrame, nearest_only: bool = Fa
             joined = lookup(steps.where("move = 1"), paths, ["node"], "inner", spread_by=["head"], salts=4)
         return best(joined.selectExpr("origin", "head AS node", "hops + length AS hops", "moves + move AS moves"))
 
-    start = origins.selectExpr("origin", "origin AS node", "0 AS hops", "0 AS moves").distinct()
-    found = [write_table(start, f"{folder}/found-0")]
-    frontier = found[0]
+    found = [frontier]
     while not frontier.isEmpty():
         reached = define(frontier, moves="0")
         for _ in range(stride):

@@ -20,7 +20,7 @@ from thermogate.functions.values import normalized
 from thermogate.operators import curation
 from thermogate.schemas import CURATED, PHYSICAL_KEY, PROVENANCE, QUARANTINE, WINNER_PROVENANCE
 from thermogate.sources.commits import CommitLog
-from thermogate.sources.sinks import write_table
+from thermogate.sources.formats import write_table
 
 _LEDGER = {
     **QUARANTINE,
@@ -36,6 +36,7 @@ _LEDGER = {
     "disposition": "string",
 }
 _WITHDRAWN = {**PHYSICAL_KEY, "revision": "bigint"}
+_WINNER = "struct(winner_source_object, winner_source_row)"
 
 
 class CurationStore:
@@ -81,9 +82,7 @@ class CurationStore:
         contested = curation.group_versions(contenders, ["source_sha256"]).where("versions > 1")
         versions = stack([curation.validate(screened, sensors, contract), rivals])
         settled = curation.with_disposition(curation.attach_winners(versions, contested))
-        changed = settled.where(
-            "replaces IS NULL OR superseded AND NOT former_winner <=> struct(winner_source_object, winner_source_row)"
-        )
+        changed = settled.where(f"replaces IS NULL OR (superseded AND NOT former_winner <=> {_WINNER})")
         with log.append(epoch) as folder:
             self._write(changed, folder)
 
@@ -94,13 +93,17 @@ class CurationStore:
             self._write(current, folder)
 
     def _ledger(self) -> DataFrame:
-        return self._log.read("ledger", _LEDGER).join(self._log.read("withdrawn", _WITHDRAWN), list(_WITHDRAWN), "left_anti")
+        return self._log.read("ledger", _LEDGER).join(
+            self._log.read("withdrawn", _WITHDRAWN), list(_WITHDRAWN), "left_anti"
+        )
 
     def _not_stored(self, envelopes: DataFrame) -> DataFrame:
         if self.is_new:
             return envelopes
         objects = envelopes.select("source_object").distinct()
-        stored = lookup(self._log.read("ledger", PHYSICAL_KEY), objects, ["source_object"], "left_semi", spread_by=["source_row"])
+        stored = lookup(
+            self._log.read("ledger", PHYSICAL_KEY), objects, ["source_object"], "left_semi", spread_by=["source_row"]
+        )
         return envelopes.join(stored, list(PHYSICAL_KEY), "left_anti")
 
     def _rivals(self, envelopes: DataFrame) -> DataFrame:
@@ -108,9 +111,8 @@ class CurationStore:
         eligible = self._log.read("ledger", _LEDGER).where("key_reasons IS NULL")
         written = lookup(eligible, ids, ["record_id"], "left_semi", spread_by=PHYSICAL_KEY)
         current = written.join(self._log.read("withdrawn", _WITHDRAWN), list(_WITHDRAWN), "left_anti")
-        return define(
-            current, eligible="true", replaces="revision", former_winner="struct(winner_source_object, winner_source_row)"
-        ).drop(*WINNER_PROVENANCE, "disposition")
+        reopened = define(current, eligible="true", replaces="revision", former_winner=_WINNER)
+        return reopened.drop(*WINNER_PROVENANCE, "disposition")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         stamped = define(rows, revision=f"{self._log.number + 1}L").selectExpr(*_LEDGER)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
-from thermogate.functions.columns import define, named, ratio, record, stack, text, unfold
-from thermogate.operators.curation import group_versions, judge_winners, screen_keys, validate, with_reasons
+from thermogate.functions.columns import define, named, ratio, record, text, unfold
+from thermogate.operators.curation import OBSERVED_VALUES, group_versions, screen_keys, validate, with_reasons
 
 # The level of each scorecard breakdown, with the expression that gives a winner's scope there.
 SCORECARD_LEVELS = {
@@ -22,11 +22,12 @@ def _total(expression: str) -> str:
     return f"coalesce(sum({expression}), 0L)"
 
 
-def tally_ids(screened: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def tally_ids(screened: DataFrame, carry: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """``group_versions`` with counts that account for every envelope, eligible or not."""
     return group_versions(
         screened,
-        scope=scope,
+        carry,
+        scope,
         envelopes="count(*)",
         parsed_envelopes="count_if(parsed)",
         incomplete_envelopes="count_if(parsed AND NOT required_complete)",
@@ -51,14 +52,12 @@ def populations(contract: Contract) -> dict[str, str]:
 
 def count_populations(envelopes: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """One row with the size of each cohort. Needs no registry."""
-    return tally_ids(screen_keys(envelopes, contract)).agg(*named(**populations(contract)))
+    return tally_ids(screen_keys(envelopes, contract), ["event_ts"]).agg(*named(**populations(contract)))
 
 
-def judge_ids(
-    envelopes: DataFrame, sensors: DataFrame, contract: Contract = DEFAULT_CONTRACT, scope: Sequence[str] = ()
-) -> DataFrame:
+def judge_ids(envelopes: DataFrame, sensors: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """``tally_ids`` with each winner validated. All flags are false for an id without a winner."""
-    return validate(tally_ids(screen_keys(envelopes, contract), scope), sensors, contract, scope)
+    return validate(tally_ids(screen_keys(envelopes, contract), OBSERVED_VALUES), sensors, contract)
 
 
 def count_intake(judged_ids: DataFrame, contract: Contract = DEFAULT_CONTRACT, by: Sequence[str] = ()) -> DataFrame:
@@ -95,11 +94,33 @@ def summarize_dispositions(counts: DataFrame) -> DataFrame:
     )
 
 
-def count_quarantine_reasons(envelopes: DataFrame, sensors: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
-    """Count the quarantine by combination of failed rules, without building the ledger itself."""
-    ineligible = screen_keys(envelopes, contract).selectExpr("key_reasons AS reasons")
-    winners = judge_winners(envelopes, sensors, contract).selectExpr("all_reasons AS reasons")
-    counted = stack([ineligible, winners]).groupBy("reasons").agg(*named(records="count(reasons)")).where("records > 0")
+def rejections(envelopes: DataFrame, sensors: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """The quarantine in short, from one scan: groups of ``records`` with their ``reasons`` and first ``example``.
+
+    Each invalid winner is a group of one. The ineligible envelopes form one group per set of reasons.
+    """
+    screened = define(screen_keys(envelopes, contract), record_id="IF(eligible, record_id, NULL)")
+    physical_key = "struct(source_object, source_row)"
+    groups = group_versions(
+        screened, scope=[
+            "key_reasons"
+        ], envelopes="count(*)", first_ineligible=f"min(IF(eligible, NULL, {physical_key}))"
+    )
+    return (
+        validate(groups, sensors, contract)
+        .where("NOT valid")
+        .selectExpr(
+            "key_reasons IS NULL AS eligible",
+            "coalesce(key_reasons, all_reasons) AS reasons",
+            "IF(eligible, 1L, envelopes) AS records",
+            f"coalesce(first_ineligible, {physical_key}) AS example",
+        )
+    )
+
+
+def count_quarantine_reasons(rejected: DataFrame) -> DataFrame:
+    """Count the ``rejections`` by the combination of rules that they fail."""
+    counted = rejected.groupBy("reasons").agg(*named(records="sum(records)"))
     # The windows see one row per combination of the ten rules, whatever the size of the intake.
     return with_reasons(counted, "reasons").selectExpr(
         "all_reasons",
@@ -113,7 +134,9 @@ def count_quarantine_reasons(envelopes: DataFrame, sensors: DataFrame, contract:
 def scorecard(winners: DataFrame) -> DataFrame:
     """The validated winners' flags, counted at every level of ``SCORECARD_LEVELS`` in one pass."""
     flags = ("required_complete", "value_valid", "sensor_known", "chronology_valid", "timely")
-    scopes = unfold(record(level=text(level), scope=f"coalesce({scope}, '')") for level, scope in SCORECARD_LEVELS.items())
+    scopes = unfold(
+        record(level=text(level), scope=f"coalesce({scope}, '')") for level, scope in SCORECARD_LEVELS.items()
+    )
     counted = (
         winners.selectExpr(*flags, "valid", "versions", scopes)
         .groupBy("level", "scope")

@@ -3,7 +3,7 @@
 import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermogate import __version__
@@ -13,6 +13,8 @@ from thermogate.functions.times import seconds_between, timestamp
 from thermogate.operators.export import ARTIFACTS, CURATED_FILE
 from thermogate.operators.graph import shortest_paths
 from thermogate.operators.verification import check_archived_sources
+from thermogate.schemas import LINEAGE_EVENTS, ddl
+from thermogate.sources.formats import read_json
 
 CURATION_JOB = "curate"
 PRODUCER = f"thermogate/{__version__}"
@@ -70,6 +72,11 @@ def paginate_inputs(inputs: DataFrame, per_page: int = _INPUTS_PER_LINE) -> Data
     )
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """A log that was written as JSON Lines, in the form of the table ``lineage_events`` plus ``page``."""
+    return read_json(spark, path, ddl({**LINEAGE_EVENTS, "page": "int"}))
+
+
 def pair_events(events: DataFrame) -> DataFrame:
     """Per run, its START and COMPLETE events, whether there is exactly one of each, and the time between them.
 
@@ -189,7 +196,9 @@ def reconcile_records(inventory: DataFrame, catalog: DataFrame, events: DataFram
         [
             inventory.selectExpr("artifact_uri AS uri", "'inventory' AS origin", "sha256"),
             catalog.selectExpr("location_uri AS uri", "'catalog' AS origin", "provenance.sha256", "row_count"),
-            outputs.selectExpr("namespace || '/' || name AS uri", "'lineage' AS origin", "version AS sha256", "row_count"),
+            outputs.selectExpr(
+                "namespace || '/' || name AS uri", "'lineage' AS origin", "version AS sha256", "row_count"
+            ),
         ]
     )
     known = (

@@ -4,18 +4,15 @@ A copy is a derived DataFrame under an id of its own, which also serves as its b
 Copies therefore share no evidence, the originals are only read, and one run of the gate judges all.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
-from thermogate.execution import lookup
+from thermogate.execution import lookup, spread
 from thermogate.functions.columns import define, named, record, text, texts
 from thermogate.functions.values import normalized
 from thermogate.operators import gate
-from thermogate.operators.digests import EMPTY_SHA256, content_digests
 from thermogate.operators.export import CURATED_FILE
-from thermogate.operators.gate import Submissions
+from thermogate.operators.gate import Evidence, Submissions
 from thermogate.operators.lineage import completed
 from thermogate.operators.verification import QA_FILE
 from thermogate.schemas import CURATED, PHYSICAL_KEY
@@ -34,6 +31,9 @@ PROBES = {
     LOST_QA_ROW: "a row with a reference measurement is gone",
 }
 
+_ROW_PROBES = f"array({texts([CONTROL, HOT_VALUE, NULL_VALUE, REPEATED_ROW, LOST_QA_ROW])})"
+_ORIGINAL_ID = "split_part(candidate_id, ':', 1)"
+_PROBE_ID = "split_part(candidate_id, ':', 2)"
 _IS_CURATED_ENTRY = f"dataset_id = {text(CURATED_FILE.dataset_id)}"
 
 
@@ -45,7 +45,9 @@ def _copies(rows: DataFrame, probes: str = f"array({texts(PROBES)})") -> DataFra
 def _choose_targets(originals: Submissions, passing: DataFrame) -> DataFrame:
     """The passing candidates, each with the record ids and the source object that its probes will hit."""
     first_rows = originals.candidate_rows.groupBy("candidate_id").agg(*named(first_id="min(record_id)"))
-    first_measured = originals.qa_reference.groupBy("batch_id").agg(*named(first_qa_id=f"min({normalized('record_id')})"))
+    first_measured = originals.qa_reference.groupBy("batch_id").agg(
+        *named(first_qa_id=f"min({normalized('record_id')})")
+    )
     sources = originals.trusted_manifests.selectExpr(
         "batch_id",
         "folder_uri AS source_folder",
@@ -64,9 +66,10 @@ def _of_targets(evidence: DataFrame, targets: DataFrame, on: str, spread_by: lis
 
 
 def _faulty_rows(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    aimed = _of_targets(rows, targets, "candidate_id", ["record_id", *PHYSICAL_KEY], "first_id", "first_qa_id")
-    everywhere = f"array({texts(PROBES)})"
-    kept = f"IF({normalized('record_id')} = first_qa_id, array_remove({everywhere}, '{LOST_QA_ROW}'), {everywhere})"
+    aimed = _of_targets(
+        spread(rows, PHYSICAL_KEY), targets, "candidate_id", ["record_id", *PHYSICAL_KEY], "first_id", "first_qa_id"
+    )
+    kept = f"IF({normalized('record_id')} = first_qa_id, array_remove({_ROW_PROBES}, '{LOST_QA_ROW}'), {_ROW_PROBES})"
     copies = _copies(aimed, f"IF(record_id = first_id, array_append({kept}, '{REPEATED_ROW}'), {kept})")
     injected = f"CASE probe_id WHEN '{HOT_VALUE}' THEN 100.00 WHEN '{NULL_VALUE}' THEN NULL ELSE temperature_c END"
     altered = define(copies, temperature_c=f"IF(record_id = first_id, {injected}, temperature_c)")
@@ -81,7 +84,9 @@ def _faulty_catalog(entries: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _faulty_lineage(events: DataFrame, targets: DataFrame) -> DataFrame:
     outputs = define(completed(events).selectExpr("event_type", "inline(outputs)"), folder_uri="namespace")
-    copies = _copies(_of_targets(outputs.select("event_type", "folder_uri", "name").distinct(), targets, "folder_uri", ["name"]))
+    copies = _copies(
+        _of_targets(outputs.select("event_type", "folder_uri", "name").distinct(), targets, "folder_uri", ["name"])
+    )
     return copies.where(f"NOT (probe_id = '{UNRECORDED_OUTPUT}' AND name = {text(CURATED_FILE.name)})").selectExpr(
         "event_type", f"array({record(namespace='copy_id', name='name')}) AS outputs"
     )
@@ -89,7 +94,9 @@ def _faulty_lineage(events: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _faulty_inventory(inventory: DataFrame, targets: DataFrame) -> DataFrame:
     listed = define(
-        targets.selectExpr("candidate_id", "source_folder", "changed_key", "explode(array_distinct(objects.key)) AS key"),
+        targets.selectExpr(
+            "candidate_id", "source_folder", "changed_key", "explode(array_distinct(objects.key)) AS key"
+        ),
         artifact_uri="source_folder || '/' || key",
     )
     stored = inventory.select("artifact_uri", "size_bytes", "sha256")
@@ -101,42 +108,45 @@ def _faulty_inventory(inventory: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def inject_faults(originals: Submissions, targets: DataFrame) -> Submissions:
-    """One copy of each target and its evidence per probe. The copies claim no content digest yet."""
-    copies = _copies(targets)
-    measurements = _copies(_of_targets(originals.qa_reference, targets, "batch_id", ["record_id", "reference_c"]))
-    return Submissions(
-        candidate_manifests=copies.selectExpr("copy_id AS candidate_id", "copy_id AS batch_id", "copy_id AS folder_uri"),
-        candidate_rows=_faulty_rows(originals.candidate_rows, targets),
-        qa_reference=measurements.selectExpr("copy_id AS batch_id", "record_id", "reference_c"),
-        catalog_entries=_faulty_catalog(originals.catalog_entries, targets),
-        lineage_events=_faulty_lineage(originals.lineage_events, targets),
-        trusted_manifests=copies.selectExpr("copy_id AS batch_id", "copy_id AS folder_uri", "objects"),
-        artifact_inventory=_faulty_inventory(originals.artifact_inventory, targets),
+def _measure_copies(originals: Submissions, targets: DataFrame, contract: Contract) -> DataFrame:
+    """The gate's measurement of every copy's rows. Probes that leave the rows alone share the control's."""
+    candidates = _copies(targets, _ROW_PROBES).selectExpr("copy_id AS candidate_id", "batch_id")
+    measured = gate.measure(
+        candidates, _faulty_rows(originals.candidate_rows, targets), originals.qa_reference, contract
+    )
+    unchanged = texts([CONTROL, NO_STEWARD, CHANGED_SOURCE, UNRECORDED_OUTPUT])
+    shared = _copies(
+        define(measured, candidate_id=_ORIGINAL_ID, measured_as=_PROBE_ID),
+        f"IF(measured_as = '{CONTROL}', array({unchanged}), array(measured_as))",
     )
+    return shared.selectExpr("copy_id AS candidate_id", "digest", *gate.STATISTICS)
 
 
-def refresh_claims(copies: Submissions, digests: DataFrame) -> Submissions:
-    """Make claimed digests and row counts fit the rows, so that a copy is rejected for its fault and not for them."""
-    manifests = copies.candidate_manifests.join(digests.drop("row_count"), "candidate_id", "left")
-    counts = digests.selectExpr("candidate_id", "row_count AS real_count")
-    entries = lookup(copies.catalog_entries, counts, ["candidate_id"], "left", spread_by=["dataset_id", "location_uri"])
-    return replace(
-        copies,
-        candidate_manifests=define(manifests, content_sha256=f"coalesce(digest, {text(EMPTY_SHA256)})").drop("digest"),
-        catalog_entries=define(entries, row_count=f"IF({_IS_CURATED_ENTRY}, coalesce(real_count, 0L), row_count)"),
+def _faulty_evidence(originals: Evidence, targets: DataFrame, measured: DataFrame) -> Evidence:
+    """The copies' evidence. Claimed digests and row counts fit the rows, so that only the fault itself is wrong."""
+    copies = _copies(targets).selectExpr(
+        "copy_id AS candidate_id", "copy_id AS batch_id", "copy_id AS folder_uri", "objects"
+    )
+    claims = measured.selectExpr("candidate_id", "digest AS content_sha256", "row_count AS real_count")
+    entries = _faulty_catalog(originals.catalog_entries, targets)
+    counted = lookup(entries, claims, ["candidate_id"], "inner", spread_by=["dataset_id", "location_uri"])
+    return Evidence(
+        candidate_manifests=copies.join(claims, "candidate_id"),
+        catalog_entries=define(counted, row_count=f"IF({_IS_CURATED_ENTRY}, real_count, row_count)"),
+        lineage_events=_faulty_lineage(originals.lineage_events, targets),
+        trusted_manifests=copies,
+        artifact_inventory=_faulty_inventory(originals.artifact_inventory, targets),
     )
 
 
 def run_probes(originals: Submissions, keep: Keep, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """The gate's result for every probe of every candidate that passes it."""
-    passing = gate.judge(originals, contract).where("decision = 'PASS'")
-    copies = inject_faults(originals, keep(_choose_targets(originals, passing)))
-    digests = keep(content_digests(copies.candidate_rows))
+    targets = keep(_choose_targets(originals, gate.judge(originals, contract).where("decision = 'PASS'")))
+    measured = keep(_measure_copies(originals, targets, contract))
     faults = ", ".join(f"{text(probe)}, {text(fault)}" for probe, fault in PROBES.items())
-    return gate.judge(refresh_claims(copies, digests), contract, digests).selectExpr(
-        "bigint(split_part(candidate_id, ':', 1)) AS candidate_id",
-        "split_part(candidate_id, ':', 2) AS probe_id",
+    return gate.weigh(measured, _faulty_evidence(originals, targets, measured), contract).selectExpr(
+        f"bigint({_ORIGINAL_ID}) AS candidate_id",
+        f"{_PROBE_ID} AS probe_id",
         f"map({faults})[probe_id] AS fault",
         f"probe_id = '{CONTROL}' AND decision = 'PASS' AS eligible_for_review",
         "* EXCEPT (candidate_id)",

@@ -21,7 +21,7 @@ from thermogate.operators import gate
 from thermogate.operators.consumer import RELEASE_MANIFEST
 from thermogate.operators.digests import content_digests, part_files
 from thermogate.schemas import CURATED, PHYSICAL_KEY, ddl
-from thermogate.sources.sinks import append_json, in_order, read_json, write_table
+from thermogate.sources.formats import append_json, in_order, read_files, read_json, write_table
 from thermogate.sources.storage import exists, scratch
 from thermogate.sources.tables import small_table
 
@@ -51,6 +51,7 @@ def clear_for_release(submissions: gate.Submissions, reviews: DataFrame, results
         f"{outcome} AS outcome",
         "IF(outcome = 'PUBLISHED', concat('r', candidate_id, '-', left(digest, 12)), NULL) AS release_id",
         "content_sha256",
+        "row_count",
         "review_id",
     )
 
@@ -68,7 +69,9 @@ class ReleaseStore:
         if not exists(self._spark, path):
             return small_table(self._spark, [], MANIFEST)
         first = f"min_by(struct({', '.join(MANIFEST)}), struct(published_at, attempt))"
-        return read_json(self._spark, path, ddl(MANIFEST)).groupBy("release_id").agg(*named(first=first)).select("first.*")
+        return read_json(
+            self._spark, path, ddl(MANIFEST)
+        ).groupBy("release_id").agg(*named(first=first)).select("first.*")
 
     def rows(self, release_id: str) -> DataFrame:
         """The observations of one release, found through its manifest."""
@@ -80,8 +83,7 @@ class ReleaseStore:
 
     def as_objects(self) -> DataFrame:
         """All files in the form that ``consumer.check_artifacts`` takes, with the release id as ``batch_id``."""
-        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self._root)
-        return files.selectExpr(
+        return read_files(self._spark, self._root).selectExpr(
             "path AS object_uri",
             "'release' AS area",
             f"{_RELEASE_OF_FILE} AS batch_id",
@@ -114,14 +116,20 @@ class ReleaseStore:
         as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
         manifests = candidates.selectExpr("candidate_id", f"{as_json} AS candidate_manifest")
         decisions = reviews.selectExpr("review_id", f"{as_json} AS review").distinct()
-        return lookup(releases, decisions, ["review_id"], "inner", spread_by=["candidate_id"]).join(manifests, "candidate_id")
+        return lookup(releases, decisions, ["review_id"], "inner", spread_by=["candidate_id"]).join(
+            manifests, "candidate_id"
+        )
 
     def _write_artifacts(self, releases: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
         def write_documents(name: str) -> None:
-            self._by_release(releases.select("release_id", name)).write.partitionBy("release_id").text(f"{folder}/{name}")
+            self._by_release(releases.select("release_id", name)).write.partitionBy("release_id").text(
+                f"{folder}/{name}"
+            )
 
         ids = releases.select("candidate_id", "release_id")
-        released = lookup(rows, ids, ["candidate_id"], "inner", spread_by=PHYSICAL_KEY).selectExpr(*CURATED, "release_id")
+        released = lookup(rows, ids, ["candidate_id"], "inner", spread_by=PHYSICAL_KEY).selectExpr(
+            *CURATED, "release_id"
+        )
         ordered = in_order(released, ["record_id"], ["release_id"])
         written, *_ = concurrently(
             self._spark,
@@ -134,10 +142,14 @@ class ReleaseStore:
         """Per release, its files and whether rows and documents have the digests that they were meant to have."""
         rows_per_file = written.groupBy(*named(path="_metadata.file_path")).agg(*named(rows="count(*)"))
         meant = releases.selectExpr(
-            "release_id", unfold(record(artifact=text(name), meant=f"sha2({name} || '\\n', 256)") for name in _DOCUMENTS)
+            "release_id", unfold(
+                record(artifact=text(name), meant=f"sha2({name} || '\\n', 256)") for name in _DOCUMENTS
+            )
         )
         files = define(
-            part_files(self._spark, folder), key=_FILE_KEY, release_id=_RELEASE_OF_FILE, artifact="split_part(path, '/', -3)"
+            part_files(
+                self._spark, folder
+            ), key=_FILE_KEY, release_id=_RELEASE_OF_FILE, artifact="split_part(path, '/', -3)"
         )
         listed = (
             files.join(rows_per_file.selectExpr(f"{_FILE_KEY} AS key", "rows"), "key", "left")
@@ -150,7 +162,8 @@ class ReleaseStore:
                 )
             )
         )
-        compared = releases.join(listed, "release_id", "left").join(content_digests(written, "release_id"), "release_id", "left")
+        digests = content_digests(written, "release_id", sizes=releases)
+        compared = releases.drop("row_count").join(listed, "release_id", "left").join(digests, "release_id", "left")
         return compared.selectExpr(
             "release_id",
             "candidate_id",

@@ -20,19 +20,31 @@ def of_staged_batches(qa_reference: DataFrame, envelopes: DataFrame) -> DataFram
     return lookup(qa_reference, staged, ["batch_id"], "left_semi", spread_by=["record_id", "reference_c"])
 
 
-def _observed(rows: DataFrame) -> DataFrame:
+def observed_values(rows: DataFrame) -> DataFrame:
+    """The candidates' temperatures by normalized id, flagged as ``observed``."""
     return rows.selectExpr(
         "candidate_id", f"{normalized('record_id')} AS record_id", "temperature_c AS value", "true AS observed"
     )
 
 
-def _measured(candidates: DataFrame, qa_reference: DataFrame) -> DataFrame:
+def measured_values(candidates: DataFrame, qa_reference: DataFrame) -> DataFrame:
+    """The measurements by normalized id, once for each candidate of their batch, flagged as ``measured``."""
     batches = candidates.select("batch_id", "candidate_id")
     return lookup(qa_reference, batches, ["batch_id"], "inner", spread_by=["record_id", "reference_c"]).selectExpr(
         "candidate_id", f"{normalized('record_id')} AS record_id", "reference_c AS value", "true AS measured"
     )
 
 
+def mark_agreeing_values(values: DataFrame, is_measurement: str) -> DataFrame:
+    """Repeat each measurement at every value that agrees with it, ``step`` hundredths from its own.
+
+    Values are whole hundredths, so these are few, and a pair agrees exactly if its observation lands on one.
+    """
+    reach = QA_TOLERANCE_HUNDREDTHS
+    steps = values.selectExpr("*", f"explode(IF({is_measurement}, sequence(-{reach}, {reach}), array(0))) AS step")
+    return define(steps, value="value + CAST(step AS DECIMAL(2,0)) * 0.01BD")
+
+
 def _compare_extremes(values: DataFrame, **also: str) -> DataFrame:
     """The widest pair of an id joins the highest value of one side with the lowest of the other."""
     widest = (
@@ -58,19 +70,12 @@ def _compare_extremes(values: DataFrame, **also: str) -> DataFrame:
 
 
 def match_references(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame) -> DataFrame:
-    """Per candidate and measured id: whether it is matched, whether all or any pairs agree, and the widest gap.
-
-    Values are whole hundredths, so a measurement can mark the few values that agree with it. Some
-    pair agrees exactly if an observation lands on a marked value.
-    """
-    reach = QA_TOLERANCE_HUNDREDTHS
-    marks = (
-        _measured(candidates, qa_reference)
-        .selectExpr(*_ID, "value", f"explode(sequence(-{reach}, {reach})) AS step")
-        .selectExpr(*_ID, "value + step * 0.01BD AS value", "step = 0 AS measured", "value IS NOT NULL AS marked")
+    """Per candidate and measured id: whether it is matched, whether all or any pairs agree, and the widest gap."""
+    marks = mark_agreeing_values(measured_values(candidates, qa_reference), "measured").selectExpr(
+        *_ID, "value", "step = 0 AS measured", "value IS NOT NULL AS marked"
     )
     values = (
-        stack([_observed(rows), marks])
+        stack([observed_values(rows), marks])
         .groupBy(*_ID, "value")
         .agg(*named(observed="bool_or(observed)", measured="bool_or(measured)", marked="bool_or(marked)"))
     )
@@ -79,7 +84,7 @@ def match_references(candidates: DataFrame, rows: DataFrame, qa_reference: DataF
 
 def count_confirmed(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame) -> DataFrame:
     """Per candidate: the measured ids, those it holds, and those for which every pair agrees."""
-    ids = _compare_extremes(stack([_observed(rows), _measured(candidates, qa_reference)]))
+    ids = _compare_extremes(stack([observed_values(rows), measured_values(candidates, qa_reference)]))
     return ids.groupBy("candidate_id").agg(
         *named(qa_ids="count(*)", qa_matched_ids="count_if(matched)", qa_confirmed_ids="count_if(all_agree)")
     )
@@ -95,7 +100,9 @@ def explain_failures(judged_ids: DataFrame, qa_reference: DataFrame) -> DataFram
         define(qa_reference, record_id=normalized("record_id"))
         .where("record_id IS NOT NULL")
         .groupBy("record_id")
-        .agg(*named(lowest="min(reference_c)", highest="max(reference_c)", complete="bool_and(reference_c IS NOT NULL)"))
+        .agg(
+            *named(lowest="min(reference_c)", highest="max(reference_c)", complete="bool_and(reference_c IS NOT NULL)")
+        )
     )
     cause = f"""
         CASE WHEN versions IS NULL THEN 'NOT_RECEIVED'

@@ -56,6 +56,9 @@ def protect_upstream(plan: DataFrame, inventory: DataFrame, events: DataFrame) -
         plan.where("action = 'ELIGIBLE_FOR_REVIEW'")
         .join(blocked, "artifact_uri", "left")
         .selectExpr(
-            "artifact_uri", "IF(origin IS NULL, action, 'KEEP_ACTIVE_DEPENDENCY') AS action", "origin AS blocker_uri", "hops"
+            "artifact_uri",
+            "IF(origin IS NULL, action, 'KEEP_ACTIVE_DEPENDENCY') AS action",
+            "origin AS blocker_uri",
+            "hops",
         )
     )

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 
 from thermogate.execution import first_per_group
-from thermogate.functions.columns import define, named, record, stack, text, unfold
+from thermogate.functions.columns import define, named, record, text, unfold
 from thermogate.functions.values import is_blank, normalized
 from thermogate.operators.curation import type_envelopes, with_sites
 from thermogate.operators.staging import SOURCE_FORMAT

@@ -95,7 +95,9 @@ def _compare_with_manifests(objects: DataFrame, manifests: DataFrame) -> DataFra
 def verify_objects(objects: DataFrame, manifests: DataFrame) -> DataFrame:
     """The status of every object that a delivered batch holds or should hold. Contents are not shuffled."""
     delivered = raw_objects(objects).select("batch_id").distinct()
-    verdicts = lookup(_compare_with_manifests(objects, manifests), delivered, ["batch_id"], "left_semi", spread_by=["object_key"])
+    verdicts = lookup(
+        _compare_with_manifests(objects, manifests), delivered, ["batch_id"], "left_semi", spread_by=["object_key"]
+    )
     return verdicts.select("batch_id", "object_key", "status", *_MEASURES)
 
 
@@ -106,6 +108,30 @@ def verify_each(objects: DataFrame, manifests: DataFrame) -> DataFrame:
     return _with_verdict(lookup(measured, _claims(manifests, *key), key, "left", spread_by=["object_uri"]))
 
 
+def probe_tampering(objects: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Change the first byte of a copy of each sound object, keeping its size, and verify original and copy alike."""
+    other_byte = "unhex(lpad(hex(int(conv(hex(substr(content_bytes, 1, 1)), 16, 10)) ^ 1), 2, '0'))"
+    variants = define(
+        raw_objects(objects).where("length(content_bytes) > 0").selectExpr(
+            "*", "explode(array(false, true)) AS tampered"
+        ),
+        content_bytes=f"IF(tampered, concat({other_byte}, substr(content_bytes, 2)), content_bytes)",
+    )
+    outcomes = (
+        verify_each(variants, manifests)
+        .groupBy("object_uri")
+        .agg(
+            *named(
+                sound="bool_or(NOT tampered AND status = 'OK')",
+                original_sha256="min_by(sha256, tampered)",
+                tampered_sha256="max_by(sha256, tampered)",
+                tampered_status="max_by(status, tampered)",
+            )
+        )
+    )
+    return define(outcomes.where("sound").drop("sound"), detected="tampered_status = 'INPUT_INTEGRITY'")
+
+
 def verify_batches(objects: DataFrame, manifests: DataFrame) -> DataFrame:
     """Accept or refuse each delivered batch as a whole, with the first reason that applies."""
     findings = (
@@ -120,7 +146,9 @@ def verify_batches(objects: DataFrame, manifests: DataFrame) -> DataFrame:
             )
         )
     )
-    reasons = {"NO_MANIFEST": "ok IS NULL", "KEY_SET": "NOT ok", "INPUT_INTEGRITY": "altered", "ROW_COUNT": "miscounted"}
+    reasons = {
+        "NO_MANIFEST": "ok IS NULL", "KEY_SET": "NOT ok", "INPUT_INTEGRITY": "altered", "ROW_COUNT": "miscounted"
+    }
     return (
         findings.where("delivered")
         .join(check_key_sets(manifests), "batch_id", "left")

@@ -15,7 +15,7 @@ from thermogate.operators.digests import code_sha256, fingerprints
 from thermogate.operators.export import write_outputs
 from thermogate.schemas import PHYSICAL_KEY
 from thermogate.sources.commits import job_output
-from thermogate.sources.sinks import write_table
+from thermogate.sources.formats import write_table
 from thermogate.sources.storage import write_document
 from thermogate.sources.tables import read_envelopes, read_intake, read_table, read_tables, small_table
 
@@ -57,7 +57,9 @@ def _curate_twice(spark: SparkSession, data_dir: str, folder: str, contract: Con
 
 
 def _compare_runs(spark: SparkSession, base: Outputs, replay: Outputs) -> list[dict]:
-    first, second = concurrently(spark, lambda: fingerprints(**base._asdict()), lambda: fingerprints(**replay._asdict()))
+    first, second = concurrently(
+        spark, lambda: fingerprints(**base._asdict()), lambda: fingerprints(**replay._asdict())
+    )
     return [
         {
             "output_name": name,
@@ -110,7 +112,9 @@ def _match_as_written(curated: DataFrame, measurements: DataFrame):
 
 def _verdict(check_id: str, checked: int, passed: int, threshold: float = 1.0, **evidence) -> dict:
     status = "PASS" if checked and passed / checked >= threshold else "FAIL"
-    return {"check_id": check_id, "checked": checked, "passed": passed, "threshold": threshold, "status": status, **evidence}
+    return {
+        "check_id": check_id, "checked": checked, "passed": passed, "threshold": threshold, "status": status, **evidence
+    }
 
 
 def acceptance_checks(
@@ -124,12 +128,16 @@ def acceptance_checks(
     limits = contract.thresholds
     with job_output(spark, out_dir, "acceptance") as folder:
         (base, replay), cases = concurrently(
-            spark, lambda: _curate_twice(spark, data_dir, folder, contract), lambda: run_counterexamples(spark, contract)
+            spark, lambda: _curate_twice(spark, data_dir, folder, contract), lambda: run_counterexamples(
+                spark, contract
+            )
         )
         keys, rows, matches, outputs = concurrently(
             spark,
             lambda: checks.count_placed_once(envelopes, base).first(),
-            lambda: _totals(base.curated, total="count(*)", ids="count(DISTINCT record_id)", timely="count_if(NOT is_late)"),
+            lambda: _totals(
+                base.curated, total="count(*)", ids="count(DISTINCT record_id)", timely="count_if(NOT is_late)"
+            ),
             lambda: _match_as_written(base.curated, qa.of_staged_batches(qa_reference, envelopes)),
             lambda: _compare_runs(spark, base, replay),
         )

@@ -19,16 +19,26 @@ from pyspark.sql import functions as F
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
 from thermogate.execution import concurrently
-from thermogate.functions.columns import define, named, record, stack, text, unfold
+from thermogate.functions.columns import define, named, record, stack, text
 from thermogate.functions.times import timestamp, utc_now
-from thermogate.operators import candidate_quality, checks, gate, intake_quality, lineage, metrics, staging, verification
+from thermogate.operators import (
+    candidate_quality,
+    checks,
+    curation,
+    gate,
+    intake_quality,
+    lineage,
+    metrics,
+    staging,
+    verification,
+)
 from thermogate.operators.curation import Outputs
 from thermogate.operators.descriptions import Ownership, catalog_entries
 from thermogate.operators.digests import EMPTY_SHA256, code_sha256, content_digests
-from thermogate.operators.export import ARTIFACTS, UNPUBLISHED, measure_artifacts, write_outputs
+from thermogate.operators.export import ARTIFACTS, UNPUBLISHED, measure_artifacts, write_artifacts
 from thermogate.schemas import SOURCE_FIELDS
 from thermogate.sources.commits import CommitLog
-from thermogate.sources.sinks import write_json, write_table
+from thermogate.sources.formats import write_json, write_table
 from thermogate.sources.storage import Keep, scratch, work_folder
 from thermogate.sources.tables import read_table_at, table_path
 
@@ -84,8 +94,17 @@ def _as_candidates(rows: DataFrame) -> DataFrame:
     return define(rows, candidate_id="batch_id")
 
 
-def _measure(staged: _Staged, candidates: DataFrame, curated: DataFrame, contract: Contract) -> DataFrame:
-    ids = intake_quality.judge_ids(staged.envelopes, staged.sensors, contract, _BATCH)
+def _curate(staged: _Staged, contract: Contract, keep: Keep) -> tuple[DataFrame, Outputs]:
+    """The judged ids, which serve both curation and the metrics before it, and the three outputs."""
+    screened = curation.screen_keys(staged.envelopes, contract)
+    tallied = intake_quality.tally_ids(screened, curation.RELEASED_VALUES, _BATCH)
+    ids = keep(curation.validate(tallied, staged.sensors, contract, _BATCH))
+    return ids, curation.split_envelopes(screened, ids, _BATCH, keep)
+
+
+def _measure(
+    staged: _Staged, candidates: DataFrame, ids: DataFrame, curated: DataFrame, contract: Contract
+) -> DataFrame:
     before = metrics.gather_counts(candidates, _BATCH, intake_quality.count_intake(ids, contract, _BATCH))
     limits = candidate_quality.limit_counts(contract)
     after = candidate_quality.count_candidates(candidates, curated, staged.sensors, staged.qa_reference, limits, _BATCH)
@@ -95,15 +114,16 @@ def _measure(staged: _Staged, candidates: DataFrame, curated: DataFrame, contrac
     )
 
 
-def _describe(staged: _Staged, candidates: DataFrame, outputs: Outputs, folder: str, contract: Contract) -> DataFrame:
-    """The candidate manifests, from what was written. A batch whose records are not conserved raises an error."""
+def _export(staged: _Staged, candidates: DataFrame, outputs: Outputs, folder: str, contract: Contract) -> DataFrame:
+    """Write the outputs and return each batch's manifest. A batch whose records are not conserved raises an error."""
+    written = write_artifacts(outputs, folder, _BATCH)
     files = measure_artifacts(candidates.sparkSession, folder, per_batch=True)
     per_artifact = {
         f"{artifact.dataset_id}_{fact}": f"max(IF(name = {text(artifact.name)}, {fact}, NULL))"
         for artifact in ARTIFACTS
         for fact in ("bytes", "sha256")
     }
-    conservation = checks.check_conservation(staged.envelopes, outputs, _BATCH).drop("status")
+    conservation = checks.check_conservation(staged.envelopes, written, _BATCH).drop("status")
     facts = (
         metrics.gather_counts(candidates, _BATCH, conservation)
         .join(files.groupBy("batch_id").agg(*named(**per_artifact)), "batch_id", "left")
@@ -196,14 +216,16 @@ def process_batches(
     with log.append() as folder, scratch(spark) as keep:
         staged = _stage(objects, manifests, folder, keep, started)
         candidates = _as_candidates(staged.statuses.where("status = 'VERIFIED'").select("batch_id"))
-        outputs = write_outputs(staged.envelopes, staged.sensors, folder, contract, _BATCH)
+        ids, outputs = _curate(staged, contract, keep)
         curated = _as_candidates(outputs.curated)
         statistics = gate.content_statistics(candidates, curated, staged.qa_reference, contract)
         described, decisions, _ = concurrently(
             spark,
-            lambda: write_json(_describe(staged, candidates, outputs, folder, contract), f"{folder}/candidate_manifests.json"),
+            lambda: write_json(
+                _export(staged, candidates, outputs, folder, contract), f"{folder}/candidate_manifests.json"
+            ),
             lambda: keep(gate.decide(statistics, gate.content_rules(contract))),
-            lambda: write_json(_measure(staged, candidates, curated, contract), f"{folder}/metrics.json"),
+            lambda: write_json(_measure(staged, candidates, ids, curated, contract), f"{folder}/metrics.json"),
         )
         runs = described.join(manifests.selectExpr("batch_id", "folder_uri AS source_folder", "objects"), "batch_id")
         concurrently(

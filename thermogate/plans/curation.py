@@ -62,7 +62,7 @@ def quarantine_ledger(
     """Write every rejected envelope, with its values, payload and reasons, as CSV, and return what was written."""
     envelopes, sensors = read_intake(spark, data_dir)
     with job_output(spark, out_dir, "quarantine") as folder, scratch(spark) as keep:
-        return export.QUARANTINE_FILE.write(curation.curate(envelopes, sensors, contract, keep=keep).quarantine, folder)
+        return export.QUARANTINE_FILE.write(keep(curation.curate(envelopes, sensors, contract).quarantine), folder)
 
 
 def duplicate_ledger(
@@ -98,7 +98,9 @@ def merge_new_batches(
 def type_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each envelope's normalized keys and typed reading and times."""
     typed = curation.type_envelopes(read_envelopes(spark, data_dir))
-    return typed.selectExpr(*PHYSICAL_KEY, "record_id", "sensor_id", "unit", "parsed", "value_num", "event_ts", "ingest_ts")
+    return typed.selectExpr(
+        *PHYSICAL_KEY, "record_id", "sensor_id", "unit", "parsed", "value_num", "event_ts", "ingest_ts"
+    )
 
 
 def screen_keys(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:

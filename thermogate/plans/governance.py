@@ -15,9 +15,9 @@ from thermogate.operators.digests import fingerprints
 from thermogate.operators.export import ARTIFACTS, export_candidate
 from thermogate.operators.staging import SOURCE_FORMAT
 from thermogate.operators.verification import REGISTRY_FILE
-from thermogate.schemas import LINEAGE_EVENTS, SOURCE_FIELDS, ddl
+from thermogate.schemas import SOURCE_FIELDS
 from thermogate.sources.commits import job_output
-from thermogate.sources.sinks import append_json, read_json, write_json, write_table
+from thermogate.sources.formats import append_json, write_json, write_table
 from thermogate.sources.storage import scratch, work_folder, write_document
 from thermogate.sources.tables import read_intake, read_table, read_tables, small_table, table_path
 
@@ -88,7 +88,9 @@ def merge_catalog_versions(spark: SparkSession, data_dir: str, out_dir: str | No
     """Upsert the candidates' catalogs into the stored catalog and return its current entries."""
     store = catalog.CatalogStore(spark, out_dir or work_folder(spark, "catalog-store"))
     store.merge(*read_tables(spark, data_dir, "catalog_entries", "candidate_manifests"))
-    return store.current().select("batch_id", "dataset_id", "candidate_id", "steward", "location_uri", "row_count", "versions")
+    return store.current().select(
+        "batch_id", "dataset_id", "candidate_id", "steward", "location_uri", "row_count", "versions"
+    )
 
 
 def catalog_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +144,7 @@ def record_lineage(
     as_input = record(role="'input'", dataset_name="x.name", row_count="bigint(NULL)", version="string(NULL)")
     as_output = record(role="'output'", dataset_name="x.name", row_count="x.row_count", version="x.version")
     return (
-        read_json(spark, log, ddl(LINEAGE_EVENTS))
+        define(lineage.read_log(spark, log), outputs="IF(page = 0, outputs, array())")
         .where(f"run_id = {text(run_id)}")
         .selectExpr("*", f"inline(concat(transform(inputs, x -> {as_input}), transform(outputs, x -> {as_output})))")
         .select("event_type", "role", "dataset_name", "job_name", "row_count", "version", "run_id")
@@ -172,23 +174,31 @@ def lineage_tamper_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restricted_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find derived datasets that may hold restricted data although no catalog says so."""
-    return lineage.restricted_exposure(catalog_restricted(spark, data_dir), read_table(spark, data_dir, "lineage_events"))
+    return lineage.restricted_exposure(
+        catalog_restricted(spark, data_dir), read_table(spark, data_dir, "lineage_events")
+    )
 
 
 def reconcile_governance_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find datasets on which store, catalog and lineage disagree, or that one of them lacks."""
-    return lineage.reconcile_records(*read_tables(spark, data_dir, "artifact_inventory", "catalog_entries", "lineage_events"))
+    return lineage.reconcile_records(
+        *read_tables(spark, data_dir, "artifact_inventory", "catalog_entries", "lineage_events")
+    )
 
 
 def retention_plan(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, contract: Contract = DEFAULT_CONTRACT
 ) -> DataFrame:
     """Decide the retention of every stored artifact as of the cutoff, and write plan and policy. Deletes nothing."""
-    plan = retention.plan_retention(*read_tables(spark, data_dir, "artifact_inventory", "lineage_events"), contract.as_of)
+    plan = retention.plan_retention(
+        *read_tables(spark, data_dir, "artifact_inventory", "lineage_events"), contract.as_of
+    )
     policy = {"execution_mode": retention.DRY_RUN, "as_of": iso_utc(contract.as_of), "ttl_days": retention.TTL_DAYS}
     with job_output(spark, out_dir, "retention") as folder:
         write_document(spark, f"{folder}/policy.json", policy)
-        return write_table(define(plan, execution_mode=text(retention.DRY_RUN)), f"{folder}/plan.parquet").drop("execution_mode")
+        return write_table(define(plan, execution_mode=text(retention.DRY_RUN)), f"{folder}/plan.parquet").drop(
+            "execution_mode"
+        )
 
 
 def retention_transitive(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:

@@ -13,7 +13,7 @@ from thermogate.operators.curation import judge_winners, screen_keys, valid_obse
 from thermogate.operators.intake_quality import judge_ids
 from thermogate.plans.curation import RECENT_FROM
 from thermogate.sources.commits import job_output
-from thermogate.sources.sinks import write_table
+from thermogate.sources.formats import write_table
 from thermogate.sources.storage import scratch, write_document
 from thermogate.sources.tables import read_envelopes, read_intake, read_table, read_tables
 
@@ -42,7 +42,9 @@ def unknown_sensor_report(spark: SparkSession, data_dir: str, contract: Contract
 
 def explain_qa_failures(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """Trace each reference measurement that is uncovered or disagrees to its cause and source row."""
-    return qa.explain_failures(judge_ids(*read_intake(spark, data_dir), contract), _staged_measurements(spark, data_dir))
+    return qa.explain_failures(
+        judge_ids(*read_intake(spark, data_dir), contract), _staged_measurements(spark, data_dir)
+    )
 
 
 def sensor_reporting_gaps(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -88,7 +90,9 @@ def fit_sensor_calibration(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, contract: Contract = DEFAULT_CONTRACT
 ) -> DataFrame:
     """Fit and write each sensor's gain and bias against the reference measurements."""
-    fitted = calibration.fit_calibration(_observations(spark, data_dir, contract), _staged_measurements(spark, data_dir))
+    fitted = calibration.fit_calibration(
+        _observations(spark, data_dir, contract), _staged_measurements(spark, data_dir)
+    )
     with job_output(spark, out_dir, "calibration") as folder:
         return write_table(fitted, f"{folder}/calibration.parquet")
 
@@ -106,7 +110,11 @@ def score_reading_anomalies(
     """
     recent = f"event_ts >= {timestamp(recent_from)}"
     with job_output(spark, out_dir, "anomalies") as folder, scratch(spark) as keep:
-        rows = keep(_observations(spark, data_dir, contract).select("record_id", "sensor_id", "site", "event_ts", "temperature_c"))
+        rows = keep(
+            _observations(spark, data_dir, contract).select(
+                "record_id", "sensor_id", "site", "event_ts", "temperature_c"
+            )
+        )
         model = write_table(daily_cycle.fit(rows.where(f"NOT {recent}"), keep), f"{folder}/model.parquet")
         scored = daily_cycle.score(rows.where(recent), model, untrained_c=(contract.min_c + contract.max_c) / 2)
         scores = write_table(scored, f"{folder}/scores.parquet")

@@ -7,7 +7,7 @@ from thermogate.functions.times import utc_now
 from thermogate.operators import contracts, staging, verification
 from thermogate.schemas import ENVELOPES, PHYSICAL_KEY, SOURCE_FIELDS, STAGED_RECORD
 from thermogate.sources.commits import CommitLog, job_output
-from thermogate.sources.sinks import write_json, write_table
+from thermogate.sources.formats import write_json, write_table
 from thermogate.sources.storage import work_folder
 from thermogate.sources.tables import read_table, read_tables
 
@@ -16,7 +16,9 @@ def _read_delivery(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "store_objects", "trusted_manifests")
 
 
-def stage_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None, store_id: str | None = None) -> DataFrame:
+def stage_inputs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_id: str | None = None
+) -> DataFrame:
     """Stage every record of each verified batch as an envelope, and return all that are staged in ``out_dir``.
 
     A run adds a snapshot of the verified objects, the envelopes made from that snapshot, their
@@ -37,7 +39,9 @@ def stage_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             spark,
             lambda: write_table(staging.build_envelopes(snapshot, now), f"{folder}/envelopes"),
             lambda: write_json(inventory, f"{folder}/inventory.json"),
-            lambda: write_json(verdicts.where("status != 'VERIFIED'").select("batch_id", "status"), f"{folder}/refused.json"),
+            lambda: write_json(
+                verdicts.where("status != 'VERIFIED'").select("batch_id", "status"), f"{folder}/refused.json"
+            ),
         )
     return log.read("envelopes", ENVELOPES).selectExpr(*STAGED_RECORD)
 
@@ -66,6 +70,11 @@ def verify_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.verify_objects(*_read_delivery(spark, data_dir))
 
 
+def tampered_object_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show that verification refuses each sound object once a single byte of it is changed. Only copies are."""
+    return verification.probe_tampering(*_read_delivery(spark, data_dir))
+
+
 def manifest_keyset_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each trusted manifest lists the four expected objects once each, and nothing else."""
     return verification.check_key_sets(read_table(spark, data_dir, "trusted_manifests"))
@@ -73,7 +82,9 @@ def manifest_keyset_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all CSV source files, verified or not, as numbered records of text."""
-    return staging.csv_observations(read_table(spark, data_dir, "store_objects")).selectExpr(*PHYSICAL_KEY, *SOURCE_FIELDS)
+    return staging.csv_observations(read_table(spark, data_dir, "store_objects")).selectExpr(
+        *PHYSICAL_KEY, *SOURCE_FIELDS
+    )
 
 
 def read_jsonl_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,19 +15,23 @@ from thermogate.functions.times import iso_utc, utc_now
 from thermogate.operators import candidate_quality, contracts, curation, defects, intake_quality, metrics, qa
 from thermogate.operators.digests import code_sha256, fingerprints, part_files, summarize_files
 from thermogate.sources.commits import job_output
-from thermogate.sources.sinks import write_csv, write_json, write_table
+from thermogate.sources.formats import write_csv, write_json, write_table
 from thermogate.sources.storage import scratch, write_document
 from thermogate.sources.tables import read_envelopes, read_intake, read_table, read_tables
 
 
 def _label(results: DataFrame, dataset_id: str, contract: Contract, run_id: str) -> DataFrame:
-    return define(results, dataset_id=F.lit(dataset_id), dataset_version=F.lit(contract.schema_version), run_id=F.lit(run_id))
+    return define(
+        results, dataset_id=F.lit(dataset_id), dataset_version=F.lit(contract.schema_version), run_id=F.lit(run_id)
+    )
 
 
 def _write_reports(spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]) -> dict[str, dict]:
     """Write each report in the format of its name, and return the size and digest of each."""
     paths = {name: f"{folder}/{name}" for name in reports}
-    writes = (partial(write_csv if name.endswith(".csv") else write_json, rows, paths[name]) for name, rows in reports.items())
+    writes = (
+        partial(write_csv if name.endswith(".csv") else write_json, rows, paths[name]) for name, rows in reports.items()
+    )
     concurrently(spark, *writes)
     files = define(part_files(spark, *paths.values()), name="split_part(path, '/', -2)")
     return {row.name: {"bytes": row.bytes, "sha256": row.sha256} for row in summarize_files(files, ["name"]).collect()}
@@ -69,7 +73,9 @@ def measure_quality_before(
             "metrics.csv": results,
             "metrics.json": results,
             "populations.json": counts.selectExpr(*intake_quality.populations(contract)),
-            "defect_counts.json": samples.where("sample_number = 1").select("defect_code", "population", "defect_count"),
+            "defect_counts.json": samples.where("sample_number = 1").select(
+                "defect_code", "population", "defect_count"
+            ),
             "defect_samples.csv": samples,
         }
         outputs = _write_reports(spark, folder, reports)
@@ -91,11 +97,15 @@ def measure_quality_after(
     with job_output(spark, out_dir, "quality-after") as folder:
         counted = candidate_quality.count_candidates(*tables, candidate_quality.limit_counts(contract))
         counts, inputs = concurrently(
-            spark, lambda: write_table(counted, f"{folder}/counts.parquet"), lambda: fingerprints(**dict(zip(names, tables)))
+            spark, lambda: write_table(counted, f"{folder}/counts.parquet"), lambda: fingerprints(
+                **dict(zip(names, tables))
+            )
         )
         measured = metrics.evaluate(counts, metrics.AFTER, contract.thresholds, ["candidate_id"])
         results = _label(measured, "curated_candidate", contract, run_id)
-        reports = {"metrics.csv": results, "metrics.json": results, "late_rows.json": candidate_quality.late_report(counts)}
+        reports = {
+            "metrics.csv": results, "metrics.json": results, "late_rows.json": candidate_quality.late_report(counts)
+        }
         outputs = _write_reports(spark, folder, reports)
         write_document(spark, f"{folder}/run_record.json", _run_record(run_id, started, contract, inputs, outputs))
     return results.selectExpr("candidate_id", *metrics.RESULT_COLUMNS).drop("severity")
@@ -108,7 +118,9 @@ def compare_before_after(
     envelopes, sensors = read_intake(spark, data_dir)
     with job_output(spark, out_dir, "before-after") as folder, scratch(spark) as keep:
         ids = keep(intake_quality.judge_ids(envelopes, sensors, contract))
-        curated = define(ids.where("valid").drop("sensor_known"), event_time_utc="event_ts", ingest_time_utc="ingest_ts")
+        curated = define(
+            ids.where("valid").drop("sensor_known"), event_time_utc="event_ts", ingest_time_utc="ingest_ts"
+        )
         both = stack(
             [
                 intake_quality.count_intake(ids, contract),
@@ -145,7 +157,7 @@ def quality_scorecard(spark: SparkSession, data_dir: str, contract: Contract = D
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """Count the quarantine by primary reason and by the rules that fail together."""
-    return intake_quality.count_quarantine_reasons(*read_intake(spark, data_dir), contract)
+    return intake_quality.count_quarantine_reasons(intake_quality.rejections(*read_intake(spark, data_dir), contract))
 
 
 def defect_rows(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -155,6 +167,11 @@ def defect_rows(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT
     return defects.list_defects(screened, curation.validate(curation.select_winners(screened), sensors, contract))
 
 
+def defect_counts(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Count the findings of each kind. One row can have several, so the counts do not add up to rows."""
+    return defects.count_defects(defect_rows(spark, data_dir, contract))
+
+
 def defect_samples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, contract: Contract = DEFAULT_CONTRACT
 ) -> DataFrame:
@@ -166,7 +183,7 @@ def defect_samples(
 
 def top_defects(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """Name the three commonest kinds of invalid row, each with an example."""
-    return defects.most_frequent_defects(defect_rows(spark, data_dir, contract))
+    return defects.most_frequent_defects(intake_quality.rejections(*read_intake(spark, data_dir), contract))
 
 
 def restricted_value_scan(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:

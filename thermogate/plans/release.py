@@ -8,10 +8,9 @@ from thermogate.contract import DEFAULT_CONTRACT, Contract
 from thermogate.functions.columns import define
 from thermogate.functions.times import timestamp, utc_now
 from thermogate.operators import candidate_audits, candidate_quality, consumer, contracts, gate, probes, publication
-from thermogate.operators.digests import content_digests
 from thermogate.sources.commits import job_output
-from thermogate.sources.sinks import write_csv, write_json, write_table
-from thermogate.sources.storage import scratch, work_folder
+from thermogate.sources.formats import write_csv, write_json, write_table
+from thermogate.sources.storage import materialize, scratch, work_folder
 from thermogate.sources.tables import read_table, read_tables
 
 
@@ -60,11 +59,12 @@ def publish_release(
     """
     submissions, reviews = read_submissions(spark, data_dir), read_table(spark, data_dir, "owner_reviews")
     outcomes = publication.clear_for_release(submissions, reviews, gate.judge(submissions, contract))
-    cleared = write_table(outcomes, work_folder(spark, "outcomes"))
+    cleared = materialize(outcomes, "outcomes")
     store = publication.ReleaseStore(spark, out_dir or work_folder(spark, "releases"))
     store.publish(cleared, submissions, reviews)
-    return cleared.join(store.manifests().select("candidate_id", "release_id", "row_count"), ["candidate_id", "release_id"], "left").selectExpr(
-        "candidate_id", "outcome", "coalesce(row_count, 0L) AS published_rows", "release_id"
+    finished = store.manifests().selectExpr("candidate_id", "release_id", "row_count AS read_back")
+    return cleared.join(finished, ["candidate_id", "release_id"], "left").selectExpr(
+        "candidate_id", "outcome", "coalesce(read_back, 0L) AS published_rows", "release_id"
     )
 
 
@@ -105,7 +105,7 @@ def threshold_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_candidate_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the candidates whose rows are no longer those that their manifest was written for."""
     candidates, rows = _read_candidates(spark, data_dir)
-    return gate.verify_digests(candidates, content_digests(rows)).select("candidate_id", "row_count", "digest_ok")
+    return gate.with_digests(candidates, rows).selectExpr("candidate_id", "row_count", f"{gate.DIGEST_OK} AS digest_ok")
 
 
 def approval_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,11 +39,11 @@ class CommitLog:
 
     def append(self, epoch: int | None = None) -> AbstractContextManager[str]:
         """Yield a new folder that joins the current ones if the block ends without an error."""
-        return self._commit(self._names, self.epoch if epoch is None else epoch)
+        return self._commit(self._names, epoch)
 
-    def replace(self) -> AbstractContextManager[str]:
+    def replace(self, epoch: int | None = None) -> AbstractContextManager[str]:
         """Yield a new folder that takes the place of the current ones if the block ends without an error."""
-        return self._commit([], self.epoch)
+        return self._commit([], epoch)
 
     def read(self, table: str, schema: Schema) -> DataFrame:
         """The rows of a Parquet table across all current folders."""
@@ -73,8 +73,8 @@ class CommitLog:
         return last
 
     @contextmanager
-    def _commit(self, kept: list[str], epoch: int) -> Iterator[str]:
-        number = self.number + 1
+    def _commit(self, kept: list[str], epoch: int | None) -> Iterator[str]:
+        number, epoch = self.number + 1, self.epoch if epoch is None else epoch
         name = f"v{number}-{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
         write_document(self.spark, self._path(number), {"folders": [*kept, name], "epoch": epoch})

@@ -1,6 +1,8 @@
-"""Parquet, CSV and JSON Lines outputs. Each is a folder of part files; none overwrites an existing path."""
+"""Parquet, CSV, JSON Lines and raw files. An output is a folder of part files and never overwrites a path."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +13,7 @@ from thermogate.execution import shuffle_partitions
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "quoteAll": "true",
     "multiLine": "true",
     "lineSep": "\n",
@@ -22,6 +25,21 @@ _JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:
 _PARQUET_ROWS_PER_FILE = 4_000_000
 _CSV_ROWS_PER_FILE = 50_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING = threading.Lock()
+
+
+@contextmanager
+def _grouped_listing(spark: SparkSession) -> Iterator[None]:
+    """List folders with one task per core. Spark's default of one per folder costs more than the listing."""
+    with _LISTING:
+        before = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_LISTING_TASKS, before)
+
 
 def in_order(rows: DataFrame, order: Sequence[str], folders: Sequence[str] = ()) -> DataFrame:
     """Sort for writing, by ranges, so that a large folder is shared between tasks.
@@ -37,7 +55,8 @@ def in_order(rows: DataFrame, order: Sequence[str], folders: Sequence[str] = ())
 def write_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write Parquet, with one folder per value of ``folders``, and return the written rows."""
     rows.write.option("maxRecordsPerFile", _PARQUET_ROWS_PER_FILE).partitionBy(*folders).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with _grouped_listing(rows.sparkSession):
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -47,8 +66,9 @@ def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFr
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read standard CSV with a header, failing on any record that does not fit the schema."""
-    return spark.read.schema(schema).options(mode="FAILFAST", **_CSV).csv(path)
+    """Read standard CSV with a header, failing on a header or record that does not fit the schema."""
+    with _grouped_listing(spark):
+        return spark.read.schema(schema).options(mode="FAILFAST", enforceSchema="false", **_CSV).csv(path)
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
@@ -64,4 +84,17 @@ def append_json(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None
 
 def read_json(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read JSON Lines as written here, failing on any line that does not fit the schema."""
-    return spark.read.schema(schema).options(mode="FAILFAST", **_JSON).json(path)
+    with _grouped_listing(spark):
+        return spark.read.schema(schema).options(mode="FAILFAST", **_JSON).json(path)
+
+
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """One row per line of the files below the path. By default LF, CRLF and CR all end a line."""
+    with _grouped_listing(spark):
+        return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+
+
+def read_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """One row per data file below the folders, with its ``path``, ``length`` and ``content``."""
+    with _grouped_listing(spark):
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(folders))

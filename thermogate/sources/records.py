@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from thermogate.execution import leaves_cores_idle
+from thermogate.execution import is_single_wave
 from thermogate.functions.columns import define, text, texts
 from thermogate.functions.json_text import with_json_object
 
@@ -22,6 +22,7 @@ _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?+|\n)?+"
 
 _CSV_RECORDS = f"regexp_extract_all(string(content_bytes), {text(_CSV_RECORD)}, 0)"
 _LINES = f"regexp_extract_all(string(content_bytes), {text(_LINE)}, 1)"
+_CHUNK_RECORDS = 2000
 
 IS_JSON_LINES = "endswith(object_key, '.jsonl')"
 RECORD_COUNT = f"bigint(IF({IS_JSON_LINES}, size({_LINES}), greatest(size({_CSV_RECORDS}) - 1, 0)))"
@@ -75,12 +76,16 @@ def parse_json_lines(lines: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     return parsed.drop("line", "object")
 
 
-def _numbered(objects: DataFrame, files: DataFrame, lines: str, keep: Sequence[str]) -> DataFrame:
-    exploded = files.selectExpr(*keep, "object_uri AS source_object", f"posexplode({lines}) AS (source_row, line)")
-    records = define(exploded, source_row="bigint(source_row) + 1")
-    if not leaves_cores_idle(objects):
-        return records
-    return records.repartition(objects.sparkSession.sparkContext.defaultParallelism, "source_object", "source_row")
+def _numbered(objects: DataFrame, files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per element of ``records``. Where one large object could hold up the job, it is parsed in chunks."""
+    starts = f"sequence(0, greatest(size(records) - 1, 0), {_CHUNK_RECORDS})"
+    chunk = f"struct(skipped, slice(records, skipped + 1, {_CHUNK_RECORDS}) AS lines)"
+    chunks = files.selectExpr(*keep, "object_uri AS source_object", f"inline(transform({starts}, skipped -> {chunk}))")
+    if is_single_wave(objects):
+        chunks = chunks.repartition(objects.sparkSession.sparkContext.defaultParallelism, "source_object", "skipped")
+    return chunks.selectExpr(*keep, "source_object", "skipped", "posexplode(lines) AS (place, line)").selectExpr(
+        *keep, "source_object", "bigint(skipped) + place + 1 AS source_row", "line"
+    )
 
 
 def csv_files(objects: DataFrame) -> DataFrame:
@@ -96,9 +101,9 @@ def csv_files(objects: DataFrame) -> DataFrame:
 def csv_records(objects: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per data record, numbered from 1, with ``fields`` found by name in each object's own header."""
     files = with_csv_layout(csv_files(objects), fields)
-    return parse_csv_records(_numbered(objects, files, "records", [*keep, "places", "labels"]), fields)
+    return parse_csv_records(_numbered(objects, files, [*keep, "places", "labels"]), fields)
 
 
 def json_records(objects: DataFrame, keys: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per physical line, numbered from 1, malformed and empty lines included."""
-    return parse_json_lines(_numbered(objects, objects, _LINES, keep), keys)
+    return parse_json_lines(_numbered(objects, define(objects, records=_LINES), keep), keys)

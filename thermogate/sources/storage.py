@@ -9,11 +9,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogate.sources.sinks import write_table
+from thermogate.sources.formats import write_table
 
+# Applied to an intermediate result that is used more than once; see ``scratch``.
 Keep = Callable[[DataFrame], DataFrame]
 
 
+def recompute(rows: DataFrame) -> DataFrame:
+    """The ``Keep`` that stores nothing: the rows are computed anew wherever they are used."""
+    return rows
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -66,6 +72,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/thermogate-{purpose}-{uuid.uuid4().hex}"
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once, as a table in shared storage that stays for as long as a returned plan may need it."""
+    return write_table(rows, work_folder(rows.sparkSession, purpose))
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function that computes a DataFrame once, as a table in shared storage, and returns that table.

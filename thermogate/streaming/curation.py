@@ -13,7 +13,11 @@ from thermogate.streaming.runtime import CATCH_UP, Trigger, await_all, checkpoin
 
 
 def start_curation(
-    envelopes: DataFrame, sensors: DataFrame, out_dir: str, contract: Contract = DEFAULT_CONTRACT, trigger: Trigger = CATCH_UP
+    envelopes: DataFrame,
+    sensors: DataFrame,
+    out_dir: str,
+    contract: Contract = DEFAULT_CONTRACT,
+    trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
     """Merge each micro-batch into the ``CurationStore`` in ``out_dir``.
 

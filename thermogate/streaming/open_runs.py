@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from thermogate.functions.columns import first_code, named
-from thermogate.sources.commits import CommitLog
 from thermogate.sources.storage import work_folder
 from thermogate.sources.tables import stream_table
-from thermogate.streaming.runtime import CATCH_UP, Trigger, await_all, start_upserts
+from thermogate.streaming.runtime import CATCH_UP, Trigger, UpsertTable, await_all
 
-RUNS = {
-    "run_id": "string",
-    "state": "string",
-    "job_name": "string",
-    "started_at": "timestamp_ntz",
-    "last_event_at": "timestamp_ntz",
-}
+RUNS = UpsertTable(
+    "runs",
+    {
+        **dict.fromkeys(("run_id", "state", "job_name"), "string"),
+        **dict.fromkeys(("started_at", "last_event_at"), "timestamp_ntz"),
+    },
+    key=("run_id",),
+)
 
 
 def run_states(events: DataFrame) -> DataFrame:
@@ -41,12 +41,12 @@ def run_states(events: DataFrame) -> DataFrame:
 
 def start_tracking(events: DataFrame, out_dir: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Keep the stored table of ``run_states`` current."""
-    return start_upserts(run_states(events), out_dir, "runs", trigger)
+    return RUNS.start(run_states(events), out_dir, trigger)
 
 
 def unfinished_runs(spark: SparkSession, out_dir: str) -> DataFrame:
     """The runs that are OPEN or FAILED now."""
-    return CommitLog(spark, out_dir).read_latest("runs", RUNS, ["run_id"]).where("state != 'COMPLETE'")
+    return RUNS.read(spark, out_dir).where("state != 'COMPLETE'")
 
 
 def stream_open_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,76 +1,89 @@
 """Match candidate rows with reference measurements as both arrive, whichever comes first.
 
 Nothing bounds how late the other side may be, so a stream-stream join would hold every row in its
-state for ever, and would emit m * n rows for an id repeated on both sides. Instead each micro-batch
-is reduced to distinct values with their number of copies and stored; a pair of values is written
-once, when its later side arrives, with the number of pairs of rows that it stands for.
+state for ever, and would emit m * n rows for an id repeated on both sides. Instead, arrivals are
+stored as distinct values with their copies, and each pair is written once, when its later side
+arrives. The new pairs of one id share a row, which gives their number and the range of their values.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from thermogate.contract import QA_TOLERANCE
 from thermogate.execution import lookup
 from thermogate.functions.columns import define, named, stack
-from thermogate.functions.values import normalized
-from thermogate.schemas import PHYSICAL_KEY
+from thermogate.operators import qa
 from thermogate.sources.commits import CommitLog
-from thermogate.sources.sinks import write_table
+from thermogate.sources.formats import write_table
 from thermogate.sources.storage import work_folder
 from thermogate.sources.tables import read_table, stream_table
 from thermogate.streaming.runtime import CATCH_UP, Trigger, await_all, checkpointed, commit_each
 
-# Both sides in one table; a reference measurement has no candidate.
-VALUES = {"batch_id": "bigint", "record_id": "string", "candidate_id": "bigint", "value": "decimal(8,2)", "copies": "bigint"}
+_ID = {"candidate_id": "bigint", "record_id": "string"}
+VALUES = {**_ID, "value": "decimal(8,2)", "observations": "bigint", "measurements": "bigint"}
 PAIRS = {
-    "candidate_id": "bigint",
-    "record_id": "string",
-    "temperature_c": "decimal(8,2)",
-    "reference_c": "decimal(8,2)",
-    "pairs": "bigint",
+    **_ID,
+    **dict.fromkeys(("pairs", "agreeing_pairs"), "bigint"),
+    **dict.fromkeys(("min_temperature_c", "max_temperature_c", "min_reference_c", "max_reference_c"), "decimal(8,2)"),
 }
-_KEY = ("batch_id", "record_id")
 
 
-def _observed(values: DataFrame) -> DataFrame:
-    return values.where("candidate_id IS NOT NULL").selectExpr(*_KEY, "candidate_id", "value AS temperature_c", "copies")
-
-
-def _measured(values: DataFrame) -> DataFrame:
-    return values.where("candidate_id IS NULL").selectExpr(*_KEY, "value AS reference_c", "copies AS measurements")
+def new_pairs(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per id, the pairs that exist with the ``arrived`` values and did not without them."""
+    touched = lookup(stored, arrived.select(*_ID).distinct(), _ID, "left_semi", spread_by=["value"])
+    values = stack([define(touched, old="true"), define(arrived, old="false")])
+    counts = {
+        "observed": "IF(step = 0, observations, 0)",
+        "measured": "IF(step = 0, measurements, 0)",
+        "marked": "IF(value IS NULL, 0, measurements)",
+    }
+    per_value = (
+        qa.mark_agreeing_values(values, "measurements > 0")
+        .groupBy(*_ID, "value")
+        .agg(
+            *named(**{name: f"sum({count})" for name, count in counts.items()}),
+            *named(**{f"old_{name}": f"sum(IF(old, {count}, 0))" for name, count in counts.items()}),
+        )
+    )
+    ranges = {
+        f"{bound}_{column}": f"CAST({bound}(IF({side} > 0, value, NULL)) AS DECIMAL(8,2))"
+        for side, column in (("observed", "temperature_c"), ("measured", "reference_c"))
+        for bound in ("min", "max")
+    }
+    per_id = (
+        per_value.where("observed + measured > 0")
+        .groupBy(*_ID)
+        .agg(
+            *named(
+                pairs="sum(observed) * sum(measured) - sum(old_observed) * sum(old_measured)",
+                agreeing_pairs="sum(observed * marked - old_observed * old_marked)",
+                **ranges,
+            )
+        )
+    )
+    return per_id.where("pairs > 0")
 
 
 def _write_pairs(arrivals: DataFrame, log: CommitLog, folder: str) -> None:
-    distinct = arrivals.groupBy(*_KEY, "candidate_id", "value").agg(*named(copies="count(*)"))
-    old, new = log.read("values", VALUES), write_table(distinct, f"{folder}/values")
-    # The stored side is only scanned, as long as the arrivals are few enough to broadcast.
-    by_new_measurements = lookup(_observed(stack([old, new])), _measured(new), _KEY, "inner", spread_by=["temperature_c"])
-    by_new_rows = lookup(_measured(old), _observed(new), _KEY, "inner", spread_by=["reference_c"])
-    pairs = define(stack([by_new_measurements, by_new_rows]), pairs="copies * measurements")
-    write_table(pairs.select(*PAIRS), f"{folder}/pairs")
+    distinct = arrivals.groupBy(*_ID, "value").agg(
+        *named(observations="count(observed)", measurements="count(measured)")
+    )
+    arrived = write_table(distinct, f"{folder}/values")
+    write_table(new_pairs(log.read("values", VALUES), arrived), f"{folder}/pairs")
 
 
 def start_matching(
     rows: DataFrame, qa_reference: DataFrame, candidates: DataFrame, out_dir: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Pair the two streams by batch and normalized record id; ``candidates`` gives each row's batch."""
-    batches = candidates.select("candidate_id", "batch_id")
-    observed = lookup(rows, batches, ["candidate_id"], "inner", spread_by=PHYSICAL_KEY, salts=32)
-    both = stack(
-        [
-            observed.selectExpr(*_KEY, "candidate_id", "temperature_c AS value"),
-            qa_reference.selectExpr(*_KEY, "reference_c AS value"),
-        ]
-    )
-    keyed = define(both, record_id=normalized("record_id")).where("record_id IS NOT NULL")
+    """Pair the two streams by normalized record id. ``candidates`` gives each batch's candidates."""
+    both = stack([qa.observed_values(rows), qa.measured_values(candidates, qa_reference)])
+    keyed = both.where("record_id IS NOT NULL")
     return checkpointed(keyed, out_dir, trigger).foreachBatch(commit_each(out_dir, _write_pairs)).start()
 
 
 def agreement_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per candidate and record id, the pairs so far and how many of them agree."""
-    agreeing = f"sum(IF(abs(temperature_c - reference_c) <= {QA_TOLERANCE}, pairs, 0))"
     pairs = CommitLog(spark, out_dir).read("pairs", PAIRS)
-    return pairs.groupBy("candidate_id", "record_id").agg(*named(pairs="sum(pairs)", agreeing_pairs=agreeing))
+    return pairs.groupBy(*_ID).agg(*named(pairs="sum(pairs)", agreeing_pairs="sum(agreeing_pairs)"))
 
 
 def stream_qa_agreement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

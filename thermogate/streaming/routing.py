@@ -9,7 +9,7 @@ from thermogate.functions.columns import named, stack
 from thermogate.operators.curation import as_quarantine, screen_keys, with_reasons
 from thermogate.schemas import ENVELOPES, PHYSICAL_KEY, QUARANTINE
 from thermogate.sources.commits import CommitLog
-from thermogate.sources.sinks import write_table
+from thermogate.sources.formats import write_table
 from thermogate.sources.storage import work_folder
 from thermogate.sources.tables import stream_table
 from thermogate.streaming.runtime import CATCH_UP, Trigger, await_all, checkpointed, commit_each

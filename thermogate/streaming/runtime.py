@@ -1,23 +1,25 @@
 """What the streaming jobs share: triggers, checkpoints, and sinks that take each micro-batch exactly once."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from thermogate.functions.columns import define
+from thermogate.schemas import Schema
 from thermogate.sources.commits import CommitLog
-from thermogate.sources.sinks import write_table
+from thermogate.sources.formats import write_table
 
 # Arguments of ``DataStreamWriter.trigger``, such as {"processingTime": "1 minute"} for a job that keeps running.
 Trigger = Mapping[str, object]
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
 
-def checkpointed(stream: DataFrame, out_dir: str, trigger: Trigger, name: str = "main") -> DataStreamWriter:
+def checkpointed(stream: DataFrame, out_dir: str, trigger: Trigger) -> DataStreamWriter:
     """A writer whose checkpoint lies with its output, so that the two cannot be parted."""
-    return stream.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/{name}").trigger(**trigger)
+    return stream.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(**trigger)
 
 
 def commit_each(out_dir: str, write: Callable[[DataFrame, CommitLog, str], None]) -> Callable[[DataFrame, int], None]:
@@ -28,23 +30,50 @@ def commit_each(out_dir: str, write: Callable[[DataFrame, CommitLog, str], None]
 
     def process(batch: DataFrame, epoch: int) -> None:
         log = CommitLog(batch.sparkSession, out_dir)
-        if epoch <= log.epoch:
-            # A stateful query saves its state only if the micro-batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-            return
-        with log.append(epoch) as folder:
-            write(batch, log, folder)
+        if epoch > log.epoch:
+            with log.append(epoch) as folder:
+                write(batch, log, folder)
 
     return process
 
 
-def start_upserts(aggregate: DataFrame, out_dir: str, table: str, trigger: Trigger) -> StreamingQuery:
-    """Store the changed rows of a streaming aggregate, to be read with ``CommitLog.read_latest``."""
+@dataclass(frozen=True)
+class UpsertTable:
+    """The stored result of a streaming aggregate.
+
+    Each micro-batch appends the rows that changed. After ``fold_after`` of them the current rows
+    are written as one, so that reading stays cheap however long the stream runs.
+    """
+
+    name: str
+    schema: Schema
+    key: tuple[str, ...]
+    fold_after: int = 50
+
+    def read(self, spark: SparkSession, out_dir: str) -> DataFrame:
+        """The current row of every key."""
+        return CommitLog(spark, out_dir).read_latest(self.name, self.schema, self.key)
+
+    def start(self, aggregate: DataFrame, out_dir: str, trigger: Trigger) -> StreamingQuery:
+        """Keep the table current with the aggregate."""
+        writer = checkpointed(aggregate, out_dir, trigger).outputMode("update")
+        return writer.foreachBatch(lambda changed, epoch: self._upsert(changed, epoch, out_dir)).start()
+
+    def _upsert(self, changed: DataFrame, epoch: int, out_dir: str) -> None:
+        log = CommitLog(changed.sparkSession, out_dir)
 
-    def write(changed: DataFrame, log: CommitLog, folder: str) -> None:
-        write_table(define(changed, revision=f"{log.number + 1}L"), f"{folder}/{table}")
+        def write(rows: DataFrame, folder: str) -> None:
+            write_table(define(rows, revision=f"{log.number + 1}L"), f"{folder}/{self.name}")
 
-    return checkpointed(aggregate, out_dir, trigger).outputMode("update").foreachBatch(commit_each(out_dir, write)).start()
+        if epoch <= log.epoch:
+            # Stored already, but Spark saves the aggregate's state only if the micro-batch is read to its end.
+            changed.write.format("noop").mode("append").save()
+            return
+        with log.append(epoch) as folder:
+            write(changed, folder)
+        if len(log.folders) > self.fold_after:
+            with log.replace() as folder:
+                write(log.read_latest(self.name, self.schema, self.key), folder)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -10,7 +10,7 @@ from thermogate.operators.staging import build_envelopes
 from thermogate.operators.verification import CSV_SOURCE, JSON_SOURCE, raw_objects, verify_each
 from thermogate.schemas import ENVELOPES
 from thermogate.sources.commits import CommitLog
-from thermogate.sources.sinks import write_table
+from thermogate.sources.formats import write_table
 from thermogate.sources.storage import work_folder
 from thermogate.sources.tables import read_table, stream_table
 from thermogate.streaming.runtime import CATCH_UP, Trigger, await_all, checkpointed, commit_each
@@ -18,7 +18,9 @@ from thermogate.streaming.runtime import CATCH_UP, Trigger, await_all, checkpoin
 VERDICTS = {"object_uri": "string", "status": "string"}
 
 
-def start_staging(objects: DataFrame, manifests: DataFrame, out_dir: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_staging(
+    objects: DataFrame, manifests: DataFrame, out_dir: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Record a verdict for each arriving file, and append the envelopes of those that match their manifest."""
 
     def write(arrivals: DataFrame, _: CommitLog, folder: str) -> None:
@@ -44,6 +46,8 @@ def staging_report(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_stage_objects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the observation files that have landed, without waiting for the rest of their batches."""
     out_dir = out_dir or work_folder(spark, "stream-staging")
-    objects, manifests = stream_table(spark, data_dir, "store_objects"), read_table(spark, data_dir, "trusted_manifests")
+    objects, manifests = stream_table(spark, data_dir, "store_objects"), read_table(
+        spark, data_dir, "trusted_manifests"
+    )
     await_all(start_staging(objects, manifests, out_dir))
     return staging_report(spark, out_dir)

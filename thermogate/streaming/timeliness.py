@@ -7,19 +7,20 @@ from thermogate.contract import DEFAULT_CONTRACT, Contract
 from thermogate.functions.columns import define, double, named
 from thermogate.functions.times import hour_start, seconds_between
 from thermogate.operators.curation import screen_keys, with_sites
-from thermogate.sources.commits import CommitLog
 from thermogate.sources.storage import work_folder
 from thermogate.sources.tables import read_table, stream_table
-from thermogate.streaming.runtime import CATCH_UP, Trigger, await_all, start_upserts
+from thermogate.streaming.runtime import CATCH_UP, Trigger, UpsertTable, await_all
 
-HOURS = {
-    "site": "string",
-    "hour_start": "timestamp_ntz",
-    "records": "bigint",
-    "late_records": "bigint",
-    "max_lag_seconds": "bigint",
-    "status": "string",
-}
+HOURS = UpsertTable(
+    "hours",
+    {
+        "site": "string",
+        "hour_start": "timestamp_ntz",
+        **dict.fromkeys(("records", "late_records", "max_lag_seconds"), "bigint"),
+        "status": "string",
+    },
+    key=("site", "hour_start"),
+)
 
 
 def hourly_timeliness(envelopes: DataFrame, sensors: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -45,15 +46,14 @@ def hourly_timeliness(envelopes: DataFrame, sensors: DataFrame, contract: Contra
 
 
 def start_monitoring(
-    envelopes: DataFrame, sensors: DataFrame, out_dir: str, contract: Contract = DEFAULT_CONTRACT, trigger: Trigger = CATCH_UP
+    envelopes: DataFrame,
+    sensors: DataFrame,
+    out_dir: str,
+    contract: Contract = DEFAULT_CONTRACT,
+    trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the stored table of ``hourly_timeliness`` current."""
-    return start_upserts(hourly_timeliness(envelopes, sensors, contract), out_dir, "hours", trigger)
-
-
-def stored_hours(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current result for every site and hour."""
-    return CommitLog(spark, out_dir).read_latest("hours", HOURS, ["site", "hour_start"])
+    return HOURS.start(hourly_timeliness(envelopes, sensors, contract), out_dir, trigger)
 
 
 def stream_hourly_intake(
@@ -63,4 +63,4 @@ def stream_hourly_intake(
     out_dir = out_dir or work_folder(spark, "stream-timeliness")
     envelopes, sensors = stream_table(spark, data_dir, "envelopes"), read_table(spark, data_dir, "sensors")
     await_all(start_monitoring(envelopes, sensors, out_dir, contract))
-    return stored_hours(spark, out_dir)
+    return HOURS.read(spark, out_dir)
