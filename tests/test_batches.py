@@ -1,5 +1,6 @@
 """The job over all delivered batches, against each batch staged by hand and curated alone in SQL."""
 
+import uuid
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from tests import plain_readers
 from tests.support import Stop, bag, expected, json_lines, stop, stored
-from thermogate.operators import lineage
+from thermogate.operators import export, lineage
 from thermogate.operators.verification import REGISTRY_FILE
 from thermogate.plans import batches
 from thermogate.sources.commits import CommitLog
@@ -69,7 +70,7 @@ def test_a_restart_completes_the_rest_and_doubles_nothing(spark, data_dir, out_d
     assert bag(first.where("batch_id % 2 = 0")) == bag(row for row in wanted if row[0] % 2 == 0)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(batches, "measure_artifacts", stop)
+        patch.setattr(export, "measure_artifacts", stop)
         batches.run_batches_end_to_end(spark, data_dir, out_dir)
     assert bag(batches.run_batches_end_to_end(spark, data_dir, out_dir)) == bag(wanted)
 
@@ -91,4 +92,4 @@ def test_a_restart_completes_the_rest_and_doubles_nothing(spark, data_dir, out_d
         for folder in folders
         for run in lineage.pair_events(lineage.read_log(spark, f"{folder}/lineage.jsonl")).collect()
     ]
-    assert [run.paired for run in runs] == [True] * len(done)
+    assert [(run.paired, uuid.UUID(run.run_id).version) for run in runs] == [(True, 4)] * len(done)

@@ -63,6 +63,13 @@ def test_the_nearest_origin_matches_a_breadth_first_search(request, session, tan
     assert bag(found) == bag((node, *path) for node, path in nearest.items())
 
 
+def test_many_events_held_in_memory_give_exact_paths(spark):
+    events = table(spark, "lineage_events", *(run([f"in{number}"], [f"out{number}"]) for number in range(3000)))
+    assert bag(lineage.upstream_sources(events)) == bag(
+        (f"n/out{number}", f"n/in{number}", 1) for number in range(3000)
+    )
+
+
 def test_a_wide_run_takes_edges_in_proportion_to_its_datasets(spark):
     assert lineage.dataset_edges(table(spark, "lineage_events", run(range(300), range(300, 600)))).count() == 600
 

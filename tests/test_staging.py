@@ -9,10 +9,10 @@ import pytest
 
 from tests import plain_readers
 from tests.support import Stop, bag, dicts, envelopes, expected, json_lines, raw_object, stop, stored, table, tuples
-from thermogate.operators import verification
+from thermogate.operators import gate, publication, verification
 from thermogate.operators.verification import CSV_SOURCE, EXPECTED_KEYS, JSON_SOURCE, QA_FILE, REGISTRY_FILE
 from thermogate.plans import intake
-from thermogate.plans.batches import process_batches
+from thermogate.plans.batches import process_batches, submit_candidates
 from thermogate.schemas import CURATED, STAGED_RECORD
 from thermogate.sources import files
 from thermogate.sources.commits import current_folder
@@ -140,7 +140,7 @@ def test_refused_reference_files_are_reported_with_their_bad_values(spark, tmp_p
     assert [(row["batch_id"], row["source_row"], row["cell"]) for row in report] == [(1, 2, "pending")]
 
 
-def test_a_folder_of_plain_files_goes_all_the_way_to_a_decision(spark, tmp_path, out_dir):
+def test_a_folder_of_plain_files_goes_all_the_way_to_a_release(spark, tmp_path, out_dir):
     for name in ("batch-01", "batch-02"):
         folder = tmp_path / "in" / name
         folder.mkdir(parents=True)
@@ -153,6 +153,19 @@ def test_a_folder_of_plain_files_goes_all_the_way_to_a_decision(spark, tmp_path,
         (2, "NO_MANIFEST", None, None, None, None, None, "REJECT"),
     ]
 
+    submissions = submit_candidates(*files.read_deliveries(spark, str(tmp_path / "in")), out_dir)
+    approval = {"review_id": 1, "row_count": 1, "decision": "APPROVED", "release_authorized": True}
+    digest = submissions.candidate_manifests.first().content_sha256
+    reviews = table(spark, "owner_reviews", approval | {"candidate_sha256": digest})
+    store = publication.ReleaseStore(spark, str(tmp_path / "releases"))
+    store.publish(publication.clear_for_release(submissions, reviews, gate.judge(submissions)), submissions, reviews)
+    released = store.rows(store.manifests().first().release_id)
+    assert tuples(released.select("record_id", "site", "temperature_c")) == [("R000001", "yard", Decimal(10))]
+
+    (tmp_path / "in" / "batch-01" / JSON_SOURCE).write_text("changed\n")
+    resubmitted = submit_candidates(*files.read_deliveries(spark, str(tmp_path / "in")), out_dir)
+    assert tuples(gate.judge(resubmitted).select("reasons")) == [("INPUT_INTEGRITY",)]
+
 
 def test_single_files_are_read_with_their_declared_schemas(spark, tmp_path):
     staged = envelopes(spark, {"reading": " 007 ", "raw_payload": '{"a": "b,\n"}'}).select(*STAGED_RECORD)

@@ -89,7 +89,11 @@ def first_per_group(rows: DataFrame, group: str, order: Sequence[str], limit: in
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
+
+    Whatever they have in common must be read from files. Spark evaluates expressions over in-memory
+    rows while it plans, and two threads that do so with the same expressions get wrong results.
+    """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -35,7 +35,9 @@ def timestamp(moment: datetime) -> str:
 
 def parse_utc(value: str) -> str:
     """The time that the text names in ``ISO_UTC`` form; null for any other form or an impossible time."""
-    return f"IF({value} RLIKE {text(ISO_UTC)}, try_cast(substr({value}, 1, 19) AS TIMESTAMP_NTZ), NULL)"
+    # Text of this form is ASCII, and cutting bytes is cheaper than cutting characters.
+    without_z = f"string(substr(binary({value}), 1, 19))"
+    return f"IF({value} RLIKE {text(ISO_UTC)}, try_cast({without_z} AS TIMESTAMP_NTZ), NULL)"
 
 
 def format_utc(time: str) -> str:

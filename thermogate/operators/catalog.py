@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermogate.execution import concurrently, lookup
+from thermogate.execution import lookup
 from thermogate.functions.columns import all_codes, define, named, stack, text
 from thermogate.functions.times import latest_first
 from thermogate.schemas import CATALOG_ENTRY, TABLES
@@ -31,9 +31,9 @@ _FAULTS = {
     **{field: f"{field} = ''" for field in _NEVER_EMPTY},
     **{field: f"{field} NOT RLIKE {text(_SHA256)}" for field in _DIGESTS},
     "row_count": "row_count < 0",
-    "column_list": (
-        "size(column_list) = 0 OR exists(column_list, described -> described.name IS NULL "
-        "OR described.type IS NULL OR described.meaning IS NULL OR described.nullable IS NULL)"
+    # Nulls sort first, so there is no first value if the list is empty or any column lacks the property.
+    "column_list": " OR ".join(
+        f"get(sort_array(column_list.{required}), 0) IS NULL" for required in ("name", "type", "meaning", "nullable")
     ),
 }
 
@@ -130,15 +130,12 @@ class CatalogStore:
             return fresh.join(stored, "entry_sha256", "left_anti")
 
         with log.append() as folder:
-            added, _ = concurrently(
-                log.spark,
-                lambda: write_table(unseen(offers, history), f"{folder}/offers"),
-                lambda: write_table(unseen(checked.where("NOT valid"), self.invalid()), f"{folder}/invalid"),
-            )
+            write_table(unseen(checked.where("NOT valid"), self.invalid()), f"{folder}/invalid")
+            added = write_table(unseen(offers, history), f"{folder}/offers")
             touched = added.select(*self._KEY).distinct()
             rivals = lookup(history, touched, self._KEY, "left_semi", spread_by=["entry_sha256"])
             winners = self._choose(stack([added, rivals]))
-            write_table(define(winners, revision=f"{log.number + 1}L"), f"{folder}/current")
+            write_table(log.as_revision(winners), f"{folder}/current")
 
     def _choose(self, offers: DataFrame) -> DataFrame:
         """The latest candidate wins; within it the smallest steward, location and row count."""

@@ -25,7 +25,9 @@ def _occurrences(envelopes: DataFrame, outputs: Outputs, by: Sequence[str] = ())
     """How often each physical key occurs in each of the four tables: one aggregate, not pairwise set operations."""
     key = list(dict.fromkeys([*by, *PHYSICAL_KEY]))
     tagged = stack(rows.selectExpr(*key, f"{side}Y AS side") for side, rows in enumerate([envelopes, *outputs]))
-    return tagged.groupBy(*key).agg(*named(**{count: f"count_if(side = {side})" for side, count in enumerate(COUNTS)}))
+    # A ledger shows empty text as null.
+    keys = define(tagged, source_object="coalesce(source_object, '')")
+    return keys.groupBy(*key).agg(*named(**{count: f"count_if(side = {side})" for side, count in enumerate(COUNTS)}))
 
 
 def check_conservation(envelopes: DataFrame, outputs: Outputs, by: Sequence[str] = ("source_object",)) -> DataFrame:

@@ -16,18 +16,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from thermogate.contract import DEFAULT_CONTRACT, SUPPORTED_UNITS, Contract
-from thermogate.execution import fits_broadcast, lookup
+from thermogate.execution import lookup
 from thermogate.functions.columns import all_codes, define, first_code, named, texts
 from thermogate.functions.times import latest_first, parse_utc, seconds_between
 from thermogate.functions.values import finite_number, is_blank, matches_whole, normalized, to_celsius, to_hundredths
 from thermogate.schemas import CURATED, DUPLICATES, PHYSICAL_KEY, PROVENANCE, QUARANTINE
-from thermogate.sources.storage import Keep, recompute
+from thermogate.sources.storage import Keep, recompute, sized
 
 # What validation needs to know about a winner, and what a release needs besides.
 OBSERVED_VALUES = ("sensor_id", "event_ts", "celsius", "required_complete", "finite_numeric", "unit_supported")
 RELEASED_VALUES = (*OBSERVED_VALUES, "source_sha256")
 # The rules that a row must pass to compete for its id, by precedence, each with the condition that fails it.
 KEY_RULES = {"PARSE": "NOT parsed", "KEY": "NOT well_formed_id", "INGEST_PARSE": "ingest_ts IS NULL"}
+NOT_THE_WINNER = "(source_row != winner_source_row OR source_object != winner_source_object)"
 
 _PRIMARY_REASON = "substring_index(all_reasons, ';', 1)"
 _VERBATIM = ("source_sha256", "event_time", "ingest_time", "reading", "operator_email", "raw_payload")
@@ -123,10 +124,11 @@ def group_versions(
     further aggregates over all envelopes of the id, which saves a second scan for counting them.
     """
     ranked = ", ".join([f"{latest_first('ingest_ts')} AS age", *PHYSICAL_KEY, "ingest_ts", *carry])
-    groups = screened.groupBy(*scope, "record_id").agg(
+    versions = define(screened, version=f"IF(eligible, struct({ranked}), NULL)")
+    groups = versions.groupBy(*scope, "record_id").agg(
         *named(
-            winner=f"min(IF(eligible, struct({ranked}), NULL))",
-            versions="count_if(eligible)",
+            winner="min(version)",
+            versions="count(version)",
             salts=f"bit_or(shiftleft(1L, {_SALT}))",
             **tallies,
         )
@@ -184,8 +186,7 @@ def attach_winners(
         *scope, "record_id", *provenance, *also, "salts", f"explode(sequence(0, {_SALTS - 1})) AS salt"
     ).where("getbit(salts, salt) = 1")
     joined = define(screened, salt=_SALT).join(per_salt.drop("salts"), [*scope, "record_id", "salt"], "left")
-    other_row = "source_row != winner_source_row OR source_object != winner_source_object"
-    return define(joined.drop("salt"), superseded=f"coalesce(eligible AND ({other_row}), false)")
+    return define(joined.drop("salt"), superseded=f"coalesce(eligible AND {NOT_THE_WINNER}, false)")
 
 
 def with_disposition(envelopes: DataFrame) -> DataFrame:
@@ -217,13 +218,26 @@ def as_duplicates(superseded: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     return define(superseded, reason="'SUPERSEDED'").selectExpr(*scope, *_ledger_columns(DUPLICATES))
 
 
-def superseded_versions(envelopes: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+def superseded_versions(
+    envelopes: DataFrame, contract: Contract = DEFAULT_CONTRACT, keep: Keep = recompute
+) -> DataFrame:
     """The eligible envelopes that lost, with their winner's provenance and arrival. Needs no registry."""
     screened = screen_keys(envelopes, contract)
-    contested = group_versions(screened, ["source_sha256"]).where("versions > 1")
+    contested = sized(group_versions(screened, ["source_sha256"]).where("versions > 1"), keep)
     return attach_winners(screened, contested, ["ingest_ts AS winner_ingest_ts"]).where("superseded")
 
 
+def rejected_envelopes(
+    envelopes: DataFrame, sensors: DataFrame, contract: Contract = DEFAULT_CONTRACT, keep: Keep = recompute
+) -> DataFrame:
+    """The ineligible envelopes and the invalid winners, with their reasons."""
+    screened = screen_keys(envelopes, contract)
+    invalid = validate(select_winners(screened), sensors, contract).where("NOT valid")
+    reasons = sized(invalid.select(*PHYSICAL_KEY, "all_reasons"), keep)
+    judged = with_reasons(screened.join(reasons, list(PHYSICAL_KEY), "left"), "coalesce(key_reasons, all_reasons)")
+    return judged.where("all_reasons IS NOT NULL")
+
+
 def split_envelopes(
     screened: DataFrame, winners: DataFrame, scope: Sequence[str] = (), keep: Keep = recompute
 ) -> Outputs:
@@ -235,10 +249,7 @@ def split_envelopes(
     noteworthy = winners.where("versions > 1 OR versions = 1 AND all_reasons IS NOT NULL").selectExpr(
         *scope, "record_id", *PROVENANCE, "all_reasons", "salts"
     )
-    if not fits_broadcast(noteworthy):
-        # The estimate is that of all winners. Their real size may still spare the payloads a shuffle.
-        noteworthy = keep(noteworthy)
-    disposed = with_disposition(attach_winners(screened, noteworthy, ["all_reasons"], scope))
+    disposed = with_disposition(attach_winners(screened, sized(noteworthy, keep), ["all_reasons"], scope))
     in_ledgers = [name for name in QUARANTINE | DUPLICATES if name != "reason"]
     set_aside = keep(disposed.where("disposition != 'curated'").selectExpr(*scope, *in_ledgers, "disposition"))
     return Outputs(

@@ -65,7 +65,7 @@ class Candidate:
 
 
 def write_artifacts(outputs: Outputs, folder: str, scope: Sequence[str] = ()) -> Outputs:
-    """Write the three outputs into ``folder`` and return them as read back."""
+    """Write three outputs, curated with a ``scratch`` keep, into ``folder`` and return them as read back."""
     writes = (partial(artifact.write, rows, folder, scope) for artifact, rows in zip(ARTIFACTS, outputs))
     return Outputs(*concurrently(outputs.curated.sparkSession, *writes))
 

@@ -1,10 +1,11 @@
 """Shortest paths over a table of edges, to any depth."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from thermogate.execution import concurrently, fits_broadcast, lookup
+from thermogate.execution import fits_broadcast, lookup
 from thermogate.functions.columns import define, named, stack
-from thermogate.sources.formats import write_table
+from thermogate.sources.formats import read_parquet, write_table
 from thermogate.sources.storage import work_folder
 
 # On a small graph a job's fixed cost dominates, so several moves share one job.
@@ -20,39 +21,45 @@ def shortest_paths(origins: DataFrame, edges: DataFrame, nearest_only: bool = Fa
     Only paths that improve on what is known are extended, which also ends cycles. Each job's finds
     are written to shared storage: the plan does not grow with depth and a lost executor costs one job.
     """
-    folder = work_folder(origins.sparkSession, "paths")
+    spark = origins.sparkSession
+    folder = work_folder(spark, "paths")
     key = ["node"] if nearest_only else ["origin", "node"]
-    rank = ", ".join(["hops", "origin"] if nearest_only else ["hops"])
-
-    def best(paths: DataFrame) -> DataFrame:
-        return paths.groupBy(*key).agg(*named(best=f"min(struct({rank}, moves))")).selectExpr(*key, "best.*")
+    rank = "hops, origin" if nearest_only else "hops"
 
     # Every node also gets a free step to itself, so that one join both extends a path and keeps it.
     onward = edges.selectExpr("tail AS node", "head", "length", "1 AS move")
     staying = edges.selectExpr("head AS node", "head", "0 AS length", "0 AS move")
     start = origins.selectExpr("origin", "origin AS node", "0 AS hops", "0 AS moves")
-    steps, frontier = concurrently(
-        origins.sparkSession,
-        lambda: write_table(stack([onward, staying]).distinct(), f"{folder}/steps"),
-        lambda: write_table(start.distinct(), f"{folder}/found-0"),
-    )
+    tables = [f"{folder}/found-0"]
+    frontier = write_table(start.distinct(), tables[0])
+    steps = write_table(stack([onward, staying]).distinct(), f"{folder}/steps")
     small = fits_broadcast(steps)
     stride = _MOVES_PER_JOB_ON_SMALL_GRAPHS if small else 1
 
+    def found() -> DataFrame:
+        return read_parquet(spark, tables, start.schema)
+
+    def best(paths: DataFrame) -> DataFrame:
+        return paths.groupBy(*key).agg(*named(best=f"min(struct({rank}, moves))")).selectExpr(*key, "best.*")
+
     def advance(paths: DataFrame) -> DataFrame:
         if small:
-            joined = paths.join(steps.hint("broadcast"), "node")
+            joined = paths.join(F.broadcast(steps), "node")
         else:
             joined = lookup(steps.where("move = 1"), paths, ["node"], "inner", spread_by=["head"], salts=4)
         return best(joined.selectExpr("origin", "head AS node", "hops + length AS hops", "moves + move AS moves"))
 
-    found = [frontier]
+    def improving(paths: DataFrame) -> DataFrame:
+        known = found().selectExpr(*(f"{name} AS known_{name}" for name in key), f"struct({rank}) AS known_rank")
+        as_good = [*(f"{name} = known_{name}" for name in key), f"known_rank <= struct({rank})"]
+        return paths.join(known, F.expr(" AND ".join(as_good)), "left_anti")
+
     while not frontier.isEmpty():
         reached = define(frontier, moves="0")
         for _ in range(stride):
             reached = advance(reached)
-        known = stack(found).groupBy(*key).agg(*named(known=f"min(struct({rank}))"))
-        improved = reached.join(known, key, "left").where(f"known IS NULL OR struct({rank}) < known").drop("known")
-        found.append(write_table(improved, f"{folder}/found-{len(found)}"))
-        frontier = found[-1].where(f"moves = {stride}")
-    return best(stack(found)).select("origin", "node", "hops")
+        table = f"{folder}/found-{len(tables)}"
+        # A path that made fewer moves than it could has been extended already.
+        frontier = write_table(improving(reached), table).where(f"moves = {stride}")
+        tables.append(table)
+    return best(found()).select("origin", "node", "hops")

@@ -1,16 +1,19 @@
 """Curation results that are kept current as envelopes arrive.
 
-A merge writes only what changes, as one commit of three tables:
+A merge writes only what changes, as one commit of four tables:
 
-- ``ledger``: the new envelopes, and new copies of stored ones whose winner has changed, each
-  with its disposition. It holds payloads, which a displaced winner needs, and is restricted.
+- ``ledger``: the new envelopes with their disposition, and the displaced winners as duplicates.
+  It holds the payloads, which a winner needs once it is displaced, and is restricted.
 - ``curated``: the curated rows to insert, in the release columns.
-- ``withdrawn``: the stored rows that these replace or delete.
+- ``displaced``: the physical keys of former winners, which leave the curated table or the quarantine.
+- ``winners``: the winner of each contested id. Duplicates refer to it by id, so a new winner costs
+  one row however many versions the id already has.
 
-The current tables are everything written less everything withdrawn. ``compact`` folds the commits
-into one when there have been many.
+``compact`` folds the commits into one when there have been many.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
@@ -21,22 +24,18 @@ from thermogate.operators import curation
 from thermogate.schemas import CURATED, PHYSICAL_KEY, PROVENANCE, QUARANTINE, WINNER_PROVENANCE
 from thermogate.sources.commits import CommitLog
 from thermogate.sources.formats import write_table
+from thermogate.sources.storage import Keep, scratch, sized
 
+_KEY = list(PHYSICAL_KEY)
 _LEDGER = {
     **QUARANTINE,
-    **WINNER_PROVENANCE,
-    "key_reasons": "string",
     "site": "string",
-    "event_ts": "timestamp_ntz",
-    "ingest_ts": "timestamp_ntz",
+    **dict.fromkeys(("event_ts", "ingest_ts"), "timestamp_ntz"),
     "temperature_c": "decimal(8,2)",
-    "is_late": "boolean",
-    "revision": "bigint",
-    "replaces": "bigint",
+    **dict.fromkeys(("is_late", "eligible", "displaced"), "boolean"),
     "disposition": "string",
 }
-_WITHDRAWN = {**PHYSICAL_KEY, "revision": "bigint"}
-_WINNER = "struct(winner_source_object, winner_source_row)"
+_WINNERS = {"record_id": "string", **WINNER_PROVENANCE}
 
 
 class CurationStore:
@@ -53,76 +52,87 @@ class CurationStore:
         """Whether nothing has been merged yet."""
         return not self._log.folders
 
+    def curated(self) -> DataFrame:
+        """The current curated rows. Like the ledgers, they stay readable and unchanged through later merges."""
+        return self._not_displaced(self._log.read("curated", CURATED)).selectExpr(*CURATED)
+
     def outputs(self) -> curation.Outputs:
-        """The current tables. They stay readable, and unchanged, through later merges."""
-        withdrawn = self._log.read("withdrawn", _WITHDRAWN)
-        curated = self._log.read("curated", CURATED).join(withdrawn, list(PHYSICAL_KEY), "left_anti")
-        ledger = self._ledger()
-        return curation.Outputs(
-            curated.selectExpr(*CURATED),
-            curation.as_quarantine(ledger.where("disposition = 'quarantine'")),
-            curation.as_duplicates(ledger.where("disposition = 'duplicates'")),
-        )
+        """The current curated rows and both ledgers."""
+        ledger = self._log.read("ledger", _LEDGER)
+        rejected = self._not_displaced(ledger.where("disposition = 'quarantine'"))
+        losers = ledger.where("disposition = 'duplicates'")
+        superseded = lookup(losers, self._winners(), ["record_id"], "inner", spread_by=_KEY)
+        return curation.Outputs(self.curated(), curation.as_quarantine(rejected), curation.as_duplicates(superseded))
 
     def merge(
         self, envelopes: DataFrame, sensors: DataFrame, contract: Contract = DEFAULT_CONTRACT, epoch: int | None = None
     ) -> None:
         """Take in the envelopes that are not stored yet. A streaming ``epoch`` that is committed already is skipped.
 
-        Only stored versions of the arriving ids compete again. While those ids are few enough to
-        broadcast, the stored rows are filtered where they lie and none of the others is shuffled.
+        They compete only with the stored winners of their ids. While those ids are few enough to
+        broadcast, the stored rows are filtered where they lie and are not shuffled.
         """
         log = self._log
         if epoch is not None and epoch <= log.epoch:
             return
-        screened = curation.screen_keys(self._not_stored(envelopes), contract)
-        rivals = self._rivals(envelopes)
-        ranking = ("record_id", "eligible", "ingest_ts", *PROVENANCE)
-        contenders = stack([screened.selectExpr(*ranking), rivals.selectExpr(*ranking)])
-        contested = curation.group_versions(contenders, ["source_sha256"]).where("versions > 1")
-        versions = stack([curation.validate(screened, sensors, contract), rivals])
-        settled = curation.with_disposition(curation.attach_winners(versions, contested))
-        changed = settled.where(f"replaces IS NULL OR (superseded AND NOT former_winner <=> {_WINNER})")
-        with log.append(epoch) as folder:
-            self._write(changed, folder)
+        with log.append(epoch) as folder, scratch(log.spark) as keep:
+            arrivals = curation.screen_keys(self._not_stored(envelopes, keep), contract)
+            ranking = ("record_id", "eligible", "ingest_ts", *PROVENANCE)
+            contenders = stack(rows.selectExpr(*ranking) for rows in (arrivals, self._rivals(envelopes)))
+            ids = curation.group_versions(contenders, ["source_sha256"])
+            contested = keep(ids.where("versions > 1").select("record_id", *PROVENANCE, "salts"))
+            winners = contested.selectExpr("record_id", *(f"{name} AS winner_{name}" for name in PROVENANCE))
+            judged = curation.attach_winners(curation.validate(arrivals, sensors, contract), contested)
+            self._write(stack([curation.with_disposition(judged), self._displaced_by(winners)]), winners, folder)
 
     def compact(self) -> None:
         """Rewrite the current state as a single commit. Earlier folders stay for those who still read them."""
-        current = define(self._ledger(), replaces="bigint(NULL)")
+        ledger = self._log.read("ledger", _LEDGER)
+        standing = self._not_displaced(ledger.where("disposition != 'duplicates'"))
+        current = define(stack([standing, ledger.where("disposition = 'duplicates'")]), displaced="false")
         with self._log.replace() as folder:
-            self._write(current, folder)
+            self._write(current, self._winners(), folder)
 
-    def _ledger(self) -> DataFrame:
-        return self._log.read("ledger", _LEDGER).join(
-            self._log.read("withdrawn", _WITHDRAWN), list(_WITHDRAWN), "left_anti"
-        )
+    def _winners(self) -> DataFrame:
+        return self._log.read_latest("winners", _WINNERS, ["record_id"])
+
+    def _not_displaced(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._log.read("displaced", PHYSICAL_KEY), _KEY, "left_anti")
 
-    def _not_stored(self, envelopes: DataFrame) -> DataFrame:
+    def _ever_winners(self) -> DataFrame:
+        return self._log.read("ledger", _LEDGER).where("eligible AND disposition != 'duplicates'")
+
+    def _not_stored(self, envelopes: DataFrame, keep: Keep) -> DataFrame:
+        """The repeats are found by key first: there are usually none, and then no payload is shuffled."""
         if self.is_new:
             return envelopes
-        objects = envelopes.select("source_object").distinct()
-        stored = lookup(
-            self._log.read("ledger", PHYSICAL_KEY), objects, ["source_object"], "left_semi", spread_by=["source_row"]
-        )
-        return envelopes.join(stored, list(PHYSICAL_KEY), "left_anti")
+        keys, objects = self._log.read("ledger", PHYSICAL_KEY), envelopes.select("source_object").distinct()
+        of_same_objects = lookup(keys, objects, ["source_object"], "left_semi", spread_by=["source_row"])
+        repeats = of_same_objects.join(envelopes, _KEY, "left_semi")
+        return envelopes.join(sized(repeats, keep), _KEY, "left_anti")
 
     def _rivals(self, envelopes: DataFrame) -> DataFrame:
+        """At most one row per id and merge. Those displaced earlier do no harm, as they can only lose again."""
         ids = envelopes.select(*named(record_id=normalized("record_id"))).distinct()
-        eligible = self._log.read("ledger", _LEDGER).where("key_reasons IS NULL")
-        written = lookup(eligible, ids, ["record_id"], "left_semi", spread_by=PHYSICAL_KEY)
-        current = written.join(self._log.read("withdrawn", _WITHDRAWN), list(_WITHDRAWN), "left_anti")
-        reopened = define(current, eligible="true", replaces="revision", former_winner=_WINNER)
-        return reopened.drop(*WINNER_PROVENANCE, "disposition")
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        stamped = define(rows, revision=f"{self._log.number + 1}L").selectExpr(*_LEDGER)
-        ledger = write_table(stamped.sortWithinPartitions("disposition", "record_id"), f"{folder}/ledger")
-        inserted = curation.as_curated(ledger.where("disposition = 'curated'"))
-        withdrawn = ledger.where("replaces IS NOT NULL").selectExpr(*PHYSICAL_KEY, "replaces AS revision")
+        return self._ever_winners().join(ids, "record_id", "left_semi")
+
+    def _displaced_by(self, winners: DataFrame) -> DataFrame:
+        beaten = self._ever_winners().join(winners, "record_id").where(curation.NOT_THE_WINNER)
+        return define(
+            curation.with_reasons(
+                self._not_displaced(beaten), "string(NULL)"
+            ), disposition="'duplicates'", displaced="true"
+        )
+
+    def _write(self, rows: DataFrame, winners: DataFrame, folder: str) -> None:
+        ledger = write_table(rows.selectExpr(*_LEDGER), f"{folder}/ledger")
+        tables = {
+            "curated": curation.as_curated(ledger.where("disposition = 'curated'")),
+            "displaced": ledger.where("displaced").select(*_KEY).hint("rebalance"),
+            "winners": self._log.as_revision(winners),
+        }
         concurrently(
-            self._log.spark,
-            lambda: write_table(inserted, f"{folder}/curated"),
-            lambda: write_table(withdrawn, f"{folder}/withdrawn"),
+            self._log.spark, *(partial(write_table, table, f"{folder}/{name}") for name, table in tables.items())
         )
 
 

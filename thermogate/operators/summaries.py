@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 
 from thermogate.execution import first_per_group
-from thermogate.functions.columns import define, named, record, text, unfold
+from thermogate.functions.columns import define, named, record, stack, text, unfold
 from thermogate.functions.values import is_blank, normalized
 from thermogate.operators.curation import type_envelopes, with_sites
 from thermogate.operators.staging import SOURCE_FORMAT
@@ -78,11 +78,11 @@ def daily_key_sketches(screened: DataFrame) -> DataFrame:
 
 def estimate_distinct_keys(sketches: DataFrame) -> DataFrame:
     """Distinct ids per day and for period ALL, from ``daily_key_sketches``. A day may have several sketches."""
-    return (
-        sketches.selectExpr("eligible_records", "ids", "explode(array(string(day), 'ALL')) AS period")
-        .groupBy("period")
-        .agg(*named(eligible_records="sum(eligible_records)", distinct_ids="hll_sketch_estimate(hll_union_agg(ids))"))
+    estimates = named(
+        eligible_records="coalesce(sum(eligible_records), 0L)", distinct_ids="hll_sketch_estimate(hll_union_agg(ids))"
     )
+    per_day = sketches.groupBy(*named(period="string(day)")).agg(*estimates)
+    return stack([per_day, sketches.select(*named(period="'ALL'"), *estimates)])
 
 
 def frequent_bad_values(envelopes: DataFrame, sensors: DataFrame, min_share: float = 0.045) -> DataFrame:

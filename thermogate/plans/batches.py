@@ -9,36 +9,33 @@ batches, and no batch can affect another. A run commits one folder::
     results                                           the gate results, written last
 """
 
-import uuid
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
 from thermogate.execution import concurrently
-from thermogate.functions.columns import define, named, record, stack, text
-from thermogate.functions.times import timestamp, utc_now
+from thermogate.functions.columns import define, named, stack, text
+from thermogate.functions.times import utc_now
 from thermogate.operators import (
+    batch_records,
     candidate_quality,
     checks,
     curation,
+    export,
     gate,
     intake_quality,
-    lineage,
     metrics,
     staging,
     verification,
 )
 from thermogate.operators.curation import Outputs
-from thermogate.operators.descriptions import Ownership, catalog_entries
-from thermogate.operators.digests import EMPTY_SHA256, code_sha256, content_digests
-from thermogate.operators.export import ARTIFACTS, UNPUBLISHED, measure_artifacts, write_artifacts
-from thermogate.schemas import SOURCE_FIELDS
+from thermogate.operators.descriptions import Ownership
+from thermogate.schemas import CURATED, SOURCE_FIELDS, TABLES, ddl
 from thermogate.sources.commits import CommitLog
-from thermogate.sources.formats import write_json, write_table
+from thermogate.sources.formats import read_json, read_parquet, write_json, write_table
 from thermogate.sources.storage import Keep, scratch, work_folder
 from thermogate.sources.tables import read_table_at, table_path
 
@@ -51,151 +48,93 @@ RESULT = {
 }
 
 _BATCH = ("batch_id",)
-# The catalog's id for each delivered object.
-_INPUT_DATASETS = {
-    verification.CSV_SOURCE: "source_a",
-    verification.JSON_SOURCE: "source_b",
-    verification.QA_FILE: "qa_sample",
-    verification.REGISTRY_FILE: "registry",
-}
 
 
-class _Staged(NamedTuple):
+@dataclass(frozen=True)
+class _Run:
+    """One run after staging: where it writes, every batch's status, and the tables of the verified batches."""
+
+    folder: str
+    started: datetime
     statuses: DataFrame
+    candidates: DataFrame
     envelopes: DataFrame
     sensors: DataFrame
     qa_reference: DataFrame
 
 
-def _stage(objects: DataFrame, manifests: DataFrame, folder: str, keep: Keep, now: datetime) -> _Staged:
-    spark = objects.sparkSession
-    verdicts, measurements = concurrently(
-        spark, lambda: keep(verification.verify_batches(objects, manifests)), lambda: keep(staging.qa_records(objects))
-    )
+def _stage(objects: DataFrame, manifests: DataFrame, folder: str, keep: Keep) -> _Run:
+    started = utc_now()
+    measurements = keep(staging.qa_records(objects))
     readable = measurements.groupBy("batch_id").agg(*named(file_ok="bool_and(value_ok)"))
-    statuses = keep(
-        verdicts.join(readable, "batch_id", "left").selectExpr(
-            "batch_id", "IF(status = 'VERIFIED' AND NOT file_ok, 'BAD_REFERENCE', status) AS status"
-        )
-    )
+    verdicts = verification.verify_batches(objects, manifests).join(readable, "batch_id", "left")
+    status = "IF(status = 'VERIFIED' AND NOT file_ok, 'BAD_REFERENCE', status) AS status"
+    statuses = keep(verdicts.selectExpr("batch_id", status))
+    candidates = statuses.where("status = 'VERIFIED'").selectExpr("batch_id AS candidate_id", "batch_id")
+
     accepted = staging.accepted_objects(objects, statuses)
-    usable = measurements.join(statuses.where("status = 'VERIFIED'"), "batch_id", "left_semi")
     tables = {
-        "envelopes": staging.build_envelopes(accepted, now),
+        "envelopes": staging.build_envelopes(accepted, started),
         "sensors": staging.batch_registries(accepted),
-        "qa_reference": usable.select("record_id", "reference_c", "batch_id"),
+        "qa_reference": measurements.join(candidates, "batch_id", "left_semi").select(*TABLES["qa_reference"]),
     }
     writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
-    return _Staged(statuses, *concurrently(spark, *writes))
-
-
-def _as_candidates(rows: DataFrame) -> DataFrame:
-    """Each batch yields one candidate, which takes the batch's id."""
-    return define(rows, candidate_id="batch_id")
+    return _Run(folder, started, statuses, candidates, *concurrently(objects.sparkSession, *writes))
 
 
-def _curate(staged: _Staged, contract: Contract, keep: Keep) -> tuple[DataFrame, Outputs]:
-    """The judged ids, which serve both curation and the metrics before it, and the three outputs."""
-    screened = curation.screen_keys(staged.envelopes, contract)
+def _curate(run: _Run, contract: Contract, keep: Keep) -> tuple[DataFrame, Outputs]:
+    """The judged ids, which also serve the metrics before curation, and the three outputs."""
+    screened = curation.screen_keys(run.envelopes, contract)
     tallied = intake_quality.tally_ids(screened, curation.RELEASED_VALUES, _BATCH)
-    ids = keep(curation.validate(tallied, staged.sensors, contract, _BATCH))
+    ids = keep(curation.validate(tallied, run.sensors, contract, _BATCH))
     return ids, curation.split_envelopes(screened, ids, _BATCH, keep)
 
 
-def _measure(
-    staged: _Staged, candidates: DataFrame, ids: DataFrame, curated: DataFrame, contract: Contract
-) -> DataFrame:
-    before = metrics.gather_counts(candidates, _BATCH, intake_quality.count_intake(ids, contract, _BATCH))
-    limits = candidate_quality.limit_counts(contract)
-    after = candidate_quality.count_candidates(candidates, curated, staged.sensors, staged.qa_reference, limits, _BATCH)
-    return stack(
-        define(metrics.evaluate(counts, measured, contract.thresholds, ["candidate_id"]), phase=text(phase))
-        for phase, counts, measured in (("before", before, metrics.BEFORE), ("after", after, metrics.AFTER))
-    )
+def _candidate_rows(outputs: Outputs) -> DataFrame:
+    return define(outputs.curated, candidate_id="batch_id")
 
 
-def _export(staged: _Staged, candidates: DataFrame, outputs: Outputs, folder: str, contract: Contract) -> DataFrame:
-    """Write the outputs and return each batch's manifest. A batch whose records are not conserved raises an error."""
-    written = write_artifacts(outputs, folder, _BATCH)
-    files = measure_artifacts(candidates.sparkSession, folder, per_batch=True)
-    per_artifact = {
-        f"{artifact.dataset_id}_{fact}": f"max(IF(name = {text(artifact.name)}, {fact}, NULL))"
-        for artifact in ARTIFACTS
-        for fact in ("bytes", "sha256")
-    }
-    conservation = checks.check_conservation(staged.envelopes, written, _BATCH).drop("status")
-    facts = (
-        metrics.gather_counts(candidates, _BATCH, conservation)
-        .join(files.groupBy("batch_id").agg(*named(**per_artifact)), "batch_id", "left")
-        .join(content_digests(outputs.curated, "batch_id"), "batch_id", "left")
-    )
-    artifacts = (
-        record(
-            name=text(artifact.name),
-            format=text(artifact.format),
-            records=artifact.count,
-            bytes=f"coalesce({artifact.dataset_id}_bytes, 0L)",
-            sha256=f"coalesce({artifact.dataset_id}_sha256, {text(EMPTY_SHA256)})",
-            classification=text(artifact.classification),
-            dataset_id=text(artifact.dataset_id),
-            key=f"concat({text(artifact.name)}, '/batch_id=', batch_id)",
-        )
-        for artifact in ARTIFACTS
-    )
-    complaint = "raise_error(concat('the outputs do not account for the envelopes of batch ', batch_id))"
-    return facts.select(
-        "candidate_id",
-        "batch_id",
-        *named(
-            folder_uri=F.lit(folder),
-            created_at=timestamp(utc_now()),
-            content_sha256=f"coalesce(digest, {text(EMPTY_SHA256)})",
-            contract_sha256=text(contract.sha256),
-            code_sha256=text(code_sha256()),
-            artifacts=f"array({', '.join(artifacts)})",
-            reconciliation=f"IF({' + '.join(checks.FAULTS)} = 0, struct({', '.join(checks.COUNTS)}), {complaint})",
-            publication_status=text(UNPUBLISHED),
-        ),
+def _export(run: _Run, outputs: Outputs, contract: Contract) -> DataFrame:
+    """Write the outputs, then the manifests of what was written, and return those."""
+    written = export.write_artifacts(outputs, run.folder, _BATCH)
+    manifests = batch_records.candidate_manifests(
+        gate.with_digests(run.candidates, _candidate_rows(outputs)),
+        checks.check_conservation(run.envelopes, written, _BATCH),
+        export.measure_artifacts(run.envelopes.sparkSession, run.folder, per_batch=True),
+        run.folder,
+        contract,
     )
+    return write_json(manifests, f"{run.folder}/candidate_manifests.json")
 
 
-def _catalog(runs: DataFrame, staged: _Staged, outputs: Outputs, contract: Contract, ownership: Ownership) -> DataFrame:
-    dataset_ids = ", ".join(f"{text(key)}, {text(dataset_id)}" for key, dataset_id in _INPUT_DATASETS.items())
-    measured = {"row_count": "x.records", "sha256": "x.sha256", "bytes": "x.bytes"}
-    as_input = record(dataset_id=f"map({dataset_ids})[x.key]", location_uri="source_folder || '/' || x.key", **measured)
-    as_output = record(dataset_id="x.dataset_id", location_uri="folder_uri || '/' || x.key", **measured)
-    facts = runs.selectExpr(
-        "candidate_id",
-        "sha2(to_json(objects), 256) AS input_manifest_sha256",
-        "folder_uri || '/metrics.json' AS quality_report",
-        f"inline(concat(transform(objects, x -> {as_input}), transform(artifacts, x -> {as_output})))",
+def _measure(run: _Run, ids: DataFrame, outputs: Outputs, contract: Contract) -> None:
+    """Write each batch's metrics before and after curation."""
+    before = metrics.gather_counts(run.candidates, _BATCH, intake_quality.count_intake(ids, contract, _BATCH))
+    rows, limits = _candidate_rows(outputs), candidate_quality.limit_counts(contract)
+    after = candidate_quality.count_candidates(run.candidates, rows, run.sensors, run.qa_reference, limits, _BATCH)
+    results = stack(
+        define(metrics.evaluate(counts, measured, contract.thresholds, ["candidate_id"]), phase=text(phase))
+        for phase, counts, measured in (("before", before, metrics.BEFORE), ("after", after, metrics.AFTER))
     )
-    sources = staged.envelopes.selectExpr(*SOURCE_FIELDS)
-    datasets = {
-        **dict(zip(_INPUT_DATASETS.values(), (sources, sources, staged.qa_reference, staged.sensors))),
-        **{artifact.dataset_id: rows for artifact, rows in zip(ARTIFACTS, outputs)},
-    }
-    schemas = {dataset_id: rows.drop("batch_id").schema for dataset_id, rows in datasets.items()}
-    return catalog_entries(facts, schemas, contract, ownership)
-
-
-def _lineage(runs: DataFrame, started: datetime) -> DataFrame:
-    run_id = F.expr(f"concat({text(str(uuid.uuid4()))}, ':', batch_id)")
+    write_json(results, f"{run.folder}/metrics.json")
 
-    def event(event_type: str, at: datetime, row_count: str, version: str) -> DataFrame:
-        output = record(namespace="folder_uri", name="x.key", row_count=row_count, version=version)
-        inputs = f"transform(objects, x -> {record(namespace='source_folder', name='x.key')})"
-        datasets = define(runs, inputs=inputs, outputs=f"transform(artifacts, x -> {output})", page="0")
-        return lineage.as_events(datasets, event_type, run_id, at)
 
-    return stack(
-        [event("START", started, "bigint(NULL)", "string(NULL)"), event("COMPLETE", utc_now(), "x.records", "x.sha256")]
-    )
+def _decide(run: _Run, outputs: Outputs, contract: Contract) -> DataFrame:
+    """Gate each candidate on its content, against its own batch's reference measurements."""
+    statistics = gate.content_statistics(run.candidates, _candidate_rows(outputs), run.qa_reference, contract)
+    return gate.decide(statistics, gate.content_rules(contract))
 
 
-def _results(statuses: DataFrame, described: DataFrame, decisions: DataFrame) -> DataFrame:
-    gated = described.select("candidate_id", "batch_id", "reconciliation.*").join(decisions, "candidate_id")
-    return define(statuses.join(gated, "batch_id", "left"), decision="coalesce(decision, 'REJECT')")
+def _record(run: _Run, sourced: DataFrame, outputs: Outputs, contract: Contract, ownership: Ownership) -> None:
+    """Write the catalog entries and lineage events for the rows of ``batch_records.with_sources``."""
+    fields = run.envelopes.selectExpr(*SOURCE_FIELDS)
+    datasets = {
+        **dict(zip(batch_records.INPUT_DATASETS.values(), (fields, fields, run.qa_reference, run.sensors))),
+        **{artifact.dataset_id: rows for artifact, rows in zip(export.ARTIFACTS, outputs)},
+    }
+    schemas = {dataset_id: rows.drop("batch_id").schema for dataset_id, rows in datasets.items()}
+    write_json(batch_records.catalogs(sourced, schemas, contract, ownership), f"{run.folder}/catalog.json")
+    write_json(batch_records.lineage_events(sourced, run.started), f"{run.folder}/lineage.jsonl")
 
 
 def process_batches(
@@ -209,35 +148,57 @@ def process_batches(
 
     A batch that was refused is verified again, as what it lacked may have arrived since.
     """
-    spark, started = objects.sparkSession, utc_now()
+    spark = objects.sparkSession
     log = CommitLog(spark, out_dir)
     if log.folders:
         objects = objects.join(log.read("results", RESULT).where("status = 'VERIFIED'"), "batch_id", "left_anti")
     with log.append() as folder, scratch(spark) as keep:
-        staged = _stage(objects, manifests, folder, keep, started)
-        candidates = _as_candidates(staged.statuses.where("status = 'VERIFIED'").select("batch_id"))
-        ids, outputs = _curate(staged, contract, keep)
-        curated = _as_candidates(outputs.curated)
-        statistics = gate.content_statistics(candidates, curated, staged.qa_reference, contract)
+        run = _stage(objects, manifests, folder, keep)
+        ids, outputs = _curate(run, contract, keep)
         described, decisions, _ = concurrently(
             spark,
-            lambda: write_json(
-                _export(staged, candidates, outputs, folder, contract), f"{folder}/candidate_manifests.json"
-            ),
-            lambda: keep(gate.decide(statistics, gate.content_rules(contract))),
-            lambda: write_json(_measure(staged, candidates, ids, curated, contract), f"{folder}/metrics.json"),
+            lambda: _export(run, outputs, contract),
+            lambda: keep(_decide(run, outputs, contract)),
+            lambda: _measure(run, ids, outputs, contract),
         )
-        runs = described.join(manifests.selectExpr("batch_id", "folder_uri AS source_folder", "objects"), "batch_id")
-        concurrently(
-            spark,
-            lambda: write_json(_catalog(runs, staged, outputs, contract, ownership), f"{folder}/catalog.json"),
-            lambda: write_json(_lineage(runs, started), f"{folder}/lineage.jsonl"),
-        )
-        results = _results(staged.statuses, described, decisions)
-        write_table(define(results, revision=f"{log.number + 1}L"), f"{folder}/results")
+        _record(run, batch_records.with_sources(described, manifests), outputs, contract, ownership)
+        gated = described.select("candidate_id", "batch_id", "reconciliation.*").join(decisions, "candidate_id")
+        results = define(run.statuses.join(gated, "batch_id", "left"), decision="coalesce(decision, 'REJECT')")
+        write_table(log.as_revision(results), f"{folder}/results")
     return log.read_latest("results", RESULT, _BATCH)
 
 
+def submit_candidates(objects: DataFrame, manifests: DataFrame, out_dir: str) -> gate.Submissions:
+    """What ``process_batches`` has made, for the full release gate and for publication.
+
+    The delivered objects are measured anew, so that the gate notices a source that has changed since.
+    """
+    spark = objects.sparkSession
+    log = CommitLog(spark, out_dir)
+    if not log.folders:
+        raise FileNotFoundError(f"no run has completed in {out_dir}")
+
+    def read_records(name: str, table: str) -> DataFrame:
+        return read_json(spark, [f"{folder}/{name}" for folder in log.folders], ddl(TABLES[table]))
+
+    candidates, events = batch_records.as_own_folders(
+        read_records("candidate_manifests.json", "candidate_manifests"), read_records("lineage.jsonl", "lineage_events")
+    )
+    schema = ddl({**CURATED, "batch_id": "bigint"})
+    rows = stack(read_parquet(spark, [f"{folder}/{export.CURATED_FILE.name}"], schema) for folder in log.folders)
+    return gate.Submissions(
+        candidate_manifests=candidates,
+        catalog_entries=read_records("catalog.json", "catalog_entries"),
+        lineage_events=events,
+        trusted_manifests=manifests,
+        artifact_inventory=verification.measure_objects(objects).selectExpr(
+            "object_uri AS artifact_uri", "size_bytes", "sha256"
+        ),
+        candidate_rows=rows.selectExpr("batch_id AS candidate_id", *CURATED),
+        qa_reference=log.read("qa_reference", TABLES["qa_reference"]),
+    )
+
+
 def run_batches_end_to_end(
     spark: SparkSession,
     data_dir: str,

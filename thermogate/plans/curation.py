@@ -62,16 +62,18 @@ def quarantine_ledger(
     """Write every rejected envelope, with its values, payload and reasons, as CSV, and return what was written."""
     envelopes, sensors = read_intake(spark, data_dir)
     with job_output(spark, out_dir, "quarantine") as folder, scratch(spark) as keep:
-        return export.QUARANTINE_FILE.write(keep(curation.curate(envelopes, sensors, contract).quarantine), folder)
+        rejected = curation.rejected_envelopes(envelopes, sensors, contract, keep)
+        return export.QUARANTINE_FILE.write(keep(curation.as_quarantine(rejected)), folder)
 
 
 def duplicate_ledger(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, contract: Contract = DEFAULT_CONTRACT
 ) -> DataFrame:
     """Write every superseded version, with the version that won, as CSV, and return what was written."""
-    duplicates = curation.as_duplicates(curation.superseded_versions(read_envelopes(spark, data_dir), contract))
+    envelopes = read_envelopes(spark, data_dir)
     with job_output(spark, out_dir, "duplicates") as folder, scratch(spark) as keep:
-        return export.DUPLICATES_FILE.write(keep(duplicates), folder)
+        superseded = curation.superseded_versions(envelopes, contract, keep)
+        return export.DUPLICATES_FILE.write(keep(curation.as_duplicates(superseded)), folder)
 
 
 def merge_new_batches(
@@ -90,9 +92,9 @@ def merge_new_batches(
     recent = f"staged_at >= {timestamp(recent_from)}"
     if store.is_new:
         store.merge(envelopes.where(f"NOT {recent}"), sensors, contract)
-    before = store.outputs().curated
+    before = store.curated()
     store.merge(envelopes.where(recent), sensors, contract)
-    return curated_changes(before, store.outputs().curated)
+    return curated_changes(before, store.curated())
 
 
 def type_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogate.functions.columns import named
+from thermogate.functions.columns import define, named
 from thermogate.schemas import Schema, ddl
+from thermogate.sources.formats import read_parquet
 from thermogate.sources.storage import exists, read_document, work_folder, write_document
 from thermogate.sources.tables import small_table
 
@@ -49,7 +50,11 @@ class CommitLog:
         """The rows of a Parquet table across all current folders."""
         if not self._names:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(ddl(schema)).parquet(*(f"{folder}/{table}" for folder in self.folders))
+        return read_parquet(self.spark, [f"{folder}/{table}" for folder in self.folders], ddl(schema))
+
+    def as_revision(self, rows: DataFrame) -> DataFrame:
+        """Mark rows for the next commit, so that ``read_latest`` prefers them to earlier ones with their key."""
+        return define(rows, revision=f"{self.number + 1}L")
 
     def read_latest(self, table: str, schema: Schema, key: Sequence[str]) -> DataFrame:
         """A table that is upserted by appending: for each key, the row with the highest ``revision``."""

@@ -55,8 +55,13 @@ def in_order(rows: DataFrame, order: Sequence[str], folders: Sequence[str] = ())
 def write_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write Parquet, with one folder per value of ``folders``, and return the written rows."""
     rows.write.option("maxRecordsPerFile", _PARQUET_ROWS_PER_FILE).partitionBy(*folders).parquet(path)
-    with _grouped_listing(rows.sparkSession):
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_parquet(rows.sparkSession, [path], rows.schema)
+
+
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Read one or more Parquet folders as one table."""
+    with _grouped_listing(spark):
+        return spark.read.schema(schema).parquet(*paths)
 
 
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermogate.execution import fits_broadcast
 from thermogate.sources.formats import write_table
 
 # Applied to an intermediate result that is used more than once; see ``scratch``.
@@ -20,6 +21,14 @@ def recompute(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def sized(rows: DataFrame, keep: Keep) -> DataFrame:
+    """Keep rows that are probably few, but whose estimate is that of the large table they were filtered from.
+
+    A join then goes by their real size, which may spare its other side a shuffle.
+    """
+    return rows if fits_broadcast(rows) else keep(rows)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

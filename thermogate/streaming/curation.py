@@ -38,7 +38,7 @@ def catch_up(
     spark = envelopes.sparkSession
     out_dir = out_dir or work_folder(spark, "stream-curation")
     await_all(start_curation(envelopes, sensors, out_dir, contract))
-    return CurationStore(spark, out_dir).outputs().curated
+    return CurationStore(spark, out_dir).curated()
 
 
 def stream_curation_upsert(

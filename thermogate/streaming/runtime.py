@@ -7,7 +7,6 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from thermogate.functions.columns import define
 from thermogate.schemas import Schema
 from thermogate.sources.commits import CommitLog
 from thermogate.sources.formats import write_table
@@ -63,7 +62,7 @@ class UpsertTable:
         log = CommitLog(changed.sparkSession, out_dir)
 
         def write(rows: DataFrame, folder: str) -> None:
-            write_table(define(rows, revision=f"{log.number + 1}L"), f"{folder}/{self.name}")
+            write_table(log.as_revision(rows), f"{folder}/{self.name}")
 
         if epoch <= log.epoch:
             # Stored already, but Spark saves the aggregate's state only if the micro-batch is read to its end.
