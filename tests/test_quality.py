@@ -75,6 +75,17 @@ def test_matching_without_pairs_equals_matching_all_pairs(spark):
     assert bag(found) == bag(wanted)
 
 
+def test_one_id_and_one_batch_may_fill_both_sides(spark):
+    size = 200_000
+    ids = spark.range(size).selectExpr("id", "'R1' AS record_id", "CAST(id % 100 / 100 AS DECIMAL(8,2)) AS value")
+    candidates = spark.range(size // 100).selectExpr("id AS candidate_id", "1L AS batch_id")
+    rows = ids.selectExpr("id DIV 100 AS candidate_id", "record_id", "id AS source_row", "value AS temperature_c")
+    measured = ids.selectExpr("1L AS batch_id", "record_id", "value AS reference_c")
+    compared = qa.compare(qa.observed_values(candidates, rows), measured)
+    close = sum(abs(first - second) <= 5 for first in range(100) for second in range(100))
+    assert tuples(compared.selectExpr("sum(pairs)", "sum(agreeing_pairs)")) == [(size**2, close * (size // 100) ** 2)]
+
+
 def test_measuring_stops_before_any_output_if_an_input_is_missing(spark, tmp_path):
     table(spark, "envelopes").write.parquet(f"{tmp_path}/envelopes.parquet")
     with pytest.raises(AnalysisException, match="sensors"):

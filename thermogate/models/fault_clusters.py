@@ -1,12 +1,13 @@
 """Groups of sensors that fail in similar ways, and so may share a cause."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermogate.execution import shuffle_partitions
-from thermogate.functions.columns import define, named, record, text
+from thermogate.functions.columns import define, double, named, record, text
 from thermogate.sources.storage import Keep
 
 # Each kind of trouble, with the condition under which a winner shows it.
@@ -24,6 +25,7 @@ FAULTS = {
 _PRIOR_ROWS = 20
 # A cluster is named after a fault only if it shows it this much more often than the fleet does.
 _NOTABLE_EXCESS = 0.01
+_SENSORS_PER_TASK = 100_000
 _SEED = 7
 
 
@@ -43,16 +45,15 @@ def cluster_sensors(winners: DataFrame, keep: Keep, clusters: int = 5) -> DataFr
     totals = counts.agg(
         *named(sensors="count(*)", **{fault: f"sum({fault}) / sum(winners)" for fault in FAULTS})
     ).first()
-    fleet = {fault: f"{totals[fault] or 0.0!r}D" for fault in FAULTS}
+    fleet = {fault: double(totals[fault]) for fault in FAULTS}
     roots = [f"sqrt(({fault} + {_PRIOR_ROWS} * {fleet[fault]}) / (winners + {_PRIOR_ROWS}))" for fault in FAULTS]
     profiles = define(counts, features=array_to_vector(F.expr(f"array({', '.join(roots)})")))
     if min(clusters, totals.sensors) < 2:
         assigned = define(profiles, prediction="0")
     else:
         # The seeded start depends on the layout of the rows, so the layout is made a function of the ids.
-        laid_out = profiles.repartition(
-            shuffle_partitions(winners.sparkSession), "sensor_id"
-        ).sortWithinPartitions("sensor_id")
+        partitions = math.ceil(totals.sensors / _SENSORS_PER_TASK)
+        laid_out = profiles.repartition(partitions, "sensor_id").sortWithinPartitions("sensor_id")
         assigned = KMeans(k=min(clusters, totals.sensors), seed=_SEED, tol=1e-3).fit(laid_out).transform(profiles)
 
     excess = ", ".join(

@@ -77,7 +77,7 @@ def count_candidates(
         candidates.select("candidate_id"),
         ["candidate_id"],
         count_rows(rows, sensors, limits, ["candidate_id"], scope),
-        qa.count_confirmed(candidates, rows, qa_reference),
+        qa.count_matches(candidates, rows, qa_reference),
     )
 
 

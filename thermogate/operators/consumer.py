@@ -118,7 +118,7 @@ def check_candidates(
         count_limits(candidates, rows, contract).join(hashes, "candidate_id", "left"),
         ["candidate_id"],
         catalog.groupBy("candidate_id").agg(*named(catalogued="count(*)")),
-        qa.count_confirmed(candidates, rows, qa_reference),
+        qa.count_matches(candidates, rows, qa_reference),
     )
     placed = " + ".join(f"CAST(reconciliation.{artifact.count} AS DECIMAL(20,0))" for artifact in ARTIFACTS)
     residual = [

@@ -81,16 +81,9 @@ def content_statistics(
             required_failure_rows=f"count_if({' OR '.join(f'{name} IS NULL' for name in CURATED)})",
         )
     )
-    matches = (
-        qa.match_references(candidates, rows, qa_reference)
-        .groupBy("candidate_id")
-        .agg(*named(qa_matched_ids="count_if(matched)", qa_agreeing_ids="count_if(any_agree)"))
-    )
-    measurements = qa_reference.groupBy("batch_id").agg(*named(qa_rows="count(*)"))
-    sampled = lookup(candidates, measurements, ["batch_id"], "left", spread_by=["candidate_id"])
+    matches = qa.count_matches(candidates, rows, qa_reference)
     statistics = define(
-        gather_counts(sampled, ["candidate_id"], content, matches),
-        qa_rows="coalesce(qa_rows, 0L)",
+        gather_counts(candidates, ["candidate_id"], content, matches),
         duplicate_rows="row_count - distinct_record_ids",
         qa_coverage=ratio("qa_matched_ids", "qa_rows"),
         qa_agreement=ratio("qa_agreeing_ids", "qa_rows"),

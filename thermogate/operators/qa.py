@@ -1,15 +1,21 @@
 """Comparison of candidates with reference measurements. These only evaluate; they never repair a value.
 
-The results are defined over all pairs of a candidate row and a measurement with the same id, but no
-pair is ever formed. Both sides go into one aggregate, so an id repeated on both costs m + n, not m * n.
+The results are defined over all pairs of a candidate row and a measurement with the same batch and
+id, but no pair is ever formed: a row meets one summary of its id's measurements. An id repeated on
+both sides, or a batch with many candidates, therefore costs m + n and not m * n.
 """
 
 from pyspark.sql import DataFrame
 
 from thermogate.contract import QA_TOLERANCE, QA_TOLERANCE_HUNDREDTHS
 from thermogate.execution import lookup
-from thermogate.functions.columns import define, named, stack
+from thermogate.functions.columns import define, named
 from thermogate.functions.values import normalized
+from thermogate.operators.metrics import gather_counts
+
+MATCH_KEY = {"batch_id": "bigint", "record_id": "string"}
+OBSERVED = {**MATCH_KEY, "candidate_id": "bigint", "source_row": "bigint", "temperature_c": "decimal(8,2)"}
+MEASURED = {**MATCH_KEY, "reference_c": "decimal(8,2)"}
 
 _ID = ("candidate_id", "record_id")
 
@@ -17,77 +23,94 @@ _ID = ("candidate_id", "record_id")
 def of_staged_batches(qa_reference: DataFrame, envelopes: DataFrame) -> DataFrame:
     """The measurements whose batch occurs among the envelopes."""
     staged = envelopes.select("batch_id").distinct()
-    return lookup(qa_reference, staged, ["batch_id"], "left_semi", spread_by=["record_id", "reference_c"])
+    return lookup(qa_reference, staged, ["batch_id"], "left_semi", spread_by=MEASURED)
 
 
-def observed_values(rows: DataFrame) -> DataFrame:
-    """The candidates' temperatures by normalized id, flagged as ``observed``."""
-    return rows.selectExpr(
-        "candidate_id", f"{normalized('record_id')} AS record_id", "temperature_c AS value", "true AS observed"
-    )
+def observed_values(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of the given candidates in the columns of ``OBSERVED``, with normalized ids."""
+    batches = candidates.select("candidate_id", "batch_id")
+    located = lookup(rows, batches, ["candidate_id"], "inner", spread_by=["record_id", "source_row"])
+    return define(located, record_id=normalized("record_id")).selectExpr(*OBSERVED)
 
 
-def measured_values(candidates: DataFrame, qa_reference: DataFrame) -> DataFrame:
-    """The measurements by normalized id, once for each candidate of their batch, flagged as ``measured``."""
-    batches = candidates.select("batch_id", "candidate_id")
-    return lookup(qa_reference, batches, ["batch_id"], "inner", spread_by=["record_id", "reference_c"]).selectExpr(
-        "candidate_id", f"{normalized('record_id')} AS record_id", "reference_c AS value", "true AS measured"
-    )
+def measured_values(qa_reference: DataFrame) -> DataFrame:
+    """The measurements in the columns of ``MEASURED``, with normalized ids."""
+    return define(qa_reference, record_id=normalized("record_id")).selectExpr(*MEASURED)
 
 
-def mark_agreeing_values(values: DataFrame, is_measurement: str) -> DataFrame:
-    """Repeat each measurement at every value that agrees with it, ``step`` hundredths from its own.
+def compare(observed: DataFrame, measured: DataFrame) -> DataFrame:
+    """Per candidate and id that has pairs: how many, how many agree, their widest gap and their ranges of values.
 
-    Values are whole hundredths, so these are few, and a pair agrees exactly if its observation lands on one.
+    The lowest and highest measurement nearly always show that all agree with a row, or none. Only
+    where they do not are the few values within tolerance of the row, all whole hundredths, looked up.
     """
-    reach = QA_TOLERANCE_HUNDREDTHS
-    steps = values.selectExpr("*", f"explode(IF({is_measurement}, sequence(-{reach}, {reach}), array(0))) AS step")
-    return define(steps, value="value + CAST(step AS DECIMAL(2,0)) * 0.01BD")
-
-
-def _compare_extremes(values: DataFrame, **also: str) -> DataFrame:
-    """The widest pair of an id joins the highest value of one side with the lowest of the other."""
-    widest = (
-        "greatest(max(IF(observed, value, NULL)) - min(IF(measured, value, NULL)), "
-        "max(IF(measured, value, NULL)) - min(IF(observed, value, NULL)))"
-    )
-    ids = values.groupBy(*_ID).agg(
+    per_id = measured.groupBy(*MATCH_KEY).agg(
         *named(
-            wanted="bool_or(measured AND record_id IS NOT NULL)",
-            matched="bool_or(observed) IS TRUE",
-            complete="bool_and(value IS NOT NULL)",
-            widest=widest,
-            **also,
+            measurements="count(*)", usable="count(reference_c)", lowest="min(reference_c)", highest="max(reference_c)"
         )
     )
-    return ids.where("wanted").selectExpr(
-        *_ID,
-        "matched",
-        f"(matched AND complete AND widest <= {QA_TOLERANCE}) IS TRUE AS all_agree",
-        *also,
-        "double(widest) AS max_difference",
+    per_value = measured.groupBy(*MEASURED).agg(*named(copies="count(*)"))
+    matched = define(
+        lookup(observed, per_id, MATCH_KEY, "inner", spread_by=OBSERVED, salts=4),
+        widest="greatest(temperature_c - lowest, highest - temperature_c)",
+        close=f"(widest <= {QA_TOLERANCE}) IS TRUE",
+        unsure=f"NOT close AND greatest(lowest - temperature_c, temperature_c - highest) <= {QA_TOLERANCE}",
+    )
+    reach = f"sequence(-{QA_TOLERANCE_HUNDREDTHS}, {QA_TOLERANCE_HUNDREDTHS})"
+    tried = define(
+        matched.selectExpr("*", f"explode(IF(unsure, {reach}, array(0))) AS step"),
+        reference_c="IF(unsure, try_cast(temperature_c + step * 0.01BD AS DECIMAL(8,2)), NULL)",
+    )
+    return (
+        lookup(tried, per_value, MEASURED, "left", spread_by=OBSERVED, salts=4)
+        .groupBy(*_ID)
+        .agg(
+            *named(
+                pairs="sum(IF(step = 0, measurements, 0))",
+                agreeing_pairs="sum(IF(close, usable, coalesce(copies, 0)))",
+                all_agree="bool_and(close AND usable = measurements)",
+                any_agree="bool_or(close OR copies IS NOT NULL)",
+                max_difference="double(max(widest))",
+                min_temperature_c="min(temperature_c)",
+                max_temperature_c="max(temperature_c)",
+                min_reference_c="min(lowest)",
+                max_reference_c="max(highest)",
+            )
+        )
     )
 
 
 def match_references(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame) -> DataFrame:
     """Per candidate and measured id: whether it is matched, whether all or any pairs agree, and the widest gap."""
-    marks = mark_agreeing_values(measured_values(candidates, qa_reference), "measured").selectExpr(
-        *_ID, "value", "step = 0 AS measured", "value IS NOT NULL AS marked"
-    )
-    values = (
-        stack([observed_values(rows), marks])
-        .groupBy(*_ID, "value")
-        .agg(*named(observed="bool_or(observed)", measured="bool_or(measured)", marked="bool_or(marked)"))
+    measured = measured_values(qa_reference)
+    ids = measured.select(*MATCH_KEY).where("record_id IS NOT NULL").distinct()
+    wanted = lookup(ids, candidates.select("batch_id", "candidate_id"), ["batch_id"], "inner", spread_by=["record_id"])
+    return wanted.join(compare(observed_values(candidates, rows), measured), list(_ID), "left").selectExpr(
+        *_ID,
+        "all_agree IS NOT NULL AS matched",
+        "all_agree IS TRUE AS all_agree",
+        "any_agree IS TRUE AS any_agree",
+        "max_difference",
     )
-    return _compare_extremes(values.where("observed OR measured"), any_agree="bool_or(observed AND marked) IS TRUE")
 
 
-def count_confirmed(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame) -> DataFrame:
-    """Per candidate: the measured ids, those it holds, and those for which every pair agrees."""
-    ids = _compare_extremes(stack([observed_values(rows), measured_values(candidates, qa_reference)]))
-    return ids.groupBy("candidate_id").agg(
-        *named(qa_ids="count(*)", qa_matched_ids="count_if(matched)", qa_confirmed_ids="count_if(all_agree)")
+def count_matches(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame) -> DataFrame:
+    """Per candidate, its batch's measurements and their ids, and the ids with a pair, an agreeing one, or only such."""
+    measured = measured_values(qa_reference)
+    batches = measured.groupBy("batch_id").agg(*named(qa_rows="count(*)", qa_ids="count(DISTINCT record_id)"))
+    offered = lookup(
+        candidates.select("candidate_id", "batch_id"), batches, ["batch_id"], "inner", spread_by=["candidate_id"]
+    )
+    found = (
+        compare(observed_values(candidates, rows), measured)
+        .groupBy("candidate_id")
+        .agg(
+            *named(
+                qa_matched_ids="count(*)", qa_agreeing_ids="count_if(any_agree)", qa_confirmed_ids="count_if(all_agree)"
+            )
+        )
     )
+    return gather_counts(offered.drop("batch_id"), ["candidate_id"], found)
 
 
 def explain_failures(judged_ids: DataFrame, qa_reference: DataFrame) -> DataFrame:

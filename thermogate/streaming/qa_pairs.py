@@ -2,15 +2,15 @@
 
 Nothing bounds how late the other side may be, so a stream-stream join would hold every row in its
 state for ever, and would emit m * n rows for an id repeated on both sides. Instead, arrivals are
-stored as distinct values with their copies, and each pair is written once, when its later side
-arrives. The new pairs of one id share a row, which gives their number and the range of their values.
+stored in two narrow tables, and each pair is written once, when its later side arrives. The pairs
+that one side's arrivals form for one id share a row, which gives their number and their values' range.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from thermogate.execution import lookup
-from thermogate.functions.columns import define, named, stack
+from thermogate.functions.columns import named, stack
 from thermogate.operators import qa
 from thermogate.sources.commits import CommitLog
 from thermogate.sources.formats import write_table
@@ -19,70 +19,30 @@ from thermogate.sources.tables import read_table, stream_table
 from thermogate.streaming.runtime import CATCH_UP, Trigger, await_all, checkpointed, commit_each
 
 _ID = {"candidate_id": "bigint", "record_id": "string"}
-VALUES = {**_ID, "value": "decimal(8,2)", "observations": "bigint", "measurements": "bigint"}
-PAIRS = {
-    **_ID,
-    **dict.fromkeys(("pairs", "agreeing_pairs"), "bigint"),
-    **dict.fromkeys(("min_temperature_c", "max_temperature_c", "min_reference_c", "max_reference_c"), "decimal(8,2)"),
-}
-
-
-def new_pairs(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per id, the pairs that exist with the ``arrived`` values and did not without them."""
-    touched = lookup(stored, arrived.select(*_ID).distinct(), _ID, "left_semi", spread_by=["value"])
-    values = stack([define(touched, old="true"), define(arrived, old="false")])
-    counts = {
-        "observed": "IF(step = 0, observations, 0)",
-        "measured": "IF(step = 0, measurements, 0)",
-        "marked": "IF(value IS NULL, 0, measurements)",
-    }
-    per_value = (
-        qa.mark_agreeing_values(values, "measurements > 0")
-        .groupBy(*_ID, "value")
-        .agg(
-            *named(**{name: f"sum({count})" for name, count in counts.items()}),
-            *named(**{f"old_{name}": f"sum(IF(old, {count}, 0))" for name, count in counts.items()}),
-        )
-    )
-    ranges = {
-        f"{bound}_{column}": f"CAST({bound}(IF({side} > 0, value, NULL)) AS DECIMAL(8,2))"
-        for side, column in (("observed", "temperature_c"), ("measured", "reference_c"))
-        for bound in ("min", "max")
-    }
-    per_id = (
-        per_value.where("observed + measured > 0")
-        .groupBy(*_ID)
-        .agg(
-            *named(
-                pairs="sum(observed) * sum(measured) - sum(old_observed) * sum(old_measured)",
-                agreeing_pairs="sum(observed * marked - old_observed * old_marked)",
-                **ranges,
-            )
-        )
-    )
-    return per_id.where("pairs > 0")
+_PAIR_COUNTS = {**_ID, "pairs": "bigint", "agreeing_pairs": "bigint"}
 
 
 def _write_pairs(arrivals: DataFrame, log: CommitLog, folder: str) -> None:
-    distinct = arrivals.groupBy(*_ID, "value").agg(
-        *named(observations="count(observed)", measurements="count(measured)")
-    )
-    arrived = write_table(distinct, f"{folder}/values")
-    write_table(new_pairs(log.read("values", VALUES), arrived), f"{folder}/pairs")
+    observed = write_table(arrivals.where("candidate_id IS NOT NULL").select(*qa.OBSERVED), f"{folder}/observed")
+    measured = write_table(arrivals.where("candidate_id IS NULL").select(*qa.MEASURED), f"{folder}/measured")
+    arriving_ids = observed.select(*qa.MATCH_KEY).distinct()
+    waiting = lookup(log.read("measured", qa.MEASURED), arriving_ids, qa.MATCH_KEY, "left_semi", spread_by=qa.MEASURED)
+    of_new_rows = qa.compare(observed, stack([measured, waiting]))
+    of_stored_rows = qa.compare(log.read("observed", qa.OBSERVED), measured)
+    write_table(stack([of_new_rows, of_stored_rows]), f"{folder}/pairs")
 
 
 def start_matching(
     rows: DataFrame, qa_reference: DataFrame, candidates: DataFrame, out_dir: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Pair the two streams by normalized record id. ``candidates`` gives each batch's candidates."""
-    both = stack([qa.observed_values(rows), qa.measured_values(candidates, qa_reference)])
-    keyed = both.where("record_id IS NOT NULL")
-    return checkpointed(keyed, out_dir, trigger).foreachBatch(commit_each(out_dir, _write_pairs)).start()
+    """Pair the two streams by batch and normalized record id; ``candidates`` gives each row's batch."""
+    both = stack([qa.observed_values(candidates, rows), qa.measured_values(qa_reference)])
+    return checkpointed(both, out_dir, trigger).foreachBatch(commit_each(out_dir, _write_pairs)).start()
 
 
 def agreement_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per candidate and record id, the pairs so far and how many of them agree."""
-    pairs = CommitLog(spark, out_dir).read("pairs", PAIRS)
+    pairs = CommitLog(spark, out_dir).read("pairs", _PAIR_COUNTS)
     return pairs.groupBy(*_ID).agg(*named(pairs="sum(pairs)", agreeing_pairs="sum(agreeing_pairs)"))
 
 
