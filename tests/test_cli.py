@@ -3,6 +3,7 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
+from tests.deliveries import deliver
 from thermogate import DEFAULT_CONTRACT
 from thermogate.cli import find_jobs, main
 
@@ -30,3 +31,13 @@ def test_restricted_columns_are_not_printed(tiny_dir, capsys):
     main(["read_csv_source", "--data", tiny_dir])
     shown = capsys.readouterr().out
     assert "sensor_id" in shown and "operator_email" not in shown
+
+
+@pytest.mark.usefixtures("spark")
+def test_files_staged_in_several_runs_are_the_input_of_the_next_job(tmp_path):
+    for batch in ("batch-1", "batch-2"):
+        deliver(tmp_path / "in" / batch)
+        main(["stage_inputs", "--files", f"{tmp_path}/in", "--out", f"{tmp_path}/staged", "--store-id", "test"])
+    main(["disposition_summary", "--data", f"{tmp_path}/staged", "--result", f"{tmp_path}/result"])
+    (summary,) = pq.read_table(tmp_path / "result").to_pylist()
+    assert list(summary.values())[:4] == [4, 1, 2, 1]

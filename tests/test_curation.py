@@ -49,7 +49,8 @@ def test_each_rule_and_its_boundaries(spark):
 def test_exactly_the_threshold_is_on_time_and_late_rows_stay(spark):
     intake = envelopes(spark, {"ingest_time": "2026-02-01T10:15:00Z"}, {"ingest_time": "2026-02-01T10:15:01Z"})
     assert dict(curation.curate(intake, registry(spark)).curated.select("source_row", "is_late").collect()) == {
-        1: False, 2: True
+        1: False,
+        2: True,
     }
 
 

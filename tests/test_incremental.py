@@ -41,9 +41,8 @@ def test_merges_in_any_grouping_equal_one_curation(request, session, out_dir):
 def test_a_bad_correction_withdraws_the_row_and_a_stop_leaves_the_old_state(spark, out_dir, monkeypatch):
     arrivals = [("10:01", "20"), ("10:05", "900"), ("10:03", "22")]
     intake = envelopes(
-        spark, *(
-            {"record_id": "R000001", "ingest_time": f"2026-02-01T{at}:00Z", "reading": value} for at, value in arrivals
-        )
+        spark,
+        *({"record_id": "R000001", "ingest_time": f"2026-02-01T{at}:00Z", "reading": value} for at, value in arrivals),
     )
     store, sensors = CurationStore(spark, out_dir), registry(spark)
     store.merge(intake.where("source_row = 1"), sensors)

@@ -45,9 +45,8 @@ def test_upstream_sources_match_a_breadth_first_search(request, session, tangle)
     events, distances = tangle
     made = {node for (_, node), hops in distances.items() if hops}
     wanted = [(node, origin, hops) for (origin, node), hops in distances.items() if hops and origin not in made]
-    assert bag(
-        lineage.upstream_sources(table(request.getfixturevalue(session), "lineage_events", *events))
-    ) == bag(wanted)
+    log = table(request.getfixturevalue(session), "lineage_events", *events)
+    assert bag(lineage.upstream_sources(log)) == bag(wanted)
 
 
 @pytest.mark.parametrize("session", ["spark", "spark_at_scale"])

@@ -94,9 +94,8 @@ def test_quarantine_risk_ranks_as_well_as_the_sensor_share(request, spark, table
 
 def test_without_history_every_risk_is_even(spark):
     winners = judge_winners(envelopes(spark, {}, {"sensor_id": None}), registry(spark))
-    assert tuples(
-        quarantine_risk.score(winners, quarantine_risk.fit(winners.where("versions > 1"))).select("risk")
-    ) == [(0.5,)] * 2
+    model = quarantine_risk.fit(winners.where("versions > 1"))
+    assert tuples(quarantine_risk.score(winners, model).select("risk")) == [(0.5,)] * 2
 
 
 def test_calibration_recovers_a_planted_gain_and_needs_two_reference_values(spark):
@@ -116,9 +115,9 @@ def test_clusters_recover_planted_kinds_of_fault(spark):
     kinds = {"none": {}, "late": {"ingest_time": "2026-02-01T12:00:00Z"}, "bad_unit": {"unit": "K"}}
     names = [f"{kind}-{number}" for kind in kinds for number in range(6)]
     rows = [
-        {
-            "sensor_id": name, **(kinds[name[:-2]] if row < 20 + int(name[-1]) else {})
-        } for name in names for row in range(60)
+        {"sensor_id": name, **(kinds[name[:-2]] if row < 20 + int(name[-1]) else {})}
+        for name in names
+        for row in range(60)
     ]
     winners = judge_winners(envelopes(spark, *rows), table(spark, "sensors", *({"sensor_id": name} for name in names)))
     with scratch(spark) as keep:

@@ -92,7 +92,11 @@ def test_csv_records_match_the_standard_library(spark):
 def test_json_lines_match_the_standard_library(spark):
     rng = random.Random(2)
     contents = [
-        b"", b"\n", b"\r\n\r", "\n".join(AWKWARD_LINES).encode(), *(random_json_lines(rng, 200) for _ in range(30))
+        b"",
+        b"\n",
+        b"\r\n\r",
+        "\n".join(AWKWARD_LINES).encode(),
+        *(random_json_lines(rng, 200) for _ in range(30)),
     ]
     read_both_ways(spark, JSON_SOURCE, contents)
 

@@ -106,7 +106,8 @@ def verify_by_hand(files):
     def fails(entry):
         content = files.get(entry["key"])
         if content is None or (len(content), hashlib.sha256(content).hexdigest()) != (
-            entry.get("bytes"), entry.get("sha256")
+            entry.get("bytes"),
+            entry.get("sha256"),
         ):
             return True
         return entry.get("rows") is not None and getattr(parquet_table(content), "num_rows", None) != entry["rows"]

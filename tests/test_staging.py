@@ -1,13 +1,13 @@
 """Verification and staging. The small deliveries are made up for the test."""
 
 import hashlib
-import json
 from collections import Counter
 from decimal import Decimal
 
 import pytest
 
 from tests import plain_readers
+from tests.deliveries import DELIVERY, deliver, entries
 from tests.support import Stop, bag, dicts, envelopes, expected, json_lines, raw_object, stop, stored, table, tuples
 from thermogate.operators import gate, publication, verification
 from thermogate.operators.verification import CSV_SOURCE, EXPECTED_KEYS, JSON_SOURCE, QA_FILE, REGISTRY_FILE
@@ -18,24 +18,6 @@ from thermogate.sources import files
 from thermogate.sources.commits import current_folder
 from thermogate.sources.formats import write_csv
 
-DELIVERY = {
-    CSV_SOURCE: (
-        "record_id,sensor_id,event_time,ingest_time,reading,unit\n"
-        "R000001,s1,2026-02-01T10:00:00Z,2026-02-01T10:01:00Z,50,F\n"
-    ),
-    JSON_SOURCE: "not json\n",
-    QA_FILE: "record_id,reference_c\nR000001,10.05\n",
-    REGISTRY_FILE: "sensor_id,site\nS1,yard\n",
-}
-
-
-def entries(**changes):
-    listed = [
-        {"key": key, "bytes": len(content), "records": 1, "sha256": hashlib.sha256(content.encode()).hexdigest()}
-        for key, content in DELIVERY.items()
-    ]
-    return [{**listed[0], **changes}, *listed[1:]]
-
 
 def test_each_fault_of_a_batch_has_its_status(spark):
     cases = [
@@ -53,9 +35,8 @@ def test_each_fault_of_a_batch_has_its_status(spark):
         {"batch_id": batch, "folder_uri": "x", "objects": case[2]} for batch, case in enumerate([*cases, cases[0]])
     ]
     verdicts = verification.verify_batches(
-        table(spark, "store_objects", *objects, raw_object(QA_FILE, "", 99)), table(
-            spark, "trusted_manifests", *manifests
-        )
+        table(spark, "store_objects", *objects, raw_object(QA_FILE, "", 99)),
+        table(spark, "trusted_manifests", *manifests),
     )
     assert [row.status for row in sorted(verdicts.collect())] == [case[0] for case in cases] + ["NO_MANIFEST"]
 
@@ -141,12 +122,8 @@ def test_refused_reference_files_are_reported_with_their_bad_values(spark, tmp_p
 
 
 def test_a_folder_of_plain_files_goes_all_the_way_to_a_release(spark, tmp_path, out_dir):
-    for name in ("batch-01", "batch-02"):
-        folder = tmp_path / "in" / name
-        folder.mkdir(parents=True)
-        for key, content in DELIVERY.items():
-            (folder / key).write_text(content)
-    (tmp_path / "in" / "batch-01" / files.MANIFEST_FILE).write_text(json.dumps({"objects": entries()}, indent=1))
+    deliver(tmp_path / "in" / "batch-01")
+    deliver(tmp_path / "in" / "batch-02", with_manifest=False)
     results = process_batches(*files.read_deliveries(spark, str(tmp_path / "in")), out_dir)
     assert sorted(tuples(results)) == [
         (1, "VERIFIED", 2, 1, 1, 0, "", "PASS"),

@@ -77,7 +77,11 @@ def test_times_have_exactly_one_form_in_any_time_zone(request, session):
 def test_a_pattern_must_match_the_whole_id(spark):
     rows = small_table(spark, [{"x": value} for value in ("R1", "R1\n", "QR1", "Q", None)], {"x": "string"})
     assert [row[0] for row in rows.select(values.matches_whole("x", "^R[0-9]$|Q")).collect()] == [
-        True, False, False, True, False
+        True,
+        False,
+        False,
+        True,
+        False,
     ]
 
 

@@ -1,4 +1,4 @@
-"""The command line: ``python -m thermogate JOB --data FOLDER [--out FOLDER] [--contract FILE]``."""
+"""The command line: ``python -m thermogate JOB (--data FOLDER | --files FOLDER) [--out FOLDER] ...``."""
 
 import argparse
 import importlib
@@ -13,67 +13,74 @@ from thermogate import plans, streaming
 from thermogate.operators.contracts import load_contract
 from thermogate.schemas import RESTRICTED_COLUMNS
 from thermogate.session import get_session
+from thermogate.sources.commits import as_data_dir
+from thermogate.sources.files import import_deliveries
 from thermogate.sources.formats import write_table
+from thermogate.sources.storage import work_folder
+
+Job = Callable[..., DataFrame]
 
 # How to read a job's further parameters from the command line, by their annotations.
 _CONVERTERS = {str: str, str | None: str, int: int, datetime: datetime.fromisoformat}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
+def find_jobs() -> dict[str, Job]:
     """All public functions of ``plans`` and ``streaming`` that take a session and a data folder and return rows."""
     jobs = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_job = list(signature.parameters)[:2] == [
-                    "spark", "data_dir"
-                ] and signature.return_annotation is DataFrame
-                if is_job and function.__module__ == entry.name and not name.startswith("_"):
-                    jobs[name] = function
+            found = inspect.getmembers(importlib.import_module(entry.name), _is_job)
+            jobs.update((name, job) for name, job in found if job.__module__ == entry.name)
     return dict(sorted(jobs.items()))
 
 
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", metavar="FOLDER", help="the input tables, or the --out folder of stage_inputs")
+    source.add_argument("--files", metavar="FOLDER", help="delivered files, in one subfolder per batch")
+    command.add_argument("--result", metavar="PATH", help="write the returned rows as Parquet instead of showing some")
+    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        if name == "out_dir":
+            command.add_argument("--out", dest=name, required=True, metavar="FOLDER", help="where the job writes")
+        elif name == "store_id":
+            command.add_argument("--store-id", required=True, metavar="NAME", help="the store, for the inventory")
+        elif name == "contract":
+            command.add_argument("--contract", metavar="FILE", help="a data contract in place of the standard one")
+            command.add_argument("--contract-sha256", metavar="HEX", help="the checksum that this file must have")
+        elif parameter.annotation in _CONVERTERS:
+            flag = "--" + name.replace("_", "-")
+            command.add_argument(flag, type=_CONVERTERS[parameter.annotation], default=parameter.default)
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="thermogate", description="Curate, measure and release temperature telemetry."
-    )
+    parser = argparse.ArgumentParser(prog="thermogate", description="Curate, measure and release telemetry.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument(
-            "--data", dest="data_dir", required=True, metavar="FOLDER", help="folder of the input tables"
-        )
-        command.add_argument(
-            "--result", metavar="PATH", help="write the returned rows here as Parquet instead of showing some"
-        )
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if parameter.name == "out_dir":
-                command.add_argument(
-                    "--out", dest="out_dir", required=True, metavar="FOLDER", help="folder for the job's files"
-                )
-            elif parameter.name == "contract":
-                command.add_argument(
-                    "--contract", metavar="FILE", help="a data contract to apply in place of the standard one"
-                )
-                command.add_argument("--contract-sha256", metavar="HEX", help="the checksum that this file must have")
-            elif parameter.annotation in _CONVERTERS:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, type=_CONVERTERS[parameter.annotation], default=parameter.default)
+        _add_options(command, job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = vars(_parser().parse_args(arguments))
-    job, result_path = options.pop("job"), options.pop("result")
-    contract_path, checksum = options.pop("contract", None), options.pop("contract_sha256", None)
+    job, data, files, result_path, contract_path, checksum = (
+        options.pop(name, None) for name in ("job", "data", "files", "result", "contract", "contract_sha256")
+    )
     spark = get_session()
     if contract_path:
         options["contract"] = load_contract(spark, contract_path, checksum)
-    result = job(spark, **options)
+    data_dir = import_deliveries(spark, files, work_folder(spark, "deliveries")) if files else as_data_dir(spark, data)
+    result = job(spark, data_dir, **options)
     if result_path:
         write_table(result, result_path)
     else:

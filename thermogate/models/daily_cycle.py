@@ -24,7 +24,11 @@ def _with_curve(sums: DataFrame) -> DataFrame:
 
 
 def fit(observations: DataFrame, keep: Keep = recompute) -> DataFrame:
-    """The model: one row of parameters per sensor, per site and overall, told apart by ``scope``."""
+    """The model: one row of parameters per sensor, per site and overall, told apart by ``scope``.
+
+    ``s`` and ``c`` are the sine and cosine of the time of day and ``y`` is the temperature. After
+    aggregation one letter is their sum, and two letters are a sum of products about the sensor's means.
+    """
     terms = observations.selectExpr(
         "coalesce(site, '') AS site",
         "sensor_id",

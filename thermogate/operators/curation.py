@@ -193,9 +193,8 @@ def with_disposition(envelopes: DataFrame) -> DataFrame:
     """Name each envelope's output in ``disposition``, from its screening, ``superseded`` and ``all_reasons``."""
     explained = with_reasons(envelopes, "IF(superseded, NULL, coalesce(key_reasons, all_reasons))")
     return define(
-        explained, disposition=first_code(
-            {"duplicates": "superseded", "quarantine": "all_reasons IS NOT NULL"}, "curated"
-        )
+        explained,
+        disposition=first_code({"duplicates": "superseded", "quarantine": "all_reasons IS NOT NULL"}, "curated"),
     )
 
 

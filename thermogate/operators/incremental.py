@@ -119,9 +119,9 @@ class CurationStore:
     def _displaced_by(self, winners: DataFrame) -> DataFrame:
         beaten = self._ever_winners().join(winners, "record_id").where(curation.NOT_THE_WINNER)
         return define(
-            curation.with_reasons(
-                self._not_displaced(beaten), "string(NULL)"
-            ), disposition="'duplicates'", displaced="true"
+            curation.with_reasons(self._not_displaced(beaten), "string(NULL)"),
+            disposition="'duplicates'",
+            displaced="true",
         )
 
     def _write(self, rows: DataFrame, winners: DataFrame, folder: str) -> None:

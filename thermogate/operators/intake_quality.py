@@ -102,9 +102,10 @@ def rejections(envelopes: DataFrame, sensors: DataFrame, contract: Contract = DE
     screened = define(screen_keys(envelopes, contract), record_id="IF(eligible, record_id, NULL)")
     physical_key = "struct(source_object, source_row)"
     groups = group_versions(
-        screened, scope=[
-            "key_reasons"
-        ], envelopes="count(*)", first_ineligible=f"min(IF(eligible, NULL, {physical_key}))"
+        screened,
+        scope=["key_reasons"],
+        envelopes="count(*)",
+        first_ineligible=f"min(IF(eligible, NULL, {physical_key}))",
     )
     return (
         validate(groups, sensors, contract)

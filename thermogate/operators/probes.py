@@ -1,7 +1,7 @@
 """Fault injection: disposable copies of passing candidates, each with one fault that the gate must catch.
 
-A copy is a derived DataFrame under an id of its own, which also serves as its batch id and folder.
-Copies therefore share no evidence, the originals are only read, and one run of the gate judges all.
+A copy is a set of derived rows under an id of its own, which also names its folder and its sources.
+A fault therefore reaches one copy only, the originals are just read, and one run of the gate judges all.
 """
 
 from pyspark.sql import DataFrame

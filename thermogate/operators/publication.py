@@ -116,21 +116,17 @@ class ReleaseStore:
         as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
         manifests = candidates.selectExpr("candidate_id", f"{as_json} AS candidate_manifest")
         decisions = reviews.selectExpr("review_id", f"{as_json} AS review").distinct()
-        return lookup(releases, decisions, ["review_id"], "inner", spread_by=["candidate_id"]).join(
-            manifests, "candidate_id"
-        )
+        reviewed = lookup(releases, decisions, ["review_id"], "inner", spread_by=["candidate_id"])
+        return reviewed.join(manifests, "candidate_id")
 
     def _write_artifacts(self, releases: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
         def write_documents(name: str) -> None:
-            self._by_release(releases.select("release_id", name)).write.partitionBy("release_id").text(
-                f"{folder}/{name}"
-            )
+            documents = self._by_release(releases.select("release_id", name))
+            documents.write.partitionBy("release_id").text(f"{folder}/{name}")
 
         ids = releases.select("candidate_id", "release_id")
-        released = lookup(rows, ids, ["candidate_id"], "inner", spread_by=PHYSICAL_KEY).selectExpr(
-            *CURATED, "release_id"
-        )
-        ordered = in_order(released, ["record_id"], ["release_id"])
+        released = lookup(rows, ids, ["candidate_id"], "inner", spread_by=PHYSICAL_KEY)
+        ordered = in_order(released.selectExpr(*CURATED, "release_id"), ["record_id"], ["release_id"])
         written, *_ = concurrently(
             self._spark,
             partial(write_table, ordered, f"{folder}/curated", ["release_id"]),
@@ -142,14 +138,14 @@ class ReleaseStore:
         """Per release, its files and whether rows and documents have the digests that they were meant to have."""
         rows_per_file = written.groupBy(*named(path="_metadata.file_path")).agg(*named(rows="count(*)"))
         meant = releases.selectExpr(
-            "release_id", unfold(
-                record(artifact=text(name), meant=f"sha2({name} || '\\n', 256)") for name in _DOCUMENTS
-            )
+            "release_id",
+            unfold(record(artifact=text(name), meant=f"sha2({name} || '\\n', 256)") for name in _DOCUMENTS),
         )
         files = define(
-            part_files(
-                self._spark, folder
-            ), key=_FILE_KEY, release_id=_RELEASE_OF_FILE, artifact="split_part(path, '/', -3)"
+            part_files(self._spark, folder),
+            key=_FILE_KEY,
+            release_id=_RELEASE_OF_FILE,
+            artifact="split_part(path, '/', -3)",
         )
         listed = (
             files.join(rows_per_file.selectExpr(f"{_FILE_KEY} AS key", "rows"), "key", "left")

@@ -29,7 +29,8 @@ def of_staged_batches(qa_reference: DataFrame, envelopes: DataFrame) -> DataFram
 def observed_values(candidates: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of the given candidates in the columns of ``OBSERVED``, with normalized ids."""
     batches = candidates.select("candidate_id", "batch_id")
-    located = lookup(rows, batches, ["candidate_id"], "inner", spread_by=["record_id", "source_row"])
+    values = rows.select("candidate_id", "record_id", "source_row", "temperature_c")
+    located = lookup(values, batches, ["candidate_id"], "inner", spread_by=["record_id", "source_row"])
     return define(located, record_id=normalized("record_id")).selectExpr(*OBSERVED)
 
 

@@ -18,7 +18,7 @@ from thermogate.operators.verification import (
     measure_objects,
     raw_objects,
 )
-from thermogate.schemas import ENVELOPES, SOURCE_FIELDS
+from thermogate.schemas import ENVELOPES, SOURCE_FIELDS, TABLES
 from thermogate.sources.records import IS_JSON_LINES, csv_files, csv_records, json_records
 
 # What the JSON Lines source calls each field. The CSV source uses the fields' own names.
@@ -109,6 +109,17 @@ def batch_registries(objects: DataFrame) -> DataFrame:
     return records.selectExpr("batch_id", "nullif(sensor_id, '') AS sensor_id", "nullif(site, '') AS site")
 
 
+def staged_tables(objects: DataFrame, staged_at: datetime) -> dict[str, DataFrame]:
+    """The tables ``envelopes``, ``sensors`` and ``qa_reference`` of verified objects, less refused reference files."""
+    measurements = qa_records(objects)
+    usable = with_file_verdict(measurements, measurements.where("NOT value_ok")).where("file_ok")
+    return {
+        "envelopes": build_envelopes(objects, staged_at),
+        "sensors": batch_registries(objects),
+        "qa_reference": usable.select(*TABLES["qa_reference"]),
+    }
+
+
 def schema_drift(objects: DataFrame) -> DataFrame:
     """Per source file, the field names that are UNEXPECTED or MISSING, and how many records each affects."""
     headers = csv_files(raw_objects(objects, CSV_SOURCE)).selectExpr(

@@ -147,7 +147,10 @@ def verify_batches(objects: DataFrame, manifests: DataFrame) -> DataFrame:
         )
     )
     reasons = {
-        "NO_MANIFEST": "ok IS NULL", "KEY_SET": "NOT ok", "INPUT_INTEGRITY": "altered", "ROW_COUNT": "miscounted"
+        "NO_MANIFEST": "ok IS NULL",
+        "KEY_SET": "NOT ok",
+        "INPUT_INTEGRITY": "altered",
+        "ROW_COUNT": "miscounted",
     }
     return (
         findings.where("delivered")

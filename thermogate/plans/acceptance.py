@@ -113,7 +113,12 @@ def _match_as_written(curated: DataFrame, measurements: DataFrame):
 def _verdict(check_id: str, checked: int, passed: int, threshold: float = 1.0, **evidence) -> dict:
     status = "PASS" if checked and passed / checked >= threshold else "FAIL"
     return {
-        "check_id": check_id, "checked": checked, "passed": passed, "threshold": threshold, "status": status, **evidence
+        "check_id": check_id,
+        "checked": checked,
+        "passed": passed,
+        "threshold": threshold,
+        "status": status,
+        **evidence,
     }
 
 
@@ -128,9 +133,9 @@ def acceptance_checks(
     limits = contract.thresholds
     with job_output(spark, out_dir, "acceptance") as folder:
         (base, replay), cases = concurrently(
-            spark, lambda: _curate_twice(spark, data_dir, folder, contract), lambda: run_counterexamples(
-                spark, contract
-            )
+            spark,
+            lambda: _curate_twice(spark, data_dir, folder, contract),
+            lambda: run_counterexamples(spark, contract),
         )
         keys, rows, matches, outputs = concurrently(
             spark,

@@ -3,10 +3,10 @@
 All open batches go through each step together, with ``batch_id`` in every key: there is no loop over
 batches, and no batch can affect another. A run commits one folder::
 
-    envelopes, qa_reference, sensors                  the staged inputs
-    curated.parquet, quarantine.csv, duplicates.csv   one subfolder per batch
+    envelopes.parquet, sensors.parquet, qa_reference.parquet   the staged inputs
+    curated.parquet, quarantine.csv, duplicates.csv            one subfolder per batch
     metrics.json, candidate_manifests.json, catalog.json, lineage.jsonl
-    results                                           the gate results, written last
+    results                                                    the gate results, written last
 """
 
 from dataclasses import dataclass
@@ -78,7 +78,7 @@ def _stage(objects: DataFrame, manifests: DataFrame, folder: str, keep: Keep) ->
         "sensors": staging.batch_registries(accepted),
         "qa_reference": measurements.join(candidates, "batch_id", "left_semi").select(*TABLES["qa_reference"]),
     }
-    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    writes = (partial(write_table, rows, table_path(folder, name)) for name, rows in tables.items())
     return _Run(folder, started, statuses, candidates, *concurrently(objects.sparkSession, *writes))
 
 
@@ -195,7 +195,7 @@ def submit_candidates(objects: DataFrame, manifests: DataFrame, out_dir: str) ->
             "object_uri AS artifact_uri", "size_bytes", "sha256"
         ),
         candidate_rows=rows.selectExpr("batch_id AS candidate_id", *CURATED),
-        qa_reference=log.read("qa_reference", TABLES["qa_reference"]),
+        qa_reference=log.read("qa_reference.parquet", TABLES["qa_reference"]),
     )
 
 

@@ -1,5 +1,7 @@
 """Jobs that verify delivered files and stage their records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermogate.execution import concurrently
@@ -9,7 +11,7 @@ from thermogate.schemas import ENVELOPES, PHYSICAL_KEY, SOURCE_FIELDS, STAGED_RE
 from thermogate.sources.commits import CommitLog, job_output
 from thermogate.sources.formats import write_json, write_table
 from thermogate.sources.storage import work_folder
-from thermogate.sources.tables import read_table, read_tables
+from thermogate.sources.tables import read_table, read_tables, table_path
 
 
 def _read_delivery(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -21,8 +23,9 @@ def stage_inputs(
 ) -> DataFrame:
     """Stage every record of each verified batch as an envelope, and return all that are staged in ``out_dir``.
 
-    A run adds a snapshot of the verified objects, the envelopes made from that snapshot, their
-    inventory and a list of the refused batches. Batches staged before are passed over.
+    A run adds a snapshot of the verified objects, their inventory and a list of the refused batches.
+    From the snapshot it makes the three tables that curation and measurement read: envelopes,
+    sensors and reference measurements. Batches staged before are passed over.
     ``store_id`` names the store in the inventory; by default its location does.
     """
     objects, manifests = _read_delivery(spark, data_dir)
@@ -35,15 +38,15 @@ def stage_inputs(
         verdicts = write_table(verification.verify_batches(objects, manifests), f"{folder}/batches")
         snapshot = write_table(staging.accepted_objects(objects, verdicts), f"{folder}/snapshot")
         inventory = staging.input_inventory(snapshot, verdicts, data_dir if store_id is None else store_id, now)
+        refused = verdicts.where("status != 'VERIFIED'").select("batch_id", "status")
+        tables = staging.staged_tables(snapshot, now)
         concurrently(
             spark,
-            lambda: write_table(staging.build_envelopes(snapshot, now), f"{folder}/envelopes"),
-            lambda: write_json(inventory, f"{folder}/inventory.json"),
-            lambda: write_json(
-                verdicts.where("status != 'VERIFIED'").select("batch_id", "status"), f"{folder}/refused.json"
-            ),
+            *(partial(write_table, rows, table_path(folder, name)) for name, rows in tables.items()),
+            partial(write_json, inventory, f"{folder}/inventory.json"),
+            partial(write_json, refused, f"{folder}/refused.json"),
         )
-    return log.read("envelopes", ENVELOPES).selectExpr(*STAGED_RECORD)
+    return log.read("envelopes.parquet", ENVELOPES).selectExpr(*STAGED_RECORD)
 
 
 def build_input_inventory(

@@ -97,14 +97,16 @@ def measure_quality_after(
     with job_output(spark, out_dir, "quality-after") as folder:
         counted = candidate_quality.count_candidates(*tables, candidate_quality.limit_counts(contract))
         counts, inputs = concurrently(
-            spark, lambda: write_table(counted, f"{folder}/counts.parquet"), lambda: fingerprints(
-                **dict(zip(names, tables))
-            )
+            spark,
+            lambda: write_table(counted, f"{folder}/counts.parquet"),
+            lambda: fingerprints(**dict(zip(names, tables))),
         )
         measured = metrics.evaluate(counts, metrics.AFTER, contract.thresholds, ["candidate_id"])
         results = _label(measured, "curated_candidate", contract, run_id)
         reports = {
-            "metrics.csv": results, "metrics.json": results, "late_rows.json": candidate_quality.late_report(counts)
+            "metrics.csv": results,
+            "metrics.json": results,
+            "late_rows.json": candidate_quality.late_report(counts),
         }
         outputs = _write_reports(spark, folder, reports)
         write_document(spark, f"{folder}/run_record.json", _run_record(run_id, started, contract, inputs, outputs))

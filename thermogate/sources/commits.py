@@ -97,3 +97,9 @@ def current_folder(spark: SparkSession, out_dir: str) -> str:
     if not folders:
         raise FileNotFoundError(f"no run has completed in {out_dir}")
     return folders[-1]
+
+
+def as_data_dir(spark: SparkSession, folder: str) -> str:
+    """The ``data_dir`` under which one job reads the tables that another has committed. Other folders stay as given."""
+    names = [path.rpartition("/")[2] for path in CommitLog(spark, folder).folders]
+    return f"{folder}/{{{','.join(names)}}}" if names else folder

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from thermogate.functions.columns import define, text
 from thermogate.functions.values import exact_hundredths, finite_number
 from thermogate.schemas import CURATED, STAGED_RECORD, TABLES, ddl
-from thermogate.sources.formats import read_csv, read_files
-from thermogate.sources.tables import small_table
+from thermogate.sources.formats import read_csv, read_files, write_table
+from thermogate.sources.tables import small_table, table_path
 
 MANIFEST_FILE = "trusted_manifest.json"
 
@@ -33,13 +33,16 @@ def read_deliveries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
         "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(modificationTime)) AS stored_at",
     )
     document = text(ddl({name: TABLES["trusted_manifests"][name] for name in ("as_of", "objects")}))
-    manifests = (
-        define(
-            files.where(f"_metadata.file_name = {text(MANIFEST_FILE)}"),
-            parsed=f"from_json(string(content), {document})",
-        )
-    ).selectExpr("batch_id", "regexp_replace(path, '/[^/]*$', '') AS folder_uri", "parsed.*")
-    return objects, manifests
+    documents = files.where(f"_metadata.file_name = {text(MANIFEST_FILE)}")
+    parsed = define(documents, parsed=f"from_json(string(content), {document})")
+    return objects, parsed.selectExpr("batch_id", "regexp_replace(path, '/[^/]*$', '') AS folder_uri", "parsed.*")
+
+
+def import_deliveries(spark: SparkSession, root: str, data_dir: str) -> str:
+    """Store ``read_deliveries`` in a new data folder, so that jobs scan two tables and not many small files."""
+    for name, rows in zip(("store_objects", "trusted_manifests"), read_deliveries(spark, root)):
+        write_table(rows, table_path(data_dir, name))
+    return data_dir
 
 
 def read_envelope_csv(spark: SparkSession, path: str) -> DataFrame:
