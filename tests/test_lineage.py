@@ -1,5 +1,6 @@
 """Lineage, graph search and retention, on made-up graphs."""
 
+import json
 import random
 import uuid
 from collections import defaultdict
@@ -10,7 +11,9 @@ import pytest
 from tests.support import Stop, bag, dicts, json_lines, stop, stored, table, tuples
 from thermogate.operators import lineage, retention
 from thermogate.plans import governance
-from thermogate.sources.tables import small_table
+from thermogate.sources import openlineage
+from thermogate.sources.formats import write_json
+from thermogate.sources.tables import read_table, small_table
 
 
 def run(inputs, outputs, job_name="rollup", event_type="COMPLETE"):
@@ -144,3 +147,17 @@ def test_many_inputs_are_spread_over_pages(spark):
     assert sorted(page["page"] for page in pages) == list(range(10))
     assert sorted(int(dataset["name"]) for page in pages for dataset in page["inputs"]) == list(range(1000))
     assert max(len(page["inputs"]) for page in pages) < 150
+
+
+def test_events_survive_a_round_trip_through_openlineage(spark_at_scale, data_dir, out_dir):
+    events = read_table(spark_at_scale, data_dir, "lineage_events")
+    write_json(openlineage.as_run_events(events), out_dir)
+    read_back = openlineage.read_events(spark_at_scale, out_dir)
+    assert sorted(map(repr, dicts(read_back))) == sorted(map(repr, dicts(events)))
+
+
+def test_openlineage_events_may_have_offsets_and_short_facet_names(spark, tmp_path):
+    output = {"namespace": "n", "name": "d", "facets": {"stats": {"rowCount": 2}, "version": {"version": "v"}}}
+    (tmp_path / "log.jsonl").write_text(json.dumps({"eventTime": "2026-02-01T12:00:00.5+02:00", "outputs": [output]}))
+    event = openlineage.read_events(spark, str(tmp_path)).first()
+    assert (event.event_time, event.outputs) == (datetime(2026, 2, 1, 10, 0, 0, 500_000), [("n", "d", 2, "v")])

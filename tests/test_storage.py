@@ -47,6 +47,17 @@ def test_only_committed_folders_are_read(spark, out_dir):
     assert (reopened.epoch, tuples(reopened.read("t", {"id": "bigint"}))) == (4, [(0,)])
 
 
+def test_compacting_keeps_rows_and_epoch(spark, out_dir):
+    log, schema = CommitLog(spark, out_dir), {"id": "bigint"}
+    for epoch in range(3):
+        with log.append(epoch) as folder:
+            write_table(spark.range(epoch), f"{folder}/t")
+    log.compact({"t": schema})
+    reopened = CommitLog(spark, out_dir)
+    assert (len(reopened.folders), reopened.epoch) == (1, 2)
+    assert sorted(tuples(reopened.read("t", schema))) == [(0,), (0,), (1,)]
+
+
 def test_the_last_of_any_number_of_commits_is_found(spark, out_dir):
     for number in range(1, 19):
         with CommitLog(spark, out_dir).replace() as folder:

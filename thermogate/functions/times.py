@@ -40,6 +40,11 @@ def parse_utc(value: str) -> str:
     return f"IF({value} RLIKE {text(ISO_UTC)}, try_cast({without_z} AS TIMESTAMP_NTZ), NULL)"
 
 
+def as_utc(instant: str) -> str:
+    """A timestamp with time zone as the UTC time that it stands for."""
+    return f"(TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_micros({instant}) * 0.000001BD))"
+
+
 def format_utc(time: str) -> str:
     """A time in ``ISO_UTC`` form, fractions dropped."""
     return f"concat(replace(substring_index(string({time}), '.', 1), ' ', 'T'), 'Z')"

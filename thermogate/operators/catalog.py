@@ -10,7 +10,7 @@ from thermogate.schemas import CATALOG_ENTRY, TABLES
 from thermogate.sources.commits import CommitLog
 from thermogate.sources.formats import write_table
 
-IS_RESTRICTED = "contains(lower(classification), 'restricted')"
+_IS_RESTRICTED = "contains(lower(classification), 'restricted')"
 
 _NEVER_EMPTY = (
     "dataset_id",
@@ -44,6 +44,18 @@ def validate_entries(entries: DataFrame) -> DataFrame:
     return define(entries, failed_fields=all_codes(failures), valid="failed_fields = ''")
 
 
+def overview(entries: DataFrame) -> DataFrame:
+    """Each entry in one line: its size, its columns, whether it is restricted, how long it is kept and where."""
+    return entries.selectExpr(
+        "dataset_id",
+        "row_count",
+        "array_join(sort_array(column_list.name), ',') AS column_names",
+        f"{_IS_RESTRICTED} AS restricted",
+        "int(retention.ttl_days) AS ttl_days",
+        "location_uri",
+    )
+
+
 def find_dataset(entries: DataFrame, dataset_id: str) -> DataFrame:
     """Who answers for the dataset in each catalog, where it lies and how it may be used."""
     return entries.where(F.col("dataset_id") == dataset_id).selectExpr(
@@ -63,7 +75,7 @@ def find_dataset(entries: DataFrame, dataset_id: str) -> DataFrame:
 
 def restricted_entries(entries: DataFrame) -> DataFrame:
     """The entries whose classification, which is free text, says 'restricted' anywhere and in any case."""
-    return entries.where(IS_RESTRICTED).selectExpr(
+    return entries.where(_IS_RESTRICTED).selectExpr(
         "candidate_id",
         "dataset_id",
         "classification",

@@ -54,6 +54,11 @@ def count_placed_once(envelopes: DataFrame, outputs: Outputs) -> DataFrame:
     )
 
 
+def count_curated(curated: DataFrame) -> DataFrame:
+    """One row: the ``total`` of curated rows, their distinct ``ids`` and those flagged as ``timely``."""
+    return curated.agg(*named(total="count(*)", ids="count(DISTINCT record_id)", timely="count_if(NOT is_late)"))
+
+
 def audit_winner_order(superseded: DataFrame) -> DataFrame:
     """Count the rows of ``curation.superseded_versions`` by the tie-break that they lost on."""
     per_id = (

@@ -20,8 +20,8 @@ from thermogate.sources.storage import materialize
 
 EMPTY_SHA256 = hashlib.sha256().hexdigest()
 
-# About 10 MB of text.
-_ROWS_IN_MEMORY = 50_000
+# About 4 MB of text.
+_ROWS_IN_MEMORY = 20_000
 
 
 def multiset_digest(columns: Sequence[str]) -> str:

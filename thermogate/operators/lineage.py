@@ -77,6 +77,16 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return read_json(spark, path, ddl({**LINEAGE_EVENTS, "page": "int"}))
 
 
+def named_datasets(log: DataFrame) -> DataFrame:
+    """One row per event of ``read_log`` and dataset that it names. Outputs, which every page repeats, count once."""
+    event = ("event_type", "job_name", "run_id")
+    inputs = log.selectExpr(*event, "'input' AS role", "inline(inputs)")
+    outputs = log.where("page = 0").selectExpr(*event, "'output' AS role", "inline(outputs)")
+    return stack([inputs, outputs]).selectExpr(
+        "event_type", "role", "name AS dataset_name", "job_name", "row_count", "version", "run_id"
+    )
+
+
 def pair_events(events: DataFrame) -> DataFrame:
     """Per run, its START and COMPLETE events, whether there is exactly one of each, and the time between them.
 

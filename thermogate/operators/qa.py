@@ -114,6 +114,18 @@ def count_matches(candidates: DataFrame, rows: DataFrame, qa_reference: DataFram
     return gather_counts(offered.drop("batch_id"), ["candidate_id"], found)
 
 
+def count_as_written(curated: DataFrame, qa_reference: DataFrame) -> DataFrame:
+    """One row: the measurements with an id, those whose id exactly as written is curated, and those that agree."""
+    distinct = qa_reference.where("record_id != ''").groupBy("record_id", "reference_c").count()
+    conditions = {
+        "measured": "true",
+        "matched": "source_row IS NOT NULL",
+        "agreeing": f"abs(reference_c - temperature_c) <= {QA_TOLERANCE}",
+    }
+    totals = {name: f"coalesce(sum(IF({condition}, count, 0)), 0L)" for name, condition in conditions.items()}
+    return distinct.join(curated, "record_id", "left").agg(*named(**totals))
+
+
 def explain_failures(judged_ids: DataFrame, qa_reference: DataFrame) -> DataFrame:
     """Why each measured id is uncovered or disagrees, and which physical row won it.
 

@@ -4,9 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogate.contract import DEFAULT_CONTRACT, QA_TOLERANCE, Contract
+from thermogate.contract import DEFAULT_CONTRACT, Contract
 from thermogate.execution import concurrently
-from thermogate.functions.columns import named
 from thermogate.functions.times import iso_utc, utc_now
 from thermogate.operators import checks, qa
 from thermogate.operators.counterexamples import run_counterexamples
@@ -95,21 +94,6 @@ def replay_curation(
     return small_table(spark, outputs, _REPLAY_ROW)
 
 
-def _totals(rows: DataFrame, **aggregates: str):
-    return rows.agg(*named(**{name: f"coalesce({value}, 0L)" for name, value in aggregates.items()})).first()
-
-
-def _match_as_written(curated: DataFrame, measurements: DataFrame):
-    """Count measurements, repeats included, against curated ids without normalizing either side."""
-    distinct = measurements.where("record_id != ''").groupBy("record_id", "reference_c").count()
-    return _totals(
-        distinct.join(curated, "record_id", "left"),
-        measured="sum(count)",
-        matched="sum(IF(source_row IS NOT NULL, count, 0))",
-        agreeing=f"sum(IF(abs(reference_c - temperature_c) <= {QA_TOLERANCE}, count, 0))",
-    )
-
-
 def _verdict(check_id: str, checked: int, passed: int, threshold: float = 1.0, **evidence) -> dict:
     status = "PASS" if checked and passed / checked >= threshold else "FAIL"
     return {
@@ -140,10 +124,8 @@ def acceptance_checks(
         keys, rows, matches, outputs = concurrently(
             spark,
             lambda: checks.count_placed_once(envelopes, base).first(),
-            lambda: _totals(
-                base.curated, total="count(*)", ids="count(DISTINCT record_id)", timely="count_if(NOT is_late)"
-            ),
-            lambda: _match_as_written(base.curated, qa.of_staged_batches(qa_reference, envelopes)),
+            lambda: checks.count_curated(base.curated).first(),
+            lambda: qa.count_as_written(base.curated, qa.of_staged_batches(qa_reference, envelopes)).first(),
             lambda: _compare_runs(spark, base, replay),
         )
         verdicts = [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
 from thermogate.execution import concurrently
-from thermogate.functions.columns import define, record, stack, text
+from thermogate.functions.columns import define, stack, text
 from thermogate.functions.times import iso_utc, utc_now
 from thermogate.operators import catalog, lineage, qa, retention
 from thermogate.operators.descriptions import Ownership, catalog_entries
@@ -21,6 +21,8 @@ from thermogate.sources.formats import append_json, write_json, write_table
 from thermogate.sources.storage import scratch, work_folder, write_document
 from thermogate.sources.tables import read_intake, read_table, read_tables, small_table, table_path
 
+# The table in which each input dataset of a curation run lies.
+_INPUT_TABLES = {"source_a": "envelopes", "source_b": "envelopes", "qa_sample": "qa_reference", "registry": "sensors"}
 _DATASET_FACTS = {
     "dataset_id": "string",
     "location_uri": "string",
@@ -32,6 +34,41 @@ _DATASET_FACTS = {
 }
 
 
+def _read_input_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    envelopes, sensors, qa_reference = read_tables(spark, data_dir, "envelopes", "sensors", "qa_reference")
+    return {
+        "source_a": envelopes.where(f"{SOURCE_FORMAT} = 'CSV'").selectExpr(*SOURCE_FIELDS),
+        "source_b": envelopes.where(f"{SOURCE_FORMAT} = 'JSONL'").selectExpr(*SOURCE_FIELDS),
+        "qa_sample": qa.of_staged_batches(qa_reference, envelopes).drop("batch_id"),
+        "registry": sensors,
+    }
+
+
+def _input_facts(inputs: dict[str, DataFrame], data_dir: str) -> list[dict]:
+    return [
+        {
+            "dataset_id": dataset_id,
+            "location_uri": table_path(data_dir, _INPUT_TABLES[dataset_id]),
+            "row_count": measured["records"],
+            "sha256": measured["digest"],
+        }
+        for dataset_id, measured in fingerprints(**inputs).items()
+    ]
+
+
+def _output_facts(manifest: dict, folder: str) -> list[dict]:
+    return [
+        {
+            "dataset_id": artifact.dataset_id,
+            "location_uri": f"{folder}/{artifact.name}",
+            "row_count": listed["records"],
+            "sha256": listed["sha256"],
+            "bytes": listed["bytes"],
+        }
+        for artifact, listed in zip(ARTIFACTS, manifest["artifacts"])
+    ]
+
+
 def build_catalog(
     spark: SparkSession,
     data_dir: str,
@@ -40,48 +77,22 @@ def build_catalog(
     ownership: Ownership = Ownership(),
 ) -> DataFrame:
     """Curate, and write a validated catalog of the run's four inputs and three outputs as JSON."""
-    envelopes, sensors, qa_reference = read_tables(spark, data_dir, "envelopes", "sensors", "qa_reference")
-    inputs = {
-        "source_a": ("envelopes", envelopes.where(f"{SOURCE_FORMAT} = 'CSV'").selectExpr(*SOURCE_FIELDS)),
-        "source_b": ("envelopes", envelopes.where(f"{SOURCE_FORMAT} = 'JSONL'").selectExpr(*SOURCE_FIELDS)),
-        "qa_sample": ("qa_reference", qa.of_staged_batches(qa_reference, envelopes).drop("batch_id")),
-        "registry": ("sensors", sensors),
-    }
-    datasets = {dataset_id: rows for dataset_id, (_, rows) in inputs.items()}
+    inputs = _read_input_datasets(spark, data_dir)
     with job_output(spark, out_dir, "catalog") as folder:
-        candidate, measured = concurrently(
+        candidate, of_inputs = concurrently(
             spark,
             lambda: export_candidate(*read_intake(spark, data_dir), folder, contract).require_conserved(),
-            lambda: fingerprints(**datasets),
+            lambda: _input_facts(inputs, data_dir),
         )
-        facts = [
-            {
-                "dataset_id": dataset_id,
-                "location_uri": table_path(data_dir, table),
-                "row_count": measured[dataset_id]["records"],
-                "sha256": measured[dataset_id]["digest"],
-            }
-            for dataset_id, (table, _) in inputs.items()
-        ]
         shared = {
-            "input_manifest_sha256": write_document(spark, f"{folder}/input_manifest.json", {"inputs": facts}),
+            "input_manifest_sha256": write_document(spark, f"{folder}/input_manifest.json", {"inputs": of_inputs}),
             "quality_report": f"{folder}/reconciliation.json",
         }
-        for artifact, rows, listed in zip(ARTIFACTS, candidate.outputs, candidate.manifest["artifacts"]):
-            datasets[artifact.dataset_id] = rows
-            place = {"dataset_id": artifact.dataset_id, "location_uri": f"{folder}/{artifact.name}"}
-            facts.append({**listed, **place, "row_count": listed["records"]})
+        facts = [fact | shared for fact in of_inputs + _output_facts(candidate.manifest, folder)]
+        datasets = inputs | {artifact.dataset_id: rows for artifact, rows in zip(ARTIFACTS, candidate.outputs)}
         schemas = {dataset_id: rows.schema for dataset_id, rows in datasets.items()}
-        known = small_table(spark, [{**fact, **shared} for fact in facts], _DATASET_FACTS)
-        entries = write_json(catalog_entries(known, schemas, contract, ownership).coalesce(1), f"{folder}/catalog.json")
-    return entries.selectExpr(
-        "dataset_id",
-        "row_count",
-        "array_join(sort_array(column_list.name), ',') AS column_names",
-        f"{catalog.IS_RESTRICTED} AS restricted",
-        "int(retention.ttl_days) AS ttl_days",
-        "location_uri",
-    )
+        entries = catalog_entries(small_table(spark, facts, _DATASET_FACTS), schemas, contract, ownership)
+        return catalog.overview(write_json(entries.coalesce(1), f"{folder}/catalog.json"))
 
 
 def merge_catalog_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,15 +151,7 @@ def record_lineage(
                 emit("FAIL", folder)
                 raise
         emit("COMPLETE", folder, candidate.manifest)
-
-    as_input = record(role="'input'", dataset_name="x.name", row_count="bigint(NULL)", version="string(NULL)")
-    as_output = record(role="'output'", dataset_name="x.name", row_count="x.row_count", version="x.version")
-    return (
-        define(lineage.read_log(spark, log), outputs="IF(page = 0, outputs, array())")
-        .where(f"run_id = {text(run_id)}")
-        .selectExpr("*", f"inline(concat(transform(inputs, x -> {as_input}), transform(outputs, x -> {as_output})))")
-        .select("event_type", "role", "dataset_name", "job_name", "row_count", "version", "run_id")
-    )
+    return lineage.named_datasets(lineage.read_log(spark, log).where(f"run_id = {text(run_id)}"))
 
 
 def lineage_pairing(spark: SparkSession, data_dir: str) -> DataFrame:

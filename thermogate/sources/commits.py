@@ -6,14 +6,14 @@ previous state readable. Nothing is overwritten or deleted. An output takes one
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from thermogate.functions.columns import define, named
 from thermogate.schemas import Schema, ddl
-from thermogate.sources.formats import read_parquet
+from thermogate.sources.formats import read_parquet, write_table
 from thermogate.sources.storage import exists, read_document, work_folder, write_document
 from thermogate.sources.tables import small_table
 
@@ -64,6 +64,12 @@ class CommitLog:
             rows = rows.groupBy(*key).agg(*named(latest=f"max_by(struct({values}), revision)")).select(*key, "latest.*")
         return rows.select(*schema)
 
+    def compact(self, tables: Mapping[str, Schema]) -> None:
+        """Rewrite the current folders as one, while no job is writing. ``tables`` must name all that are to stay."""
+        with self.replace() as folder:
+            for table, schema in tables.items():
+                write_table(self.read(table, schema), f"{folder}/{table}")
+
     def _path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"
 

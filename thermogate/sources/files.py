@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermogate.functions.columns import define, text
+from thermogate.functions.times import as_utc
 from thermogate.functions.values import exact_hundredths, finite_number
 from thermogate.schemas import CURATED, STAGED_RECORD, TABLES, ddl
 from thermogate.sources.formats import read_csv, read_files, write_table
@@ -30,7 +31,7 @@ def read_deliveries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
         "batch_id",
         "object_key",
         "content AS content_bytes",
-        "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(modificationTime)) AS stored_at",
+        f"{as_utc('modificationTime')} AS stored_at",
     )
     document = text(ddl({name: TABLES["trusted_manifests"][name] for name in ("as_of", "objects")}))
     documents = files.where(f"_metadata.file_name = {text(MANIFEST_FILE)}")
