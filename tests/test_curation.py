@@ -83,7 +83,7 @@ def test_limits_come_from_the_contract(spark):
 
 def test_the_counterexamples_hold_and_notice_a_broken_curation(spark, monkeypatch):
     assert [case["holds"] for case in run_counterexamples(spark)] == [True] * 4
-    monkeypatch.setattr(curation, "latest_first", lambda time: time)
+    monkeypatch.setattr(curation, "VERSION_ORDER", "ingest_ts AS age, source_object, source_row")
     assert [case["holds"] for case in run_counterexamples(spark)] == [True, True, True, False]
 
 

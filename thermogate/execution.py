@@ -39,13 +39,12 @@ def is_single_wave(scan: DataFrame) -> bool:
     return _WORTH_SPREADING_BYTES <= estimated_bytes(scan) < 2 * wave
 
 
-def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal the rows out to all cores if they have too few bytes to give each a split. Others are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    too_few = _WORTH_SPREADING_BYTES <= estimated_bytes(rows) < cores * _settings(
-        rows.sparkSession
-    ).filesOpenCostInBytes()
-    return rows.repartition(cores, *by) if too_few else rows
+def spread(scan: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal a scan's rows out to all cores if its few splits would leave most of them idle. Others are not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if is_single_wave(scan) and 2 * scan._jdf.queryExecution().toRdd().getNumPartitions() <= cores:
+        return scan.repartition(cores, *by)
+    return scan
 
 
 def lookup(

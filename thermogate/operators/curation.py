@@ -28,7 +28,8 @@ OBSERVED_VALUES = ("sensor_id", "event_ts", "celsius", "required_complete", "fin
 RELEASED_VALUES = (*OBSERVED_VALUES, "source_sha256")
 # The rules that a row must pass to compete for its id, by precedence, each with the condition that fails it.
 KEY_RULES = {"PARSE": "NOT parsed", "KEY": "NOT well_formed_id", "INGEST_PARSE": "ingest_ts IS NULL"}
-NOT_THE_WINNER = "(source_row != winner_source_row OR source_object != winner_source_object)"
+# Of the versions of one id, the smallest in these fields wins.
+VERSION_ORDER = f"{latest_first('ingest_ts')} AS age, source_object, source_row"
 
 _PRIMARY_REASON = "substring_index(all_reasons, ';', 1)"
 _VERBATIM = ("source_sha256", "event_time", "ingest_time", "reading", "operator_email", "raw_payload")
@@ -123,7 +124,7 @@ def group_versions(
     ``versions`` counts the eligible envelopes; where it is 0 there is no winner. ``tallies`` are
     further aggregates over all envelopes of the id, which saves a second scan for counting them.
     """
-    ranked = ", ".join([f"{latest_first('ingest_ts')} AS age", *PHYSICAL_KEY, "ingest_ts", *carry])
+    ranked = ", ".join([VERSION_ORDER, "ingest_ts", *carry])
     versions = define(screened, version=f"IF(eligible, struct({ranked}), NULL)")
     groups = versions.groupBy(*scope, "record_id").agg(
         *named(
@@ -186,7 +187,8 @@ def attach_winners(
         *scope, "record_id", *provenance, *also, "salts", f"explode(sequence(0, {_SALTS - 1})) AS salt"
     ).where("getbit(salts, salt) = 1")
     joined = define(screened, salt=_SALT).join(per_salt.drop("salts"), [*scope, "record_id", "salt"], "left")
-    return define(joined.drop("salt"), superseded=f"coalesce(eligible AND {NOT_THE_WINNER}, false)")
+    other_row = "source_row != winner_source_row OR source_object != winner_source_object"
+    return define(joined.drop("salt"), superseded=f"coalesce(eligible AND ({other_row}), false)")
 
 
 def with_disposition(envelopes: DataFrame) -> DataFrame:

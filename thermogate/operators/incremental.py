@@ -15,11 +15,11 @@ A merge writes only what changes, as one commit of four tables:
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
 from thermogate.execution import concurrently, lookup
-from thermogate.functions.columns import define, first_code, named, stack
-from thermogate.functions.values import normalized
+from thermogate.functions.columns import define, first_code, stack
 from thermogate.operators import curation
 from thermogate.schemas import CURATED, PHYSICAL_KEY, PROVENANCE, QUARANTINE, WINNER_PROVENANCE
 from thermogate.sources.commits import CommitLog
@@ -69,21 +69,21 @@ class CurationStore:
     ) -> None:
         """Take in the envelopes that are not stored yet. A streaming ``epoch`` that is committed already is skipped.
 
-        They compete only with the stored winners of their ids. While those ids are few enough to
-        broadcast, the stored rows are filtered where they lie and are not shuffled.
+        They compete only with the stored winners of their ids. Finding those reads a few narrow columns
+        of the store; its payloads are read only from the files that hold a displaced winner.
         """
         log = self._log
         if epoch is not None and epoch <= log.epoch:
             return
         with log.append(epoch) as folder, scratch(log.spark) as keep:
             arrivals = curation.screen_keys(self._not_stored(envelopes, keep), contract)
-            ranking = ("record_id", "eligible", "ingest_ts", *PROVENANCE)
-            contenders = stack(rows.selectExpr(*ranking) for rows in (arrivals, self._rivals(envelopes)))
-            ids = curation.group_versions(contenders, ["source_sha256"])
-            contested = keep(ids.where("versions > 1").select("record_id", *PROVENANCE, "salts"))
-            winners = contested.selectExpr("record_id", *(f"{name} AS winner_{name}" for name in PROVENANCE))
+            contested = keep(self._contest(arrivals))
             judged = curation.attach_winners(curation.validate(arrivals, sensors, contract), contested)
-            self._write(stack([curation.with_disposition(judged), self._displaced_by(winners)]), winners, folder)
+            changed = define(curation.with_disposition(judged), displaced="false")
+            if not self.is_new:
+                changed = stack([changed, self._displaced_in(contested)])
+            winners = contested.selectExpr("record_id", *(f"{name} AS winner_{name}" for name in PROVENANCE))
+            self._write(changed, winners, folder)
 
     def compact(self) -> None:
         """Rewrite the current state as a single commit. Earlier folders stay for those who still read them."""
@@ -100,7 +100,9 @@ class CurationStore:
         return rows.join(self._log.read("displaced", PHYSICAL_KEY), _KEY, "left_anti")
 
     def _ever_winners(self) -> DataFrame:
-        return self._log.read("ledger", _LEDGER).where("eligible AND disposition != 'duplicates'")
+        """At most one row per id and merge, each with the ledger ``file`` that holds it."""
+        ledger = define(self._log.read("ledger", _LEDGER), file="''" if self.is_new else "_metadata.file_name")
+        return ledger.where("eligible AND disposition != 'duplicates'")
 
     def _not_stored(self, envelopes: DataFrame, keep: Keep) -> DataFrame:
         """The repeats are found by key first: there are usually none, and then no payload is shuffled."""
@@ -111,18 +113,21 @@ class CurationStore:
         repeats = of_same_objects.join(envelopes, _KEY, "left_semi")
         return envelopes.join(sized(repeats, keep), _KEY, "left_anti")
 
-    def _rivals(self, envelopes: DataFrame) -> DataFrame:
-        """At most one row per id and merge. Those displaced earlier do no harm, as they can only lose again."""
-        ids = envelopes.select(*named(record_id=normalized("record_id"))).distinct()
-        return self._ever_winners().join(ids, "record_id", "left_semi")
-
-    def _displaced_by(self, winners: DataFrame) -> DataFrame:
-        beaten = self._ever_winners().join(winners, "record_id").where(curation.NOT_THE_WINNER)
-        return define(
-            curation.with_reasons(self._not_displaced(beaten), "string(NULL)"),
-            disposition="'duplicates'",
-            displaced="true",
-        )
+    def _contest(self, arrivals: DataFrame) -> DataFrame:
+        """The arriving ids that have several versions, with their winner and the stored ``former`` one, if any."""
+        ranking = ("record_id", "eligible", "ingest_ts", *PROVENANCE)
+        rivals = self._ever_winners().join(arrivals.select("record_id").distinct(), "record_id", "left_semi")
+        contenders = stack([arrivals.selectExpr(*ranking), rivals.selectExpr(*ranking, "file")])
+        former = f"min(IF(file IS NULL, NULL, struct({curation.VERSION_ORDER}, file)))"
+        return curation.group_versions(contenders, ["source_sha256"], former=former).where("versions > 1")
+
+    def _displaced_in(self, contested: DataFrame) -> DataFrame:
+        """The former winners that lost, as duplicates. The file names come to no more than Spark lists anyway."""
+        lost = "former.source_row != source_row OR former.source_object != source_object"
+        beaten = contested.where(lost).select("former.*")
+        files = [row.file for row in beaten.select("file").distinct().collect()]
+        rows = self._ever_winners().where(F.col("file").isin(files)).join(beaten, _KEY, "left_semi")
+        return define(curation.with_reasons(rows, "string(NULL)"), disposition="'duplicates'", displaced="true")
 
     def _write(self, rows: DataFrame, winners: DataFrame, folder: str) -> None:
         ledger = write_table(rows.selectExpr(*_LEDGER), f"{folder}/ledger")

@@ -1,13 +1,15 @@
 """Jobs that gate, audit, publish and verify release candidates."""
 
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
+from thermogate.execution import spread
 from thermogate.functions.columns import define
 from thermogate.functions.times import timestamp, utc_now
 from thermogate.operators import candidate_audits, candidate_quality, consumer, contracts, gate, probes, publication
+from thermogate.schemas import PHYSICAL_KEY
 from thermogate.sources.commits import job_output
 from thermogate.sources.formats import write_csv, write_json, write_table
 from thermogate.sources.storage import materialize, scratch, work_folder
@@ -42,7 +44,8 @@ def gate_fault_probes(
 
     Writes the full result of every probe and a CSV summary. Publishes nothing.
     """
-    originals = read_submissions(spark, data_dir)
+    submissions = read_submissions(spark, data_dir)
+    originals = replace(submissions, candidate_rows=spread(submissions.candidate_rows, PHYSICAL_KEY))
     with job_output(spark, out_dir, "probes") as folder, scratch(spark) as keep:
         results = write_table(probes.run_probes(originals, keep, contract), f"{folder}/results.parquet")
         summary = results.select("candidate_id", "probe_id", "decision", "reasons", "eligible_for_review")
