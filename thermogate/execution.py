@@ -55,7 +55,8 @@ def lookup(
     The table is broadcast if its size allows. Otherwise it is repeated once per salt, and the rows
     of each key are dealt to the salts by a hash of ``spread_by``, which should vary within a key.
     The salt also gives both sides a shuffle of their own. Adaptive execution needs that to split a
-    partition that is still too large: it leaves a join alone that sits directly on an aggregate.
+    partition that is still too large, as with identical copies: it leaves a join alone that sits
+    directly on an aggregate.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched rows of its table: {how}")

@@ -121,8 +121,9 @@ def group_versions(
     """One row per record id, with its winner's physical key, arrival and ``carry`` columns.
 
     The latest arrival wins, then the smallest source object, then the smallest source row.
-    ``versions`` counts the eligible envelopes; where it is 0 there is no winner. ``tallies`` are
-    further aggregates over all envelopes of the id, which saves a second scan for counting them.
+    ``versions`` counts the eligible envelopes; where it is 0 there is no winner. ``salts`` serves
+    ``attach_winners``. ``tallies`` are further aggregates over all envelopes of the id, which saves
+    a second scan for counting them.
     """
     ranked = ", ".join([VERSION_ORDER, "ingest_ts", *carry])
     versions = define(screened, version=f"IF(eligible, struct({ranked}), NULL)")

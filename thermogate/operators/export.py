@@ -51,10 +51,9 @@ ARTIFACTS = (CURATED_FILE, QUARANTINE_FILE, DUPLICATES_FILE)
 
 @dataclass(frozen=True)
 class Candidate:
-    """An exported candidate: its outputs as read back, its conservation check per source object, its manifest."""
+    """An exported candidate: its outputs as read back, and its manifest."""
 
     outputs: Outputs
-    conservation: DataFrame
     manifest: dict
 
     def require_conserved(self) -> "Candidate":
@@ -131,4 +130,4 @@ def export_candidate(
     }
     write_document(spark, f"{folder}/reconciliation.json", reconciliation)
     write_document(spark, f"{folder}/candidate_manifest.json", manifest)
-    return Candidate(written, conservation, manifest)
+    return Candidate(written, manifest)
