@@ -11,6 +11,8 @@ from thermogate.functions.columns import define
 
 # Below this size a second stage costs more than the idle cores could save.
 _WORTH_SPREADING_BYTES = 1 << 19
+# The most 64-bit words in a Bloom filter. Up to 16 million keys, about 3% of the other rows get through.
+_FILTER_WORDS = 1 << 21
 
 
 def _settings(spark: SparkSession):
@@ -67,6 +69,37 @@ def lookup(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def mark_possible(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add ``_possible`` without moving the rows: false only for rows whose key is surely not in ``table``.
+
+    The keys are broadcast as a Bloom filter of bounded size. More keys let more rows through in
+    vain, but never hold a match back. The key columns must have the same types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(on)})"
+    word = f"pmod(_hash, {_FILTER_WORDS})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (34, 40, 46, 52))
+    bloom = define(table, _hash=hashed, _word=word).groupBy("_word").agg(F.expr(f"bit_or({mask}) AS _bits"))
+    tested = define(rows, _hash=hashed, _word=word).join(F.broadcast(bloom), "_word", "left")
+    return define(tested, _possible=f"({mask}) & ~coalesce(_bits, 0L) = 0").drop("_hash", "_word", "_bits")
+
+
+def screen(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split the rows by ``mark_possible``: those whose key may be in ``table``, and those whose key is not."""
+    marked = mark_possible(rows, table, on)
+    return marked.where("_possible").drop("_possible"), marked.where("NOT _possible").drop("_possible")
+
+
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A ``lookup`` for wide rows of which few have a match: the others stay out of the shuffle."""
+    if fits_broadcast(table):
+        return lookup(rows, table, on, how, spread_by=spread_by)
+    possible, unmatched = screen(rows, table, on)
+    joined = lookup(possible, table, on, how, spread_by=spread_by)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
 def first_per_group(rows: DataFrame, group: str, order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``place`` from 1 and the whole ``group_size``.
 
