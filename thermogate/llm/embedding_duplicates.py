@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by cosine, screened with randomised binary codes.
 
 Each vector is filed in the few cells that it points to most; their number grows with its label, so
-the work per vector stays level. Within a cell, the codes estimate all inner products, and only
+that cells stay small. Within a cell, the codes estimate all inner products, and only
 pairs whose confidence bound reaches the threshold are computed exactly. A crowded cell is cut into
 tiles. Tasks hand on counts and spanning trees, never pairs.
 """
@@ -44,15 +44,15 @@ _TILE_RESULTS = LINKS.append(pa.field("n_links", pa.int64()))
 class CosineSearch:
     """When two vectors are linked, and how they are found.
 
-    No pair below ``threshold`` is linked. A pair above it is missed if it shares none of its
-    ``probes`` cells, or if its estimate is more than ``confidence`` standard deviations too low.
-    With the defaults, over 99% of the pairs exactly at the threshold are found in a label of a
-    hundred million vectors, and more of closer pairs and in smaller labels.
+    No pair below ``threshold`` is linked. A pair above it is missed if its estimate is more than
+    ``confidence`` standard deviations too low, or if it shares no cell. Among n vectors, each is filed
+    in ``probe_factor`` times the tenth root of n cells. With the defaults that finds over 99% of the
+    pairs exactly at the threshold at every size, and more of the closer ones.
     """
 
     threshold: float = 0.93
     confidence: float = 6.0
-    probes: int = 12
+    probe_factor: float = 5.5
     cell_rows: int = 512
     tile_rows: int = 1024
     seed: int = 0
@@ -63,14 +63,15 @@ class CosineSearch:
 
     def cells(self, units: np.ndarray, population: int) -> np.ndarray:
         """The cells of each vector. A cell is a pair of random directions, one from each of two sets."""
-        side = math.ceil(math.sqrt(population * self.probes / self.cell_rows))
+        probes = math.ceil(self.probe_factor * population**0.1)
+        side = math.ceil(math.sqrt(population * probes / self.cell_rows))
         directions = unit_rows(np.random.default_rng([self.seed, side]).normal(size=(2 * side, units.shape[1])))
         scores = (units @ directions.T).reshape(len(units), 2, side)
-        best = np.argpartition(-scores, min(self.probes, side) - 1)[:, :, : self.probes]
+        best = np.argpartition(-scores, min(probes, side) - 1)[:, :, :probes]
         scores = np.take_along_axis(scores, best, axis=2)
         paired = (scores[:, 0, :, None] + scores[:, 1, None, :]).reshape(len(units), -1)
         numbers = (best[:, 0, :, None] * side + best[:, 1, None, :]).reshape(len(units), -1)
-        return np.take_along_axis(numbers, np.argsort(-paired)[:, : self.probes], axis=1)
+        return np.take_along_axis(numbers, np.argsort(-paired)[:, :probes], axis=1)
 
     def index(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Give each vector its code, correction factor and cells."""
