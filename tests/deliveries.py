@@ -4,7 +4,7 @@ import hashlib
 import json
 
 from thermogate.operators.verification import CSV_SOURCE, JSON_SOURCE, QA_FILE, REGISTRY_FILE
-from thermogate.sources.files import MANIFEST_FILE
+from thermogate.sources.deliveries import MANIFEST_FILE
 
 DELIVERY = {
     CSV_SOURCE: (

@@ -1,5 +1,6 @@
 """Builders for small inputs, all made up for the tests, and ways to read and compare results."""
 
+import hashlib
 import json
 from collections import Counter
 from pathlib import Path
@@ -98,6 +99,17 @@ def parts(folder):
     return sorted(Path(folder).rglob("part-*"))
 
 
+def digest_of_parts(folder):
+    lines = (f"{p.name} {p.stat().st_size} {hashlib.sha256(p.read_bytes()).hexdigest()}\n" for p in parts(folder))
+    return hashlib.sha256("".join(lines).encode()).hexdigest()
+
+
+def overwrite(file, content):
+    """Change a file behind Spark's back, as on a store that keeps no checksums beside its files."""
+    file.write_bytes(content)
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
 def json_lines(folder):
     return [json.loads(line) for part in parts(folder) for line in part.read_bytes().splitlines()]
 

@@ -2,38 +2,44 @@
 
 import uuid
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests import plain_readers
-from tests.support import Stop, bag, expected, json_lines, stop, stored
-from thermogate.operators import export, lineage
+from tests.support import Stop, bag, document, expected, json_lines, stop, stored
+from thermogate.operators import export, gate, lineage
 from thermogate.operators.verification import REGISTRY_FILE
-from thermogate.plans import batches
-from thermogate.sources.commits import CommitLog
+from thermogate.plans import batches, snapshots
+from thermogate.sources.commits import CommitLog, current_folder
+from thermogate.sources.deliveries import StoredObjects
 from thermogate.sources.tables import read_tables
 
+RUN_ID = "0f0e0d0c-0b0a-4908-8706-050403020100"
 
-def process_by_hand(data_dir, files, measurements):
-    def arrow(name, rows):
-        return pa.Table.from_pylist(list(rows), pq.read_schema(f"{data_dir}/{name}.parquet"))
 
+def arrow_table(data_dir, name, rows):
+    return pa.Table.from_pylist(list(rows), pq.read_schema(f"{data_dir}/{name}.parquet"))
+
+
+def stage_by_hand(data_dir, files, measurements):
     sensors = plain_readers.csv_rows(files[REGISTRY_FILE]["content_bytes"])[1:]
-    intake = {
-        "envelopes": arrow("envelopes", (row for file in files.values() for row in plain_readers.envelopes(file))),
-        "sensors": arrow("sensors", ({"sensor_id": sensor or None, "site": site or None} for sensor, site in sensors)),
+    tables = {
+        "envelopes": (row | {"batch_id": 1} for file in files.values() for row in plain_readers.envelopes(file)),
+        "sensors": ({"sensor_id": sensor or None, "site": site or None} for sensor, site in sensors),
+        "qa_reference": (row | {"batch_id": 1} for row in measurements),
+        "candidate_manifests": [{"candidate_id": 1, "batch_id": 1}],
     }
+    intake = {name: arrow_table(data_dir, name, rows) for name, rows in tables.items()}
+    curated = (row | {"candidate_id": 1} for row in expected(data_dir, "curate_observations", **intake))
+    return intake | {"candidate_rows": arrow_table(data_dir, "candidate_rows", curated)}
+
+
+def process_by_hand(data_dir, intake):
     (counts,) = expected(data_dir, "disposition_summary", **intake)
-    curated = expected(data_dir, "curate_observations", **intake)
-    (stats,) = expected(
-        data_dir,
-        "gate_stats",
-        candidate_manifests=arrow("candidate_manifests", [{"candidate_id": 1, "batch_id": 1}]),
-        candidate_rows=arrow("candidate_rows", (row | {"candidate_id": 1} for row in curated)),
-        qa_reference=arrow("qa_reference", (row | {"batch_id": 1} for row in measurements)),
-    )
+    (stats,) = expected(data_dir, "gate_stats", **intake)
     objections = {
         "AGREEMENT": (stats["qa_agreement"] or 0) < 0.95,
         "COVERAGE": (stats["qa_coverage"] or 0) < 1,
@@ -46,27 +52,36 @@ def process_by_hand(data_dir, files, measurements):
 
 
 @pytest.fixture(scope="module")
-def wanted(data_dir):
+def by_hand(data_dir):
+    """Each batch's status, and its tables if it is verified."""
     files, measurements = defaultdict(dict), defaultdict(list)
     for row in stored(data_dir, "store_objects"):
         files[row["area"], row["batch_id"]][row["object_key"]] = row
     for row in expected(data_dir, "read_qa_files"):
         measurements[row["batch_id"]].append(row)
-    results = []
+    batches_found = {}
     for verdict in expected(data_dir, "verify_batches"):
         batch, status = verdict["batch_id"], verdict["status"]
         if status == "VERIFIED" and not all(row["file_ok"] for row in measurements[batch]):
             status = "BAD_REFERENCE"
-        if status == "VERIFIED":
-            results.append((batch, status, *process_by_hand(data_dir, files["raw", batch], measurements[batch])))
-        else:
-            results.append((batch, status, *[None] * 5, "REJECT"))
-    return results
+        tables = stage_by_hand(data_dir, files["raw", batch], measurements[batch]) if status == "VERIFIED" else None
+        batches_found[batch] = status, tables
+    return batches_found
+
+
+@pytest.fixture(scope="module")
+def wanted(data_dir, by_hand):
+    refusal = (*[None] * 5, "REJECT")
+    return [
+        (batch, status, *(process_by_hand(data_dir, tables) if tables else refusal))
+        for batch, (status, tables) in by_hand.items()
+    ]
 
 
 def test_a_restart_completes_the_rest_and_doubles_nothing(spark, data_dir, out_dir, wanted, monkeypatch):
     objects, manifests = read_tables(spark, data_dir, "store_objects", "trusted_manifests")
-    first = batches.process_batches(objects.where("batch_id % 2 = 0 OR object_key = 'sensors.csv'"), manifests, out_dir)
+    some = StoredObjects.of(objects.where("batch_id % 2 = 0 OR object_key = 'sensors.csv'"))
+    first = batches.process_batches(some, manifests, out_dir)
     assert bag(first.where("batch_id % 2 = 0")) == bag(row for row in wanted if row[0] % 2 == 0)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -93,3 +108,66 @@ def test_a_restart_completes_the_rest_and_doubles_nothing(spark, data_dir, out_d
         for run in lineage.pair_events(lineage.read_log(spark, f"{folder}/lineage.jsonl")).collect()
     ]
     assert [(run.paired, uuid.UUID(run.run_id).version) for run in runs] == [(True, 4)] * len(done)
+
+
+def checks_by_hand(data_dir, tables, reasons):
+    def outcome(passed):
+        return None, None, "PASS" if passed else "FAIL"
+
+    measured = {row["rule_id"]: row for row in expected(data_dir, "measure_quality_after", **tables)}
+    accepted = expected(data_dir, "acceptance_checks", **tables)
+    residual = ("Q_TIMELINESS", "Q_REFERENCE_COVERAGE", "Q_REFERENCE_AGREEMENT")
+    consumer = dict.fromkeys(("catalog_count", "publication_status", "conserved", "retention_mode"), True) | {
+        **dict.fromkeys(("curated_hash", "quarantine_hash", "duplicates_hash"), True),
+        "acceptance_status": all(row["status"] == "PASS" for row in accepted),
+        "residual_quality": all(measured[rule]["status"] == "PASS" for rule in residual),
+    }
+    codes = ("AGREEMENT", "COVERAGE", "REQUIRED", "UNIQUENESS", "VALUE", *gate.EVIDENCE_RULES)
+    return [
+        *(("measure", rule, row["numerator"], row["denominator"], row["status"]) for rule, row in measured.items()),
+        *(("acceptance", row["check_id"], row["passed"], row["checked"], row["status"]) for row in accepted),
+        *(("gate", code, *outcome(code not in reasons.split(";"))) for code in codes),
+        *(("consumer", name, *outcome(passed)) for name, passed in consumer.items()),
+    ]
+
+
+def test_written_candidates_meet_all_checks_with_real_evidence(spark, data_dir, out_dir, by_hand, wanted):
+    found = batches.gate_written_candidates(spark, data_dir, out_dir, run_id=RUN_ID)
+    reasons = {row[0]: row[6] for row in wanted if row[1] == "VERIFIED"}
+    rows = [(batch, *row) for batch in reasons for row in checks_by_hand(data_dir, by_hand[batch][1], reasons[batch])]
+    assert len(rows) == 34 * len(reasons) and bag(found) == bag(rows)
+
+    folder = current_folder(spark, out_dir)
+    events, measured = json_lines(f"{folder}/lineage.jsonl"), json_lines(f"{folder}/metrics.json")
+    outputs = {f"{made['namespace']}/{made['name']}" for event in events for made in event["outputs"]}
+    assert len(outputs) == 3 * len(reasons) and all(any(Path(uri).glob("part-*")) for uri in outputs)
+    assert outputs < {entry["location_uri"] for entry in json_lines(f"{folder}/catalog.json")}
+    assert outputs < {entry["artifact_uri"] for entry in json_lines(f"{folder}/inventory.json")}
+    runs = {(row["parent_run_id"], row["run_id"]) for row in measured}
+    assert runs == {(RUN_ID, event["run_id"]) for event in events} and {e["parent_run_id"] for e in events} == {RUN_ID}
+
+
+def test_a_snapshot_is_measured_only_while_it_is_unchanged(spark, data_dir, out_dir, by_hand):
+    rows = []
+    for batch, (status, tables) in by_hand.items():
+        measured = expected(data_dir, "measure_quality_before", **tables) if tables else [{"rule_id": "SNAPSHOT"}]
+        for row in measured:
+            numbers = map(row.get, ("numerator", "denominator", "value"))
+            rows.append((batch, row["rule_id"], status, *numbers, row.get("status", "REFUSED"), RUN_ID))
+    assert bag(snapshots.measure_verified_snapshot(spark, data_dir, out_dir, run_id=RUN_ID.upper())) == bag(rows)
+    assert document(f"{current_folder(spark, out_dir)}/run_record.json")["run_id"] == RUN_ID
+
+    altered = min(batch for batch, (_, tables) in by_hand.items() if tables)
+    handover = f"{out_dir}/handover"
+    file = Path(current_folder(spark, handover), "snapshot", f"batch-{altered}", REGISTRY_FILE)
+    file.write_bytes(file.read_bytes().swapcase())
+    again = snapshots.measure_verified_snapshot(spark, data_dir, out_dir, run_id=RUN_ID, handover_dir=handover)
+    refusal = (altered, "SNAPSHOT", "INPUT_INTEGRITY", None, None, None, "REFUSED", RUN_ID)
+    assert bag(again) == bag([refusal, *(row for row in rows if row[0] != altered)])
+    assert altered not in {row["batch_id"] for row in json_lines(f"{current_folder(spark, out_dir)}/metrics.json")}
+
+
+@pytest.mark.parametrize("run_id", ["", "7", RUN_ID.replace("-", ""), f"{RUN_ID}\n"])
+def test_a_run_id_must_be_a_uuid(spark, data_dir, run_id):
+    with pytest.raises(ValueError, match="UUID"):
+        snapshots.measure_verified_snapshot(spark, data_dir, run_id=run_id)

@@ -1,7 +1,6 @@
 """Curation rules, written outputs and the acceptance suite. The small intakes are made up for the test."""
 
 import csv
-import hashlib
 import random
 from dataclasses import replace
 from datetime import datetime
@@ -10,7 +9,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, dicts, document, envelopes, expected, parts, registry, table, tuples
+from tests.support import bag, dicts, digest_of_parts, document, envelopes, expected, parts, registry, table, tuples
 from thermogate import DEFAULT_CONTRACT
 from thermogate.operators import checks, curation, export
 from thermogate.operators.counterexamples import run_counterexamples
@@ -103,10 +102,13 @@ def test_the_order_audit_notices_a_loser_that_should_have_won(spark):
 
 
 def test_the_schema_check_notices_extra_and_retyped_columns(spark):
+    def counted(rows):
+        return tuple(checks.count_allowed_columns(rows).values())
+
     curated = table(spark, "candidate_rows").drop("candidate_id")
-    assert checks.count_allowed_columns(curated) == (10, 10)
-    assert checks.count_allowed_columns(curated.selectExpr("*", "'' AS operator_email")) == (11, 10)
-    assert checks.count_allowed_columns(curated.withColumn("is_late", curated.site)) == (10, 9)
+    assert counted(curated) == (10, 10)
+    assert counted(curated.selectExpr("*", "'' AS operator_email")) == (11, 10)
+    assert counted(curated.withColumn("is_late", curated.site)) == (10, 9)
 
 
 def test_ledger_payloads_read_back_unchanged_by_spark_and_by_any_csv_reader(spark, tmp_path):
@@ -145,7 +147,7 @@ def test_a_candidate_is_sorted_described_and_replaced_by_a_rerun(spark, data_dir
         (file,) = parts(f"{first}/{row['artifact_name']}")
         assert row["records"] == entry["records"] == totals[count]
         assert row["size_bytes"] == entry["bytes"] == file.stat().st_size
-        assert row["sha256"] == entry["sha256"] == hashlib.sha256(file.read_bytes()).hexdigest()
+        assert row["sha256"] == entry["sha256"] == digest_of_parts(file.parent)
         assert (row["n_raw"], row["conservation_delta"], row["status"]) == (totals["raw_records"], 0, "CONSERVED")
 
     again = jobs.curate_observations(spark, data_dir, out_dir)

@@ -4,8 +4,8 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import bag, table, tuples
-from thermogate.operators.digests import content_digests, fingerprints
+from tests.support import bag, digest_of_parts, overwrite, parts, table, tuples
+from thermogate.operators.digests import content_digests, fingerprints, part_files, summarize_files
 from thermogate.sources.tables import read_table
 
 
@@ -58,3 +58,16 @@ def test_a_fingerprint_ignores_order_and_notices_every_change(spark):
     found = fingerprints(**tables, reordered=table(spark, "sensors", b, a).repartition(3))
     assert found.pop("reordered") == found["original"]
     assert len({fingerprint["digest"] for fingerprint in found.values()}) == len(variants)
+
+
+def test_part_files_that_swap_their_contents_change_the_digest(spark, out_dir):
+    def digest():
+        return summarize_files(part_files(spark, out_dir), []).first().sha256
+
+    spark.range(10, 40, numPartitions=3).write.csv(out_dir)
+    original, (first, second, _) = digest(), parts(out_dir)
+    assert original == digest_of_parts(out_dir)
+    contents = first.read_bytes(), second.read_bytes()
+    overwrite(first, contents[1])
+    overwrite(second, contents[0])
+    assert original != digest() == digest_of_parts(out_dir)

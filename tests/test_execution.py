@@ -1,14 +1,17 @@
 """The shape of plans and the spread of hot keys: what keeps the jobs working on large data."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from tests.support import bag, envelopes, final_plan, registry, tuples
+from tests.support import bag, envelopes, expected_bag, final_plan, registry, tuples
 from thermogate.execution import first_per_group, lookup
-from thermogate.operators import curation
+from thermogate.operators import curation, defects, gate, picking
 from thermogate.plans import curation as curation_jobs
 from thermogate.plans import governance, insights, intake, quality, release
+from thermogate.sources.storage import retain
+from thermogate.sources.tables import read_tables
 
 
 def largest_share(rows):
@@ -29,6 +32,11 @@ def unaided(spark):
     return session
 
 
+def recording(plans):
+    """A ``Keep`` that also notes the plan of everything it stores."""
+    return lambda rows: plans.append(final_plan(rows)) or retain(rows)
+
+
 def copies_of_one_record(spark, count):
     return envelopes(spark, {}).selectExpr("* EXCEPT (source_row)", f"explode(sequence(1L, {count})) AS source_row")
 
@@ -49,14 +57,46 @@ def test_a_hot_sensor_and_a_hot_record_id_are_shared_between_tasks(unaided):
     assert largest_share(curation.attach_winners(screened, curation.select_winners(screened)).where("superseded")) < 0.3
 
 
-def test_the_first_rows_of_a_group_come_with_its_whole_size(spark):
-    rows = spark.range(1000).selectExpr("IF(id < 2, 'small', 'large') AS g", "id")
-    assert sorted(tuples(first_per_group(rows, "g", ["id"], 3))) == [
-        *(("large", place + 1, place, 998) for place in (1, 2, 3)),
-        *(("small", place - 1, place, 2) for place in (1, 2)),
+@pytest.mark.parametrize("limit", [3, 1500])
+def test_the_first_rows_of_each_group(spark, limit):
+    rows = spark.range(3000).selectExpr("IF(id < 2, 'small', 'large') AS g", "id")
+    assert sorted(tuples(first_per_group(rows, "g", ["id"], limit))) == [
+        *(("large", place + 1, place) for place in range(1, limit + 1)),
+        *(("small", place - 1, place) for place in (1, 2)),
     ]
 
 
+def test_samples_are_cut_down_before_their_shuffle(unaided, tiny_dir):
+    findings = defects.sample_defects(quality.defect_rows(unaided, tiny_dir), quality.defect_counts(unaided, tiny_dir))
+    for sample in (findings, insights.draw_qa_sample(unaided, tiny_dir)):
+        assert re.search("WindowGroupLimit.*Partial", final_plan(sample))
+
+
+def test_defects_are_counted_in_one_scan(unaided, tiny_dir):
+    assert len(re.findall("FileScan.*envelopes.parquet", final_plan(quality.defect_counts(unaided, tiny_dir)))) == 1
+
+
+def test_the_gate_reads_its_rows_three_times_and_never_just_to_count_them(unaided, tiny_dir, monkeypatch):
+    plans, frame = [], type(unaided.range(0))
+    monkeypatch.setattr(frame, "isEmpty", lambda rows: plans.append(final_plan(rows)) or not rows.count())
+    plans.append(final_plan(gate.judge(release.read_submissions(unaided, tiny_dir), keep=recording(plans))))
+    scans = Counter(re.findall(r"FileScan.*/(\w+)\.parquet", "".join(plans)))
+    assert (scans["candidate_rows"], scans["qa_reference"]) == (3, 2)
+
+
+def test_only_the_payloads_of_the_ledgers_are_shuffled(unaided, tiny_dir, monkeypatch):
+    monkeypatch.setattr(picking, "_MAX_WORDS", 7)
+    plans = []
+    outputs = curation.curate(*read_tables(unaided, tiny_dir, "envelopes", "sensors"), keep=recording(plans))
+    picks = [plan for plan in plans if re.search("FileScan.*raw_payload.*envelopes.parquet", plan)]
+    assert len(picks) > 2
+    for plan in picks:
+        above_scan, _, scan = plan.partition("FileScan")
+        assert "Exchange" not in above_scan and re.search(r"Than\w*\(source_object", scan.splitlines()[0])
+    names = ("curate_observations", "quarantine_ledger", "duplicate_ledger")
+    assert [bag(rows) for rows in outputs] == [expected_bag(tiny_dir, name) for name in names]
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,5 +1,6 @@
 """Every job against the SQL that states its result: on the given tables, on damaged ones and on empty ones."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -20,7 +21,8 @@ def results(request):
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_job_result"]
 
     def run(name, session, folder):
-        return dicts(JOBS[name](session, folder))
+        store = {"store_id": "test"} if "store_id" in inspect.signature(JOBS[name]).parameters else {}
+        return dicts(JOBS[name](session, folder, **store))
 
     pool = ThreadPoolExecutor(6)
     yield {

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.support import Stop, bag, envelopes, registry, stop, tuples
+from tests.support import Stop, bag, envelopes, overwrite, parts, registry, stop, table, tuples
 from thermogate.operators import incremental
 from thermogate.operators.curation import curate
 from thermogate.operators.incremental import CurationStore, curated_changes
@@ -69,3 +69,49 @@ def test_a_committed_epoch_is_not_merged_again(spark, out_dir):
     store = CurationStore(spark, out_dir)
     store.merge(envelopes(spark, {}, {}), registry(spark), epoch=0)
     assert store.outputs().curated.count() == 1
+
+
+def test_a_small_merge_opens_no_file_of_another_range_of_ids(spark, out_dir):
+    history = [{"record_id": f"R{millions}00000{last}"} for millions in (1, 2, 3) for last in (1, 2)]
+    correction = {"record_id": "R2000001", "ingest_time": "2026-02-01T10:05:00Z", "reading": "21"}
+    intake, store = envelopes(spark, *history, correction, {"record_id": "R4000001"}), CurationStore(spark, out_dir)
+    store.merge(intake.where("source_row <= 6"), registry(spark))
+    unrelated = [file for file in parts(out_dir) if file.parent.name != "bucket=2" and "retired" not in file.parts]
+    assert {"bucket=1", "bucket=3", "curated"} <= {file.parent.name for file in unrelated}
+    for file in unrelated:
+        overwrite(file, b"unreadable")
+    changes = store.merge(intake.where("source_row > 6"), registry(spark)).to_curated()
+    found = sorted(tuples(changes.select("record_id", "action", "old_source_row")))
+    assert found == [("R2000001", "UPDATE", 3), ("R4000001", "INSERT", None)]
+
+
+def test_registrations_and_withdrawals_equal_one_curation_and_can_be_repeated(spark_at_scale, out_dir, monkeypatch):
+    spark, rng = spark_at_scale, random.Random(7)
+    versions = (
+        {
+            "record_id": rng.choice([f"R{rng.randrange(2)}{rng.randrange(40):06d}"] * 9 + ["bad"]),
+            "sensor_id": rng.choice(["S1", "s2 ", "S3"]),
+            "ingest_time": f"2026-02-01T10:0{rng.randrange(4)}:00Z",
+            "reading": rng.choice(["20", "21.5", "900"]),
+            "source_object": rng.choice("abc"),
+        }
+        for _ in range(300)
+    )
+    intake, store = envelopes(spark, *versions), CurationStore(spark, out_dir)
+    registrations = table(spark, "sensors", {"sensor_id": " S2", "site": "roof"}, {"sensor_id": "S1", "site": "attic"})
+    extended = registry(spark).union(registrations.where("site = 'roof'"))
+
+    def withdraw(name):
+        return store.withdraw(spark.createDataFrame([(name, "ROW_COUNT")], ["source_object", "status"]), extended)
+
+    store.merge(intake, registry(spark))
+    assert not store.requalify(registrations).moves().isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(incremental, "concurrently", stop)
+        withdraw("a")
+    assert contents(CurationStore(spark, out_dir).outputs()) == contents(curate(intake, extended))
+
+    withdraw("a")
+    assert withdraw("a").moves().isEmpty() and store.requalify(registrations).moves().isEmpty()
+    assert contents(store.outputs()) == contents(curate(intake.where("source_object != 'a'"), extended))
+    assert tuples(store.withdrawals()) == [("a", "ROW_COUNT", intake.where("source_object = 'a'").count())]

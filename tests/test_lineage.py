@@ -8,12 +8,12 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import Stop, bag, dicts, json_lines, stop, stored, table, tuples
+from tests.support import Stop, bag, dicts, envelopes, expected_bag, json_lines, registry, stop, stored, table, tuples
 from thermogate.operators import lineage, retention
 from thermogate.plans import governance
 from thermogate.sources import openlineage
-from thermogate.sources.formats import write_json
-from thermogate.sources.tables import read_table, small_table
+from thermogate.sources.commits import current_folder
+from thermogate.sources.tables import read_table
 
 
 def run(inputs, outputs, job_name="rollup", event_type="COMPLETE"):
@@ -141,19 +141,50 @@ def test_complete_is_logged_only_after_the_outputs(spark, tiny_dir, out_dir, mon
     assert {(row.run_id == run_id, row.paired) for row in runs.collect()} == {(True, True), (False, False)}
 
 
-def test_many_inputs_are_spread_over_pages(spark):
-    inputs = small_table(spark, run(range(1000), [])["inputs"], {"namespace": "string", "name": "string"})
-    pages = dicts(lineage.paginate_inputs(inputs, per_page=100))
-    assert sorted(page["page"] for page in pages) == list(range(10))
-    assert sorted(int(dataset["name"]) for page in pages for dataset in page["inputs"]) == list(range(1000))
-    assert max(len(page["inputs"]) for page in pages) < 150
-
-
-def test_events_survive_a_round_trip_through_openlineage(spark_at_scale, data_dir, out_dir):
-    events = read_table(spark_at_scale, data_dir, "lineage_events")
-    write_json(openlineage.as_run_events(events), out_dir)
-    read_back = openlineage.read_events(spark_at_scale, out_dir)
-    assert sorted(map(repr, dicts(read_back))) == sorted(map(repr, dicts(events)))
+def test_a_run_with_many_inputs_is_one_paired_run(spark, tmp_path, out_dir):
+    intake = envelopes(spark, {}).selectExpr("* EXCEPT (source_object)", "explode(sequence(1, 25000)) AS number")
+    intake.selectExpr("*", "number || '.csv' AS source_object").write.parquet(f"{tmp_path}/envelopes.parquet")
+    registry(spark).write.parquet(f"{tmp_path}/sensors.parquet")
+    run_id = str(uuid.uuid4())
+    named = governance.record_lineage(spark, str(tmp_path), out_dir, run_id=run_id)
+    assert named.count() == named.distinct().count() == 2 * (25_000 + 1 + 3)
+
+    log = lineage.read_log(spark, f"{out_dir}/lineage.jsonl")
+    log.write.parquet(f"{tmp_path}/lineage_events.parquet")
+    assert [row[:5] for row in tuples(governance.lineage_pairing(spark, str(tmp_path)))] == [(run_id, 1, 1, 0, True)]
+    ((listed,),) = {tuple(row.inputs) for row in log.collect()}
+    assert spark.read.parquet("/".join(listed)).count() == 25_001
+
+
+def test_events_survive_a_round_trip_through_openlineage(spark_at_scale, rough_dir, out_dir):
+    def tidied(event):
+        return event | {side: [dataset for dataset in event[side] or [] if dataset] for side in ("inputs", "outputs")}
+
+    events = list(map(tidied, stored(rough_dir, "lineage_events")))
+    listed = governance.export_lineage_log(spark_at_scale, rough_dir, out_dir)
+    exported = current_folder(spark_at_scale, out_dir)
+    assert sorted(map(repr, dicts(read_table(spark_at_scale, exported, "lineage_events")))) == sorted(map(repr, events))
+    assert bag(governance.lineage_pairing(spark_at_scale, exported)) == expected_bag(rough_dir, "lineage_pairing")
+
+    wanted = []
+    for event in events:
+        head = tuple(event[name] for name in listed.columns[:5])
+        wanted.append((*head, "event", *[None] * 5))
+        wanted += [(*head, "input", at, *read.values(), None, None) for at, read in enumerate(event["inputs"], 1)]
+        wanted += [(*head, "output", at, *made.values()) for at, made in enumerate(event["outputs"], 1)]
+    assert bag(listed.drop("log_line")) == bag(wanted)
+
+
+def test_an_exported_line_keeps_fractions_and_has_the_short_facets(spark_at_scale, tmp_path):
+    output = {"namespace": "n", "name": "line\nbreak", "row_count": 2, "version": "v"}
+    event = {"run_id": "r", "event_time": datetime(2025, 3, 9, 2, 30, 0, 123456), "outputs": [None, output]}
+    table(spark_at_scale, "lineage_events", event).write.parquet(f"{tmp_path}/lineage_events.parquet")
+    (row,) = dicts(governance.export_lineage_log(spark_at_scale, str(tmp_path)).where("role = 'event'"))
+    line = json.loads(row["log_line"])
+    facets = line["outputs"][0]["facets"]
+    assert (line["eventTime"], line["run"], line["inputs"]) == ("2025-03-09T02:30:00.123456Z", {"runId": "r"}, [])
+    assert (facets["stats"]["rowCount"], facets["version"]["version"]) == (2, "v")
+    assert row["event_time"] == event["event_time"]
 
 
 def test_openlineage_events_may_have_offsets_and_short_facet_names(spark, tmp_path):

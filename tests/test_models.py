@@ -89,7 +89,10 @@ def test_quarantine_risk_ranks_as_well_as_the_sensor_share(request, spark, table
         "baseline_auc": auc([(shares[row["sensor_id"]], not row["valid"]) for row in recent]),
     }
     assert areas["auc"] >= areas["baseline_auc"] - 0.05
-    assert document(f"{current_folder(spark, out_dir)}/evaluation.json") == pytest.approx(areas, abs=0.005)
+    evaluation = document(f"{current_folder(spark, out_dir)}/evaluation.json")
+    errors = evaluation.pop("approximation")["max_error"]
+    assert evaluation == pytest.approx(areas, abs=0.005)
+    assert abs(evaluation["auc"] - areas["auc"]) <= errors["auc"] + 1e-12
 
 
 def test_without_history_every_risk_is_even(spark):

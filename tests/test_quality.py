@@ -1,6 +1,5 @@
 """Metrics, reference matching and the files that the measuring jobs write."""
 
-import hashlib
 import random
 from collections import defaultdict
 from decimal import Decimal
@@ -8,11 +7,25 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import bag, document, expected, json_lines, parts, stored, table, tuples
+from tests.support import (
+    bag,
+    digest_of_parts,
+    document,
+    envelopes,
+    expected,
+    json_lines,
+    parts,
+    registry,
+    stored,
+    table,
+    tuples,
+)
 from thermogate import Thresholds
 from thermogate.operators import metrics, qa
 from thermogate.plans import quality
+from thermogate.schemas import STAGED_RECORD
 from thermogate.sources.commits import current_folder
+from thermogate.sources.formats import write_csv
 from thermogate.sources.tables import small_table
 
 
@@ -81,7 +94,7 @@ def test_one_id_and_one_batch_may_fill_both_sides(spark):
     candidates = spark.range(size // 100).selectExpr("id AS candidate_id", "1L AS batch_id")
     rows = ids.selectExpr("id DIV 100 AS candidate_id", "record_id", "id AS source_row", "value AS temperature_c")
     measured = ids.selectExpr("1L AS batch_id", "record_id", "value AS reference_c")
-    compared = qa.compare(qa.observed_values(candidates, rows), measured)
+    compared = qa.compare(qa.observed_values(candidates, rows), measured, qa.summarize_ids(measured))
     close = sum(abs(first - second) <= 5 for first in range(100) for second in range(100))
     assert tuples(compared.selectExpr("sum(pairs)", "sum(agreeing_pairs)")) == [(size**2, close * (size // 100) ** 2)]
 
@@ -97,8 +110,7 @@ def assert_run_record_covers(folder):
     record = document(f"{folder}/run_record.json")
     assert {row["run_id"] for row in json_lines(f"{folder}/metrics.json")} == {record["run_id"]}
     for name, claim in record["outputs"].items():
-        (file,) = parts(f"{folder}/{name}")
-        assert claim["sha256"] == hashlib.sha256(file.read_bytes()).hexdigest()
+        assert claim["sha256"] == digest_of_parts(f"{folder}/{name}")
     return record
 
 
@@ -126,3 +138,15 @@ def test_files_written_after_curation(spark, tiny_dir, out_dir):
         map(dict.values, expected(tiny_dir, "late_summary"))
     )
     assert set(assert_run_record_covers(folder)["outputs"]) == {"metrics.csv", "metrics.json", "late_rows.json"}
+
+
+def test_csv_inputs_are_measured_under_the_given_run_id_and_every_column_enters_their_digest(spark, tmp_path, out_dir):
+    run_id, digests = "0F0E0D0C-0B0A-4908-8706-050403020100", set()
+    for number, change in enumerate([{}, {"raw_payload": "[]"}, {"operator_email": "other@example.invalid"}]):
+        write_csv(envelopes(spark, change).select(*STAGED_RECORD), f"{tmp_path}/{number}/envelopes.csv")
+        write_csv(registry(spark), f"{tmp_path}/{number}/sensors.csv")
+        results = quality.measure_quality_before(spark, f"{tmp_path}/{number}", out_dir, run_id=run_id)
+        record = assert_run_record_covers(current_folder(spark, out_dir))
+        assert record["run_id"] == run_id.lower() and results.where("status = 'PASS'").count() == 6
+        digests.add(record["inputs"]["envelopes"]["digest"])
+    assert len(digests) == 3

@@ -17,6 +17,7 @@ from thermogate.operators.verification import CSV_SOURCE, JSON_SOURCE, measure_o
 from thermogate.plans import intake
 from thermogate.schemas import SOURCE_FIELDS
 from thermogate.sources import large_files
+from thermogate.sources.storage import retain
 
 CSV_COLUMNS = ("source_row", *SOURCE_FIELDS)
 JSON_COLUMNS = ("source_row", "parse_ok", *SOURCE_FIELDS, "raw_payload")
@@ -176,7 +177,7 @@ def test_large_csv_files_are_numbered_alike_however_they_are_split(splitting, tm
     wanted = [
         (number, *record) for number, content in enumerate(contents) for record in plain_readers.csv_fields(content)
     ]
-    assert scanned(large_files.scan_csv(splitting, str(tmp_path), list(SOURCE_FIELDS)), CSV_COLUMNS) == wanted
+    assert scanned(large_files.scan_csv(splitting, str(tmp_path), list(SOURCE_FIELDS), retain), CSV_COLUMNS) == wanted
 
 
 def test_large_json_files_are_numbered_alike_however_they_are_split(splitting, tmp_path):
@@ -187,10 +188,22 @@ def test_large_json_files_are_numbered_alike_however_they_are_split(splitting, t
     wanted = [
         (number, *record) for number, content in enumerate(contents) for record in plain_readers.json_fields(content)
     ]
-    assert scanned(large_files.scan_json_lines(splitting, str(tmp_path), staging.JSON_KEYS), JSON_COLUMNS) == wanted
-
-
-def test_a_large_csv_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
-    (tmp_path / "cut.csv").write_text('record_id\n"R1\nR2\n')
-    with pytest.raises(Exception, match="never closed"):
-        large_files.scan_csv(spark, str(tmp_path), ["record_id"]).collect()
+    found = large_files.scan_json_lines(splitting, str(tmp_path), staging.JSON_KEYS, retain)
+    assert scanned(found, JSON_COLUMNS) == wanted
+
+
+@pytest.mark.parametrize("split_bytes", [23, 1 << 20])
+def test_both_csv_readers_agree_on_stray_and_unclosed_quotes(spark, tmp_path, split_bytes):
+    session, rng = spark.newSession(), random.Random(5)
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    pieces = ['"', '""', ",", ",", "\n", "\n", "\r\n", "a", "bc", ',"', '"\n']
+    bodies = ['R1,5" a\nR2,1\nR3,6" b\nR4,2\n', '"R1\n' + "R2,\n\n" * 20, '"R1\n' + 'R2,""\n\n' * 20 + '",x\nR3']
+    bodies += ["".join(rng.choices(pieces, k=40)) for _ in range(40)]
+    contents = [f"record_id,sensor_id,unit\n{body}" for body in bodies]
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_text(content)
+    files = (raw_object(CSV_SOURCE, content) | {"object_uri": str(number)} for number, content in enumerate(contents))
+    columns = (*CSV_COLUMNS, "raw_payload")
+    wanted = scanned(staging.csv_observations(table(spark, "store_objects", *files)), columns)
+    assert [sum(row[0] == number for row in wanted) for number in range(3)] == [4, 21, 2]
+    assert scanned(large_files.scan_csv(session, str(tmp_path), list(SOURCE_FIELDS), retain), columns) == wanted

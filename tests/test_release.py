@@ -5,18 +5,35 @@ import io
 import json
 from collections import defaultdict
 from dataclasses import replace
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stop, bag, dicts, expected, json_lines, parts, raw_object, stop, stored, table, tuples
+from tests.deliveries import deliver
+from tests.support import (
+    Stop,
+    bag,
+    dicts,
+    expected,
+    json_lines,
+    overwrite,
+    parts,
+    raw_object,
+    stop,
+    stored,
+    table,
+    tuples,
+)
 from thermogate.operators import consumer, gate, publication
 from thermogate.operators.consumer import RELEASE_MANIFEST, RELEASED_DATA
 from thermogate.operators.publication import ReleaseStore
-from thermogate.plans import release
+from thermogate.operators.verification import JSON_SOURCE
+from thermogate.plans import batches, release
+from thermogate.plans.intake import open_delivery
 from thermogate.sources.commits import current_folder
-from thermogate.sources.storage import materialize
+from thermogate.sources.storage import materialize, retain
 from thermogate.sources.tables import read_table
 
 
@@ -184,3 +201,80 @@ def test_a_consumer_report_passes_only_if_all_checks_do(spark, data_dir, out_dir
     reports = json_lines(current_folder(spark, out_dir))
     verdicts = {(report["overall"], all(check["result"] == "PASS" for check in report["checks"])) for report in reports}
     assert verdicts == {("PASS", True), ("FAIL", False)}
+
+
+def described(key, content, **claims):
+    return {"key": key, "bytes": len(content), "sha256": hashlib.sha256(content).hexdigest(), **claims}
+
+
+def test_only_sound_releases_are_loaded_and_each_only_once(spark_at_scale, tiny_dir, tmp_path, out_dir):
+    rows = pq.read_table(f"{tiny_dir}/candidate_rows.parquet").drop_columns("candidate_id")
+    zoned = rows.set_column(3, "event_time_utc", rows["event_time_utc"].cast(pa.timestamp("ns", "Asia/Tokyo")))
+    garbled = rows.set_column(2, "site", pa.array([b"\xff"] * len(rows)).view(pa.string()))
+    sound = as_parquet(rows)
+    cases = [
+        ("LOADED", sound, {"release_id": "first", "artifacts": [described(RELEASED_DATA, sound, rows=len(rows))] * 2}),
+        ("LOADED", as_parquet(zoned), {"release_id": 7}),
+        ("DAMAGED", sound, {"artifacts": [described(RELEASED_DATA, sound), described("lost", b"x")]}),
+        ("NO_DATA", sound, {"artifacts": [described("copy.parquet", sound)]}),
+        ("UNREADABLE", sound[:4] + bytes(200) + sound[204:], {}),
+        ("UNREADABLE", as_parquet(garbled), {}),
+        ("SCHEMA", as_parquet(rows.append_column("operator_email", rows["site"])), {}),
+        ("BAD_MANIFEST", sound, {"artifacts": []}),
+    ]
+    objects = []
+    for batch, (_, content, manifest) in enumerate(cases):
+        manifest = json.dumps({"artifacts": [described(RELEASED_DATA, content)]} | manifest)
+        files = {RELEASED_DATA: content, "copy.parquet": sound, RELEASE_MANIFEST: manifest}
+        objects += [raw_object(key, data, batch, "release") for key, data in files.items()]
+    table(spark_at_scale, "store_objects", *objects).write.parquet(f"{tmp_path}/store_objects.parquet")
+
+    wanted = bag((*head, *row.values()) for head in ((0, "first"), (1, None)) for row in rows.to_pylist())
+    for _ in range(2):
+        assert bag(release.load_verified_releases(spark_at_scale, str(tmp_path), out_dir)) == wanted
+        refused = json_lines(f"{current_folder(spark_at_scale, out_dir)}/refused.json")
+        assert {row["batch_id"]: row["status"] for row in refused} == {n: cases[n][0] for n in range(2, len(cases))}
+
+
+def test_plain_files_go_all_the_way_to_an_analysts_table_and_tampering_shows(spark, tmp_path, out_dir):
+    incoming, releases = str(tmp_path / "in"), str(tmp_path / "releases")
+    deliver(tmp_path / "in" / "batch-01")
+    deliver(tmp_path / "in" / "batch-02", with_manifest=False)
+    assert sorted(tuples(batches.run_batches_end_to_end(spark, incoming, out_dir, from_files=True))) == [
+        (1, "VERIFIED", 2, 1, 1, 0, "", "PASS"),
+        (2, "NO_MANIFEST", None, None, None, None, None, "REJECT"),
+    ]
+
+    def submit():
+        return batches.submit_candidates(*open_delivery(spark, incoming, retain, from_files=True), out_dir)
+
+    submissions = submit()
+    assert bag(batches.judge_candidates(submissions, out_dir).select("status")) == {("PASS",): 34}
+    approval = {"review_id": 1, "row_count": 1, "decision": "APPROVED", "release_authorized": True}
+    digest = submissions.candidate_manifests.first().content_sha256
+    reviews = table(spark, "owner_reviews", approval | {"candidate_sha256": digest})
+    cleared = publication.clear_for_release(submissions, reviews, gate.judge(submissions))
+    ReleaseStore(spark, releases).publish(cleared, submissions, reviews)
+    for job in (release.verify_release, release.schema_allowlist_check):
+        assert tuples(job(spark, incoming, releases_dir=releases).select("status")) == [("PASS",)]
+    loaded = release.load_verified_releases(spark, incoming, releases_dir=releases)
+    assert tuples(loaded.select("batch_id", "record_id", "site", "temperature_c")) == [(1, "R000001", "yard", 10)]
+
+    # A restricted column is planted in the release, and its manifest is made to fit.
+    data, manifest = (file for file in parts(releases) if file.suffix in (".parquet", ".json"))
+    leaking = as_parquet(parquet_table(data.read_bytes()).append_column("operator_email", [["a@example.invalid"]]))
+    claims = json.loads(manifest.read_bytes())
+    (entry,) = (entry for entry in claims["artifacts"] if entry["rows"])
+    entry.update(described(entry["key"], leaking))
+    overwrite(data, leaking)
+    overwrite(manifest, json.dumps(claims).encode())
+    schemas = release.schema_allowlist_check(spark, incoming, releases_dir=releases)
+    assert tuples(schemas.select("has_forbidden", "status")) == [(True, "FAIL")]
+    assert release.load_verified_releases(spark, incoming, releases_dir=releases).isEmpty()
+
+    (written,) = parts(f"{current_folder(spark, out_dir)}/curated.parquet")
+    warmer = pa.array([Decimal("10.01")], pa.decimal128(8, 2))
+    overwrite(written, as_parquet(parquet_table(written.read_bytes()).set_column(5, "temperature_c", warmer)))
+    (tmp_path / "in" / "batch-01" / JSON_SOURCE).write_text("changed\n")
+    failed = batches.judge_candidates(submit(), out_dir).where("status = 'FAIL'")
+    assert {row.check_name for row in failed.collect()} == {"INTEGRITY", "curated_hash", "INPUT_INTEGRITY"}

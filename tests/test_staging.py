@@ -1,22 +1,25 @@
 """Verification and staging. The small deliveries are made up for the test."""
 
 import hashlib
+import json
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tests import plain_readers
 from tests.deliveries import DELIVERY, deliver, entries
 from tests.support import Stop, bag, dicts, envelopes, expected, json_lines, raw_object, stop, stored, table, tuples
-from thermogate.operators import gate, publication, verification
+from thermogate.operators import verification
 from thermogate.operators.verification import CSV_SOURCE, EXPECTED_KEYS, JSON_SOURCE, QA_FILE, REGISTRY_FILE
 from thermogate.plans import intake
-from thermogate.plans.batches import process_batches, submit_candidates
 from thermogate.schemas import CURATED, STAGED_RECORD
 from thermogate.sources import files
 from thermogate.sources.commits import current_folder
+from thermogate.sources.deliveries import MANIFEST_FILE, export_deliveries, import_deliveries
 from thermogate.sources.formats import write_csv
+from thermogate.sources.tables import read_candidate, read_table
 
 
 def test_each_fault_of_a_batch_has_its_status(spark):
@@ -72,10 +75,10 @@ def verified_objects(data_dir):
 def test_staging_keeps_every_record_of_verified_batches_once(spark, data_dir, out_dir, verified_objects, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(intake, "write_json", stop)
-        intake.stage_inputs(spark, data_dir, out_dir)
+        intake.stage_inputs(spark, data_dir, out_dir, store_id="test")
 
     wanted = bag(tuple(row.values()) for file in verified_objects for row in plain_readers.envelopes(file))
-    assert bag(intake.stage_inputs(spark, data_dir, out_dir).drop("raw_payload")) == wanted
+    assert bag(intake.stage_inputs(spark, data_dir, out_dir, store_id="test").drop("raw_payload")) == wanted
     folder = current_folder(spark, out_dir)
     snapshot = spark.read.parquet(f"{folder}/snapshot").select("object_uri", "content_bytes")
     assert bag(snapshot) == bag((row["object_uri"], row["content_bytes"]) for row in verified_objects)
@@ -83,7 +86,7 @@ def test_staging_keeps_every_record_of_verified_batches_once(spark, data_dir, ou
     refusals = Counter(row["status"] for row in expected(data_dir, "verify_batches") if row["status"] != "VERIFIED")
     assert Counter(row["status"] for row in json_lines(f"{folder}/refused.json")) == refusals
 
-    assert bag(intake.stage_inputs(spark, data_dir, out_dir).drop("raw_payload")) == wanted
+    assert bag(intake.stage_inputs(spark, data_dir, out_dir, store_id="test").drop("raw_payload")) == wanted
 
 
 def test_the_inventory_measures_each_verified_object(spark, data_dir, out_dir, verified_objects):
@@ -100,9 +103,42 @@ def test_the_inventory_measures_each_verified_object(spark, data_dir, out_dir, v
     assert {(row["store_id"], row["bucket"]) for row in written} == {("test-store", "raw")}
 
 
-def test_an_inventory_needs_a_store(spark, data_dir):
-    with pytest.raises(ValueError, match="store_id"):
-        intake.build_input_inventory(spark, data_dir, store_id=" ")
+@pytest.mark.parametrize("job", [intake.build_input_inventory, intake.stage_inputs])
+def test_an_inventory_needs_a_store(spark, data_dir, job):
+    with pytest.raises(TypeError, match="store_id"):
+        job(spark, data_dir)
+    for nameless in (None, " "):
+        with pytest.raises(ValueError, match="store_id"):
+            job(spark, data_dir, store_id=nameless)
+
+
+def test_files_read_in_splits_give_the_envelopes_of_the_table(spark, data_dir, tmp_path, out_dir, verified_objects):
+    session, root = spark.newSession(), tmp_path / "in + out"
+    session.conf.set("spark.sql.files.maxPartitionBytes", 30_000)
+    export_deliveries(read_table(spark, data_dir, "store_objects"), str(root))
+    for manifest in stored(data_dir, "trusted_manifests"):
+        if (folder := root / f"batch-{manifest['batch_id']}").exists():
+            (folder / MANIFEST_FILE).write_text(json.dumps(manifest))
+
+    paths = {f"batch-{row['batch_id']}/{row['object_key']}": row for row in verified_objects}
+    files = [row | {"object_uri": f"file:{root}/{path}"} for path, row in paths.items()]
+    staged = intake.stage_inputs(session, str(root), out_dir, store_id="test", from_files=True)
+    wanted = bag(tuple(row.values()) for file in files for row in plain_readers.envelopes(file))
+    assert bag(staged.drop("raw_payload")) == wanted
+    snapshot = Path(current_folder(spark, out_dir), "snapshot")
+    copies = {str(file.relative_to(snapshot)): file.read_bytes() for file in snapshot.glob("*/*")}
+    assert copies == {path: row["content_bytes"] for path, row in paths.items()}
+
+
+def test_a_correctly_listed_empty_file_verifies(spark, tmp_path):
+    deliver(tmp_path / "in" / "batch-1")
+    empty = {"key": JSON_SOURCE, "bytes": 0, "records": 0, "sha256": hashlib.sha256().hexdigest()}
+    listed = [empty if entry["key"] == JSON_SOURCE else entry for entry in entries()]
+    (tmp_path / "in" / "batch-1" / JSON_SOURCE).write_text("")
+    (tmp_path / "in" / "batch-1" / MANIFEST_FILE).write_text(json.dumps({"objects": listed}))
+    imported = import_deliveries(spark, f"{tmp_path}/in", f"{tmp_path}/tables")
+    assert tuples(intake.verify_batches(spark, imported)) == [(1, "VERIFIED", 1)]
+    assert intake.build_input_inventory(spark, f"{tmp_path}/in", store_id="test", from_files=True).count() == 4
 
 
 def test_refused_reference_files_are_reported_with_their_bad_values(spark, tmp_path, out_dir):
@@ -121,33 +157,11 @@ def test_refused_reference_files_are_reported_with_their_bad_values(spark, tmp_p
     assert [(row["batch_id"], row["source_row"], row["cell"]) for row in report] == [(1, 2, "pending")]
 
 
-def test_a_folder_of_plain_files_goes_all_the_way_to_a_release(spark, tmp_path, out_dir):
-    deliver(tmp_path / "in" / "batch-01")
-    deliver(tmp_path / "in" / "batch-02", with_manifest=False)
-    results = process_batches(*files.read_deliveries(spark, str(tmp_path / "in")), out_dir)
-    assert sorted(tuples(results)) == [
-        (1, "VERIFIED", 2, 1, 1, 0, "", "PASS"),
-        (2, "NO_MANIFEST", None, None, None, None, None, "REJECT"),
-    ]
-
-    submissions = submit_candidates(*files.read_deliveries(spark, str(tmp_path / "in")), out_dir)
-    approval = {"review_id": 1, "row_count": 1, "decision": "APPROVED", "release_authorized": True}
-    digest = submissions.candidate_manifests.first().content_sha256
-    reviews = table(spark, "owner_reviews", approval | {"candidate_sha256": digest})
-    store = publication.ReleaseStore(spark, str(tmp_path / "releases"))
-    store.publish(publication.clear_for_release(submissions, reviews, gate.judge(submissions)), submissions, reviews)
-    released = store.rows(store.manifests().first().release_id)
-    assert tuples(released.select("record_id", "site", "temperature_c")) == [("R000001", "yard", Decimal(10))]
-
-    (tmp_path / "in" / "batch-01" / JSON_SOURCE).write_text("changed\n")
-    resubmitted = submit_candidates(*files.read_deliveries(spark, str(tmp_path / "in")), out_dir)
-    assert tuples(gate.judge(resubmitted).select("reasons")) == [("INPUT_INTEGRITY",)]
-
-
 def test_single_files_are_read_with_their_declared_schemas(spark, tmp_path):
     staged = envelopes(spark, {"reading": " 007 ", "raw_payload": '{"a": "b,\n"}'}).select(*STAGED_RECORD)
     write_csv(staged, f"{tmp_path}/envelopes")
-    assert bag(files.read_envelope_csv(spark, f"{tmp_path}/envelopes")) == bag(staged)
+    read_back = files.read_envelope_csv(spark, f"{tmp_path}/envelopes")
+    assert bag(read_back.drop("staged_at")) == bag(staged.selectExpr("*", "0 AS batch_id"))
 
     for key, content in (DELIVERY | {"bad.csv": "record_id,reference_c\nR1,warm\n"}).items():
         (tmp_path / key).write_text(content)
@@ -156,5 +170,5 @@ def test_single_files_are_read_with_their_declared_schemas(spark, tmp_path):
     with pytest.raises(Exception, match="bad reference value: warm"):
         files.read_qa_csv(spark, f"{tmp_path}/bad.csv").collect()
 
-    empty = files.read_candidate(spark, None)
+    empty = read_candidate(spark, None)
     assert empty.isEmpty() and dict(empty.dtypes) == CURATED

@@ -5,6 +5,8 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import Stop, tuples
+from thermogate.sources import commits
+from thermogate.sources.buckets import write_folder
 from thermogate.sources.commits import CommitLog, current_folder
 from thermogate.sources.formats import write_table
 from thermogate.sources.storage import scratch, work_folder
@@ -47,15 +49,18 @@ def test_only_committed_folders_are_read(spark, out_dir):
     assert (reopened.epoch, tuples(reopened.read("t", {"id": "bigint"}))) == (4, [(0,)])
 
 
-def test_compacting_keeps_rows_and_epoch(spark, out_dir):
-    log, schema = CommitLog(spark, out_dir), {"id": "bigint"}
-    for epoch in range(3):
+def test_folding_keeps_rows_and_epoch_and_leaves_old_generations_alone(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(commits, "FOLD_AFTER", 2)
+    schema, folders = {"id": "bigint", "bucket": "int"}, []
+    for epoch in range(7):
+        log = CommitLog(spark, out_dir)
         with log.append(epoch) as folder:
-            write_table(spark.range(epoch), f"{folder}/t")
-    log.compact({"t": schema})
+            write_folder(spark.range(epoch, epoch + 1).selectExpr("id", "int(id % 2) AS bucket"), f"{folder}/t")
+        log.fold({"t": schema})
+        folders.append(log.folders)
     reopened = CommitLog(spark, out_dir)
-    assert (len(reopened.folders), reopened.epoch) == (1, 2)
-    assert sorted(tuples(reopened.read("t", schema))) == [(0,), (0,), (1,)]
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2, 3] and folders[3] == folders[6][:1] and reopened.epoch == 6
+    assert sorted(tuples(reopened.read("t", schema))) == [(number, number % 2) for number in range(7)]
 
 
 def test_the_last_of_any_number_of_commits_is_found(spark, out_dir):

@@ -1,5 +1,6 @@
 """Each stream gets its input shuffled and in instalments, with a restart after each, and must end as the batch does."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain_readers
-from tests.support import Stop, bag, expected, expected_bag, stored
+from tests.support import Stop, bag, expected, expected_bag, stored, table
 from thermogate.operators.incremental import CurationStore
 from thermogate.operators.verification import CSV_SOURCE, JSON_SOURCE
 from thermogate.sources import commits
@@ -21,6 +22,7 @@ INSTALMENTS = 3
 def feed(spark, rough_dir, tmp_path, out_dir, monkeypatch):
     """Run a job after each instalment. The second crashes just before its commit and the third just after it."""
     write_document = commits.write_document
+    monkeypatch.setattr(commits, "FOLD_AFTER", 2)
 
     def crash(after_commit):
         def commit(*arguments):
@@ -64,6 +66,20 @@ def test_instalments_and_crashes_do_not_change_the_result(feed, rough_dir, job,
     assert feed(job, *streams) == expected_bag(rough_dir, job.__name__)
 
 
+def test_the_stored_pairs_can_be_listed_with_their_values(spark, tmp_path, out_dir):
+    one, near, far = map(Decimal, ("1.00", "1.05", "2.00"))
+    ids = {"candidate_id": 3, "batch_id": 4, "record_id": "R1"}
+    table(spark, "candidate_manifests", ids).write.parquet(f"{tmp_path}/candidate_manifests.parquet")
+    for readings, references in (([one, one], [near]), ([None], [far])):
+        for name, values in (("candidate_rows", readings), ("qa_reference", references)):
+            rows = table(spark, name, *(ids | {"temperature_c": value, "reference_c": value} for value in values))
+            rows.write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        qa_pairs.stream_qa_agreement(spark, str(tmp_path), out_dir)
+    found = qa_pairs.stored_pairs(spark, out_dir).select("temperature_c", "reference_c", "agrees", "pairs")
+    wanted = [(one, near, True, 2), (one, far, False, 2), (None, near, False, 1), (None, far, False, 1)]
+    assert bag(found) == bag(wanted)
+
+
 def test_open_runs_survive_the_folding_of_their_table(spark, feed, rough_dir, out_dir, monkeypatch):
     monkeypatch.setattr(open_runs, "RUNS", UpsertTable("runs", open_runs.RUNS.schema, open_runs.RUNS.key, fold_after=1))
     assert feed(open_runs.stream_open_runs, "lineage_events") == expected_bag(rough_dir, "stream_open_runs")
@@ -73,6 +89,7 @@ def test_open_runs_survive_the_folding_of_their_table(spark, feed, rough_dir, ou
 def test_streaming_curation_keeps_all_three_outputs_current(spark, feed, rough_dir, out_dir):
     assert feed(curation.stream_curation_upsert, "envelopes") == expected_bag(rough_dir, "curate_observations")
     outputs = CurationStore(spark, out_dir).outputs()
+    assert len(commits.CommitLog(spark, out_dir).folders) < INSTALMENTS
     assert bag(outputs.quarantine) == expected_bag(rough_dir, "quarantine_ledger")
     assert bag(outputs.duplicates) == expected_bag(rough_dir, "duplicate_ledger")
 

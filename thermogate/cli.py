@@ -14,7 +14,7 @@ from thermogate.operators.contracts import load_contract
 from thermogate.schemas import RESTRICTED_COLUMNS
 from thermogate.session import get_session
 from thermogate.sources.commits import as_data_dir
-from thermogate.sources.files import import_deliveries
+from thermogate.sources.deliveries import import_deliveries
 from thermogate.sources.formats import write_table
 from thermogate.sources.storage import work_folder
 
@@ -79,7 +79,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = get_session()
     if contract_path:
         options["contract"] = load_contract(spark, contract_path, checksum)
-    data_dir = import_deliveries(spark, files, work_folder(spark, "deliveries")) if files else as_data_dir(spark, data)
+    if files and "from_files" in inspect.signature(job).parameters:
+        data_dir, options["from_files"] = files, True
+    elif files:
+        data_dir = import_deliveries(spark, files, work_folder(spark, "deliveries"))
+    else:
+        data_dir = as_data_dir(spark, data)
     result = job(spark, data_dir, **options)
     if result_path:
         write_table(result, result_path)

@@ -90,35 +90,31 @@ def screen(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFr
 
 
 def sparse_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str], salts: int = 8
 ) -> DataFrame:
     """A ``lookup`` for wide rows of which few have a match: the others stay out of the shuffle."""
     if fits_broadcast(table):
-        return lookup(rows, table, on, how, spread_by=spread_by)
+        return lookup(rows, table, on, how, spread_by=spread_by, salts=salts)
     possible, unmatched = screen(rows, table, on)
-    joined = lookup(possible, table, on, how, spread_by=spread_by)
+    joined = lookup(possible, table, on, how, spread_by=spread_by, salts=salts)
     return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def first_per_group(rows: DataFrame, group: str, order: Sequence[str], limit: int) -> DataFrame:
-    """The first ``limit`` rows of each group, with their ``place`` from 1 and the whole ``group_size``.
+    """The first ``limit`` rows of each group, with their ``place`` from 1. No task sees a whole group.
 
-    Each group is ranked in slices, and only the slices' leaders meet, so no task sees a whole group.
-    ``order`` must tell the rows of a group apart.
+    Spark applies a small limit in each task before the shuffle. For a larger one, each group is
+    first ranked in slices. ``order`` must tell the rows of a group apart.
     """
     ordering = ", ".join(order)
-    sliced = define(rows, _slice=f"pmod(xxhash64({ordering}), {4 * shuffle_partitions(rows.sparkSession)})")
-    leaders = define(
-        sliced,
-        _place=f"row_number() OVER (PARTITION BY {group}, _slice ORDER BY {ordering})",
-        _size=f"count(*) OVER (PARTITION BY {group}, _slice)",
-    ).where(f"_place <= {limit}")
-    ranked = define(
-        leaders,
-        place=f"row_number() OVER (PARTITION BY {group} ORDER BY {ordering})",
-        group_size=f"sum(IF(_place = 1, _size, 0)) OVER (PARTITION BY {group})",
-    )
-    return ranked.where(f"place <= {limit}").drop("_slice", "_place", "_size")
+
+    def leaders(candidates: DataFrame, within: str) -> DataFrame:
+        place = f"row_number() OVER (PARTITION BY {within} ORDER BY {ordering})"
+        return define(candidates, place=place).where(f"place <= {limit}")
+
+    if limit > _settings(rows.sparkSession).windowGroupLimitThreshold():
+        rows = leaders(rows, f"{group}, pmod(xxhash64({ordering}), {4 * shuffle_partitions(rows.sparkSession)})")
+    return leaders(rows, group)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -68,7 +68,11 @@ def score(winners: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def evaluate(scores: DataFrame) -> dict:
-    """The area under the ROC curve of model and baseline; None unless both labels occur. Ties count half."""
+    """The area under the ROC curve of model and baseline; None unless both labels occur.
+
+    Scores that are equal once rounded count as ties, by half. The result says by how much at most
+    each area can differ from that of the unrounded scores.
+    """
     predictors = {"auc": "risk", "baseline_auc": "baseline"}
     levels = (
         scores.selectExpr(
@@ -83,6 +87,9 @@ def evaluate(scores: DataFrame) -> dict:
     areas = (
         define(levels, outranked="sum(good) OVER (PARTITION BY name ORDER BY level) - good / 2")
         .groupBy("name")
-        .agg(*named(area="try_divide(sum(bad * outranked), sum(bad) * sum(good))"))
+        .agg(*named(pairs="sum(bad) * sum(good)", won="sum(bad * outranked)", tied="sum(bad * good)"))
+        .where("pairs > 0")
+        .collect()
     )
-    return dict.fromkeys(predictors) | dict(areas.collect())
+    rounding = {"score_places": _ROC_PLACES, "max_error": {row.name: row.tied / row.pairs / 2 for row in areas}}
+    return dict.fromkeys(predictors) | {row.name: row.won / row.pairs for row in areas} | {"approximation": rounding}

@@ -1,10 +1,10 @@
 """Manifests, catalog entries and lineage events for many batches that were curated side by side.
 
 Each batch yields one candidate, which takes the batch's id. Its part of an artifact lies in the
-subfolder ``<artifact>/batch_id=<id>`` of the run's folder.
+subfolder ``<artifact>/batch_id=<id>`` of the run's folder. Its curation has a ``run_id`` of its
+own, so that START and COMPLETE pair up; the id of the whole run is its ``parent_run_id``.
 """
 
-import uuid
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -14,24 +14,39 @@ from pyspark.sql.types import StructType
 
 from thermogate.contract import Contract
 from thermogate.functions.columns import define, named, record, stack, text
+from thermogate.functions.run_ids import child_run_id
 from thermogate.functions.times import timestamp, utc_now
 from thermogate.operators import checks, lineage
 from thermogate.operators.descriptions import Ownership, catalog_entries
-from thermogate.operators.digests import EMPTY_SHA256, code_sha256
-from thermogate.operators.export import ARTIFACTS, UNPUBLISHED
+from thermogate.operators.digests import code_sha256
+from thermogate.operators.export import ARTIFACTS, CURATED_FILE, UNPUBLISHED
 from thermogate.operators.metrics import gather_counts
+from thermogate.operators.retention import DRY_RUN
 from thermogate.operators.verification import CSV_SOURCE, JSON_SOURCE, QA_FILE, REGISTRY_FILE
+from thermogate.schemas import TABLES
 
 # The catalog's id for each delivered object.
 INPUT_DATASETS = {CSV_SOURCE: "source_a", JSON_SOURCE: "source_b", QA_FILE: "qa_sample", REGISTRY_FILE: "registry"}
+MANIFEST = TABLES["candidate_manifests"] | dict.fromkeys(("subfolder", "run_id", "parent_run_id"), "string")
 
-_SUBFOLDER = "concat(file.name, '/batch_id=', batch_id)"
+_SUBFOLDER = "concat('/batch_id=', batch_id)"
+_OWN_PART = "file.name || subfolder"
+
+
+def with_run_ids(rows: DataFrame, parent_run_id: str) -> DataFrame:
+    """Add the two ids that tie each candidate's metrics, manifest and lineage together."""
+    return define(rows, run_id=child_run_id(parent_run_id, "candidate_id"), parent_run_id=text(parent_run_id))
 
 
 def candidate_manifests(
-    candidates: DataFrame, conservation: DataFrame, files: DataFrame, folder: str, contract: Contract
+    candidates: DataFrame,
+    conservation: DataFrame,
+    files: DataFrame,
+    acceptance: DataFrame,
+    folder: str,
+    contract: Contract,
 ) -> DataFrame:
-    """One manifest per candidate, from its content ``digest``, its conservation check and its measured files.
+    """One manifest per candidate, from its content ``digest``, its measured files and the results of its checks.
 
     Computing the manifest of a batch whose records are not conserved raises an error.
     """
@@ -43,14 +58,16 @@ def candidate_manifests(
             }
         )
     )
-    facts = gather_counts(candidates, ["batch_id"], conservation.drop("status")).join(measured, "batch_id", "left")
+    accepted = acceptance.groupBy("batch_id").agg(*named(accepted="bool_and(status = 'PASS')"))
+    facts = gather_counts(candidates, ["batch_id"], conservation.drop("status"))
+    facts = facts.join(measured, "batch_id", "left").join(accepted, "batch_id", "left")
     artifacts = (
         record(
             name=text(artifact.name),
             format=text(artifact.format),
             records=artifact.count,
-            bytes=f"coalesce({artifact.dataset_id}.bytes, 0L)",
-            sha256=f"coalesce({artifact.dataset_id}.sha256, {text(EMPTY_SHA256)})",
+            bytes=f"{artifact.dataset_id}.bytes",
+            sha256=f"{artifact.dataset_id}.sha256",
             classification=text(artifact.classification),
         )
         for artifact in ARTIFACTS
@@ -68,6 +85,9 @@ def candidate_manifests(
             artifacts=f"array({', '.join(artifacts)})",
             reconciliation=f"IF({' + '.join(checks.FAULTS)} = 0, struct({', '.join(checks.COUNTS)}), {complaint})",
             publication_status=text(UNPUBLISHED),
+            acceptance_status="IF(accepted, 'ALL_PASS', 'FAIL')",
+            retention_mode=text(DRY_RUN),
+            subfolder=_SUBFOLDER,
         ),
     )
 
@@ -85,7 +105,7 @@ def catalogs(runs: DataFrame, schemas: Mapping[str, StructType], contract: Contr
     ids = "map(" + ", ".join(f"{text(name)}, {text(dataset_id)}" for name, dataset_id in names.items()) + ")"
     measured = {"row_count": "file.records", "sha256": "file.sha256", "bytes": "file.bytes"}
     as_input = record(dataset_id=f"{ids}[file.key]", location_uri="source_folder || '/' || file.key", **measured)
-    as_output = record(dataset_id=f"{ids}[file.name]", location_uri=f"folder_uri || '/' || {_SUBFOLDER}", **measured)
+    as_output = record(dataset_id=f"{ids}[file.name]", location_uri=f"folder_uri || '/' || {_OWN_PART}", **measured)
     facts = runs.selectExpr(
         "candidate_id",
         "sha2(to_json(objects), 256) AS input_manifest_sha256",
@@ -95,30 +115,27 @@ def catalogs(runs: DataFrame, schemas: Mapping[str, StructType], contract: Contr
     return catalog_entries(facts, schemas, contract, ownership)
 
 
-def lineage_events(runs: DataFrame, started: datetime) -> DataFrame:
-    """A START and a COMPLETE event for each row of ``with_sources``, under a run id of its own."""
-    digits = f"md5(concat({text(uuid.uuid4().hex)}, batch_id))"
-    run_id = F.expr(f"regexp_replace({digits}, '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.*)', '$1-$2-4$3-8$4-$5')")
+def lineage_events(runs: DataFrame, started: datetime, parent_run_id: str) -> DataFrame:
+    """A START and a COMPLETE event for each row of ``with_sources``."""
     inputs = f"transform(objects, file -> {record(namespace='source_folder', name='file.key')})"
 
     def event(event_type: str, at: datetime, row_count: str, version: str) -> DataFrame:
-        output = record(namespace="folder_uri", name=_SUBFOLDER, row_count=row_count, version=version)
-        datasets = define(runs, inputs=inputs, outputs=f"transform(artifacts, file -> {output})", page="0")
-        return lineage.as_events(datasets, event_type, run_id, at)
+        output = record(namespace="folder_uri", name=_OWN_PART, row_count=row_count, version=version)
+        datasets = define(runs, inputs=inputs, outputs=f"transform(artifacts, file -> {output})")
+        return lineage.as_events(datasets, event_type, F.col("run_id"), at)
 
     start = event("START", started, "bigint(NULL)", "string(NULL)")
-    return stack([start, event("COMPLETE", utc_now(), "file.records", "file.sha256")])
+    complete = event("COMPLETE", utc_now(), "file.records", "file.sha256")
+    return define(stack([start, complete]), parent_run_id=text(parent_run_id))
 
 
-def as_own_folders(manifests: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Respell ``<artifact>/batch_id=<id>`` as ``batch_id=<id>/<artifact>``: the gate expects a folder per candidate."""
-    output = record(
-        namespace="file.namespace || '/' || split_part(file.name, '/', 2)",
-        name="split_part(file.name, '/', 1)",
-        row_count="file.row_count",
-        version="file.version",
-    )
-    return (
-        define(manifests, folder_uri="concat(folder_uri, '/batch_id=', batch_id)"),
-        define(events, outputs=f"transform(outputs, file -> {output})"),
+def inventory(sources: DataFrame, artifacts: Mapping[str, DataFrame]) -> DataFrame:
+    """Measured source objects, and the measured artifacts of each run's folder, as ``artifact_inventory``."""
+    data_class = f"IF(name = {text(CURATED_FILE.name)}, 'curated_candidate', 'quarantine_and_duplicates')"
+    outputs = (
+        define(files, artifact_uri=f"concat({text(folder)}, '/', name, {_SUBFOLDER})", data_class=data_class)
+        for folder, files in artifacts.items()
     )
+    inputs = define(sources, artifact_uri="object_uri", data_class="'raw_source'", bytes="size_bytes")
+    listed = define(stack([inputs, *outputs]), size_bytes="bytes", clock_at=timestamp(utc_now()))
+    return define(listed, hold_reason="string(NULL)", in_use="false").select(*TABLES["artifact_inventory"])

@@ -10,6 +10,7 @@ from thermogate.functions.columns import all_codes, define, named, ratio, record
 from thermogate.functions.values import normalized
 from thermogate.operators import metrics, qa
 from thermogate.operators.curation import with_sites
+from thermogate.sources.storage import Keep, retain
 
 
 def limit_counts(contract: Contract) -> dict[str, str]:
@@ -71,20 +72,23 @@ def count_candidates(
     qa_reference: DataFrame,
     limits: Mapping[str, str],
     scope: Sequence[str] = (),
+    keep: Keep = retain,
 ) -> DataFrame:
     """All counts that ``metrics.AFTER`` needs, per candidate; they are 0 for a candidate without rows."""
     return metrics.gather_counts(
         candidates.select("candidate_id"),
         ["candidate_id"],
         count_rows(rows, sensors, limits, ["candidate_id"], scope),
-        qa.count_matches(candidates, rows, qa_reference),
+        qa.count_matches(candidates, rows, qa_reference, keep),
     )
 
 
 def gate_on_thresholds(
-    candidates: DataFrame, rows: DataFrame, sensors: DataFrame, qa_reference: DataFrame, contracts: Mapping[
-        int, Contract
-    ]
+    candidates: DataFrame,
+    rows: DataFrame,
+    sensors: DataFrame,
+    qa_reference: DataFrame,
+    contracts: Mapping[int, Contract],
 ) -> DataFrame:
     """Judge each candidate by all eight thresholds of each contract. The rows are counted once for all contracts."""
     if not contracts:

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from thermogate.functions.columns import define, first_code, named, record, stack, text, unfold
+from thermogate.contract import Thresholds
+from thermogate.functions.columns import define, double, first_code, named, ratio, record, stack, text, unfold
 from thermogate.operators.curation import Outputs
+from thermogate.operators.digests import multiset_digest
 from thermogate.schemas import CURATED, PHYSICAL_KEY
 
 COUNTS = ("n_raw", "n_curated", "n_quarantine", "n_duplicates")
@@ -47,16 +49,48 @@ def check_conservation(envelopes: DataFrame, outputs: Outputs, by: Sequence[str]
     return define(totals, status=f"IF({' + '.join(FAULTS)} = 0 AND n_raw = {_PLACED}, 'PASS', 'FAIL')")
 
 
-def count_placed_once(envelopes: DataFrame, outputs: Outputs) -> DataFrame:
-    """One row: the number of ``envelopes``, and of those that are ``placed_once`` across the outputs."""
-    return _occurrences(envelopes, outputs).agg(
-        *named(envelopes="coalesce(sum(n_raw), 0L)", placed_once=f"count_if(n_raw = 1 AND {_PLACED} = 1)")
-    )
+def count_placed_once(envelopes: DataFrame, outputs: Outputs, by: Sequence[str] = ()) -> DataFrame:
+    """The number of ``envelopes``, and of those that are ``placed_once`` across the outputs."""
+    totals = named(envelopes="coalesce(sum(n_raw), 0L)", placed_once=f"count_if(n_raw = 1 AND {_PLACED} = 1)")
+    return _occurrences(envelopes, outputs, by).groupBy(*by).agg(*totals)
+
 
+def count_curated(curated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``total`` of curated rows, their distinct ``ids`` and those flagged as ``timely``."""
+    totals = named(total="count(*)", ids="count(DISTINCT record_id)", timely="count_if(NOT is_late)")
+    return curated.groupBy(*by).agg(*totals)
 
-def count_curated(curated: DataFrame) -> DataFrame:
-    """One row: the ``total`` of curated rows, their distinct ``ids`` and those flagged as ``timely``."""
-    return curated.agg(*named(total="count(*)", ids="count(DISTINCT record_id)", timely="count_if(NOT is_late)"))
+
+def count_changed_outputs(base: Outputs, replay: Outputs, by: Sequence[str]) -> DataFrame:
+    """How many of the three outputs differ in content between two runs: ``changed_outputs``."""
+    digests = stack(
+        rows.groupBy(*by).agg(*named(output=text(name), digest=multiset_digest(sorted(rows.columns))))
+        for outputs in (base, replay)
+        for name, rows in outputs._asdict().items()
+    )
+    compared = digests.groupBy(*by, "output").agg(*named(same="count(*) = 2 AND min(digest) = max(digest)"))
+    return compared.groupBy(*by).agg(*named(changed_outputs="count_if(NOT same)"))
+
+
+def acceptance_verdicts(counts: DataFrame, thresholds: Thresholds, by: Sequence[str] = ()) -> DataFrame:
+    """The eight acceptance checks for each row of counts. A check with nothing to check fails."""
+    n_outputs = len(Outputs._fields)
+    suite = {
+        "CONSERVATION": ("envelopes", "placed_once", 1),
+        "UNIQUE_KEYS": ("total", "ids", 1),
+        "REPLAY": (n_outputs, f"{n_outputs} - changed_outputs", 1),
+        "SCHEMA": ("all_columns", "allowed_columns", 1),
+        "COUNTEREXAMPLES": ("cases", "holding_cases", 1),
+        "TIMELINESS": ("total", "timely", thresholds.timeliness),
+        "QA_COVERAGE": ("measured", "matched", thresholds.qa_coverage),
+        "QA_AGREEMENT": ("matched", "agreeing", thresholds.qa_agreement),
+    }
+    results = unfold(
+        record(check_id=text(name), checked=f"bigint({checked})", passed=f"bigint({passed})", threshold=double(least))
+        for name, (checked, passed, least) in suite.items()
+    )
+    status = f"IF({ratio('passed', 'checked')} >= threshold, 'PASS', 'FAIL')"
+    return define(counts.selectExpr(*by, results), status=status)
 
 
 def audit_winner_order(superseded: DataFrame) -> DataFrame:
@@ -74,10 +108,16 @@ def audit_winner_order(superseded: DataFrame) -> DataFrame:
     )
 
 
-def count_allowed_columns(rows: DataFrame) -> tuple[int, int]:
+def count_allowed_columns(rows: DataFrame) -> dict[str, int]:
     """How many column positions there are to check, and how many have the allowlist's name and type."""
     allowed = list(CURATED.items())
-    return max(len(allowed), len(rows.dtypes)), sum(found == wanted for found, wanted in zip(rows.dtypes, allowed))
+    matching = sum(found == wanted for found, wanted in zip(rows.dtypes, allowed))
+    return {"all_columns": max(len(allowed), len(rows.dtypes)), "allowed_columns": matching}
+
+
+def count_cases(cases: Sequence[dict]) -> dict[str, int]:
+    """How many counterexamples were run, and how many of them hold."""
+    return {"cases": len(cases), "holding_cases": sum(case["holds"] for case in cases)}
 
 
 def reordered(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -3,37 +3,37 @@
 from pyspark.sql import DataFrame
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
+from thermogate.execution import screen
 from thermogate.functions.columns import define, first_code, named, record, stack, text, texts
-from thermogate.functions.json_text import variant_number, variant_text, with_json_object
+from thermogate.functions.json_text import variant_integer, variant_number, variant_text, with_json_object
 from thermogate.operators import metrics, qa
 from thermogate.operators.candidate_quality import count_limits
 from thermogate.operators.descriptions import DATASETS
-from thermogate.operators.export import ARTIFACTS, CURATED_FILE, UNPUBLISHED
+from thermogate.operators.export import ARTIFACTS, CURATED_FILE, UNPUBLISHED, subfolder
 from thermogate.operators.retention import DRY_RUN
 from thermogate.schemas import CURATED, RESTRICTED_COLUMNS
-from thermogate.sources.parquet_objects import inspect_parquet
+from thermogate.sources.parquet_objects import inspect_parquet, read_parquet_objects
+from thermogate.sources.storage import Keep, retain
 
 RELEASE_MANIFEST = "release_manifest.json"
 RELEASED_DATA = f"artifacts/{CURATED_FILE.name}"
 
-_MANIFEST = "artifacts array<struct<key: string, bytes: variant, sha256: variant, rows: variant>>"
+_MANIFEST = "artifacts array<struct<key: string, name: variant, bytes: variant, sha256: variant, rows: variant>>"
+_OBJECT = ["batch_id", "object_key"]
 _RESIDUAL_RULES = (metrics.TIMELINESS, metrics.COVERAGE, metrics.AGREEMENT)
 
 
-def check_artifacts(objects: DataFrame) -> DataFrame:
-    """The verification log: one row per entry of each release's manifest, with what was claimed and found.
-
-    Artifacts are found through the manifest only. Each object is measured where it is read, so
-    only sizes and digests are shuffled.
-    """
-    released = objects.where("area = 'release'")
-    documents = released.where(f"object_key = {text(RELEASE_MANIFEST)}").selectExpr(
+def _manifest_entries(objects: DataFrame) -> DataFrame:
+    """What each release's manifest lists. Its data is one file with a fixed key, or parts under a common name."""
+    documents = objects.where(f"area = 'release' AND object_key = {text(RELEASE_MANIFEST)}").selectExpr(
         "batch_id", "string(content_bytes) AS document"
     )
     listed = f"IF(object IS NULL, NULL, from_json(document, {text(_MANIFEST)}).artifacts)"
-    claims = (
+    heading = "from_json(document, 'release_id variant, batch_id variant') AS heading"
+    is_data = f"entry.key = {text(RELEASED_DATA)} OR {variant_text('entry.name')} = {text(CURATED_FILE.name)}"
+    return (
         with_json_object(documents, "document", ["release_id"], "object")
-        .selectExpr("batch_id", f"posexplode({listed}) AS (position, entry)")
+        .selectExpr("batch_id", heading, f"posexplode({listed}) AS (position, entry)")
         .selectExpr(
             "batch_id",
             "position",
@@ -42,10 +42,23 @@ def check_artifacts(objects: DataFrame) -> DataFrame:
             f"{variant_text('entry.sha256')} AS claimed_sha256",
             f"{variant_number('entry.rows')} AS claimed_rows",
             "entry.rows IS NOT NULL AND NOT is_variant_null(entry.rows) AS claims_rows",
+            f"({is_data}) IS TRUE AS is_data",
+            f"{variant_text('heading.release_id')} AS release_id",
+            f"{variant_integer('heading.batch_id')} AS claimed_batch_id",
         )
     )
-    found = define(released, parquet=inspect_parquet("content_bytes")).selectExpr(
-        "batch_id", "object_key", "length(content_bytes) AS bytes", "sha2(content_bytes, 256) AS sha256", "parquet.rows"
+
+
+def inspect_artifacts(objects: DataFrame, keep: Keep = retain) -> DataFrame:
+    """One row per entry of each release's manifest, with what was claimed, what was found, and the ``result``.
+
+    Artifacts are found through the manifest only. Each listed object is measured where it is read,
+    so only sizes and digests are shuffled.
+    """
+    claims = keep(_manifest_entries(objects))
+    listed, _ = screen(objects.where("area = 'release'"), claims, _OBJECT)
+    found = define(listed, parquet=inspect_parquet("content_bytes")).selectExpr(
+        *_OBJECT, "length(content_bytes) AS bytes", "sha2(content_bytes, 256) AS sha256", "parquet.rows", "parquet"
     )
     faults = {
         "MISSING": "bytes IS NULL",
@@ -53,8 +66,12 @@ def check_artifacts(objects: DataFrame) -> DataFrame:
         "DIGEST": "NOT sha256 <=> claimed_sha256",
         "ROWS": "claims_rows AND (rows = claimed_rows) IS NOT TRUE",
     }
-    compared = claims.join(found, ["batch_id", "object_key"], "left")
-    return define(compared, result=first_code(faults, "PASS")).drop("claims_rows")
+    return define(claims.join(found, _OBJECT, "left"), result=first_code(faults, "PASS")).drop("claims_rows")
+
+
+def check_artifacts(objects: DataFrame, keep: Keep = retain) -> DataFrame:
+    """The verification log: ``inspect_artifacts`` without the details that only loading needs."""
+    return inspect_artifacts(objects, keep).drop("parquet", "is_data", "claimed_batch_id")
 
 
 def summarize_releases(objects: DataFrame, log: DataFrame) -> DataFrame:
@@ -81,19 +98,56 @@ def summarize_releases(objects: DataFrame, log: DataFrame) -> DataFrame:
     return releases.selectExpr("batch_id", f"{status} AS status", "listed", "array_join(failed, ';') AS failed_keys")
 
 
-def check_released_schemas(objects: DataFrame) -> DataFrame:
-    """Compare each released data file's own schema with the allowlist."""
-    files = objects.where(f"area = 'release' AND object_key = {text(RELEASED_DATA)}")
+def _with_schema_status(files: DataFrame) -> DataFrame:
     allowed_types = ", ".join(f"{text(name)}, {text(kind.removesuffix('_ntz'))}" for name, kind in CURATED.items())
     allowed_type = f"try_element_at(map({allowed_types}), found.name)"
-    status = first_code({"UNREADABLE": "names_match IS NULL", "PASS": "names_match AND types_match"}, "FAIL")
-    return define(files, parquet=inspect_parquet("content_bytes")).selectExpr(
-        "object_uri",
-        f"parquet.columns.name = array({texts(CURATED)}) AS names_match",
-        f"forall(parquet.columns, found -> (found.type = {allowed_type}) IS NOT FALSE) AS types_match",
-        f"arrays_overlap(parquet.columns.name, array({texts(RESTRICTED_COLUMNS)})) AS has_forbidden",
-        f"{status} AS status",
+    return define(
+        files,
+        names_match=f"parquet.columns.name = array({texts(CURATED)})",
+        types_match=f"forall(parquet.columns, found -> (found.type = {allowed_type}) IS NOT FALSE)",
+        has_forbidden=f"arrays_overlap(parquet.columns.name, array({texts(RESTRICTED_COLUMNS)}))",
+        status=first_code({"UNREADABLE": "names_match IS NULL", "PASS": "names_match AND types_match"}, "FAIL"),
+    )
+
+
+def check_released_schemas(objects: DataFrame) -> DataFrame:
+    """Compare each released data file's own schema with the allowlist. A file with the fixed key need not be listed."""
+    files = objects.where("area = 'release' AND endswith(object_key, '.parquet')")
+    inspected = define(files, parquet=inspect_parquet("content_bytes")).drop("content_bytes")
+    listed = _manifest_entries(objects).where("is_data").select(*_OBJECT, "is_data").distinct()
+    data = inspected.join(listed, _OBJECT, "left").where(f"is_data OR object_key = {text(RELEASED_DATA)}")
+    return _with_schema_status(data).select("object_uri", "names_match", "types_match", "has_forbidden", "status")
+
+
+def admit_releases(objects: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """Each release's ``status`` from ``inspect_artifacts``: LOADED, or the first reason to refuse it whole."""
+    data = _with_schema_status(artifacts.where("is_data")).groupBy("batch_id")
+    data = data.agg(*named(readable="bool_and(parquet.valid IS TRUE)", allowed="bool_and(status = 'PASS')"))
+    reasons = {
+        "NO_MANIFEST": "status = 'NO_MANIFEST'",
+        "BAD_MANIFEST": "status = 'BAD_MANIFEST'",
+        "DAMAGED": "status = 'FAIL'",
+        "NO_DATA": "readable IS NULL",
+        "UNREADABLE": "NOT readable",
+        "SCHEMA": "NOT allowed",
+    }
+    verdicts = summarize_releases(objects, artifacts).join(data, "batch_id", "left")
+    return verdicts.selectExpr("batch_id", f"{first_code(reasons, 'LOADED')} AS status", "failed_keys")
+
+
+def released_rows(objects: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """The rows of the data files among ``inspect_artifacts``. A file that has changed since raises an error.
+
+    A release that is not stored under the number of its batch takes that from its manifest.
+    """
+    files = artifacts.where("is_data").select(*_OBJECT, "sha256", "release_id", "claimed_batch_id").distinct()
+    unchanged = "sha2(content_bytes, 256) = sha256"
+    contents = define(
+        objects.where("area = 'release'").join(files, _OBJECT),
+        content=f"IF({unchanged}, content_bytes, raise_error(object_uri || ' changed after it was verified'))",
+        batch_id="coalesce(try_cast(batch_id AS BIGINT), claimed_batch_id)",
     )
+    return read_parquet_objects(contents.select("batch_id", "release_id", "content"), CURATED)
 
 
 def check_candidates(
@@ -103,10 +157,12 @@ def check_candidates(
     inventory: DataFrame,
     qa_reference: DataFrame,
     contract: Contract = DEFAULT_CONTRACT,
+    keep: Keep = retain,
 ) -> DataFrame:
     """One report per candidate, with nine independent checks of its files and metadata. Missing evidence fails."""
-    files = candidates.selectExpr("candidate_id", "folder_uri", "inline(artifacts)").selectExpr(
-        "candidate_id", "name", "folder_uri || '/' || name AS artifact_uri", "sha256 AS claimed"
+    listed = candidates.selectExpr("candidate_id", "folder_uri", f"{subfolder(candidates)} AS own", "inline(artifacts)")
+    files = listed.selectExpr(
+        "candidate_id", "name", "folder_uri || '/' || name || own AS artifact_uri", "sha256 AS claimed"
     )
     unchanged = "(claimed = sha256) IS TRUE"
     hash_checks = {
@@ -118,7 +174,7 @@ def check_candidates(
         count_limits(candidates, rows, contract).join(hashes, "candidate_id", "left"),
         ["candidate_id"],
         catalog.groupBy("candidate_id").agg(*named(catalogued="count(*)")),
-        qa.count_matches(candidates, rows, qa_reference),
+        qa.count_matches(candidates, rows, qa_reference, keep),
     )
     placed = " + ".join(f"CAST(reconciliation.{artifact.count} AS DECIMAL(20,0))" for artifact in ARTIFACTS)
     residual = [

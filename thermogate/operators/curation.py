@@ -14,12 +14,14 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from thermogate.contract import DEFAULT_CONTRACT, SUPPORTED_UNITS, Contract
-from thermogate.execution import lookup
+from thermogate.execution import fits_broadcast, lookup
 from thermogate.functions.columns import all_codes, define, first_code, named, texts
 from thermogate.functions.times import latest_first, parse_utc, seconds_between
 from thermogate.functions.values import finite_number, is_blank, matches_whole, normalized, to_celsius, to_hundredths
+from thermogate.operators.picking import pick_rows
 from thermogate.schemas import CURATED, DUPLICATES, PHYSICAL_KEY, PROVENANCE, QUARANTINE
 from thermogate.sources.storage import Keep, recompute, sized
 
@@ -187,6 +189,7 @@ def attach_winners(
     per_salt = winners.selectExpr(
         *scope, "record_id", *provenance, *also, "salts", f"explode(sequence(0, {_SALTS - 1})) AS salt"
     ).where("getbit(salts, salt) = 1")
+    per_salt = F.broadcast(per_salt) if fits_broadcast(winners) else per_salt
     joined = define(screened, salt=_SALT).join(per_salt.drop("salts"), [*scope, "record_id", "salt"], "left")
     other_row = "source_row != winner_source_row OR source_object != winner_source_object"
     return define(joined.drop("salt"), superseded=f"coalesce(eligible AND ({other_row}), false)")
@@ -220,13 +223,34 @@ def as_duplicates(superseded: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     return define(superseded, reason="'SUPERSEDED'").selectExpr(*scope, *_ledger_columns(DUPLICATES))
 
 
-def superseded_versions(
+def _with_payloads(
+    judged: DataFrame, screened: DataFrame, judged_by: DataFrame, keep: Keep, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``judged``, which are a few of the screened envelopes, found by a join with ``judged_by``.
+
+    Unless that join is a broadcast, it is made on narrow columns, and only the payloads of its result are fetched.
+    """
+    if fits_broadcast(judged_by):
+        return judged
+    key = [*scope, *PHYSICAL_KEY]
+    fates = keep(judged.select(*key, *(name for name in judged.columns if name not in screened.columns)))
+    return pick_rows(screened, fates, keep).join(fates, key)
+
+
+def superseded_versions(envelopes: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """The eligible envelopes that lost, with their winner's physical key and arrival, for reports without payloads."""
+    screened = screen_keys(envelopes, contract)
+    contested = group_versions(screened, carry=()).where("versions > 1")
+    return attach_winners(screened, contested, ["ingest_ts AS winner_ingest_ts"]).where("superseded")
+
+
+def superseded_envelopes(
     envelopes: DataFrame, contract: Contract = DEFAULT_CONTRACT, keep: Keep = recompute
 ) -> DataFrame:
-    """The eligible envelopes that lost, with their winner's provenance and arrival. Needs no registry."""
+    """The eligible envelopes that lost, whole and with their winner's provenance. Needs no registry."""
     screened = screen_keys(envelopes, contract)
     contested = sized(group_versions(screened, ["source_sha256"]).where("versions > 1"), keep)
-    return attach_winners(screened, contested, ["ingest_ts AS winner_ingest_ts"]).where("superseded")
+    return _with_payloads(attach_winners(screened, contested).where("superseded"), screened, contested, keep)
 
 
 def rejected_envelopes(
@@ -237,7 +261,7 @@ def rejected_envelopes(
     invalid = validate(select_winners(screened), sensors, contract).where("NOT valid")
     reasons = sized(invalid.select(*PHYSICAL_KEY, "all_reasons"), keep)
     judged = with_reasons(screened.join(reasons, list(PHYSICAL_KEY), "left"), "coalesce(key_reasons, all_reasons)")
-    return judged.where("all_reasons IS NOT NULL")
+    return _with_payloads(judged.where("all_reasons IS NOT NULL"), screened, reasons, keep)
 
 
 def split_envelopes(
@@ -248,12 +272,12 @@ def split_envelopes(
     Curated rows come straight from the winners. The ledgers need payloads, so the envelopes are read
     once more and meet only the winners that are contested or invalid.
     """
-    noteworthy = winners.where("versions > 1 OR versions = 1 AND all_reasons IS NOT NULL").selectExpr(
-        *scope, "record_id", *PROVENANCE, "all_reasons", "salts"
-    )
-    disposed = with_disposition(attach_winners(screened, sized(noteworthy, keep), ["all_reasons"], scope))
+    noteworthy = winners.where("versions > 1 OR versions = 1 AND all_reasons IS NOT NULL")
+    noteworthy = sized(noteworthy.selectExpr(*scope, "record_id", *PROVENANCE, "all_reasons", "salts"), keep)
+    disposed = with_disposition(attach_winners(screened, noteworthy, ["all_reasons"], scope))
+    disposed = _with_payloads(disposed.where("disposition != 'curated'"), screened, noteworthy, keep, scope)
     in_ledgers = [name for name in QUARANTINE | DUPLICATES if name != "reason"]
-    set_aside = keep(disposed.where("disposition != 'curated'").selectExpr(*scope, *in_ledgers, "disposition"))
+    set_aside = keep(disposed.selectExpr(*scope, *in_ledgers, "disposition"))
     return Outputs(
         curated=as_curated(winners.where("all_reasons IS NULL"), scope),
         quarantine=as_quarantine(set_aside.where("disposition = 'quarantine'"), scope),

@@ -52,15 +52,32 @@ def list_defects(screened: DataFrame, winners: DataFrame) -> DataFrame:
     return found.selectExpr("defect_code", *PHYSICAL_KEY, "population", "record_id", "sensor_id")
 
 
-def count_defects(defects: DataFrame) -> DataFrame:
-    """The number of rows of each code that occurs."""
-    return defects.groupBy("defect_code", "population").agg(*named(defect_count="count(*)"))
+def count_defects(judged_ids: DataFrame) -> DataFrame:
+    """The number of rows that ``list_defects`` has of each code that occurs, from ``intake_quality.judge_ids``."""
+    of_envelopes = {
+        "PARSE": "sum(envelopes - parsed_envelopes)",
+        "KEY": "sum(misnamed_envelopes)",
+        "INGEST_PARSE": "sum(parsed_envelopes - misnamed_envelopes - versions)",
+        "SUPERSEDED": "sum(greatest(versions - 1, 0))",
+        "LATE": "count_if(is_late)",
+    }
+    totals = unfold(
+        record(
+            defect_code=text(code),
+            population=text(population),
+            defect_count=of_envelopes.get(reason, f"count_if(array_contains(reasons, {text(reason)}))"),
+        )
+        for reason, (code, population) in DEFECTS.items()
+    )
+    winners = define(judged_ids, reasons="IF(versions > 0, split(all_reasons, ';'), NULL)")
+    return winners.selectExpr(totals).where("defect_count > 0")
 
 
-def sample_defects(defects: DataFrame, size: int = 5) -> DataFrame:
-    """The first ``size`` rows of each code by physical key, with the code's full count."""
-    return first_per_group(defects, "defect_code", list(PHYSICAL_KEY), size).selectExpr(
-        "defect_code", "bigint(place) AS sample_number", "population", "group_size AS defect_count", *_IDENTITY
+def sample_defects(defects: DataFrame, counts: DataFrame, size: int = 5) -> DataFrame:
+    """The first ``size`` rows of each code by physical key, with the code's full count from ``count_defects``."""
+    first = first_per_group(defects.drop("population"), "defect_code", list(PHYSICAL_KEY), size)
+    return first.join(counts, "defect_code").selectExpr(
+        "defect_code", "bigint(place) AS sample_number", "population", "defect_count", *_IDENTITY
     )
 
 

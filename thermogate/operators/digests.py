@@ -46,14 +46,18 @@ def fingerprints(**tables: DataFrame) -> dict[str, dict]:
 
 
 def part_files(spark: SparkSession, *folders: str) -> DataFrame:
-    """The ``path``, size in ``bytes`` and ``sha256`` of every data file below the folders, hashed by the executors."""
-    return read_files(spark, *folders).selectExpr("path", "length AS bytes", "sha2(content, 256) AS sha256")
+    """The ``path``, name (``part``), ``bytes`` and ``sha256`` of every data file below the folders."""
+    files = read_files(spark, *folders)
+    return files.selectExpr("path", "split_part(path, '/', -1) AS part", "length AS bytes", "sha2(content, 256) sha256")
 
 
 def summarize_files(files: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Total ``bytes`` and one ``sha256`` per group of ``part_files``. A single file keeps its own digest."""
-    digest = f"IF(count(*) = 1, max(sha256), {multiset_digest(['sha256'])})"
-    return files.groupBy(*by).agg(*named(bytes="sum(bytes)", sha256=digest))
+    """Total ``bytes`` and one ``sha256`` per group of ``part_files``.
+
+    For any number of files, it is the SHA-256 of their lines ``<name> <bytes> <sha256>`` in order of name.
+    """
+    listing = r"array_join(sort_array(collect_list(concat(part, ' ', bytes, ' ', sha256, '\n'))), '')"
+    return files.groupBy(*by).agg(*named(bytes="sum(bytes)", sha256=f"sha2({listing}, 256)"))
 
 
 def _canonical_lines(rows: DataFrame, key: str) -> DataFrame:

@@ -5,19 +5,22 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
 from thermogate.execution import concurrently
-from thermogate.functions.columns import define, named
+from thermogate.functions.columns import define, named, stack
 from thermogate.functions.times import iso_utc, utc_now
 from thermogate.operators import checks
 from thermogate.operators.curation import Outputs, curate
 from thermogate.operators.digests import EMPTY_SHA256, code_sha256, part_files, summarize_files
 from thermogate.schemas import PHYSICAL_KEY
-from thermogate.sources.formats import in_order, write_csv, write_table
+from thermogate.sources.formats import empty_file, in_order, write_csv, write_json, write_table
+from thermogate.sources.raw_files import write_files
 from thermogate.sources.storage import scratch, write_document
 
 UNPUBLISHED = "LOCAL_CANDIDATE_NOT_PUBLISHED"
+PART_LIST = "parts.json"
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,11 @@ DUPLICATES_FILE = Artifact(
 ARTIFACTS = (CURATED_FILE, QUARANTINE_FILE, DUPLICATES_FILE)
 
 
+def subfolder(candidates: DataFrame) -> str:
+    """What follows ``folder_uri/name`` in the location of an artifact: nothing, unless candidates share a folder."""
+    return "subfolder" if "subfolder" in candidates.columns else "''"
+
+
 @dataclass(frozen=True)
 class Candidate:
     """An exported candidate: its outputs as read back, and its manifest."""
@@ -77,13 +85,31 @@ def write_outputs(
         return write_artifacts(curate(envelopes, sensors, contract, keep=keep), folder)
 
 
-def measure_artifacts(spark: SparkSession, folder: str, per_batch: bool = False) -> DataFrame:
-    """The ``name``, ``bytes`` and ``sha256`` of the written artifacts, or of each batch's part of them."""
+def artifact_parts(spark: SparkSession, folder: str, per_batch: bool = False) -> DataFrame:
+    """The ``part_files`` of the written artifacts, with the ``name`` and perhaps ``batch_id`` that they belong to."""
     files = part_files(spark, *(f"{folder}/{artifact.name}" for artifact in ARTIFACTS))
     if not per_batch:
-        return summarize_files(define(files, name="split_part(path, '/', -2)"), ["name"])
+        return define(files, name="split_part(path, '/', -2)").drop("path")
     batch_id = "bigint(split_part(split_part(path, '/', -2), '=', 2))"
-    return summarize_files(define(files, name="split_part(path, '/', -3)", batch_id=batch_id), ["batch_id", "name"])
+    return define(files, name="split_part(path, '/', -3)", batch_id=batch_id).drop("path")
+
+
+def measure_artifacts(spark: SparkSession, folder: str, per_batch: bool = False) -> DataFrame:
+    """List the part files in ``parts.json``, and return the ``bytes`` and ``sha256`` of each artifact from there."""
+    parts = write_json(artifact_parts(spark, folder, per_batch=per_batch), f"{folder}/{PART_LIST}")
+    return summarize_files(parts, ["batch_id", "name"] if per_batch else ["name"])
+
+
+def fill_empty_artifacts(batches: DataFrame, outputs: Outputs, folder: str) -> None:
+    """Give each batch that has no rows in an output a file without rows there, so that all its artifacts exist."""
+    placeholders = (
+        batches.join(rows.select("batch_id").distinct(), "batch_id", "left_anti").select(
+            F.format_string(f"{artifact.name}/batch_id=%d/part-empty.{artifact.format}", "batch_id").alias("path"),
+            F.lit(empty_file(rows.drop("batch_id").schema, artifact.format)).alias("content"),
+        )
+        for artifact, rows in zip(ARTIFACTS, outputs)
+    )
+    write_files(stack(placeholders), folder)
 
 
 def _reconcile(conservation: DataFrame) -> dict:
@@ -126,6 +152,7 @@ def export_candidate(
             }
             for artifact in ARTIFACTS
         ],
+        "parts": PART_LIST,
         "reconciliation": reconciliation,
     }
     write_document(spark, f"{folder}/reconciliation.json", reconciliation)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
 from thermogate.execution import lookup
-from thermogate.functions.columns import all_codes, define, double, first_code, named, ratio, text
+from thermogate.functions.columns import all_codes, define, double, first_code, named, ratio, text, texts
 from thermogate.operators import catalog, lineage, qa
 from thermogate.operators.digests import EMPTY_SHA256, content_digests
 from thermogate.operators.export import CURATED_FILE
 from thermogate.operators.metrics import gather_counts
 from thermogate.operators.verification import check_archived_sources
 from thermogate.schemas import CURATED
+from thermogate.sources.storage import Keep, retain
 
 STATISTICS = (
     "row_count",
@@ -68,11 +69,8 @@ def content_rules(contract: Contract) -> dict[str, str]:
     }
 
 
-def content_statistics(
-    candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame, contract: Contract = DEFAULT_CONTRACT
-) -> DataFrame:
-    """The ``STATISTICS`` of each candidate. Coverage and agreement are over all its batch's measurements."""
-    content = rows.groupBy("candidate_id").agg(
+def _count_content(rows: DataFrame, contract: Contract) -> DataFrame:
+    return rows.groupBy("candidate_id").agg(
         *named(
             row_count="count(*)",
             distinct_record_ids="count(DISTINCT record_id)",
@@ -81,7 +79,9 @@ def content_statistics(
             required_failure_rows=f"count_if({' OR '.join(f'{name} IS NULL' for name in CURATED)})",
         )
     )
-    matches = qa.count_matches(candidates, rows, qa_reference)
+
+
+def _statistics(candidates: DataFrame, content: DataFrame, matches: DataFrame) -> DataFrame:
     statistics = define(
         gather_counts(candidates, ["candidate_id"], content, matches),
         duplicate_rows="row_count - distinct_record_ids",
@@ -91,16 +91,32 @@ def content_statistics(
     return statistics.selectExpr("candidate_id", *STATISTICS)
 
 
-def with_digests(candidates: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the ``row_count`` and ``digest`` that each candidate's rows really have."""
-    found = candidates.join(content_digests(rows), "candidate_id", "left")
+def content_statistics(
+    candidates: DataFrame,
+    rows: DataFrame,
+    qa_reference: DataFrame,
+    contract: Contract = DEFAULT_CONTRACT,
+    keep: Keep = retain,
+) -> DataFrame:
+    """The ``STATISTICS`` of each candidate. Coverage and agreement are over all its batch's measurements."""
+    matches = qa.count_matches(candidates, rows, qa_reference, keep)
+    return _statistics(candidates, _count_content(rows, contract), matches)
+
+
+def with_digests(candidates: DataFrame, rows: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Add the ``row_count`` and ``digest`` that each candidate's rows really have. See ``content_digests``."""
+    found = candidates.join(content_digests(rows, sizes=sizes), "candidate_id", "left")
     return define(found, row_count="coalesce(row_count, 0L)", digest=f"coalesce(digest, {text(EMPTY_SHA256)})")
 
 
-def measure(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame, contract: Contract) -> DataFrame:
+def measure(
+    candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame, contract: Contract, keep: Keep = retain
+) -> DataFrame:
     """All that the gate needs to know about the rows: per candidate, the ``STATISTICS`` and the ``digest``."""
-    digests = with_digests(candidates, rows).select("candidate_id", "digest")
-    return content_statistics(candidates, rows, qa_reference, contract).join(digests, "candidate_id")
+    content = keep(_count_content(rows, contract))
+    digests = with_digests(candidates, rows, sizes=content).select("candidate_id", "digest")
+    statistics = _statistics(candidates, content, qa.count_matches(candidates, rows, qa_reference, keep))
+    return statistics.join(digests, "candidate_id")
 
 
 def decide(facts: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -108,10 +124,18 @@ def decide(facts: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return define(facts, reasons=all_codes(dict(sorted(rules.items()))), decision="IF(reasons = '', 'PASS', 'REJECT')")
 
 
-def judge(submissions: Submissions, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+def judge(submissions: Submissions, contract: Contract = DEFAULT_CONTRACT, keep: Keep = retain) -> DataFrame:
     """One decision per candidate, with reasons, recomputed digest and statistics."""
-    measured = measure(submissions.candidate_manifests, submissions.candidate_rows, submissions.qa_reference, contract)
-    return weigh(measured, submissions, contract)
+    candidates, rows = submissions.candidate_manifests, submissions.candidate_rows
+    return weigh(measure(candidates, rows, submissions.qa_reference, contract, keep), submissions, contract)
+
+
+def list_checks(results: DataFrame) -> DataFrame:
+    """The decisions of ``judge`` as one row per candidate and code, whose ``status`` is FAIL if the code applies."""
+    codes = texts([*content_rules(DEFAULT_CONTRACT), *EVIDENCE_RULES])
+    return results.selectExpr("candidate_id", "reasons", f"explode(array({codes})) AS code").selectExpr(
+        "candidate_id", "code", "IF(array_contains(split(reasons, ';'), code), 'FAIL', 'PASS') AS status"
+    )
 
 
 def weigh(measured: DataFrame, evidence: Evidence, contract: Contract) -> DataFrame:

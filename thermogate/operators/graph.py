@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermogate.execution import fits_broadcast, lookup
+from thermogate.execution import fits_broadcast, lookup, screen
 from thermogate.functions.columns import define, named, stack
 from thermogate.sources.formats import read_parquet, write_table
 from thermogate.sources.storage import work_folder
@@ -50,7 +50,12 @@ def shortest_paths(origins: DataFrame, edges: DataFrame, nearest_only: bool = Fa
         return best(joined.selectExpr("origin", "head AS node", "hops + length AS hops", "moves + move AS moves"))
 
     def improving(paths: DataFrame) -> DataFrame:
-        known = found().selectExpr(*(f"{name} AS known_{name}" for name in key), f"struct({rank}) AS known_rank")
+        rivals = found()
+        if not small:
+            # Of all that was found so far, only what the new paths meet again is shuffled.
+            paths = write_table(paths, f"{folder}/reached-{len(tables)}")
+            rivals, _ = screen(rivals, paths, key)
+        known = rivals.selectExpr(*(f"{name} AS known_{name}" for name in key), f"struct({rank}) AS known_rank")
         as_good = [*(f"{name} = known_{name}" for name in key), f"known_rank <= struct({rank})"]
         return paths.join(known, F.expr(" AND ".join(as_good)), "left_anti")
 

@@ -1,47 +1,73 @@
-"""Curation results that are kept current as envelopes arrive.
+"""Curation results that are kept current as envelopes arrive, sensors are registered and sources are withdrawn.
 
-A merge writes only what changes, as one commit of four tables:
+Each of these writes only what changes, as one commit of five tables:
 
-- ``ledger``: the new envelopes with their disposition, and the displaced winners as duplicates.
-  It holds the payloads, which a winner needs once it is displaced, and is restricted.
-- ``curated``: the curated rows to insert, in the release columns.
-- ``displaced``: the physical keys of former winners, which leave the curated table or the quarantine.
+- ``ledger``: envelopes with their disposition. It holds the payloads, which a winner needs once it
+  is displaced, and is restricted.
+- ``curated``: those of them that are curated, in the release columns.
+- ``retired``: the earlier rows of both tables that no longer hold, by physical key and revision.
 - ``winners``: the winner of each contested id. Duplicates refer to it by id, so a new winner costs
   one row however many versions the id already has.
-
-``compact`` folds the commits into one when there have been many.
+- ``withdrawals``: the source objects that were taken out, with the reason and their number of rows.
 """
 
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
-from thermogate.execution import concurrently, lookup
-from thermogate.functions.columns import define, first_code, stack
+from thermogate.execution import concurrently, lookup, sparse_lookup
+from thermogate.functions.columns import define, first_code, named, stack
 from thermogate.operators import curation
-from thermogate.schemas import CURATED, PHYSICAL_KEY, PROVENANCE, QUARANTINE, WINNER_PROVENANCE
+from thermogate.schemas import CURATED, PHYSICAL_KEY, PROVENANCE, QUARANTINE, SOURCE_FIELDS, WINNER_PROVENANCE
+from thermogate.sources.buckets import BUCKET, in_buckets_of, with_bucket, write_folder
 from thermogate.sources.commits import CommitLog
-from thermogate.sources.formats import write_table
 from thermogate.sources.storage import Keep, scratch, sized
+from thermogate.sources.tables import small_table
 
 _KEY = list(PHYSICAL_KEY)
-_LEDGER = {
-    **QUARANTINE,
-    "site": "string",
-    **dict.fromkeys(("event_ts", "ingest_ts"), "timestamp_ntz"),
-    "temperature_c": "decimal(8,2)",
-    **dict.fromkeys(("is_late", "eligible", "displaced"), "boolean"),
-    "disposition": "string",
+_REVISION = {"revision": "bigint"}
+_STANDING = {"record_id": "string", "temperature_c": "decimal(8,2)", "disposition": "string", **_REVISION, **BUCKET}
+_TABLES = {
+    "ledger": {
+        **QUARANTINE,
+        "site": "string",
+        **dict.fromkeys(("event_ts", "ingest_ts"), "timestamp_ntz"),
+        **dict.fromkeys(("is_late", "eligible"), "boolean"),
+        **_STANDING,
+    },
+    "curated": {**CURATED, **_REVISION},
+    "retired": {**PHYSICAL_KEY, **_STANDING},
+    "winners": {"record_id": "string", **WINNER_PROVENANCE, **_REVISION},
+    "withdrawals": {"source_object": "string", "status": "string", "records": "bigint"},
 }
-_WINNERS = {"record_id": "string", **WINNER_PROVENANCE}
+_IS_WINNER = "eligible AND disposition != 'duplicates'"
+_PLACES = "map('curated', 'CURATED', 'quarantine', 'QUARANTINED', 'duplicates', 'SUPERSEDED')"
+
+
+class Changes(NamedTuple):
+    """What one commit did to the ledger, as read from its own files."""
+
+    retired: DataFrame
+    added: DataFrame
+
+    def to_curated(self) -> DataFrame:
+        """The inserts, updates and deletes of the curated table."""
+        return curated_changes(*(rows.where("disposition = 'curated'") for rows in self))
+
+    def moves(self) -> DataFrame:
+        """Each stored envelope that changed, with its ``old_place`` and ``new_place``."""
+        before = self.retired.selectExpr(*_KEY, "record_id", f"{_PLACES}[disposition] AS old_place")
+        return before.join(self.added.drop("record_id"), _KEY, "left").selectExpr(
+            *before.columns, f"coalesce({_PLACES}[disposition], 'WITHDRAWN') new_place", "temperature_c", "all_reasons"
+        )
 
 
 class CurationStore:
     """The three outputs for all envelopes merged so far, in whatever order and grouping they came.
 
-    An envelope is validated once, with the registry and contract of the merge that brings it.
+    A winner is validated with the registry and contract of the step that makes it one or requalifies it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -53,92 +79,135 @@ class CurationStore:
         return not self._log.folders
 
     def curated(self) -> DataFrame:
-        """The current curated rows. Like the ledgers, they stay readable and unchanged through later merges."""
-        return self._not_displaced(self._log.read("curated", CURATED)).selectExpr(*CURATED)
+        """The current curated rows. Like the ledgers, they stay readable and unchanged through later commits."""
+        return self._current("curated").select(*CURATED)
 
     def outputs(self) -> curation.Outputs:
         """The current curated rows and both ledgers."""
-        ledger = self._log.read("ledger", _LEDGER)
-        rejected = self._not_displaced(ledger.where("disposition = 'quarantine'"))
-        losers = ledger.where("disposition = 'duplicates'")
-        superseded = lookup(losers, self._winners(), ["record_id"], "inner", spread_by=_KEY)
+        ledger = self._current("ledger")
+        rejected, losers = (ledger.where(f"disposition = '{name}'") for name in ("quarantine", "duplicates"))
+        superseded = lookup(losers, self._winners().drop("revision"), ["record_id"], "inner", spread_by=_KEY)
         return curation.Outputs(self.curated(), curation.as_quarantine(rejected), curation.as_duplicates(superseded))
 
+    def withdrawals(self) -> DataFrame:
+        """Every source object that was taken out, with its ``status`` and its number of ``records``."""
+        return self._read("withdrawals")
+
     def merge(
         self, envelopes: DataFrame, sensors: DataFrame, contract: Contract = DEFAULT_CONTRACT, epoch: int | None = None
-    ) -> None:
+    ) -> Changes:
         """Take in the envelopes that are not stored yet. A streaming ``epoch`` that is committed already is skipped.
 
-        They compete only with the stored winners of their ids. Finding those reads a few narrow columns
-        of the store; its payloads are read only from the files that hold a displaced winner.
+        They compete only with the stored winners of their ids, and only the buckets of those ids are read.
         """
-        log = self._log
-        if epoch is not None and epoch <= log.epoch:
-            return
-        with log.append(epoch) as folder, scratch(log.spark) as keep:
-            arrivals = curation.screen_keys(self._not_stored(envelopes, keep), contract)
-            contested = keep(self._contest(arrivals))
-            judged = curation.attach_winners(curation.validate(arrivals, sensors, contract), contested)
-            changed = define(curation.with_disposition(judged), displaced="false")
+        if epoch is not None and epoch <= self._log.epoch:
+            return Changes(self._nothing("retired"), self._nothing("ledger"))
+        with scratch(self._log.spark) as keep:
+            stored = beaten = self._nothing("ledger")
             if not self.is_new:
-                changed = stack([changed, self._displaced_in(contested)])
-            winners = contested.selectExpr("record_id", *(f"{name} AS winner_{name}" for name in PROVENANCE))
-            self._write(changed, winners, folder)
+                stored = self._current("ledger", in_buckets_of(envelopes))
+                repeats = sized(stored.select(*_KEY).join(envelopes, _KEY, "left_semi"), keep)
+                envelopes = _by_key(envelopes, repeats, "left_anti")
+            arrivals = curation.screen_keys(envelopes, contract)
+            contested = keep(_contest(arrivals, stored.where(_IS_WINNER)))
+            if not self.is_new:
+                overtaken = contested.where("former != struct(source_object, source_row)")
+                beaten = _fetch(stored, overtaken.select("former.*"), keep)
+            judged = curation.attach_winners(curation.validate(arrivals, sensors, contract), contested)
+            demoted = define(curation.with_reasons(beaten, "string(NULL)"), disposition="'duplicates'")
+            return self._commit(beaten, stack([curation.with_disposition(judged), demoted]), contested, epoch=epoch)
+
+    def requalify(self, registrations: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Changes:
+        """Validate anew the quarantined winners whose sensor was unknown and is among ``registrations``."""
+        waiting = self._current("ledger").where("disposition = 'quarantine' AND endswith(all_reasons, 'REFERENCE')")
+        registered = curation.normalize_registry(registrations).select("sensor_id")
+        with scratch(self._log.spark) as keep:
+            affected = keep(lookup(waiting, registered, ["sensor_id"], "left_semi", spread_by=_KEY, salts=32))
+            return self._commit(affected, _as_winners(affected, registrations, contract))
+
+    def withdraw(self, objects: DataFrame, sensors: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Changes:
+        """Take all envelopes of ``objects`` (source_object, status) out; the versions they had beaten compete again."""
+        with scratch(self._log.spark) as keep:
+            objects = keep(objects.groupBy("source_object").agg(*named(status="min(status)")))
+            of_objects = partial(lookup, table=objects, on=["source_object"], spread_by=["source_row"], salts=32)
+            gone = of_objects(self._current("ledger"), how="inner")
+            gone = keep(gone.select(*_TABLES["retired"], "eligible", "status"))
+            vacated = gone.where(_IS_WINNER).select("record_id")
+            losers = self._current("ledger", in_buckets_of(vacated)).where("disposition = 'duplicates'")
+            rivals = lookup(of_objects(losers, how="left_anti"), vacated, ["record_id"], "left_semi", spread_by=_KEY)
+            heirs = _fetch(losers, curation.select_winners(rivals, carry=()), keep)
+            withdrawals = gone.groupBy("source_object", "status").agg(*named(records="count(*)"))
+            return self._commit(stack([gone, heirs]), _as_winners(heirs, sensors, contract), heirs, withdrawals)
 
     def compact(self) -> None:
-        """Rewrite the current state as a single commit. Earlier folders stay for those who still read them."""
-        ledger = self._log.read("ledger", _LEDGER)
-        standing = self._not_displaced(ledger.where("disposition != 'duplicates'"))
-        current = define(stack([standing, ledger.where("disposition = 'duplicates'")]), displaced="false")
+        """Rewrite the current state as a single commit, without retired rows. Earlier folders stay readable."""
         with self._log.replace() as folder:
-            self._write(current, self._winners(), folder)
+            self._write(folder, self._current("ledger"), winners=self._winners(), withdrawals=self.withdrawals())
+
+    def _read(self, table: str) -> DataFrame:
+        return self._log.read(table, _TABLES[table])
+
+    def _nothing(self, table: str) -> DataFrame:
+        return small_table(self._log.spark, [], _TABLES[table])
 
     def _winners(self) -> DataFrame:
-        return self._log.read_latest("winners", _WINNERS, ["record_id"])
-
-    def _not_displaced(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._log.read("displaced", PHYSICAL_KEY), _KEY, "left_anti")
-
-    def _ever_winners(self) -> DataFrame:
-        """At most one row per id and merge, each with the ledger ``file`` that holds it."""
-        ledger = define(self._log.read("ledger", _LEDGER), file="''" if self.is_new else "_metadata.file_name")
-        return ledger.where("eligible AND disposition != 'duplicates'")
-
-    def _not_stored(self, envelopes: DataFrame, keep: Keep) -> DataFrame:
-        """The repeats are found by key first: there are usually none, and then no payload is shuffled."""
-        if self.is_new:
-            return envelopes
-        keys, objects = self._log.read("ledger", PHYSICAL_KEY), envelopes.select("source_object").distinct()
-        of_same_objects = lookup(keys, objects, ["source_object"], "left_semi", spread_by=["source_row"])
-        repeats = of_same_objects.join(envelopes, _KEY, "left_semi")
-        return envelopes.join(sized(repeats, keep), _KEY, "left_anti")
-
-    def _contest(self, arrivals: DataFrame) -> DataFrame:
-        """The arriving ids that have several versions, with their winner and the stored ``former`` one, if any."""
-        ranking = ("record_id", "eligible", "ingest_ts", *PROVENANCE)
-        rivals = self._ever_winners().join(arrivals.select("record_id").distinct(), "record_id", "left_semi")
-        contenders = stack([arrivals.selectExpr(*ranking), rivals.selectExpr(*ranking, "file")])
-        former = f"min(IF(file IS NULL, NULL, struct({curation.VERSION_ORDER}, file)))"
-        return curation.group_versions(contenders, ["source_sha256"], former=former).where("versions > 1")
-
-    def _displaced_in(self, contested: DataFrame) -> DataFrame:
-        """The former winners that lost, as duplicates. The file names come to no more than Spark lists anyway."""
-        lost = "former.source_row != source_row OR former.source_object != source_object"
-        beaten = contested.where(lost).select("former.*")
-        files = [row.file for row in beaten.select("file").distinct().collect()]
-        rows = self._ever_winners().where(F.col("file").isin(files)).join(beaten, _KEY, "left_semi")
-        return define(curation.with_reasons(rows, "string(NULL)"), disposition="'duplicates'", displaced="true")
-
-    def _write(self, rows: DataFrame, winners: DataFrame, folder: str) -> None:
-        ledger = write_table(rows.selectExpr(*_LEDGER), f"{folder}/ledger")
-        tables = {
-            "curated": curation.as_curated(ledger.where("disposition = 'curated'")),
-            "displaced": ledger.where("displaced").select(*_KEY).hint("rebalance"),
-            "winners": self._log.as_revision(winners),
-        }
-        concurrently(
-            self._log.spark, *(partial(write_table, table, f"{folder}/{name}") for name, table in tables.items())
-        )
+        return self._log.read_latest("winners", _TABLES["winners"], ["record_id"])
+
+    def _current(self, table: str, within: Column | str = "true") -> DataFrame:
+        version = [*_KEY, "revision"]
+        rows, retired = self._read(table).where(within), self._read("retired").where(within).select(*version)
+        return sparse_lookup(rows, retired, version, "left_anti", spread_by=_KEY, salts=1)
+
+    def _commit(
+        self,
+        retired: DataFrame,
+        added: DataFrame,
+        winners: DataFrame | None = None,
+        withdrawals: DataFrame | None = None,
+        epoch: int | None = None,
+    ) -> Changes:
+        log, references = self._log, {f"winner_{name}": name for name in PROVENANCE}
+        winners = None if winners is None else log.as_revision(define(winners, **references))
+        with log.append(epoch) as folder:
+            ledger = with_bucket(log.as_revision(added))
+            changes = self._write(folder, ledger, retired=retired, winners=winners, withdrawals=withdrawals)
+        log.fold(_TABLES)
+        return changes
+
+    def _write(self, folder: str, ledger: DataFrame, **given: DataFrame | None) -> Changes:
+        def write(table: str, rows: DataFrame | None) -> DataFrame:
+            rows = self._nothing(table) if rows is None else rows
+            return write_folder(rows.select(*_TABLES[table]), f"{folder}/{table}")
+
+        ledger = write("ledger", ledger)
+        given["curated"] = curation.as_curated(ledger.where("disposition = 'curated'"), ["revision"])
+        others = [table for table in _TABLES if table != "ledger"]
+        written = concurrently(self._log.spark, *(partial(write, table, given.get(table)) for table in others))
+        return Changes(written[others.index("retired")], ledger)
+
+
+def _by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return sparse_lookup(rows, keys, _KEY, how, spread_by=_KEY, salts=1)
+
+
+def _fetch(stored: DataFrame, keys: DataFrame, keep: Keep) -> DataFrame:
+    """The few stored rows with these physical keys, payloads included."""
+    return keep(_by_key(stored, sized(keys.select(*_KEY), keep), "left_semi"))
+
+
+def _contest(arrivals: DataFrame, stored_winners: DataFrame) -> DataFrame:
+    """The arriving ids that have several versions, with their winner and the stored ``former`` one, if any."""
+    ranking = ("record_id", "eligible", "ingest_ts", *PROVENANCE)
+    rivals = stored_winners.join(arrivals.select("record_id").distinct(), "record_id", "left_semi")
+    rivals = rivals.selectExpr(*ranking, "struct(source_object, source_row) AS held")
+    contenders = stack([arrivals.select(*ranking), rivals])
+    return curation.group_versions(contenders, ["source_sha256"], former="min(held)").where("versions > 1")
+
+
+def _as_winners(stored: DataFrame, sensors: DataFrame, contract: Contract) -> DataFrame:
+    """Eligible rows of the ledger, validated anew as the winners of their ids."""
+    envelopes = stored.selectExpr(*PROVENANCE, *SOURCE_FIELDS, "raw_payload", "'true' parse_ok", "false superseded")
+    return curation.with_disposition(curation.validate(curation.screen_keys(envelopes, contract), sensors, contract))
 
 
 def curated_changes(old: DataFrame, new: DataFrame) -> DataFrame:

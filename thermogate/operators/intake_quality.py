@@ -30,6 +30,7 @@ def tally_ids(screened: DataFrame, carry: Sequence[str], scope: Sequence[str] =
         scope,
         envelopes="count(*)",
         parsed_envelopes="count_if(parsed)",
+        misnamed_envelopes="count_if(parsed AND NOT well_formed_id)",
         incomplete_envelopes="count_if(parsed AND NOT required_complete)",
     )
 
@@ -76,9 +77,12 @@ def count_intake(judged_ids: DataFrame, contract: Contract = DEFAULT_CONTRACT, b
     )
 
 
-def summarize_dispositions(counts: DataFrame) -> DataFrame:
-    """The shares of the intake that are retained, quarantined and superseded, from ``count_intake``."""
-    return counts.select(
+def summarize_dispositions(counts: DataFrame, raw_records: int) -> DataFrame:
+    """The shares of the intake that are retained, quarantined and superseded, from ``count_intake``.
+
+    ``raw_records`` is counted apart from curation, so that rows lost or doubled on the way show.
+    """
+    return define(counts, raw_records=f"{raw_records}L").select(
         "raw_records",
         *named(
             curated_records="valid_winners",

@@ -1,6 +1,5 @@
 """The lineage log: writing events, checking them, and following datasets through any number of runs."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,7 @@ from thermogate import __version__
 from thermogate.execution import lookup
 from thermogate.functions.columns import all_codes, define, named, record, stack, text, texts
 from thermogate.functions.times import seconds_between, timestamp
-from thermogate.operators.export import ARTIFACTS, CURATED_FILE
+from thermogate.operators.export import ARTIFACTS, CURATED_FILE, subfolder
 from thermogate.operators.graph import shortest_paths
 from thermogate.operators.verification import check_archived_sources
 from thermogate.schemas import LINEAGE_EVENTS, ddl
@@ -19,9 +18,9 @@ from thermogate.sources.formats import read_json
 CURATION_JOB = "curate"
 PRODUCER = f"thermogate/{__version__}"
 REQUIRED_OUTPUTS = sorted(artifact.name for artifact in ARTIFACTS)
+# A run may read millions of objects, which no line of a log can hold. Its events name this table of them instead.
+INPUT_LIST = "inputs.parquet"
 
-# One line of the log names about this many inputs at most; a larger event continues on further lines.
-_INPUTS_PER_LINE = 10_000
 # An event with more inputs and more outputs than this is not expanded into direct edges.
 _DIRECT_FAN = 4
 # A dataset's URI always holds a slash, a junction's name never.
@@ -39,13 +38,12 @@ def uris(datasets: str) -> str:
 
 
 def as_events(datasets: DataFrame, event_type: str, run_id: Column, at: datetime) -> DataFrame:
-    """Curation events for rows that hold ``inputs``, ``outputs`` and the ``page`` of the event they make up."""
+    """Curation events for rows that hold ``inputs`` and ``outputs``."""
     return datasets.select(
         *named(run_id=run_id, event_type=text(event_type), event_time=timestamp(at), job_name=text(CURATION_JOB)),
         "inputs",
         "outputs",
         *named(producer=text(PRODUCER)),
-        "page",
     )
 
 
@@ -64,36 +62,34 @@ def candidate_outputs(folder: str, manifest: dict | None = None) -> Column:
     return F.array(*map(F.struct, outputs))
 
 
-def paginate_inputs(inputs: DataFrame, per_page: int = _INPUTS_PER_LINE) -> DataFrame:
-    """Gather ``(namespace, name)`` rows into lists of bounded size, numbered by ``page`` from 0."""
-    pages = max(1, math.ceil(inputs.count() / per_page))
-    return inputs.groupBy(*named(page=f"int(pmod(xxhash64(namespace, name), {pages}))")).agg(
-        *named(inputs="sort_array(collect_list(struct(namespace, name)))")
-    )
+def input_list(folder: str) -> Column:
+    """The ``inputs`` of a run whose ``INPUT_LIST`` lies in the folder."""
+    return F.array(F.struct(*named(namespace=F.lit(folder), name=text(INPUT_LIST))))
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """A log that was written as JSON Lines, in the form of the table ``lineage_events`` plus ``page``."""
-    return read_json(spark, path, ddl({**LINEAGE_EVENTS, "page": "int"}))
+    """A log that was written as JSON Lines, in the form of the table ``lineage_events``."""
+    return read_json(spark, path, ddl(LINEAGE_EVENTS))
+
+
+def with_listed_inputs(events: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each event once for every row of its run's ``INPUT_LIST``, as the searches through the graph need it."""
+    listed = lists.selectExpr("run_id", "array(struct(namespace, name)) AS inputs")
+    return lookup(listed, events.drop("inputs"), ["run_id"], "inner", spread_by=["inputs"], salts=64)
 
 
-def named_datasets(log: DataFrame) -> DataFrame:
-    """One row per event of ``read_log`` and dataset that it names. Outputs, which every page repeats, count once."""
+def named_datasets(events: DataFrame, lists: DataFrame) -> DataFrame:
+    """One row per event and dataset that it names, be it directly or through its run's ``INPUT_LIST``."""
     event = ("event_type", "job_name", "run_id")
-    inputs = log.selectExpr(*event, "'input' AS role", "inline(inputs)")
-    outputs = log.where("page = 0").selectExpr(*event, "'output' AS role", "inline(outputs)")
+    inputs = with_listed_inputs(events, lists).selectExpr(*event, "'input' AS role", "inline(inputs)")
+    outputs = events.selectExpr(*event, "'output' AS role", "inline(outputs)")
     return stack([inputs, outputs]).selectExpr(
         "event_type", "role", "name AS dataset_name", "job_name", "row_count", "version", "run_id"
     )
 
 
 def pair_events(events: DataFrame) -> DataFrame:
-    """Per run, its START and COMPLETE events, whether there is exactly one of each, and the time between them.
-
-    Further pages of one event, as written by ``paginate_inputs``, do not count as further events.
-    """
-    if "page" in events.columns:
-        events = events.where("coalesce(page, 0) = 0")
+    """Per run, its START and COMPLETE events, whether there is exactly one of each, and the time between them."""
     runs = (
         events.where("run_id IS NOT NULL")
         .groupBy("run_id")
@@ -121,15 +117,20 @@ def pair_events(events: DataFrame) -> DataFrame:
 
 def check_required_outputs(candidates: DataFrame, events: DataFrame) -> DataFrame:
     """Per candidate, the artifacts that no completed run records in its folder."""
+    outputs = define(
+        completed(events).selectExpr("inline(outputs)"),
+        artifact="substring_index(name, '/', 1)",
+        subfolder="substr(name, length(artifact) + 1)",
+    )
+    present = {f"has_{index}": f"bool_or(artifact = {text(name)})" for index, name in enumerate(REQUIRED_OUTPUTS)}
     recorded = (
-        completed(events)
-        .selectExpr("inline(outputs)")
-        .where(f"name IN ({texts(REQUIRED_OUTPUTS)})")
-        .groupBy(*named(folder_uri="namespace"))
-        .agg(*named(**{f"has_{index}": f"bool_or(name = {text(name)})" for index, name in enumerate(REQUIRED_OUTPUTS)}))
+        outputs.where(f"artifact IN ({texts(REQUIRED_OUTPUTS)})")
+        .groupBy(*named(folder_uri="namespace"), "subfolder")
+        .agg(*named(**present))
     )
     missing = all_codes({name: f"has_{index} IS NOT TRUE" for index, name in enumerate(REQUIRED_OUTPUTS)})
-    return lookup(candidates, recorded, ["folder_uri"], "left", spread_by=["candidate_id"]).selectExpr(
+    located = define(candidates, subfolder=subfolder(candidates))
+    return lookup(located, recorded, ["folder_uri", "subfolder"], "left", spread_by=["candidate_id"]).selectExpr(
         "candidate_id", f"{missing} AS missing_outputs", "missing_outputs = '' AS ok"
     )
 

@@ -106,12 +106,11 @@ def _faulty_inventory(inventory: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def _measure_copies(originals: Submissions, targets: DataFrame, contract: Contract) -> DataFrame:
+def _measure_copies(originals: Submissions, targets: DataFrame, contract: Contract, keep: Keep) -> DataFrame:
     """The gate's measurement of every copy's rows. Probes that leave the rows alone share the control's."""
     candidates = _copies(targets, _ROW_PROBES).selectExpr("copy_id AS candidate_id", "batch_id")
-    measured = gate.measure(
-        candidates, _faulty_rows(originals.candidate_rows, targets), originals.qa_reference, contract
-    )
+    rows = keep(_faulty_rows(originals.candidate_rows, targets))
+    measured = gate.measure(candidates, rows, originals.qa_reference, contract, keep)
     unchanged = texts([CONTROL, NO_STEWARD, CHANGED_SOURCE, UNRECORDED_OUTPUT])
     shared = _copies(
         define(measured, candidate_id=_ORIGINAL_ID, measured_as=_PROBE_ID),
@@ -139,8 +138,8 @@ def _faulty_evidence(originals: Evidence, targets: DataFrame, measured: DataFram
 
 def run_probes(originals: Submissions, keep: Keep, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """The gate's result for every probe of every candidate that passes it."""
-    targets = keep(_choose_targets(originals, gate.judge(originals, contract).where("decision = 'PASS'")))
-    measured = keep(_measure_copies(originals, targets, contract))
+    targets = keep(_choose_targets(originals, gate.judge(originals, contract, keep).where("decision = 'PASS'")))
+    measured = keep(_measure_copies(originals, targets, contract, keep))
     faults = ", ".join(f"{text(probe)}, {text(fault)}" for probe, fault in PROBES.items())
     return gate.weigh(measured, _faulty_evidence(originals, targets, measured), contract).selectExpr(
         f"bigint({_ORIGINAL_ID}) AS candidate_id",

@@ -20,6 +20,7 @@ from thermogate.functions.times import timestamp, utc_now
 from thermogate.operators import gate
 from thermogate.operators.consumer import RELEASE_MANIFEST
 from thermogate.operators.digests import content_digests, part_files
+from thermogate.operators.export import CURATED_FILE
 from thermogate.schemas import CURATED, PHYSICAL_KEY, ddl
 from thermogate.sources.formats import append_json, in_order, read_files, read_json, write_table
 from thermogate.sources.storage import exists, scratch
@@ -28,11 +29,12 @@ from thermogate.sources.tables import small_table
 MANIFEST = {
     "release_id": "string",
     "candidate_id": "bigint",
+    "batch_id": "bigint",
     "attempt": "string",
     "published_at": "timestamp_ntz",
     "content_sha256": "string",
     "row_count": "bigint",
-    "artifacts": "array<struct<key:string,bytes:bigint,sha256:string,rows:bigint>>",
+    "artifacts": "array<struct<key:string,name:string,bytes:bigint,sha256:string,rows:bigint>>",
 }
 _DOCUMENTS = ("candidate_manifest", "review")
 _FILE_KEY = "substring_index(path, '/', -5)"
@@ -48,6 +50,7 @@ def clear_for_release(submissions: gate.Submissions, reviews: DataFrame, results
     outcome = first_code({"GATE_REJECTED": "decision != 'PASS'", "NOT_APPROVED": "status != 'APPROVED'"}, "PUBLISHED")
     return gate.match_approvals(judged, reviews).selectExpr(
         "candidate_id",
+        "batch_id",
         f"{outcome} AS outcome",
         "IF(outcome = 'PUBLISHED', concat('r', candidate_id, '-', left(digest, 12)), NULL) AS release_id",
         "content_sha256",
@@ -69,9 +72,8 @@ class ReleaseStore:
         if not exists(self._spark, path):
             return small_table(self._spark, [], MANIFEST)
         first = f"min_by(struct({', '.join(MANIFEST)}), struct(published_at, attempt))"
-        return read_json(
-            self._spark, path, ddl(MANIFEST)
-        ).groupBy("release_id").agg(*named(first=first)).select("first.*")
+        attempts = read_json(self._spark, path, ddl(MANIFEST))
+        return attempts.groupBy("release_id").agg(*named(first=first)).select("first.*")
 
     def rows(self, release_id: str) -> DataFrame:
         """The observations of one release, found through its manifest."""
@@ -129,7 +131,7 @@ class ReleaseStore:
         ordered = in_order(released.selectExpr(*CURATED, "release_id"), ["record_id"], ["release_id"])
         written, *_ = concurrently(
             self._spark,
-            partial(write_table, ordered, f"{folder}/curated", ["release_id"]),
+            partial(write_table, ordered, f"{folder}/{CURATED_FILE.name}", ["release_id"]),
             *(partial(write_documents, name) for name in _DOCUMENTS),
         )
         return written
@@ -153,7 +155,7 @@ class ReleaseStore:
             .groupBy("release_id")
             .agg(
                 *named(
-                    artifacts="sort_array(collect_list(struct(key, bytes, sha256, rows)))",
+                    artifacts="sort_array(collect_list(struct(key, artifact AS name, bytes, sha256, rows)))",
                     sound_documents="count_if(sha256 = meant)",
                 )
             )
@@ -163,6 +165,7 @@ class ReleaseStore:
         return compared.selectExpr(
             "release_id",
             "candidate_id",
+            "batch_id",
             "content_sha256",
             "row_count",
             "artifacts",

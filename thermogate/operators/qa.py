@@ -1,21 +1,31 @@
 """Comparison of candidates with reference measurements. These only evaluate; they never repair a value.
 
 The results are defined over all pairs of a candidate row and a measurement with the same batch and
-id, but no pair is ever formed: a row meets one summary of its id's measurements. An id repeated on
+id, but counting forms no pair: a row meets one summary of its id's measurements. An id repeated on
 both sides, or a batch with many candidates, therefore costs m + n and not m * n.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from thermogate.contract import QA_TOLERANCE, QA_TOLERANCE_HUNDREDTHS
 from thermogate.execution import lookup
-from thermogate.functions.columns import define, named
+from thermogate.functions.columns import define, named, stack
 from thermogate.functions.values import normalized
 from thermogate.operators.metrics import gather_counts
+from thermogate.sources.storage import Keep, retain
 
 MATCH_KEY = {"batch_id": "bigint", "record_id": "string"}
 OBSERVED = {**MATCH_KEY, "candidate_id": "bigint", "source_row": "bigint", "temperature_c": "decimal(8,2)"}
 MEASURED = {**MATCH_KEY, "reference_c": "decimal(8,2)"}
+VALUE_PAIRS = {
+    **MEASURED,
+    "candidate_id": "bigint",
+    "temperature_c": "decimal(8,2)",
+    "agrees": "boolean",
+    "pairs": "bigint",
+}
 
 _ID = ("candidate_id", "record_id")
 
@@ -39,54 +49,70 @@ def measured_values(qa_reference: DataFrame) -> DataFrame:
     return define(qa_reference, record_id=normalized("record_id")).selectExpr(*MEASURED)
 
 
-def compare(observed: DataFrame, measured: DataFrame) -> DataFrame:
-    """Per candidate and id that has pairs: how many, how many agree, their widest gap and their ranges of values.
-
-    The lowest and highest measurement nearly always show that all agree with a row, or none. Only
-    where they do not are the few values within tolerance of the row, all whole hundredths, looked up.
-    """
-    per_id = measured.groupBy(*MATCH_KEY).agg(
+def summarize_ids(measured: DataFrame) -> DataFrame:
+    """One row per batch and id: how many measurements it has, how many with a value, and the range of those."""
+    return measured.groupBy(*MATCH_KEY).agg(
         *named(
             measurements="count(*)", usable="count(reference_c)", lowest="min(reference_c)", highest="max(reference_c)"
         )
     )
-    per_value = measured.groupBy(*MEASURED).agg(*named(copies="count(*)"))
-    matched = define(
-        lookup(observed, per_id, MATCH_KEY, "inner", spread_by=OBSERVED, salts=4),
-        widest="greatest(temperature_c - lowest, highest - temperature_c)",
-        close=f"(widest <= {QA_TOLERANCE}) IS TRUE",
-        unsure=f"NOT close AND greatest(lowest - temperature_c, temperature_c - highest) <= {QA_TOLERANCE}",
+
+
+def compare(observed: DataFrame, measured: DataFrame, per_id: DataFrame, keep: Keep = retain) -> DataFrame:
+    """Per candidate and id that has pairs: how many, how many agree, and their widest gap.
+
+    The range in ``summarize_ids`` nearly always shows that all measurements agree with a row, or none.
+    Only the other rows go on, to look up the few values within their tolerance, all whole hundredths.
+    """
+    matched = keep(
+        define(
+            lookup(observed, per_id, MATCH_KEY, "inner", spread_by=OBSERVED),
+            widest="greatest(temperature_c - lowest, highest - temperature_c)",
+            close=f"(widest <= {QA_TOLERANCE}) IS TRUE",
+            unsure=f"NOT close AND greatest(lowest - temperature_c, temperature_c - highest) <= {QA_TOLERANCE}",
+        )
     )
     reach = f"sequence(-{QA_TOLERANCE_HUNDREDTHS}, {QA_TOLERANCE_HUNDREDTHS})"
-    tried = define(
-        matched.selectExpr("*", f"explode(IF(unsure, {reach}, array(0))) AS step"),
-        reference_c="IF(unsure, try_cast(temperature_c + step * 0.01BD AS DECIMAL(8,2)), NULL)",
-    )
+    nearby = f"explode(transform({reach}, step -> try_cast(temperature_c + step * 0.01BD AS DECIMAL(8,2))))"
+    tried = matched.where("unsure").selectExpr(*OBSERVED, f"{nearby} AS reference_c")
+    per_value = measured.groupBy(*MEASURED).agg(*named(agreeing="count(*)"))
+    found = lookup(tried, per_value, MEASURED, "inner", spread_by=OBSERVED).select(*_ID, "agreeing")
     return (
-        lookup(tried, per_value, MEASURED, "left", spread_by=OBSERVED, salts=4)
+        stack([matched.selectExpr(*_ID, "measurements", "widest", "IF(close, usable, 0) AS agreeing"), found])
         .groupBy(*_ID)
         .agg(
             *named(
-                pairs="sum(IF(step = 0, measurements, 0))",
-                agreeing_pairs="sum(IF(close, usable, coalesce(copies, 0)))",
-                all_agree="bool_and(close AND usable = measurements)",
-                any_agree="bool_or(close OR copies IS NOT NULL)",
+                pairs="sum(measurements)",
+                agreeing_pairs="sum(agreeing)",
+                all_agree="sum(agreeing) = sum(measurements)",
+                any_agree="sum(agreeing) > 0",
                 max_difference="double(max(widest))",
-                min_temperature_c="min(temperature_c)",
-                max_temperature_c="max(temperature_c)",
-                min_reference_c="min(lowest)",
-                max_reference_c="max(highest)",
             )
         )
     )
 
 
-def match_references(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame) -> DataFrame:
+def value_pairs(observed: DataFrame, measured: DataFrame) -> DataFrame:
+    """Every pair by its two values and whether it ``agrees``. Identical ones share a row, and ``pairs`` counts them."""
+    values = [*MATCH_KEY, "candidate_id", "temperature_c"]
+    readings = observed.groupBy(*values).agg(*named(readings="count(*)"))
+    references = measured.groupBy(*MEASURED).agg(*named(measurements="count(*)"))
+    paired = define(
+        lookup(readings, references, MATCH_KEY, "inner", spread_by=values),
+        agrees=f"(abs(temperature_c - reference_c) <= {QA_TOLERANCE}) IS TRUE",
+        pairs="readings * measurements",
+    )
+    return paired.select(*VALUE_PAIRS)
+
+
+def match_references(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame, keep: Keep = retain) -> DataFrame:
     """Per candidate and measured id: whether it is matched, whether all or any pairs agree, and the widest gap."""
     measured = measured_values(qa_reference)
-    ids = measured.select(*MATCH_KEY).where("record_id IS NOT NULL").distinct()
+    per_id = keep(summarize_ids(measured))
+    ids = per_id.select(*MATCH_KEY).where("record_id IS NOT NULL")
     wanted = lookup(ids, candidates.select("batch_id", "candidate_id"), ["batch_id"], "inner", spread_by=["record_id"])
-    return wanted.join(compare(observed_values(candidates, rows), measured), list(_ID), "left").selectExpr(
+    compared = compare(observed_values(candidates, rows), measured, per_id, keep)
+    return wanted.join(compared, list(_ID), "left").selectExpr(
         *_ID,
         "all_agree IS NOT NULL AS matched",
         "all_agree IS TRUE AS all_agree",
@@ -95,15 +121,16 @@ def match_references(candidates: DataFrame, rows: DataFrame, qa_reference: DataF
     )
 
 
-def count_matches(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame) -> DataFrame:
+def count_matches(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame, keep: Keep = retain) -> DataFrame:
     """Per candidate, its batch's measurements and their ids, and the ids with a pair, an agreeing one, or only such."""
     measured = measured_values(qa_reference)
-    batches = measured.groupBy("batch_id").agg(*named(qa_rows="count(*)", qa_ids="count(DISTINCT record_id)"))
+    per_id = keep(summarize_ids(measured))
+    batches = per_id.groupBy("batch_id").agg(*named(qa_rows="sum(measurements)", qa_ids="count(record_id)"))
     offered = lookup(
         candidates.select("candidate_id", "batch_id"), batches, ["batch_id"], "inner", spread_by=["candidate_id"]
     )
     found = (
-        compare(observed_values(candidates, rows), measured)
+        compare(observed_values(candidates, rows), measured, per_id, keep)
         .groupBy("candidate_id")
         .agg(
             *named(
@@ -114,16 +141,16 @@ def count_matches(candidates: DataFrame, rows: DataFrame, qa_reference: DataFram
     return gather_counts(offered.drop("batch_id"), ["candidate_id"], found)
 
 
-def count_as_written(curated: DataFrame, qa_reference: DataFrame) -> DataFrame:
-    """One row: the measurements with an id, those whose id exactly as written is curated, and those that agree."""
-    distinct = qa_reference.where("record_id != ''").groupBy("record_id", "reference_c").count()
+def count_as_written(curated: DataFrame, qa_reference: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The measurements with an id, those whose id exactly as written is curated, and those that agree."""
+    distinct = qa_reference.where("record_id != ''").groupBy(*by, "record_id", "reference_c").count()
     conditions = {
         "measured": "true",
         "matched": "source_row IS NOT NULL",
         "agreeing": f"abs(reference_c - temperature_c) <= {QA_TOLERANCE}",
     }
     totals = {name: f"coalesce(sum(IF({condition}, count, 0)), 0L)" for name, condition in conditions.items()}
-    return distinct.join(curated, "record_id", "left").agg(*named(**totals))
+    return distinct.join(curated, [*by, "record_id"], "left").groupBy(*by).agg(*named(**totals))
 
 
 def explain_failures(judged_ids: DataFrame, qa_reference: DataFrame) -> DataFrame:

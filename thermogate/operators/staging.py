@@ -1,6 +1,7 @@
 """Staging: the records of both sources become envelopes of plain text that know where they came from."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,13 @@ from thermogate.operators.verification import (
     JSON_SOURCE,
     QA_FILE,
     REGISTRY_FILE,
-    measure_objects,
+    judge_batches,
     raw_objects,
 )
 from thermogate.schemas import ENVELOPES, SOURCE_FIELDS, TABLES
+from thermogate.sources.deliveries import Delivery
 from thermogate.sources.records import IS_JSON_LINES, csv_files, csv_records, json_records
+from thermogate.sources.storage import Keep
 
 # What the JSON Lines source calls each field. The CSV source uses the fields' own names.
 JSON_KEYS = {
@@ -56,18 +59,22 @@ def as_envelopes(from_csv: DataFrame, from_json: DataFrame, staged_at: datetime)
     return define(records, parse_ok="string(parse_ok)", staged_at=timestamp(staged_at)).selectExpr(*ENVELOPES)
 
 
-def build_envelopes(objects: DataFrame, staged_at: datetime) -> DataFrame:
-    """One envelope per physical record of the observation files among ``objects``."""
-    hashed = define(objects, source_sha256="sha2(content_bytes, 256)")
-    origin = ("batch_id", "source_sha256")
-    return as_envelopes(csv_observations(hashed, *origin), json_observations(hashed, *origin), staged_at)
+def build_envelopes(delivery: Delivery, staged_at: datetime) -> DataFrame:
+    """One envelope per physical record of the delivered observation files."""
+    from_csv = delivery.csv_records(CSV_SOURCE, list(SOURCE_FIELDS))
+    return as_envelopes(from_csv, delivery.json_records(JSON_SOURCE, JSON_KEYS), staged_at)
 
 
-def input_inventory(objects: DataFrame, verdicts: DataFrame, store_id: str, retrieved_at: datetime) -> DataFrame:
-    """Where each verified object came from, and its format, record count, size and digest."""
+def require_store(store_id: str | None) -> None:
+    """An inventory that does not say which store it describes is worthless."""
     if not (store_id and store_id.strip()):
         raise ValueError("an inventory must name its store: store_id is empty")
-    return accepted_objects(measure_objects(objects), verdicts).select(
+
+
+def input_inventory(accepted: DataFrame, store_id: str, retrieved_at: datetime) -> DataFrame:
+    """Where each measured and accepted object came from, and its format, record count, size and digest."""
+    require_store(store_id)
+    return accepted.select(
         "object_uri",
         "batch_id",
         "object_key",
@@ -83,9 +90,9 @@ def input_inventory(objects: DataFrame, verdicts: DataFrame, store_id: str, retr
     )
 
 
-def qa_records(objects: DataFrame) -> DataFrame:
+def qa_records(delivery: Delivery) -> DataFrame:
     """The records of all reference files. An empty cell is null; other unusable text is not ``value_ok``."""
-    records = csv_records(raw_objects(objects, QA_FILE), ["record_id", "reference_c"], ["batch_id"])
+    records = delivery.csv_records(QA_FILE, ["record_id", "reference_c"])
     typed = define(
         records.withColumnRenamed("reference_c", "cell"),
         record_id=normalized("record_id"),
@@ -103,23 +110,44 @@ def with_file_verdict(records: DataFrame, bad_values: DataFrame) -> DataFrame:
     return define(judged, file_ok="refused IS NULL").drop("refused")
 
 
-def batch_registries(objects: DataFrame) -> DataFrame:
+def batch_registries(delivery: Delivery) -> DataFrame:
     """The sensors that each batch delivers with itself. An empty cell is null."""
-    records = csv_records(raw_objects(objects, REGISTRY_FILE), ["sensor_id", "site"], ["batch_id"])
+    records = delivery.csv_records(REGISTRY_FILE, ["sensor_id", "site"])
     return records.selectExpr("batch_id", "nullif(sensor_id, '') AS sensor_id", "nullif(site, '') AS site")
 
 
-def staged_tables(objects: DataFrame, staged_at: datetime) -> dict[str, DataFrame]:
+def staged_tables(delivery: Delivery, staged_at: datetime) -> dict[str, DataFrame]:
     """The tables ``envelopes``, ``sensors`` and ``qa_reference`` of verified objects, less refused reference files."""
-    measurements = qa_records(objects)
+    measurements = qa_records(delivery)
     usable = with_file_verdict(measurements, measurements.where("NOT value_ok")).where("file_ok")
     return {
-        "envelopes": build_envelopes(objects, staged_at),
-        "sensors": batch_registries(objects),
+        "envelopes": build_envelopes(delivery, staged_at),
+        "sensors": batch_registries(delivery),
         "qa_reference": usable.select(*TABLES["qa_reference"]),
     }
 
 
+class Admission(NamedTuple):
+    """Every batch's ``status``, and the objects and reference measurements of those that are VERIFIED."""
+
+    statuses: DataFrame
+    measured: DataFrame
+    delivery: Delivery
+    qa_reference: DataFrame
+
+
+def admit(delivery: Delivery, measured: DataFrame, manifests: DataFrame, keep: Keep) -> Admission:
+    """Verify measured batches that are to be judged on their own. That also takes a sound reference file."""
+    verdicts = judge_batches(measured, manifests)
+    references = keep(qa_records(delivery))
+    readable = references.groupBy("batch_id").agg(*named(file_ok="bool_and(value_ok)"))
+    status = "IF(status = 'VERIFIED' AND NOT file_ok, 'BAD_REFERENCE', status) AS status"
+    statuses = keep(verdicts.join(readable, "batch_id", "left").selectExpr("batch_id", status))
+    accepted = accepted_objects(measured, statuses)
+    usable = references.join(statuses.where("status = 'VERIFIED'"), "batch_id", "left_semi")
+    return Admission(statuses, accepted, delivery.only(accepted), usable.select(*TABLES["qa_reference"]))
+
+
 def schema_drift(objects: DataFrame) -> DataFrame:
     """Per source file, the field names that are UNEXPECTED or MISSING, and how many records each affects."""
     headers = csv_files(raw_objects(objects, CSV_SOURCE)).selectExpr(

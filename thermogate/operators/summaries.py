@@ -10,6 +10,7 @@ from thermogate.functions.values import is_blank, normalized
 from thermogate.operators.curation import type_envelopes, with_sites
 from thermogate.operators.staging import SOURCE_FORMAT
 from thermogate.schemas import SOURCE_FIELDS
+from thermogate.sources.storage import Keep, retain
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
 _HLL_BITS = 14
@@ -58,13 +59,16 @@ def lag_quantiles(observations: DataFrame) -> DataFrame:
     return sites.selectExpr("site", "observations", *percentiles, "max_lag_seconds")
 
 
-def draw_sample(observations: DataFrame, qa_reference: DataFrame, per_site: int = 100) -> DataFrame:
+def draw_sample(
+    observations: DataFrame, qa_reference: DataFrame, per_site: int = 100, keep: Keep = retain
+) -> DataFrame:
     """Per site, the not yet measured records with the smallest SHA-256 of their id: random, yet repeatable."""
     measured = qa_reference.select(*named(record_id=normalized("record_id"))).distinct()
     population = _by_site(observations).join(measured, "record_id", "left_anti")
-    tickets = population.selectExpr("record_id", "site", "sensor_id", "unhex(sha2(record_id, 256)) AS ticket")
-    return first_per_group(tickets, "site", ["ticket"], per_site).selectExpr(
-        "record_id", "site", "sensor_id", "place AS sample_number", "group_size AS site_population"
+    population = keep(population.select("record_id", "site", "sensor_id"))
+    drawn = first_per_group(define(population, ticket="unhex(sha2(record_id, 256))"), "site", ["ticket"], per_site)
+    return drawn.join(population.groupBy("site").agg(*named(site_population="count(*)")), "site").selectExpr(
+        "record_id", "site", "sensor_id", "place AS sample_number", "site_population"
     )
 
 

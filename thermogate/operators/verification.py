@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from thermogate.execution import lookup
 from thermogate.functions.columns import define, first_code, named, texts
 from thermogate.operators.curation import type_envelopes
-from thermogate.sources.records import RECORD_COUNT
+from thermogate.sources.records import measure_objects
 
 # The four objects of every delivery.
 CSV_SOURCE = "observations_a.csv"
@@ -34,13 +34,6 @@ def raw_objects(objects: DataFrame, *keys: str) -> DataFrame:
     return raw.where(f"object_key IN ({texts(keys)})") if keys else raw
 
 
-def measure_objects(objects: DataFrame) -> DataFrame:
-    """Add each object's ``size_bytes``, ``sha256`` and number of ``records``."""
-    return define(
-        objects, size_bytes="bigint(length(content_bytes))", sha256="sha2(content_bytes, 256)", records=RECORD_COUNT
-    )
-
-
 def manifest_entries(manifests: DataFrame) -> DataFrame:
     """One row per listed object, with its URI and the claims made for it."""
     return manifests.selectExpr("batch_id", "folder_uri", "inline(objects)").selectExpr(
@@ -85,19 +78,18 @@ def check_key_sets(manifests: DataFrame) -> DataFrame:
     )
 
 
-def _compare_with_manifests(objects: DataFrame, manifests: DataFrame) -> DataFrame:
+def _compare_with_manifests(measured: DataFrame, manifests: DataFrame) -> DataFrame:
     key = ["batch_id", "object_key"]
     found = {measure: _unanimous(measure) for measure in _MEASURES.values()}
-    stored = measure_objects(raw_objects(objects)).groupBy(*key).agg(*named(stored="count(*) > 0", **found))
+    stored = measured.groupBy(*key).agg(*named(stored="count(*) > 0", **found))
     return _with_verdict(stored.join(_claims(manifests, *key), key, "full"))
 
 
 def verify_objects(objects: DataFrame, manifests: DataFrame) -> DataFrame:
     """The status of every object that a delivered batch holds or should hold. Contents are not shuffled."""
     delivered = raw_objects(objects).select("batch_id").distinct()
-    verdicts = lookup(
-        _compare_with_manifests(objects, manifests), delivered, ["batch_id"], "left_semi", spread_by=["object_key"]
-    )
+    compared = _compare_with_manifests(measure_objects(raw_objects(objects)), manifests)
+    verdicts = lookup(compared, delivered, ["batch_id"], "left_semi", spread_by=["object_key"])
     return verdicts.select("batch_id", "object_key", "status", *_MEASURES)
 
 
@@ -134,8 +126,13 @@ def probe_tampering(objects: DataFrame, manifests: DataFrame) -> DataFrame:
 
 def verify_batches(objects: DataFrame, manifests: DataFrame) -> DataFrame:
     """Accept or refuse each delivered batch as a whole, with the first reason that applies."""
+    return judge_batches(measure_objects(raw_objects(objects)), manifests)
+
+
+def judge_batches(measured: DataFrame, manifests: DataFrame) -> DataFrame:
+    """``verify_batches`` for objects that are measured already."""
     findings = (
-        _compare_with_manifests(objects, manifests)
+        _compare_with_manifests(measured, manifests)
         .groupBy("batch_id")
         .agg(
             *named(

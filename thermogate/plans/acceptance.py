@@ -94,18 +94,6 @@ def replay_curation(
     return small_table(spark, outputs, _REPLAY_ROW)
 
 
-def _verdict(check_id: str, checked: int, passed: int, threshold: float = 1.0, **evidence) -> dict:
-    status = "PASS" if checked and passed / checked >= threshold else "FAIL"
-    return {
-        "check_id": check_id,
-        "checked": checked,
-        "passed": passed,
-        "threshold": threshold,
-        "status": status,
-        **evidence,
-    }
-
-
 def acceptance_checks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, contract: Contract = DEFAULT_CONTRACT
 ) -> DataFrame:
@@ -114,7 +102,6 @@ def acceptance_checks(
     Writes one evidence document per check and a summary that is ALL_PASS only if every check passes.
     """
     envelopes, qa_reference = read_tables(spark, data_dir, "envelopes", "qa_reference")
-    limits = contract.thresholds
     with job_output(spark, out_dir, "acceptance") as folder:
         (base, replay), cases = concurrently(
             spark,
@@ -128,18 +115,15 @@ def acceptance_checks(
             lambda: qa.count_as_written(base.curated, qa.of_staged_batches(qa_reference, envelopes)).first(),
             lambda: _compare_runs(spark, base, replay),
         )
-        verdicts = [
-            _verdict("CONSERVATION", keys.envelopes, keys.placed_once),
-            _verdict("UNIQUE_KEYS", rows.total, rows.ids),
-            _verdict("REPLAY", len(outputs), sum(output["digests_match"] for output in outputs), outputs=outputs),
-            _verdict("SCHEMA", *checks.count_allowed_columns(spark.read.parquet(f"{folder}/base/curated.parquet"))),
-            _verdict("COUNTEREXAMPLES", len(cases), sum(case["holds"] for case in cases), cases=cases),
-            _verdict("TIMELINESS", rows.total, rows.timely, limits.timeliness),
-            _verdict("QA_COVERAGE", matches.measured, matches.matched, limits.qa_coverage),
-            _verdict("QA_AGREEMENT", matches.matched, matches.agreeing, limits.qa_agreement),
-        ]
+        changed = {"changed_outputs": sum(not output["digests_match"] for output in outputs)}
+        columns = checks.count_allowed_columns(spark.read.parquet(f"{folder}/base/curated.parquet"))
+        counts = keys.asDict() | rows.asDict() | matches.asDict() | changed | columns | checks.count_cases(cases)
+        counted = small_table(spark, [counts], dict.fromkeys(counts, "bigint"))
+        verdicts = [row.asDict() for row in checks.acceptance_verdicts(counted, contract.thresholds).collect()]
+        details = {"REPLAY": {"outputs": outputs}, "COUNTEREXAMPLES": {"cases": cases}}
         for verdict in verdicts:
-            write_document(spark, f"{folder}/evidence/{verdict['check_id'].lower()}.json", verdict)
+            evidence = verdict | details.get(verdict["check_id"], {})
+            write_document(spark, f"{folder}/evidence/{verdict['check_id'].lower()}.json", evidence)
         statuses = {verdict["check_id"]: verdict["status"] for verdict in verdicts}
         overall = "ALL_PASS" if set(statuses.values()) == {"PASS"} else "FAIL"
         write_document(spark, f"{folder}/summary.json", {"status": overall, "checks": statuses})

@@ -5,11 +5,12 @@ batches, and no batch can affect another. A run commits one folder::
 
     envelopes.parquet, sensors.parquet, qa_reference.parquet   the staged inputs
     curated.parquet, quarantine.csv, duplicates.csv            one subfolder per batch
-    metrics.json, candidate_manifests.json, catalog.json, lineage.jsonl
+    metrics.json, acceptance.json, parts.json, inventory.json  what was measured on those files
+    candidate_manifests.json, catalog.json, lineage.jsonl
     results                                                    the gate results, written last
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -17,27 +18,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
 from thermogate.execution import concurrently
-from thermogate.functions.columns import define, named, stack, text
+from thermogate.functions.columns import define, stack, text
+from thermogate.functions.run_ids import as_run_id
 from thermogate.functions.times import utc_now
 from thermogate.operators import (
     batch_records,
     candidate_quality,
     checks,
+    consumer,
     curation,
     export,
     gate,
     intake_quality,
     metrics,
+    qa,
     staging,
-    verification,
 )
+from thermogate.operators.counterexamples import run_counterexamples
 from thermogate.operators.curation import Outputs
 from thermogate.operators.descriptions import Ownership
-from thermogate.schemas import CURATED, SOURCE_FIELDS, TABLES, ddl
-from thermogate.sources.commits import CommitLog
-from thermogate.sources.formats import read_json, read_parquet, write_json, write_table
-from thermogate.sources.storage import Keep, scratch, work_folder
-from thermogate.sources.tables import read_table_at, table_path
+from thermogate.operators.digests import summarize_files
+from thermogate.plans.intake import open_delivery
+from thermogate.schemas import CURATED, PHYSICAL_KEY, SOURCE_FIELDS, TABLES, Schema, ddl
+from thermogate.sources.commits import CommitLog, job_output
+from thermogate.sources.deliveries import Delivery
+from thermogate.sources.formats import read_json, write_json, write_table
+from thermogate.sources.storage import Keep, scratch, scratch_folder, work_folder
+from thermogate.sources.tables import read_candidate, table_path
 
 RESULT = {
     "batch_id": "bigint",
@@ -48,157 +55,241 @@ RESULT = {
 }
 
 _BATCH = ("batch_id",)
+_ACCEPTANCE = {"batch_id": "bigint", "check_id": "string", "checked": "bigint", "passed": "bigint", "status": "string"}
 
 
 @dataclass(frozen=True)
 class _Run:
     """One run after staging: where it writes, every batch's status, and the tables of the verified batches."""
 
+    run_id: str
     folder: str
     started: datetime
     statuses: DataFrame
-    candidates: DataFrame
+    sources: DataFrame
     envelopes: DataFrame
     sensors: DataFrame
     qa_reference: DataFrame
 
+    @property
+    def candidates(self) -> DataFrame:
+        return self.statuses.where("status = 'VERIFIED'").selectExpr("batch_id AS candidate_id", "batch_id")
 
-def _stage(objects: DataFrame, manifests: DataFrame, folder: str, keep: Keep) -> _Run:
+
+def _stage(admitted: staging.Admission, run_id: str, folder: str) -> _Run:
     started = utc_now()
-    measurements = keep(staging.qa_records(objects))
-    readable = measurements.groupBy("batch_id").agg(*named(file_ok="bool_and(value_ok)"))
-    verdicts = verification.verify_batches(objects, manifests).join(readable, "batch_id", "left")
-    status = "IF(status = 'VERIFIED' AND NOT file_ok, 'BAD_REFERENCE', status) AS status"
-    statuses = keep(verdicts.selectExpr("batch_id", status))
-    candidates = statuses.where("status = 'VERIFIED'").selectExpr("batch_id AS candidate_id", "batch_id")
-
-    accepted = staging.accepted_objects(objects, statuses)
     tables = {
-        "envelopes": staging.build_envelopes(accepted, started),
-        "sensors": staging.batch_registries(accepted),
-        "qa_reference": measurements.join(candidates, "batch_id", "left_semi").select(*TABLES["qa_reference"]),
+        "envelopes": staging.build_envelopes(admitted.delivery, started),
+        "sensors": staging.batch_registries(admitted.delivery),
+        "qa_reference": admitted.qa_reference,
     }
     writes = (partial(write_table, rows, table_path(folder, name)) for name, rows in tables.items())
-    return _Run(folder, started, statuses, candidates, *concurrently(objects.sparkSession, *writes))
+    staged = concurrently(admitted.statuses.sparkSession, *writes)
+    return _Run(run_id, folder, started, admitted.statuses, admitted.measured, *staged)
 
 
 def _curate(run: _Run, contract: Contract, keep: Keep) -> tuple[DataFrame, Outputs]:
-    """The judged ids, which also serve the metrics before curation, and the three outputs."""
+    """The judged ids, which also serve the metrics before curation, and the three outputs as written."""
     screened = curation.screen_keys(run.envelopes, contract)
     tallied = intake_quality.tally_ids(screened, curation.RELEASED_VALUES, _BATCH)
     ids = keep(curation.validate(tallied, run.sensors, contract, _BATCH))
-    return ids, curation.split_envelopes(screened, ids, _BATCH, keep)
+    outputs = curation.split_envelopes(screened, ids, _BATCH, keep)
+    written = export.write_artifacts(outputs, run.folder, _BATCH)
+    export.fill_empty_artifacts(run.candidates, outputs, run.folder)
+    return ids, written
+
+
+def _replay(run: _Run, contract: Contract, folder: str, keep: Keep) -> Outputs:
+    """Curate a second time, on inputs in another order and division."""
+    inputs = checks.reordered(run.envelopes, PHYSICAL_KEY), checks.reordered(run.sensors, run.sensors.columns)
+    return export.write_artifacts(curation.curate(*inputs, contract, _BATCH, keep), folder)
 
 
 def _candidate_rows(outputs: Outputs) -> DataFrame:
     return define(outputs.curated, candidate_id="batch_id")
 
 
-def _export(run: _Run, outputs: Outputs, contract: Contract) -> DataFrame:
-    """Write the outputs, then the manifests of what was written, and return those."""
-    written = export.write_artifacts(outputs, run.folder, _BATCH)
+def _accept(run: _Run, written: Outputs, replay: Outputs, cases: list[dict], contract: Contract) -> DataFrame:
+    """Write the results of the acceptance suite for each batch."""
+    counts = metrics.gather_counts(
+        run.candidates,
+        _BATCH,
+        checks.count_placed_once(run.envelopes, written, _BATCH),
+        checks.count_curated(written.curated, _BATCH),
+        checks.count_changed_outputs(written, replay, _BATCH),
+        qa.count_as_written(written.curated, run.qa_reference, _BATCH),
+    )
+    # All files come from one write, so the schema that they declare is read once.
+    files = f"{run.folder}/{export.CURATED_FILE.name}"
+    declared = written.curated if run.candidates.isEmpty() else counts.sparkSession.read.parquet(files)
+    shared = checks.count_allowed_columns(declared.drop("batch_id")) | checks.count_cases(cases)
+    counts = define(counts, **{name: str(count) for name, count in shared.items()})
+    return write_json(checks.acceptance_verdicts(counts, contract.thresholds, _BATCH), f"{run.folder}/acceptance.json")
+
+
+def _describe(run: _Run, written: Outputs, files: DataFrame, acceptance: DataFrame, contract: Contract) -> DataFrame:
+    """Write the manifests of the written candidates, and return them."""
     manifests = batch_records.candidate_manifests(
-        gate.with_digests(run.candidates, _candidate_rows(outputs)),
+        gate.with_digests(run.candidates, _candidate_rows(written)),
         checks.check_conservation(run.envelopes, written, _BATCH),
-        export.measure_artifacts(run.envelopes.sparkSession, run.folder, per_batch=True),
+        files,
+        acceptance,
         run.folder,
         contract,
     )
-    return write_json(manifests, f"{run.folder}/candidate_manifests.json")
+    return write_json(batch_records.with_run_ids(manifests, run.run_id), f"{run.folder}/candidate_manifests.json")
 
 
-def _measure(run: _Run, ids: DataFrame, outputs: Outputs, contract: Contract) -> None:
+def _release_metrics(
+    candidates: DataFrame, rows: DataFrame, sensors: DataFrame, qa_reference: DataFrame, contract: Contract, keep: Keep
+) -> DataFrame:
+    limits = candidate_quality.limit_counts(contract)
+    counts = candidate_quality.count_candidates(candidates, rows, sensors, qa_reference, limits, _BATCH, keep)
+    return metrics.evaluate(counts, metrics.AFTER, contract.thresholds, ["candidate_id"])
+
+
+def _measure(run: _Run, ids: DataFrame, written: Outputs, contract: Contract, keep: Keep) -> None:
     """Write each batch's metrics before and after curation."""
-    before = metrics.gather_counts(run.candidates, _BATCH, intake_quality.count_intake(ids, contract, _BATCH))
-    rows, limits = _candidate_rows(outputs), candidate_quality.limit_counts(contract)
-    after = candidate_quality.count_candidates(run.candidates, rows, run.sensors, run.qa_reference, limits, _BATCH)
-    results = stack(
-        define(metrics.evaluate(counts, measured, contract.thresholds, ["candidate_id"]), phase=text(phase))
-        for phase, counts, measured in (("before", before, metrics.BEFORE), ("after", after, metrics.AFTER))
-    )
-    write_json(results, f"{run.folder}/metrics.json")
+    counts = metrics.gather_counts(run.candidates, _BATCH, intake_quality.count_intake(ids, contract, _BATCH))
+    before = metrics.evaluate(counts, metrics.BEFORE, contract.thresholds, ["candidate_id"])
+    after = _release_metrics(run.candidates, _candidate_rows(written), run.sensors, run.qa_reference, contract, keep)
+    results = stack([define(before, phase="'before'"), define(after, phase="'after'")])
+    write_json(batch_records.with_run_ids(results, run.run_id), f"{run.folder}/metrics.json")
 
 
-def _decide(run: _Run, outputs: Outputs, contract: Contract) -> DataFrame:
+def _decide(run: _Run, written: Outputs, contract: Contract, keep: Keep) -> DataFrame:
     """Gate each candidate on its content, against its own batch's reference measurements."""
-    statistics = gate.content_statistics(run.candidates, _candidate_rows(outputs), run.qa_reference, contract)
-    return gate.decide(statistics, gate.content_rules(contract))
+    statistics = gate.content_statistics(run.candidates, _candidate_rows(written), run.qa_reference, contract, keep)
+    return keep(gate.decide(statistics, gate.content_rules(contract)))
 
 
-def _record(run: _Run, sourced: DataFrame, outputs: Outputs, contract: Contract, ownership: Ownership) -> None:
+def _record(run: _Run, sourced: DataFrame, written: Outputs, contract: Contract, ownership: Ownership) -> None:
     """Write the catalog entries and lineage events for the rows of ``batch_records.with_sources``."""
     fields = run.envelopes.selectExpr(*SOURCE_FIELDS)
     datasets = {
         **dict(zip(batch_records.INPUT_DATASETS.values(), (fields, fields, run.qa_reference, run.sensors))),
-        **{artifact.dataset_id: rows for artifact, rows in zip(export.ARTIFACTS, outputs)},
+        **{artifact.dataset_id: rows for artifact, rows in zip(export.ARTIFACTS, written)},
     }
     schemas = {dataset_id: rows.drop("batch_id").schema for dataset_id, rows in datasets.items()}
     write_json(batch_records.catalogs(sourced, schemas, contract, ownership), f"{run.folder}/catalog.json")
-    write_json(batch_records.lineage_events(sourced, run.started), f"{run.folder}/lineage.jsonl")
+    write_json(batch_records.lineage_events(sourced, run.started, run.run_id), f"{run.folder}/lineage.jsonl")
 
 
 def process_batches(
-    objects: DataFrame,
+    delivery: Delivery,
     manifests: DataFrame,
     out_dir: str,
     contract: Contract = DEFAULT_CONTRACT,
     ownership: Ownership = Ownership(),
+    run_id: str | None = None,
 ) -> DataFrame:
     """Take the delivered batches that have no candidate in ``out_dir`` yet to a decision, and return all results.
 
     A batch that was refused is verified again, as what it lacked may have arrived since.
     """
-    spark = objects.sparkSession
+    spark, run_id = manifests.sparkSession, as_run_id(run_id)
     log = CommitLog(spark, out_dir)
-    if log.folders:
-        objects = objects.join(log.read("results", RESULT).where("status = 'VERIFIED'"), "batch_id", "left_anti")
-    with log.append() as folder, scratch(spark) as keep:
-        run = _stage(objects, manifests, folder, keep)
-        ids, outputs = _curate(run, contract, keep)
-        described, decisions, _ = concurrently(
+    done = log.read("results", RESULT).where("status = 'VERIFIED'")
+    with log.append() as folder, scratch(spark) as keep, scratch_folder(spark) as replay_folder:
+        measured = keep(delivery.measure().join(done, "batch_id", "left_anti"))
+        run = _stage(staging.admit(delivery, measured, manifests, keep), run_id, folder)
+        (ids, written), replay, cases = concurrently(
             spark,
-            lambda: _export(run, outputs, contract),
-            lambda: keep(_decide(run, outputs, contract)),
-            lambda: _measure(run, ids, outputs, contract),
+            lambda: _curate(run, contract, keep),
+            lambda: _replay(run, contract, replay_folder, keep),
+            lambda: run_counterexamples(spark, contract),
         )
-        _record(run, batch_records.with_sources(described, manifests), outputs, contract, ownership)
+        # There is a file per batch and output, and reading them costs more than their rows. It is done once.
+        *read_back, files = concurrently(
+            spark,
+            *(partial(keep, rows) for rows in written),
+            lambda: export.measure_artifacts(spark, folder, per_batch=True),
+        )
+        written = Outputs(*read_back)
+        described, decisions, *_ = concurrently(
+            spark,
+            lambda: _describe(run, written, files, _accept(run, written, replay, cases, contract), contract),
+            lambda: _decide(run, written, contract, keep),
+            lambda: _measure(run, ids, written, contract, keep),
+            lambda: write_json(batch_records.inventory(run.sources, {folder: files}), f"{folder}/inventory.json"),
+        )
+        _record(run, batch_records.with_sources(described, manifests), written, contract, ownership)
         gated = described.select("candidate_id", "batch_id", "reconciliation.*").join(decisions, "candidate_id")
         results = define(run.statuses.join(gated, "batch_id", "left"), decision="coalesce(decision, 'REJECT')")
         write_table(log.as_revision(results), f"{folder}/results")
     return log.read_latest("results", RESULT, _BATCH)
 
 
-def submit_candidates(objects: DataFrame, manifests: DataFrame, out_dir: str) -> gate.Submissions:
-    """What ``process_batches`` has made, for the full release gate and for publication.
-
-    The delivered objects are measured anew, so that the gate notices a source that has changed since.
-    """
-    spark = objects.sparkSession
-    log = CommitLog(spark, out_dir)
+def _read_records(log: CommitLog, name: str, schema: Schema) -> DataFrame:
     if not log.folders:
-        raise FileNotFoundError(f"no run has completed in {out_dir}")
+        raise FileNotFoundError(f"no run has completed in {log.root}")
+    return read_json(log.spark, [f"{folder}/{name}" for folder in log.folders], ddl(schema))
 
-    def read_records(name: str, table: str) -> DataFrame:
-        return read_json(spark, [f"{folder}/{name}" for folder in log.folders], ddl(TABLES[table]))
 
-    candidates, events = batch_records.as_own_folders(
-        read_records("candidate_manifests.json", "candidate_manifests"), read_records("lineage.jsonl", "lineage_events")
+def submit_candidates(delivery: Delivery, manifests: DataFrame, out_dir: str) -> gate.Submissions:
+    """What ``process_batches`` has written, for the full release gate and for publication.
+
+    The inventory is taken anew, so that the checks notice a source or an artifact that has changed since.
+    """
+    spark = manifests.sparkSession
+    log = CommitLog(spark, out_dir)
+    candidates = _read_records(log, "candidate_manifests.json", batch_records.MANIFEST)
+    rows = stack(
+        read_candidate(spark, f"{folder}/{export.CURATED_FILE.name}", {"batch_id": "bigint"}) for folder in log.folders
     )
-    schema = ddl({**CURATED, "batch_id": "bigint"})
-    rows = stack(read_parquet(spark, [f"{folder}/{export.CURATED_FILE.name}"], schema) for folder in log.folders)
+    artifacts = {
+        folder: summarize_files(export.artifact_parts(spark, folder, per_batch=True), ["batch_id", "name"])
+        for folder in log.folders
+    }
     return gate.Submissions(
         candidate_manifests=candidates,
-        catalog_entries=read_records("catalog.json", "catalog_entries"),
-        lineage_events=events,
+        catalog_entries=_read_records(log, "catalog.json", TABLES["catalog_entries"]),
+        lineage_events=_read_records(log, "lineage.jsonl", TABLES["lineage_events"]),
         trusted_manifests=manifests,
-        artifact_inventory=verification.measure_objects(objects).selectExpr(
-            "object_uri AS artifact_uri", "size_bytes", "sha256"
-        ),
+        artifact_inventory=batch_records.inventory(delivery.measure(), artifacts),
         candidate_rows=rows.selectExpr("batch_id AS candidate_id", *CURATED),
         qa_reference=log.read("qa_reference.parquet", TABLES["qa_reference"]),
     )
 
 
+def judge_candidates(submissions: gate.Submissions, out_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Measure, gate and check the result of ``submit_candidates``; the reports go to ``<out_dir>/judgements``."""
+    candidates = submissions.candidate_manifests
+    log = CommitLog(candidates.sparkSession, out_dir)
+    sensors = log.read("sensors.parquet", {"batch_id": "bigint", **TABLES["sensors"]})
+    with job_output(log.spark, f"{out_dir}/judgements", "judgements") as folder, scratch(log.spark) as keep:
+        costly = (submissions.candidate_rows, submissions.artifact_inventory)
+        rows, inventory = concurrently(log.spark, *(partial(keep, table) for table in costly))
+        submissions = replace(submissions, candidate_rows=rows, artifact_inventory=inventory)
+        catalog, qa_reference = submissions.catalog_entries, submissions.qa_reference
+
+        def measure() -> DataFrame:
+            in_batches = define(rows, batch_id="candidate_id")
+            results = _release_metrics(candidates, in_batches, sensors, qa_reference, contract, keep)
+            runs = candidates.select("candidate_id", "run_id", "parent_run_id")
+            return write_json(results.join(runs, "candidate_id"), f"{folder}/metrics.json")
+
+        def check() -> DataFrame:
+            found = consumer.check_candidates(candidates, rows, catalog, inventory, qa_reference, contract, keep)
+            return write_json(found, f"{folder}/consumer_reports.json")
+
+        def decide() -> DataFrame:
+            return write_json(gate.judge(submissions, contract, keep), f"{folder}/gate_results.json")
+
+        measured, reports, decisions = concurrently(log.spark, measure, check, decide)
+    stages = {
+        "measure": define(measured, check_name="rule_id"),
+        "acceptance": _read_records(log, "acceptance.json", _ACCEPTANCE).selectExpr(
+            "batch_id AS candidate_id", "check_id AS check_name", "passed numerator", "checked denominator", "status"
+        ),
+        "gate": define(gate.list_checks(decisions), check_name="code"),
+        "consumer": reports.selectExpr("candidate_id", "inline(checks)").withColumnRenamed("result", "status"),
+    }
+    return stack(define(results, stage=text(stage)) for stage, results in stages.items()).selectExpr(
+        "candidate_id AS batch_id", "stage", "check_name", "numerator", "denominator", "status"
+    )
+
+
 def run_batches_end_to_end(
     spark: SparkSession,
     data_dir: str,
@@ -206,11 +297,33 @@ def run_batches_end_to_end(
     contract: Contract = DEFAULT_CONTRACT,
     objects_path: str | None = None,
     manifests_path: str | None = None,
+    run_id: str | None = None,
+    from_files: bool = False,
 ) -> DataFrame:
     """Verify, stage, curate, measure, describe and gate every delivered batch on its own.
 
-    ``objects_path`` and ``manifests_path`` name the two inputs where they lie outside ``data_dir``.
+    ``objects_path`` and ``manifests_path`` name the two input tables where they lie outside ``data_dir``.
+    """
+    out_dir, run_id = out_dir or work_folder(spark, "batches"), as_run_id(run_id)
+    with scratch(spark) as keep:
+        delivery, manifests = open_delivery(spark, data_dir, keep, from_files, objects_path, manifests_path)
+        return process_batches(delivery, manifests, out_dir, contract, run_id=run_id)
+
+
+def gate_written_candidates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    contract: Contract = DEFAULT_CONTRACT,
+    run_id: str | None = None,
+    from_files: bool = False,
+) -> DataFrame:
+    """Take each batch's candidate, as it lies on disk, through measurement, acceptance, gate and consumer checks.
+
+    Batches without a candidate in ``out_dir`` get one first; the others are not rewritten. Publishes nothing.
     """
-    objects = read_table_at(spark, objects_path or table_path(data_dir, "store_objects"), "store_objects")
-    manifests = read_table_at(spark, manifests_path or table_path(data_dir, "trusted_manifests"), "trusted_manifests")
-    return process_batches(objects, manifests, out_dir or work_folder(spark, "batches"), contract)
+    out_dir, run_id = out_dir or work_folder(spark, "batches"), as_run_id(run_id)
+    with scratch(spark) as keep:
+        delivery, manifests = open_delivery(spark, data_dir, keep, from_files)
+        process_batches(delivery, manifests, out_dir, contract, run_id=run_id)
+        return judge_candidates(submit_candidates(delivery, manifests, out_dir), out_dir, contract)

@@ -5,10 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
+from thermogate.functions.columns import define
 from thermogate.functions.times import timestamp
 from thermogate.operators import curation, export
-from thermogate.operators.incremental import CurationStore, curated_changes
-from thermogate.schemas import PHYSICAL_KEY
+from thermogate.operators.incremental import CurationStore
+from thermogate.operators.verification import audit_staged_records
+from thermogate.schemas import CURATED, PHYSICAL_KEY
 from thermogate.sources.commits import job_output
 from thermogate.sources.storage import scratch, work_folder
 from thermogate.sources.tables import read_envelopes, read_intake, read_table, small_table
@@ -72,7 +74,7 @@ def duplicate_ledger(
     """Write every superseded version, with the version that won, as CSV, and return what was written."""
     envelopes = read_envelopes(spark, data_dir)
     with job_output(spark, out_dir, "duplicates") as folder, scratch(spark) as keep:
-        superseded = curation.superseded_versions(envelopes, contract, keep)
+        superseded = curation.superseded_envelopes(envelopes, contract, keep)
         return export.DUPLICATES_FILE.write(keep(curation.as_duplicates(superseded)), folder)
 
 
@@ -92,9 +94,44 @@ def merge_new_batches(
     recent = f"staged_at >= {timestamp(recent_from)}"
     if store.is_new:
         store.merge(envelopes.where(f"NOT {recent}"), sensors, contract)
-    before = store.curated()
-    store.merge(envelopes.where(recent), sensors, contract)
-    return curated_changes(before, store.curated())
+    return store.merge(envelopes.where(recent), sensors, contract).to_curated()
+
+
+def _loaded_store(spark: SparkSession, data_dir: str, out_dir: str | None, contract: Contract) -> CurationStore:
+    store = CurationStore(spark, out_dir or work_folder(spark, "curation-store"))
+    if store.is_new:
+        store.merge(*read_intake(spark, data_dir), contract)
+    return store
+
+
+def requalify_quarantine(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, contract: Contract = DEFAULT_CONTRACT
+) -> DataFrame:
+    """Release from the stored quarantine the winners that only lacked a sensor which has been registered since.
+
+    Returns every winner of such a sensor, with its curated row or with the reasons that remain.
+    An empty store is first loaded with all envelopes.
+    """
+    registrations = read_table(spark, data_dir, "sensor_registrations")
+    changed = _loaded_store(spark, data_dir, out_dir, contract).requalify(registrations, contract).added
+    values = {name: f"IF(all_reasons IS NULL, {name}, NULL)" for name in ("site", "event_ts", "ingest_ts", "is_late")}
+    action = "IF(all_reasons IS NULL, 'REQUALIFIED', 'STILL_QUARANTINED')"
+    shown = curation.as_curated(define(changed, **values), ["all_reasons"])
+    return shown.selectExpr(*CURATED, f"{action} AS action", "all_reasons AS remaining_reasons")
+
+
+def withdraw_untrusted_sources(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, contract: Contract = DEFAULT_CONTRACT
+) -> DataFrame:
+    """Take the source objects that fail their trusted manifest out of the stored results, whole.
+
+    Returns every envelope whose place changes: the withdrawn ones, and those that win in their stead.
+    An empty store is first loaded with all envelopes.
+    """
+    envelopes, sensors = read_intake(spark, data_dir)
+    audit = audit_staged_records(envelopes, read_table(spark, data_dir, "trusted_manifests"))
+    store = _loaded_store(spark, data_dir, out_dir, contract)
+    return store.withdraw(audit.where("status != 'OK'"), sensors, contract).moves()
 
 
 def type_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

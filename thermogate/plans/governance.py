@@ -1,13 +1,12 @@
 """Jobs on the catalog, the lineage log and retention."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
 from thermogate.execution import concurrently
-from thermogate.functions.columns import define, stack, text
+from thermogate.functions.columns import define, named, stack, text
+from thermogate.functions.run_ids import as_run_id
 from thermogate.functions.times import iso_utc, utc_now
 from thermogate.operators import catalog, lineage, qa, retention
 from thermogate.operators.descriptions import Ownership, catalog_entries
@@ -16,9 +15,10 @@ from thermogate.operators.export import ARTIFACTS, export_candidate
 from thermogate.operators.staging import SOURCE_FORMAT
 from thermogate.operators.verification import REGISTRY_FILE
 from thermogate.schemas import SOURCE_FIELDS
+from thermogate.sources import openlineage
 from thermogate.sources.commits import job_output
 from thermogate.sources.formats import append_json, write_json, write_table
-from thermogate.sources.storage import scratch, work_folder, write_document
+from thermogate.sources.storage import work_folder, write_document
 from thermogate.sources.tables import read_intake, read_table, read_tables, small_table, table_path
 
 # The table in which each input dataset of a curation run lies.
@@ -126,32 +126,45 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_lineage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, contract: Contract = DEFAULT_CONTRACT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    contract: Contract = DEFAULT_CONTRACT,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Curate, log the run in ``lineage.jsonl``, and return one row per logged event and dataset.
 
     START is logged before any output, COMPLETE once all are committed, and FAIL if curation raises.
+    Each is one line, however many inputs there are: it names the table ``runs/<run id>/inputs.parquet``.
     """
-    out_dir = out_dir or work_folder(spark, "lineage")
-    log, run_id = f"{out_dir}/lineage.jsonl", str(uuid.uuid4())
+    out_dir, run_id = out_dir or work_folder(spark, "lineage"), as_run_id(run_id)
+    log, run_folder = f"{out_dir}/lineage.jsonl", f"{out_dir}/runs/{run_id}"
     registry = small_table(spark, [{"name": REGISTRY_FILE}], {"name": "string"})
     names = stack([read_table(spark, data_dir, "envelopes").selectExpr("source_object AS name"), registry]).distinct()
-    with scratch(spark) as keep:
-        pages = lineage.paginate_inputs(define(keep(names), namespace=F.lit(data_dir)))
-
-        def emit(event_type: str, folder: str, manifest: dict | None = None) -> None:
-            datasets = define(pages, outputs=lineage.candidate_outputs(folder, manifest))
-            append_json(lineage.as_events(datasets, event_type, F.lit(run_id), utc_now()), log)
-
-        with job_output(spark, out_dir, "lineage") as folder:
-            emit("START", folder)
-            try:
-                candidate = export_candidate(*read_intake(spark, data_dir), folder, contract).require_conserved()
-            except Exception:
-                emit("FAIL", folder)
-                raise
-        emit("COMPLETE", folder, candidate.manifest)
-    return lineage.named_datasets(lineage.read_log(spark, log).where(f"run_id = {text(run_id)}"))
+    inputs = define(names, namespace=F.lit(data_dir), run_id=text(run_id))
+    inputs = write_table(inputs, f"{run_folder}/{lineage.INPUT_LIST}")
+
+    def emit(event_type: str, folder: str, manifest: dict | None = None) -> None:
+        datasets = named(inputs=lineage.input_list(run_folder), outputs=lineage.candidate_outputs(folder, manifest))
+        append_json(lineage.as_events(registry.select(*datasets), event_type, F.lit(run_id), utc_now()), log)
+
+    with job_output(spark, out_dir, "lineage") as folder:
+        emit("START", folder)
+        try:
+            candidate = export_candidate(*read_intake(spark, data_dir), folder, contract).require_conserved()
+        except Exception:
+            emit("FAIL", folder)
+            raise
+    emit("COMPLETE", folder, candidate.manifest)
+    return lineage.named_datasets(lineage.read_log(spark, log).where(f"run_id = {text(run_id)}"), inputs)
+
+
+def export_lineage_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every lineage event as one line in the OpenLineage format, and list what the written log holds."""
+    events = openlineage.as_run_events(read_table(spark, data_dir, "lineage_events"))
+    with job_output(spark, out_dir, "openlineage") as folder:
+        write_json(events, f"{folder}/{openlineage.LOG_FILE}")
+    return openlineage.list_contents(openlineage.read_lines_and_events(spark, f"{folder}/{openlineage.LOG_FILE}"))
 
 
 def lineage_pairing(spark: SparkSession, data_dir: str) -> DataFrame:

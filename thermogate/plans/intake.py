@@ -9,57 +9,75 @@ from thermogate.functions.times import utc_now
 from thermogate.operators import contracts, staging, verification
 from thermogate.schemas import ENVELOPES, PHYSICAL_KEY, SOURCE_FIELDS, STAGED_RECORD
 from thermogate.sources.commits import CommitLog, job_output
+from thermogate.sources.deliveries import DeliveredFiles, Delivery, StoredObjects, read_manifests
 from thermogate.sources.formats import write_json, write_table
-from thermogate.sources.storage import work_folder
-from thermogate.sources.tables import read_table, read_tables, table_path
+from thermogate.sources.storage import Keep, scratch, work_folder
+from thermogate.sources.tables import read_table, read_table_at, read_tables, table_path
 
 
 def _read_delivery(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "store_objects", "trusted_manifests")
 
 
+def open_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    keep: Keep,
+    from_files: bool,
+    objects_path: str | None = None,
+    manifests_path: str | None = None,
+) -> tuple[Delivery, DataFrame]:
+    """The delivered objects and their manifests: from two tables, or ``from_files`` in a folder per batch."""
+    if from_files:
+        return DeliveredFiles.scan(spark, data_dir, keep), keep(read_manifests(spark, data_dir))
+    objects, manifests = (
+        read_table_at(spark, path or table_path(data_dir, name), name)
+        for name, path in (("store_objects", objects_path), ("trusted_manifests", manifests_path))
+    )
+    return StoredObjects.of(objects), manifests
+
+
 def stage_inputs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_id: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, store_id: str, from_files: bool = False
 ) -> DataFrame:
     """Stage every record of each verified batch as an envelope, and return all that are staged in ``out_dir``.
 
-    A run adds a snapshot of the verified objects, their inventory and a list of the refused batches.
-    From the snapshot it makes the three tables that curation and measurement read: envelopes,
+    A run adds a snapshot of the verified objects, their inventory under ``store_id`` and a list of
+    the refused batches. It makes the three tables that curation and measurement read: envelopes,
     sensors and reference measurements. Batches staged before are passed over.
-    ``store_id`` names the store in the inventory; by default its location does.
     """
-    objects, manifests = _read_delivery(spark, data_dir)
-    log = CommitLog(spark, out_dir or work_folder(spark, "staging"))
-    if log.folders:
+    staging.require_store(store_id)
+    log, now = CommitLog(spark, out_dir or work_folder(spark, "staging")), utc_now()
+    with log.append() as folder, scratch(spark) as keep:
+        delivery, manifests = open_delivery(spark, data_dir, keep, from_files)
         staged = log.read("batches", {"batch_id": "bigint", "status": "string"}).where("status = 'VERIFIED'")
-        objects = objects.join(staged, "batch_id", "left_anti")
-    now = utc_now()
-    with log.append() as folder:
-        verdicts = write_table(verification.verify_batches(objects, manifests), f"{folder}/batches")
-        snapshot = write_table(staging.accepted_objects(objects, verdicts), f"{folder}/snapshot")
-        inventory = staging.input_inventory(snapshot, verdicts, data_dir if store_id is None else store_id, now)
+        measured = keep(delivery.measure().join(staged, "batch_id", "left_anti"))
+        verdicts = write_table(verification.judge_batches(measured, manifests), f"{folder}/batches")
+        accepted = staging.accepted_objects(measured, verdicts)
         refused = verdicts.where("status != 'VERIFIED'").select("batch_id", "status")
-        tables = staging.staged_tables(snapshot, now)
+        tables = staging.staged_tables(delivery.only(accepted, snapshot=f"{folder}/snapshot"), now)
         concurrently(
             spark,
             *(partial(write_table, rows, table_path(folder, name)) for name, rows in tables.items()),
-            partial(write_json, inventory, f"{folder}/inventory.json"),
+            partial(write_json, staging.input_inventory(accepted, store_id, now), f"{folder}/inventory.json"),
             partial(write_json, refused, f"{folder}/refused.json"),
         )
     return log.read("envelopes.parquet", ENVELOPES).selectExpr(*STAGED_RECORD)
 
 
 def build_input_inventory(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_id: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, store_id: str, from_files: bool = False
 ) -> DataFrame:
     """Record format, record count, size and digest of every object of the verified batches, as JSON.
 
-    ``store_id`` names the store; by default its location does. An empty one is refused.
+    ``store_id`` names the store that holds them. The job does not run without one.
     """
-    objects, manifests = _read_delivery(spark, data_dir)
-    verdicts = verification.verify_batches(objects, manifests)
-    inventory = staging.input_inventory(objects, verdicts, data_dir if store_id is None else store_id, utc_now())
-    with job_output(spark, out_dir, "inventory") as folder:
+    staging.require_store(store_id)
+    with job_output(spark, out_dir, "inventory") as folder, scratch(spark) as keep:
+        delivery, manifests = open_delivery(spark, data_dir, keep, from_files)
+        measured = keep(delivery.measure())
+        accepted = staging.accepted_objects(measured, verification.judge_batches(measured, manifests))
+        inventory = staging.input_inventory(accepted, store_id, utc_now())
         return write_json(inventory, f"{folder}/inventory.json").drop("store_id", "bucket")
 
 
@@ -98,8 +116,9 @@ def read_jsonl_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_qa_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the delivered reference measurements strictly, and report each refused file with its bad values."""
+    delivery = StoredObjects.of(read_table(spark, data_dir, "store_objects"))
     with job_output(spark, out_dir, "qa-files") as folder:
-        records = write_table(staging.qa_records(read_table(spark, data_dir, "store_objects")), f"{folder}/records")
+        records = write_table(staging.qa_records(delivery), f"{folder}/records")
         bad_values = records.where("NOT value_ok").select("batch_id", *PHYSICAL_KEY, "cell")
         write_json(bad_values, f"{folder}/refused.json")
     return staging.with_file_verdict(records, bad_values).select(

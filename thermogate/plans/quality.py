@@ -1,56 +1,28 @@
 """Jobs that measure quality before and after curation and point at the rows behind the figures."""
 
-import uuid
-from collections.abc import Mapping
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
 from thermogate.execution import concurrently
 from thermogate.functions.columns import define, named, stack
-from thermogate.functions.times import iso_utc, utc_now
-from thermogate.operators import candidate_quality, contracts, curation, defects, intake_quality, metrics, qa
-from thermogate.operators.digests import code_sha256, fingerprints, part_files, summarize_files
+from thermogate.functions.run_ids import as_run_id
+from thermogate.functions.times import utc_now
+from thermogate.operators import candidate_quality, contracts, curation, defects, intake_quality, metrics, qa, reports
+from thermogate.operators.digests import fingerprints
 from thermogate.sources.commits import job_output
-from thermogate.sources.formats import write_csv, write_json, write_table
-from thermogate.sources.storage import scratch, write_document
+from thermogate.sources.formats import write_csv, write_table
+from thermogate.sources.storage import scratch
 from thermogate.sources.tables import read_envelopes, read_intake, read_table, read_tables
 
 
-def _label(results: DataFrame, dataset_id: str, contract: Contract, run_id: str) -> DataFrame:
-    return define(
-        results, dataset_id=F.lit(dataset_id), dataset_version=F.lit(contract.schema_version), run_id=F.lit(run_id)
-    )
-
-
-def _write_reports(spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]) -> dict[str, dict]:
-    """Write each report in the format of its name, and return the size and digest of each."""
-    paths = {name: f"{folder}/{name}" for name in reports}
-    writes = (
-        partial(write_csv if name.endswith(".csv") else write_json, rows, paths[name]) for name, rows in reports.items()
-    )
-    concurrently(spark, *writes)
-    files = define(part_files(spark, *paths.values()), name="split_part(path, '/', -2)")
-    return {row.name: {"bytes": row.bytes, "sha256": row.sha256} for row in summarize_files(files, ["name"]).collect()}
-
-
-def _run_record(run_id: str, started: datetime, contract: Contract, inputs: dict, outputs: dict) -> dict:
-    return {
-        "run_id": run_id,
-        "started_at": iso_utc(started),
-        "completed_at": iso_utc(utc_now()),
-        "contract_sha256": contract.sha256,
-        "code_sha256": code_sha256(),
-        "inputs": inputs,
-        "outputs": outputs,
-    }
-
-
 def measure_quality_before(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, contract: Contract = DEFAULT_CONTRACT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    contract: Contract = DEFAULT_CONTRACT,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Measure the intake before curation, with invalid winners still in the denominators.
 
@@ -58,18 +30,19 @@ def measure_quality_before(
     digests of what was read and written.
     """
     envelopes, sensors = read_intake(spark, data_dir)
-    run_id, started = str(uuid.uuid4()), utc_now()
+    run_id, started = as_run_id(run_id), utc_now()
     with job_output(spark, out_dir, "quality-before") as folder, scratch(spark) as keep:
         ids = keep(intake_quality.judge_ids(envelopes, sensors, contract))
         found = defects.list_defects(curation.screen_keys(envelopes, contract), ids.where("versions > 0"))
         counts, samples, inputs = concurrently(
             spark,
             lambda: write_table(intake_quality.count_intake(ids, contract), f"{folder}/counts.parquet"),
-            lambda: keep(defects.sample_defects(found)),
-            lambda: fingerprints(envelopes=envelopes.drop("raw_payload", "operator_email"), sensors=sensors),
+            lambda: keep(defects.sample_defects(found, defects.count_defects(ids))),
+            lambda: fingerprints(envelopes=envelopes, sensors=sensors),
         )
-        results = _label(metrics.evaluate(counts, metrics.BEFORE, contract.thresholds), "intake", contract, run_id)
-        reports = {
+        measured = metrics.evaluate(counts, metrics.BEFORE, contract.thresholds)
+        results = reports.label(measured, "intake", contract, run_id)
+        files = {
             "metrics.csv": results,
             "metrics.json": results,
             "populations.json": counts.selectExpr(*intake_quality.populations(contract)),
@@ -78,13 +51,16 @@ def measure_quality_before(
             ),
             "defect_samples.csv": samples,
         }
-        outputs = _write_reports(spark, folder, reports)
-        write_document(spark, f"{folder}/run_record.json", _run_record(run_id, started, contract, inputs, outputs))
+        reports.write_reports(folder, files, run_id, started, contract, inputs)
     return results.selectExpr(*metrics.RESULT_COLUMNS)
 
 
 def measure_quality_after(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, contract: Contract = DEFAULT_CONTRACT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    contract: Contract = DEFAULT_CONTRACT,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Measure every candidate on the eight release metrics, reference coverage and agreement included.
 
@@ -93,23 +69,22 @@ def measure_quality_after(
     """
     names = ("candidate_manifests", "candidate_rows", "sensors", "qa_reference")
     tables = read_tables(spark, data_dir, *names)
-    run_id, started = str(uuid.uuid4()), utc_now()
-    with job_output(spark, out_dir, "quality-after") as folder:
-        counted = candidate_quality.count_candidates(*tables, candidate_quality.limit_counts(contract))
+    run_id, started = as_run_id(run_id), utc_now()
+    with job_output(spark, out_dir, "quality-after") as folder, scratch(spark) as keep:
+        count = partial(candidate_quality.count_candidates, *tables, candidate_quality.limit_counts(contract))
         counts, inputs = concurrently(
             spark,
-            lambda: write_table(counted, f"{folder}/counts.parquet"),
+            lambda: write_table(count(keep=keep), f"{folder}/counts.parquet"),
             lambda: fingerprints(**dict(zip(names, tables))),
         )
         measured = metrics.evaluate(counts, metrics.AFTER, contract.thresholds, ["candidate_id"])
-        results = _label(measured, "curated_candidate", contract, run_id)
-        reports = {
+        results = reports.label(measured, "curated_candidate", contract, run_id)
+        files = {
             "metrics.csv": results,
             "metrics.json": results,
             "late_rows.json": candidate_quality.late_report(counts),
         }
-        outputs = _write_reports(spark, folder, reports)
-        write_document(spark, f"{folder}/run_record.json", _run_record(run_id, started, contract, inputs, outputs))
+        reports.write_reports(folder, files, run_id, started, contract, inputs)
     return results.selectExpr("candidate_id", *metrics.RESULT_COLUMNS).drop("severity")
 
 
@@ -141,8 +116,8 @@ def intake_population_counts(spark: SparkSession, data_dir: str, contract: Contr
 
 def disposition_summary(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """Report how much of the intake is retained, quarantined and superseded."""
-    ids = intake_quality.judge_ids(*read_intake(spark, data_dir), contract)
-    return intake_quality.summarize_dispositions(intake_quality.count_intake(ids, contract))
+    counts = intake_quality.count_intake(intake_quality.judge_ids(*read_intake(spark, data_dir), contract), contract)
+    return intake_quality.summarize_dispositions(counts, read_table(spark, data_dir, "envelopes").count())
 
 
 def winner_quality_flags(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -171,16 +146,18 @@ def defect_rows(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT
 
 def defect_counts(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """Count the findings of each kind. One row can have several, so the counts do not add up to rows."""
-    return defects.count_defects(defect_rows(spark, data_dir, contract))
+    return defects.count_defects(intake_quality.judge_ids(*read_intake(spark, data_dir), contract))
 
 
 def defect_samples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, contract: Contract = DEFAULT_CONTRACT
 ) -> DataFrame:
     """Count each kind of defect and write its first five rows as CSV, for investigation."""
-    samples = defects.sample_defects(defect_rows(spark, data_dir, contract))
-    with job_output(spark, out_dir, "defect-samples") as folder:
-        return write_csv(samples, f"{folder}/defect_samples.csv")
+    envelopes, sensors = read_intake(spark, data_dir)
+    with job_output(spark, out_dir, "defect-samples") as folder, scratch(spark) as keep:
+        ids = keep(intake_quality.judge_ids(envelopes, sensors, contract))
+        found = defects.list_defects(curation.screen_keys(envelopes, contract), ids.where("versions > 0"))
+        return write_csv(defects.sample_defects(found, defects.count_defects(ids)), f"{folder}/defect_samples.csv")
 
 
 def top_defects(spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:

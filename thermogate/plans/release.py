@@ -9,8 +9,8 @@ from thermogate.execution import spread
 from thermogate.functions.columns import define
 from thermogate.functions.times import timestamp, utc_now
 from thermogate.operators import candidate_audits, candidate_quality, consumer, contracts, gate, probes, publication
-from thermogate.schemas import PHYSICAL_KEY
-from thermogate.sources.commits import job_output
+from thermogate.schemas import CURATED, PHYSICAL_KEY
+from thermogate.sources.commits import CommitLog, job_output
 from thermogate.sources.formats import write_csv, write_json, write_table
 from thermogate.sources.storage import materialize, scratch, work_folder
 from thermogate.sources.tables import read_table, read_tables
@@ -32,8 +32,9 @@ def release_gate(
 
     Writes one result per candidate, with the recomputed digest and statistics behind the decision.
     """
-    results = define(gate.judge(read_submissions(spark, data_dir), contract), evaluated_at=timestamp(utc_now()))
-    with job_output(spark, out_dir, "gate") as folder:
+    submissions = read_submissions(spark, data_dir)
+    with job_output(spark, out_dir, "gate") as folder, scratch(spark) as keep:
+        results = define(gate.judge(submissions, contract, keep), evaluated_at=timestamp(utc_now()))
         return write_table(results, f"{folder}/results.parquet").select("candidate_id", "decision", "reasons")
 
 
@@ -61,8 +62,9 @@ def publish_release(
     A second run finishes the releases that a stopped one left open and leaves the others alone.
     """
     submissions, reviews = read_submissions(spark, data_dir), read_table(spark, data_dir, "owner_reviews")
-    outcomes = publication.clear_for_release(submissions, reviews, gate.judge(submissions, contract))
-    cleared = materialize(outcomes, "outcomes")
+    with scratch(spark) as keep:
+        outcomes = publication.clear_for_release(submissions, reviews, gate.judge(submissions, contract, keep))
+        cleared = materialize(outcomes, "outcomes")
     store = publication.ReleaseStore(spark, out_dir or work_folder(spark, "releases"))
     store.publish(cleared, submissions, reviews)
     finished = store.manifests().selectExpr("candidate_id", "release_id", "row_count AS read_back")
@@ -71,17 +73,54 @@ def publish_release(
     )
 
 
-def verify_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every published release against its manifest, and write a log with one line per artifact."""
-    objects = read_table(spark, data_dir, "store_objects")
-    with job_output(spark, out_dir, "release-verification") as folder:
-        log = write_json(consumer.check_artifacts(objects), f"{folder}/verification_log.json")
+def _read_releases(spark: SparkSession, data_dir: str, releases_dir: str | None) -> DataFrame:
+    if releases_dir:
+        return publication.ReleaseStore(spark, releases_dir).as_objects()
+    return read_table(spark, data_dir, "store_objects")
+
+
+def verify_release(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, releases_dir: str | None = None
+) -> DataFrame:
+    """Check every published release against its manifest, and write a log with one line per artifact.
+
+    The releases are those in ``store_objects``, or those that ``publish_release`` wrote to ``releases_dir``.
+    """
+    objects = _read_releases(spark, data_dir, releases_dir)
+    with job_output(spark, out_dir, "release-verification") as folder, scratch(spark) as keep:
+        log = write_json(consumer.check_artifacts(objects, keep), f"{folder}/verification_log.json")
     return consumer.summarize_releases(objects, log)
 
 
-def schema_allowlist_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each released data file has exactly the allowed columns and types, and no restricted one."""
-    return consumer.check_released_schemas(read_table(spark, data_dir, "store_objects"))
+def schema_allowlist_check(spark: SparkSession, data_dir: str, releases_dir: str | None = None) -> DataFrame:
+    """Check that each released data file has exactly the allowed columns and types, and no restricted one.
+
+    The releases are those in ``store_objects``, or those that ``publish_release`` wrote to ``releases_dir``.
+    """
+    return consumer.check_released_schemas(_read_releases(spark, data_dir, releases_dir))
+
+
+def load_verified_releases(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, releases_dir: str | None = None
+) -> DataFrame:
+    """Add the observations of every sound release to one table for analysts, and return that table.
+
+    A release that is unfinished, damaged or has other than the allowed columns is refused whole, with
+    its reason in ``refused.json``, and is tried again in the next run. None is loaded twice. The
+    releases are those in ``store_objects``, or those that ``publish_release`` wrote to ``releases_dir``.
+    """
+    log = CommitLog(spark, out_dir or work_folder(spark, "loaded-releases"))
+    objects = define(_read_releases(spark, data_dir, releases_dir), release="string(batch_id)")
+    objects = objects.join(log.read("releases", {"release": "string"}), "release", "left_anti")
+    with log.append() as folder, scratch(spark) as keep:
+        artifacts = keep(consumer.inspect_artifacts(objects, keep))
+        verdicts = keep(consumer.admit_releases(objects, artifacts))
+        sound = verdicts.where("status = 'LOADED'")
+        rows = consumer.released_rows(objects, artifacts.join(sound, "batch_id", "left_semi"))
+        write_table(rows, f"{folder}/observations.parquet")
+        write_table(sound.selectExpr("string(batch_id) AS release"), f"{folder}/releases")
+        write_json(verdicts.where("status != 'LOADED'"), f"{folder}/refused.json")
+    return log.read("observations.parquet", {"batch_id": "bigint", "release_id": "string", **CURATED})
 
 
 def consumer_check(
@@ -89,8 +128,8 @@ def consumer_check(
 ) -> DataFrame:
     """Run a consumer's nine checks on each candidate, and write a report that passes only if all of them do."""
     tables = _read_candidates(spark, data_dir, "catalog_entries", "artifact_inventory", "qa_reference")
-    with job_output(spark, out_dir, "consumer-check") as folder:
-        reports = write_json(consumer.check_candidates(*tables, contract), f"{folder}/reports.json")
+    with job_output(spark, out_dir, "consumer-check") as folder, scratch(spark) as keep:
+        reports = write_json(consumer.check_candidates(*tables, contract, keep), f"{folder}/reports.json")
     return reports.selectExpr("candidate_id", "inline(checks)")
 
 

@@ -57,6 +57,11 @@ LINEAGE_EVENTS = {
 TABLES: dict[str, Schema] = {
     "envelopes": ENVELOPES,
     "sensors": _text("sensor_id", "site"),
+    "sensor_registrations": {
+        "registration_id": "bigint",
+        **_text("sensor_id", "site"),
+        "registered_at": "timestamp_ntz",
+    },
     "qa_reference": {"record_id": "string", "reference_c": "decimal(8,2)", "batch_id": "bigint"},
     "store_objects": {
         **_text("object_uri", "area"),

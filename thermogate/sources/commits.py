@@ -8,15 +8,19 @@ previous state readable. Nothing is overwritten or deleted. An output takes one
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from thermogate.functions.columns import define, named
-from thermogate.schemas import Schema, ddl
-from thermogate.sources.formats import read_parquet, write_table
+from thermogate.schemas import Schema
+from thermogate.sources.buckets import read_folders, write_folder
 from thermogate.sources.storage import exists, read_document, work_folder, write_document
 from thermogate.sources.tables import small_table
 
+# So many folders of one generation are folded into one of the next.
+FOLD_AFTER = 12
+
 
 class CommitLog:
     """The committed state of one output folder, as of the time it was opened or last committed to.
@@ -31,6 +35,7 @@ class CommitLog:
         self.number = self._last_number()
         head = read_document(spark, self._path(self.number)) if self.number else {"folders": [], "epoch": -1}
         self._names: list[str] = head["folders"]
+        self._generations: list[int] = head.get("generations", [0] * len(self._names))
         self.epoch: int = head["epoch"]
 
     @property
@@ -40,17 +45,17 @@ class CommitLog:
 
     def append(self, epoch: int | None = None) -> AbstractContextManager[str]:
         """Yield a new folder that joins the current ones if the block ends without an error."""
-        return self._commit(self._names, epoch)
+        return self._commit(len(self._names), epoch, 0)
 
     def replace(self, epoch: int | None = None) -> AbstractContextManager[str]:
         """Yield a new folder that takes the place of the current ones if the block ends without an error."""
-        return self._commit([], epoch)
+        return self._commit(0, epoch, max(self._generations, default=0))
 
     def read(self, table: str, schema: Schema) -> DataFrame:
         """The rows of a Parquet table across all current folders."""
         if not self._names:
             return small_table(self.spark, [], schema)
-        return read_parquet(self.spark, [f"{folder}/{table}" for folder in self.folders], ddl(schema))
+        return read_folders(self.spark, [f"{folder}/{table}" for folder in self.folders], schema)
 
     def as_revision(self, rows: DataFrame) -> DataFrame:
         """Mark rows for the next commit, so that ``read_latest`` prefers them to earlier ones with their key."""
@@ -64,11 +69,21 @@ class CommitLog:
             rows = rows.groupBy(*key).agg(*named(latest=f"max_by(struct({values}), revision)")).select(*key, "latest.*")
         return rows.select(*schema)
 
-    def compact(self, tables: Mapping[str, Schema]) -> None:
-        """Rewrite the current folders as one, while no job is writing. ``tables`` must name all that are to stay."""
-        with self.replace() as folder:
-            for table, schema in tables.items():
-                write_table(self.read(table, schema), f"{folder}/{table}")
+    def fold(self, tables: Mapping[str, Schema]) -> None:
+        """Rewrite the latest folders as one once there are ``FOLD_AFTER`` of their generation.
+
+        Called after every commit, this keeps the number of folders, and the number of times that a
+        row is rewritten, logarithmic. ``tables`` must name all that are to stay.
+        """
+        while self._generations:
+            latest = self._generations[-1]
+            count = len(list(takewhile(lambda generation: generation <= latest, reversed(self._generations))))
+            if count < FOLD_AFTER:
+                return
+            with self._commit(len(self._names) - count, None, latest + 1) as folded:
+                for table, schema in tables.items():
+                    paths = [f"{folder}/{table}" for folder in self.folders[-count:]]
+                    write_folder(read_folders(self.spark, paths, schema), f"{folded}/{table}", gather=True)
 
     def _path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"
@@ -84,12 +99,13 @@ class CommitLog:
         return last
 
     @contextmanager
-    def _commit(self, kept: list[str], epoch: int | None) -> Iterator[str]:
+    def _commit(self, kept: int, epoch: int | None, generation: int) -> Iterator[str]:
         number, epoch = self.number + 1, self.epoch if epoch is None else epoch
         name = f"v{number}-{uuid.uuid4().hex[:12]}"
+        names, generations = [*self._names[:kept], name], [*self._generations[:kept], generation]
         yield f"{self.root}/{name}"
-        write_document(self.spark, self._path(number), {"folders": [*kept, name], "epoch": epoch})
-        self.number, self._names, self.epoch = number, [*kept, name], epoch
+        write_document(self.spark, self._path(number), {"folders": names, "generations": generations, "epoch": epoch})
+        self.number, self._names, self._generations, self.epoch = number, names, generations, epoch
 
 
 def job_output(spark: SparkSession, out_dir: str | None, purpose: str) -> AbstractContextManager[str]:
@@ -108,4 +124,4 @@ def current_folder(spark: SparkSession, out_dir: str) -> str:
 def as_data_dir(spark: SparkSession, folder: str) -> str:
     """The ``data_dir`` under which one job reads the tables that another has committed. Other folders stay as given."""
     names = [path.rpartition("/")[2] for path in CommitLog(spark, folder).folders]
-    return f"{folder}/{{{','.join(names)}}}" if names else folder
+    return f"{folder}/{{{','.join(names)}}}" if len(names) > 1 else "/".join([folder, *names])

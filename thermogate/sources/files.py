@@ -1,54 +1,18 @@
-"""Inputs that come as plain files and not as tables."""
+"""Input tables that come as CSV files and not as Parquet. A file without a column ``batch_id`` holds batch 0."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogate.functions.columns import define, text
-from thermogate.functions.times import as_utc
+from thermogate.functions.columns import define
 from thermogate.functions.values import exact_hundredths, finite_number
-from thermogate.schemas import CURATED, STAGED_RECORD, TABLES, ddl
-from thermogate.sources.formats import read_csv, read_files, write_table
-from thermogate.sources.tables import small_table, table_path
-
-MANIFEST_FILE = "trusted_manifest.json"
-
-
-def read_deliveries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Delivered files as the tables ``store_objects`` and ``trusted_manifests``.
-
-    Each batch is a folder below ``root`` whose name ends in the batch's number, such as ``batch-17``,
-    and holds its ``MANIFEST_FILE`` beside the data. Spark does not see empty files, so a batch
-    with one is refused as incomplete.
-    """
-    number = r"try_cast(regexp_extract(path, '(\\d+)/[^/]*$', 1) AS BIGINT)"
-    files = define(
-        read_files(spark, root),
-        batch_id=f"coalesce({number}, raise_error('the folder of ' || path || ' has no batch number'))",
-        object_key="substring_index(path, '/', -1)",
-    )
-    objects = files.where(f"object_key != {text(MANIFEST_FILE)}").selectExpr(
-        "path AS object_uri",
-        "'raw' AS area",
-        "batch_id",
-        "object_key",
-        "content AS content_bytes",
-        f"{as_utc('modificationTime')} AS stored_at",
-    )
-    document = text(ddl({name: TABLES["trusted_manifests"][name] for name in ("as_of", "objects")}))
-    documents = files.where(f"_metadata.file_name = {text(MANIFEST_FILE)}")
-    parsed = define(documents, parsed=f"from_json(string(content), {document})")
-    return objects, parsed.selectExpr("batch_id", "regexp_replace(path, '/[^/]*$', '') AS folder_uri", "parsed.*")
-
-
-def import_deliveries(spark: SparkSession, root: str, data_dir: str) -> str:
-    """Store ``read_deliveries`` in a new data folder, so that jobs scan two tables and not many small files."""
-    for name, rows in zip(("store_objects", "trusted_manifests"), read_deliveries(spark, root)):
-        write_table(rows, table_path(data_dir, name))
-    return data_dir
+from thermogate.schemas import ENVELOPES, STAGED_RECORD, TABLES, ddl
+from thermogate.sources.formats import csv_header, read_csv
 
 
 def read_envelope_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Staged records that were exported as CSV. Source fields stay text; a bad ordinal is an error."""
-    return read_csv(spark, path, ddl(STAGED_RECORD))
+    """Envelopes, or bare staged records. Source fields stay text; a bad ordinal is an error."""
+    if "batch_id" in csv_header(spark, path):
+        return read_csv(spark, path, ddl(ENVELOPES))
+    return define(read_csv(spark, path, ddl(STAGED_RECORD)), batch_id="0L", staged_at="TIMESTAMP_NTZ '1970-01-01'")
 
 
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -60,11 +24,5 @@ def read_qa_csv(spark: SparkSession, path: str) -> DataFrame:
     """A file of reference measurements. A value that is no decimal(8,2) raises an error."""
     cells = define(read_csv(spark, path, "record_id string, reference_c string"), number=finite_number("reference_c"))
     refusal = "IF(reference_c IS NULL, NULL, raise_error('bad reference value: ' || reference_c))"
-    return cells.selectExpr(
-        "record_id", f"coalesce({exact_hundredths('reference_c', 'number')}, {refusal}) AS reference_c"
-    )
-
-
-def read_candidate(spark: SparkSession, path: str | None) -> DataFrame:
-    """A candidate's Parquet file in the release schema; without a path, a candidate that has no rows."""
-    return spark.read.schema(ddl(CURATED)).parquet(path) if path else small_table(spark, [], CURATED)
+    value = f"coalesce({exact_hundredths('reference_c', 'number')}, {refusal})"
+    return cells.selectExpr("record_id", f"{value} AS reference_c", "0L AS batch_id")

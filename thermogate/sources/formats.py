@@ -4,7 +4,10 @@ import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from thermogate.execution import shuffle_partitions
@@ -76,6 +79,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         return spark.read.schema(schema).options(mode="FAILFAST", enforceSchema="false", **_CSV).csv(path)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file, or of the first file in a folder."""
+    return spark.read.options(**_CSV).csv(path).columns
+
+
+def empty_file(schema: StructType, file_format: str) -> bytes:
+    """A CSV or Parquet file that has these columns and no rows."""
+    if file_format == "csv":
+        return ",".join(f'"{name}"' for name in schema.names).encode() + b"\n"
+    content = pa.BufferOutputStream()
+    pq.write_table(to_arrow_schema(schema).empty_table(), content)
+    return content.getvalue().to_pybytes()
+
+
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per row and line, and return the written rows."""
     rows.write.options(**_JSON).json(path)
@@ -93,10 +110,10 @@ def read_json(spark: SparkSession, path: str | list[str], schema: StructType | s
         return spark.read.schema(schema).options(mode="FAILFAST", **_JSON).json(path)
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """One row per line of the files below the path. By default LF, CRLF and CR all end a line."""
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None, names: str = "*") -> DataFrame:
+    """One row per line of the files below the path that match ``names``. By default LF, CRLF and CR end a line."""
     with _grouped_listing(spark):
-        return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+        return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True, pathGlobFilter=names)
 
 
 def read_files(spark: SparkSession, *folders: str) -> DataFrame:

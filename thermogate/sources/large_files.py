@@ -12,76 +12,109 @@ from pyspark.sql import DataFrame, SparkSession
 from thermogate.execution import lookup
 from thermogate.functions.columns import define, named, stack
 from thermogate.sources.formats import read_lines
-from thermogate.sources.records import csv_cells, parse_csv_records, parse_json_lines, with_csv_layout
-from thermogate.sources.storage import materialize
+from thermogate.sources.records import csv_cells, ends_in_quotes, parse_csv_records, parse_json_lines, with_csv_layout
+from thermogate.sources.storage import Keep
 
 _SPLIT = ("source_object", "split_start")
-_IN_SPLIT = "OVER (PARTITION BY source_object, split_start ORDER BY place)"
-_IN_FILE = "OVER (PARTITION BY source_object ORDER BY split_start)"
+_IN_SPLIT = "PARTITION BY source_object, split_start ORDER BY place"
+_IN_FILE = "PARTITION BY source_object ORDER BY split_start"
 
 
-def _lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def _lines(spark: SparkSession, path: str, names: str, line_end: str | None = None) -> DataFrame:
     """Lines with a ``place`` that rises by one within a split. Another scan may cut other splits."""
-    return read_lines(spark, path, line_end).selectExpr(
-        "_metadata.file_path AS source_object",
+    return read_lines(spark, path, line_end, names).selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_object",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
         "value AS line",
     )
 
 
-def scan_json_lines(spark: SparkSession, path: str, keys: Mapping[str, str]) -> DataFrame:
-    """The same rows as ``records.json_records``. The lines are stored once and are not shuffled."""
-    lines = materialize(_lines(spark, path), "lines")
+def number_lines(spark: SparkSession, path: str, keep: Keep, names: str = "*") -> DataFrame:
+    """Each ``line`` of the files with its ``source_row``, from 1. The lines are kept once and are not shuffled."""
+    lines = keep(_lines(spark, path, names))
     splits = lines.groupBy(*_SPLIT).agg(*named(first="min(place)", lines="count(*)"))
-    offsets = splits.selectExpr(*_SPLIT, f"sum(lines) {_IN_FILE} - lines - first + 1 AS shift")
-    numbered = lookup(lines, materialize(offsets, "splits"), _SPLIT, "inner", spread_by=["place"])
-    return parse_json_lines(numbered.selectExpr("source_object", "place + shift AS source_row", "line"), keys)
+    offsets = splits.selectExpr(*_SPLIT, f"sum(lines) OVER ({_IN_FILE}) - lines - first + 1 AS shift")
+    numbered = lookup(lines, keep(offsets), _SPLIT, "inner", spread_by=["place"])
+    return numbered.selectExpr("source_object", "place + shift AS source_row", "line")
 
 
-def _csv_records(lines: DataFrame) -> DataFrame:
-    """Join lines into records, numbered from 0 for the header.
+def _follow_quoting(parts: DataFrame, order: str) -> DataFrame:
+    """Chain consecutive lines or splits, each of which says whether it ends within a quoted cell.
 
-    A line lies inside a quoted cell if an odd number of quotes precedes it. A split cannot know that
-    at its start, so it counts its records both ways, and the splits before it decide which count holds.
+    ``closed_to`` says so for a start outside one, ``open_to`` for a start within. The result has both
+    for the stretch from the first part up to each part's end, and as ``*_before`` up to its start.
+    A part either keeps the state, flips it, or sets it whatever it was.
     """
-    quoted = define(lines, quotes="""length(line) - length(replace(line, '"', ''))""", filled=r"line NOT IN ('', '\r')")
-    counted = define(
-        define(quoted, odd=f"(sum(quotes) {_IN_SPLIT} - quotes) % 2 = 1"),
-        if_closed=f"count_if(filled AND NOT odd) {_IN_SPLIT}",
-        if_open=f"count_if(filled AND odd) {_IN_SPLIT}",
+    flipped = define(parts, flipped=f"count_if(closed_to AND NOT open_to) OVER ({order}) % 2 = 1")
+    anchored = define(flipped, anchor=f"last(IF(closed_to = open_to, open_to != flipped, NULL), true) OVER ({order})")
+    chained = define(anchored, closed_to="nvl(anchor, false) != flipped", open_to="nvl(anchor, true) != flipped")
+    return define(
+        chained.drop("flipped", "anchor"),
+        closed_before=f"lag(closed_to, 1, false) OVER ({order})",
+        open_before=f"lag(open_to, 1, true) OVER ({order})",
     )
-    counted = materialize(counted, "lines")
-    splits = counted.groupBy(*_SPLIT).agg(
-        *named(quotes="sum(quotes)", if_closed="max(if_closed)", if_open="max(if_open)")
-    )
-    balanced = "sum(quotes) OVER (PARTITION BY source_object) % 2 = 0"
-    refusal = "raise_error('a quote is never closed in ' || source_object)"
-    started = "IF(starts_open, if_open, if_closed)"
-    starts_open = f"IF({balanced}, (sum(quotes) {_IN_FILE} - quotes) % 2 = 1, {refusal})"
-    offsets = define(splits, starts_open=starts_open).selectExpr(
-        *_SPLIT, "starts_open", f"sum({started}) {_IN_FILE} - {started} AS earlier"
+
+
+def number_csv_records(spark: SparkSession, path: str, keep: Keep, names: str = "*") -> DataFrame:
+    """Each record of the files as one ``line``, with its ``source_row``; the header has 0.
+
+    A split cannot know whether it starts within a quoted cell, so it counts its records both ways,
+    and the splits before it decide which count holds. A quote that is never closed opens no cell,
+    so the ``tail`` of lines after a split's last lone quote also waits for the splits after it.
+    """
+    lines = define(
+        _lines(spark, path, names, "\n"),
+        filled=r"line NOT IN ('', '\r')",
+        lone_quote="""contains(replace(line, '""'), '"')""",
+        closed_to=f"lone_quote AND {ends_in_quotes('line')}",
+        open_to=f"NOT lone_quote OR {ends_in_quotes('chr(34) || line')}",
     )
+    last_quote = "max(IF(lone_quote, place, -1)) OVER (PARTITION BY source_object, split_start)"
+    counts = {
+        "if_closed": "filled AND NOT tail AND NOT closed_before",
+        "if_open": "filled AND NOT tail AND NOT open_before",
+        "in_tail": "filled AND tail",
+    }
+    lines = define(_follow_quoting(lines, _IN_SPLIT), tail=f"place > {last_quote}")
+    lines = keep(define(lines, **{name: f"count_if({starts}) OVER ({_IN_SPLIT})" for name, starts in counts.items()}))
+
+    at_end = {name: f"max_by({name}, place)" for name in ("closed_to", "open_to", *counts)}
+    splits = _follow_quoting(lines.groupBy(*_SPLIT).agg(*named(lone_quote="bool_or(lone_quote)", **at_end)), _IN_FILE)
+    last_quote = "max(IF(lone_quote, split_start, -1)) OVER (PARTITION BY source_object)"
+    splits = define(splits, starts_open="closed_before", tail_quoted=f"closed_to AND split_start < {last_quote}")
+    started = "IF(starts_open, if_open, if_closed) + IF(tail_quoted, 0, in_tail)"
+    earlier = f"sum({started}) OVER ({_IN_FILE}) - ({started}) AS earlier"
+    offsets = keep(splits.selectExpr(*_SPLIT, "starts_open", "tail_quoted", earlier))
+
     numbered = define(
-        lookup(counted, materialize(offsets, "splits"), _SPLIT, "inner", spread_by=["place"]),
+        lookup(lines, offsets, _SPLIT, "inner", spread_by=["place"]),
         source_row=f"earlier + {started} - 1",
-        partial="odd != starts_open OR quotes % 2 = 1",
+        partial="lone_quote OR IF(tail, tail_quoted, IF(starts_open, open_before, closed_before))",
     )
     joined = (
         numbered.where("partial")
         .groupBy("source_object", "source_row")
         .agg(*named(line=r"array_join(sort_array(collect_list(struct(split_start, place, line))).line, '\n')"))
     )
-    records = stack([numbered.where("filled AND NOT partial").select(*joined.columns), joined])
+    records = stack([numbered.where("filled AND NOT partial").select(*joined.columns), keep(joined)])
     return define(records, line=r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
 
 
-def scan_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
-    """The same rows as ``records.csv_records``, quoted line breaks included. Quotes must come in pairs."""
-    records = _csv_records(_lines(spark, path, "\n"))
+def parse_numbered_csv(records: DataFrame, fields: Sequence[str], keep: Keep) -> DataFrame:
+    """The data records among ``number_csv_records``, with ``fields`` found by name in each file's own header."""
     headers = records.where("source_row = 0").selectExpr("source_object", f"{csv_cells('line')} AS header")
-    layouts = materialize(with_csv_layout(headers, fields).drop("header"), "headers")
-    data = lookup(
-        records.where("source_row > 0"), layouts, ["source_object"], "inner", spread_by=["source_row"], salts=64
-    )
-    return parse_csv_records(data, fields)
+    layouts = keep(with_csv_layout(headers, fields).drop("header"))
+    data = records.where("source_row > 0")
+    located = lookup(data, layouts, ["source_object"], "inner", spread_by=["source_row"], salts=64)
+    return parse_csv_records(located, fields)
+
+
+def scan_csv(spark: SparkSession, path: str, fields: Sequence[str], keep: Keep) -> DataFrame:
+    """The same rows as ``records.csv_records``, whatever the quoting. ``keep`` gets the raw lines."""
+    return parse_numbered_csv(number_csv_records(spark, path, keep), fields, keep)
+
+
+def scan_json_lines(spark: SparkSession, path: str, keys: Mapping[str, str], keep: Keep) -> DataFrame:
+    """The same rows as ``records.json_records``. ``keep`` gets the raw lines."""
+    return parse_json_lines(number_lines(spark, path, keep), keys)

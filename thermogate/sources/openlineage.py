@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermogate.functions.columns import named, record, text
-from thermogate.functions.times import as_utc, format_utc
-from thermogate.sources.formats import read_json
+from thermogate.functions.times import as_utc
+from thermogate.sources.formats import read_lines
+
+LOG_FILE = "lineage_events.jsonl"
 
 _SCHEMA_URL = "https://openlineage.io/spec/1-0-5/OpenLineage.json#/definitions/RunEvent"
 _JOB_NAMESPACE = "thermogate"
@@ -21,15 +23,17 @@ _EVENT = """
     >>"""
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """A JSON Lines log as the table ``lineage_events``. Counts and versions may also use the short facet names."""
+def read_lines_and_events(spark: SparkSession, path: str) -> DataFrame:
+    """``read_events`` with the ``log_line`` of each event. A line that is no such event raises an error."""
     output = record(
         namespace="made.namespace",
         name="made.name",
         row_count="coalesce(made.outputFacets.outputStatistics.rowCount, made.facets.stats.rowCount)",
         version="coalesce(made.facets.version.datasetVersion, made.facets.version.version)",
     )
-    return read_json(spark, path, _EVENT).selectExpr(
+    parsed = f"from_json(value, {text(_EVENT)}, map('mode', 'FAILFAST'))"
+    lines = read_lines(spark, path).where("trim(value) != ''").selectExpr("value", f"{parsed} AS event")
+    return lines.select("value", "event.*").selectExpr(
         "run.runId AS run_id",
         "eventType AS event_type",
         f"{as_utc('try_cast(eventTime AS TIMESTAMP_LTZ)')} AS event_time",
@@ -37,26 +41,54 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
         "inputs",
         f"transform(outputs, made -> {output}) AS outputs",
         "producer",
+        "value AS log_line",
     )
 
 
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON Lines log as the table ``lineage_events``. Counts and versions may use either name of their facet."""
+    return read_lines_and_events(spark, path).drop("log_line")
+
+
 def as_run_events(events: DataFrame) -> DataFrame:
-    """Rows of ``lineage_events`` as OpenLineage run events, ready to be written as JSON Lines."""
+    """Rows of ``lineage_events`` as OpenLineage run events, ready to be written as JSON Lines.
+
+    Lists are never null and hold no nulls. Counts and versions go under both the standard and the short facet names.
+    """
+    count = record(rowCount="made.row_count")
     output = record(
         namespace="made.namespace",
         name="made.name",
-        facets=record(version=record(datasetVersion="made.version")),
-        outputFacets=record(outputStatistics=record(rowCount="made.row_count")),
+        facets=record(version=record(datasetVersion="made.version", version="made.version"), stats=count),
+        outputFacets=record(outputStatistics=count),
     )
     return events.select(
         *named(
             eventType="event_type",
-            eventTime=format_utc("event_time"),
+            eventTime="replace(string(event_time), ' ', 'T') || 'Z'",
             run=record(runId="run_id"),
             job=record(namespace=text(_JOB_NAMESPACE), name="job_name"),
-            inputs="inputs",
-            outputs=f"transform(outputs, made -> {output})",
+            inputs="coalesce(array_compact(inputs), array())",
+            outputs=f"coalesce(transform(array_compact(outputs), made -> {output}), array())",
             producer="producer",
             schemaURL=text(_SCHEMA_URL),
         )
     )
+
+
+def list_contents(log: DataFrame) -> DataFrame:
+    """For ``read_lines_and_events``, one row per event with its line, and one per dataset with its position."""
+
+    def entry(role: str, position="int(NULL)", namespace="string(NULL)", name="string(NULL)", **more: str) -> str:
+        unset = {"row_count": "bigint(NULL)", "version": "string(NULL)", "log_line": "string(NULL)"}
+        return record(role=text(role), position=position, namespace=namespace, dataset_name=name, **unset | more)
+
+    place = ("at + 1", "dataset.namespace", "dataset.name")
+    as_output = entry("output", *place, row_count="dataset.row_count", version="dataset.version")
+    entries = (
+        f"array({entry('event', log_line='log_line')})",
+        f"transform(inputs, (dataset, at) -> {entry('input', *place)})",
+        f"transform(outputs, (dataset, at) -> {as_output})",
+    )
+    listed = f"inline(flatten(array_compact(array({', '.join(entries)}))))"
+    return log.selectExpr("run_id", "event_type", "event_time", "job_name", "producer", listed)

@@ -1,11 +1,16 @@
 """Parquet files that are held as bytes in a column."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from thermogate.functions.columns import text
+from thermogate.schemas import Schema, ddl
 
 _MAGIC = "PAR1"
 
@@ -15,7 +20,8 @@ def inspect_parquet(content: str) -> Column:
 
     Spark's reader applies one schema to all files and stops at a damaged one, so each file is opened
     with Arrow in the task that holds it. All pages are decoded: a sound footer alone proves little.
-    Types are spelled as in Spark SQL, with 'timestamp' for every precision and zone.
+    Types are spelled as in Spark SQL, with 'timestamp' for every precision and zone. ``valid`` says
+    that every value is also one of its type: text is UTF-8, and no decimal exceeds its precision.
     """
 
     def type_name(kind: pa.DataType) -> str:
@@ -28,18 +34,49 @@ def inspect_parquet(content: str) -> Column:
         spelling = {"large_string": "string", "string_view": "string", "int64": "bigint", "bool": "boolean"}
         return spelling.get(str(kind), str(kind))
 
+    def is_valid(batch: pa.RecordBatch) -> bool:
+        try:
+            batch.validate(full=True)
+        except pa.ArrowInvalid:
+            return False
+        return True
+
     def describe(data: pa.Buffer) -> dict:
         try:
             file = pq.ParquetFile(pa.BufferReader(data))
-            rows = sum(batch.num_rows for batch in file.iter_batches(use_threads=False))
-            return {"rows": rows, "columns": [(field.name, type_name(field.type)) for field in file.schema_arrow]}
+            batches = [(batch.num_rows, is_valid(batch)) for batch in file.iter_batches(use_threads=False)]
+            return {
+                "rows": sum(rows for rows, _ in batches),
+                "valid": sum(rows for rows, valid in batches if valid) == file.metadata.num_rows,
+                "columns": [(field.name, type_name(field.type)) for field in file.schema_arrow],
+            }
         except (pa.ArrowException, OSError, ValueError):
             return {}
 
-    @F.arrow_udf("rows bigint, columns array<struct<name: string, type: string>>")
+    @F.arrow_udf("rows bigint, valid boolean, columns array<struct<name: string, type: string>>")
     def inspect(files: pa.Array) -> pa.Array:
         column = pa.struct([("name", pa.string()), ("type", pa.string())])
         facts = [describe(file.as_buffer()) if file.is_valid else {} for file in files]
-        return pa.array(facts, pa.struct([("rows", pa.int64()), ("columns", pa.list_(column))]))
+        return pa.array(facts, pa.struct({"rows": pa.int64(), "valid": pa.bool_(), "columns": pa.list_(column)}))
 
     return inspect(F.expr(f"IF(endswith({content}, binary({text(_MAGIC)})), {content}, NULL)"))
+
+
+def read_parquet_objects(files: DataFrame, schema: Schema) -> DataFrame:
+    """The rows of each ``content``, after the file's other columns. Times are cut to microseconds, in UTC.
+
+    The files must have passed ``inspect_parquet`` with the columns of this schema.
+    """
+    result = StructType(files.drop("content").schema.fields + StructType.fromDDL(ddl(schema)).fields)
+    target = to_arrow_schema(result)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, content in enumerate(batch["content"]):
+                file = pq.ParquetFile(pa.BufferReader(content.as_buffer()), coerce_int96_timestamp_unit="us")
+                for rows in file.iter_batches(use_threads=False):
+                    carried = [pa.repeat(values[place], len(rows)) for values in batch.drop_columns("content").columns]
+                    columns = zip(carried + rows.columns, target.types, strict=True)
+                    yield pa.record_batch([values.cast(kind, safe=False) for values, kind in columns], schema=target)
+
+    return files.mapInArrow(decode, result)

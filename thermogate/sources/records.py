@@ -25,7 +25,20 @@ _LINES = f"regexp_extract_all(string(content_bytes), {text(_LINE)}, 1)"
 _CHUNK_RECORDS = 2000
 
 IS_JSON_LINES = "endswith(object_key, '.jsonl')"
-RECORD_COUNT = f"bigint(IF({IS_JSON_LINES}, size({_LINES}), greatest(size({_CSV_RECORDS}) - 1, 0)))"
+_RECORD_COUNT = f"bigint(IF({IS_JSON_LINES}, size({_LINES}), greatest(size({_CSV_RECORDS}) - 1, 0)))"
+
+
+def measure_objects(objects: DataFrame) -> DataFrame:
+    """Add each object's ``size_bytes``, ``sha256`` and number of ``records``."""
+    return define(
+        objects, size_bytes="bigint(length(content_bytes))", sha256="sha2(content_bytes, 256)", records=_RECORD_COUNT
+    )
+
+
+def ends_in_quotes(line: str) -> str:
+    """A CSV line that starts a record opens a quoted cell and does not close it."""
+    outside = rf'[^"]++|(?<![^,]){_QUOTED}|(?<=[^,])"'
+    return f"({line}) RLIKE " + text(rf'\A(?:{outside})*+"')
 
 
 def csv_cells(record: str) -> str:

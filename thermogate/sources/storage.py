@@ -40,6 +40,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, spelled as Spark spells those of the files below it."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    files, location = _resolve(spark, path)
+    files.mkdirs(location)
+
+
 def write_document(spark: SparkSession, path: str, document: dict) -> str:
     """Write a JSON document of bounded size and return its SHA-256. It appears whole and replaces nothing."""
     content = json.dumps(document, indent=2).encode() + b"\n"
@@ -86,6 +98,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, work_folder(rows.sparkSession, purpose))
 
 
+def retain(rows: DataFrame) -> DataFrame:
+    """The ``Keep`` for a plan that is returned unread, and whose tables hold nothing restricted."""
+    return materialize(rows, "retained")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in shared storage, and remove it on exit."""
+    folder = work_folder(spark, "scratch")
+    files, location = _resolve(spark, folder)
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function that computes a DataFrame once, as a table in shared storage, and returns that table.
@@ -93,10 +122,5 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
     This cuts lineage in a way that survives lost executors and tells later joins the real size.
     The tables may hold restricted values, so the folder made for them here is removed on exit.
     """
-    folder = work_folder(spark, "scratch")
-    files, location = _resolve(spark, folder)
-    files.mkdirs(location)
-    try:
+    with scratch_folder(spark) as folder:
         yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        files.delete(location, True)

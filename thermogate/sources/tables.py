@@ -1,4 +1,7 @@
-"""The input tables, each stored as ``<name>.parquet`` (a file or a folder) in one data folder."""
+"""The input tables, each stored as ``<name>.parquet`` (a file or a folder) in one data folder.
+
+Some may instead lie there in the form in which other tools hand them over; see ``_HANDOVERS``.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,7 +11,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from thermogate.execution import spread
-from thermogate.schemas import PHYSICAL_KEY, TABLES, Schema, ddl
+from thermogate.schemas import CURATED, PHYSICAL_KEY, TABLES, Schema, ddl
+from thermogate.sources import files, openlineage
+from thermogate.sources.formats import read_parquet
+from thermogate.sources.storage import exists
+
+_HANDOVERS = {
+    "envelopes": ("envelopes.csv", files.read_envelope_csv),
+    "sensors": ("sensors.csv", files.read_registry_csv),
+    "qa_reference": ("qa_reference.csv", files.read_qa_csv),
+    "lineage_events": (openlineage.LOG_FILE, openlineage.read_events),
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,6 +36,10 @@ def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the data folder."""
+    if name in _HANDOVERS and not exists(spark, table_path(data_dir, name)):
+        file, read = _HANDOVERS[name]
+        if exists(spark, f"{data_dir}/{file}"):
+            return read(spark, f"{data_dir}/{file}")
     return read_table_at(spark, table_path(data_dir, name), name)
 
 
@@ -41,6 +58,12 @@ def read_intake(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_envelopes(spark, data_dir), read_table(spark, data_dir, "sensors")
 
 
+def read_candidate(spark: SparkSession, path: str | None, subfolders: Schema | None = None) -> DataFrame:
+    """Written curated rows in the release schema, with the columns that name their subfolders; no path, no rows."""
+    schema = CURATED | (subfolders or {})
+    return read_parquet(spark, [path], ddl(schema)) if path else small_table(spark, [], schema)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Follow a table as a stream of the files that are added to it."""
     reader = spark.readStream.schema(ddl(TABLES[name]))

@@ -1,35 +1,36 @@
 """Match candidate rows with reference measurements as both arrive, whichever comes first.
 
 Nothing bounds how late the other side may be, so a stream-stream join would hold every row in its
-state for ever, and would emit m * n rows for an id repeated on both sides. Instead, arrivals are
-stored in two narrow tables, and each pair is written once, when its later side arrives. The pairs
-that one side's arrivals form for one id share a row, which gives their number and their values' range.
+state for ever, and an id repeated on both sides in one task. Instead, arrivals are stored in two
+narrow tables, in buckets of ids, and each pair is written once, when its later side arrives.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from thermogate.execution import lookup
+from thermogate.execution import screen
 from thermogate.functions.columns import named, stack
 from thermogate.operators import qa
+from thermogate.sources.buckets import BUCKET, in_buckets_of, with_bucket, write_folder
 from thermogate.sources.commits import CommitLog
-from thermogate.sources.formats import write_table
 from thermogate.sources.storage import work_folder
 from thermogate.sources.tables import read_table, stream_table
 from thermogate.streaming.runtime import CATCH_UP, Trigger, await_all, checkpointed, commit_each
 
-_ID = {"candidate_id": "bigint", "record_id": "string"}
-_PAIR_COUNTS = {**_ID, "pairs": "bigint", "agreeing_pairs": "bigint"}
+_TABLES = {"observed": qa.OBSERVED | BUCKET, "measured": qa.MEASURED | BUCKET, "pairs": qa.VALUE_PAIRS}
 
 
 def _write_pairs(arrivals: DataFrame, log: CommitLog, folder: str) -> None:
-    observed = write_table(arrivals.where("candidate_id IS NOT NULL").select(*qa.OBSERVED), f"{folder}/observed")
-    measured = write_table(arrivals.where("candidate_id IS NULL").select(*qa.MEASURED), f"{folder}/measured")
-    arriving_ids = observed.select(*qa.MATCH_KEY).distinct()
-    waiting = lookup(log.read("measured", qa.MEASURED), arriving_ids, qa.MATCH_KEY, "left_semi", spread_by=qa.MEASURED)
-    of_new_rows = qa.compare(observed, stack([measured, waiting]))
-    of_stored_rows = qa.compare(log.read("observed", qa.OBSERVED), measured)
-    write_table(stack([of_new_rows, of_stored_rows]), f"{folder}/pairs")
+    def store(table: str, condition: str) -> DataFrame:
+        return write_folder(with_bucket(arrivals.where(condition)).select(*_TABLES[table]), f"{folder}/{table}")
+
+    def waiting(table: str, partners: DataFrame) -> DataFrame:
+        return screen(log.read(table, _TABLES[table]).where(in_buckets_of(partners)), partners, qa.MATCH_KEY)[0]
+
+    observed, measured = store("observed", "candidate_id IS NOT NULL"), store("measured", "candidate_id IS NULL")
+    of_new_rows = qa.value_pairs(observed, stack([measured, waiting("measured", observed)]))
+    of_stored_rows = qa.value_pairs(waiting("observed", measured), measured)
+    write_folder(stack([of_new_rows, of_stored_rows]), f"{folder}/pairs")
 
 
 def start_matching(
@@ -37,13 +38,18 @@ def start_matching(
 ) -> StreamingQuery:
     """Pair the two streams by batch and normalized record id; ``candidates`` gives each row's batch."""
     both = stack([qa.observed_values(candidates, rows), qa.measured_values(qa_reference)])
-    return checkpointed(both, out_dir, trigger).foreachBatch(commit_each(out_dir, _write_pairs)).start()
+    return checkpointed(both, out_dir, trigger).foreachBatch(commit_each(out_dir, _write_pairs, _TABLES)).start()
+
+
+def stored_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All pairs so far, as ``qa.value_pairs`` gives them."""
+    return CommitLog(spark, out_dir).read("pairs", qa.VALUE_PAIRS)
 
 
 def agreement_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per candidate and record id, the pairs so far and how many of them agree."""
-    pairs = CommitLog(spark, out_dir).read("pairs", _PAIR_COUNTS)
-    return pairs.groupBy(*_ID).agg(*named(pairs="sum(pairs)", agreeing_pairs="sum(agreeing_pairs)"))
+    per_id = stored_pairs(spark, out_dir).groupBy("candidate_id", "record_id")
+    return per_id.agg(*named(pairs="sum(pairs)", agreeing_pairs="sum(IF(agrees, pairs, 0))"))
 
 
 def stream_qa_agreement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -31,7 +31,8 @@ def start_routing(
             lambda: write_table(rejected, f"{folder}/quarantine"),
         )
 
-    return checkpointed(envelopes, out_dir, trigger).foreachBatch(commit_each(out_dir, write)).start()
+    sink = commit_each(out_dir, write, {"eligible": ELIGIBLE, "quarantine": QUARANTINE})
+    return checkpointed(envelopes, out_dir, trigger).foreachBatch(sink).start()
 
 
 def routing_report(spark: SparkSession, out_dir: str) -> DataFrame:

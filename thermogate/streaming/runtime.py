@@ -21,10 +21,13 @@ def checkpointed(stream: DataFrame, out_dir: str, trigger: Trigger) -> DataStrea
     return stream.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(**trigger)
 
 
-def commit_each(out_dir: str, write: Callable[[DataFrame, CommitLog, str], None]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that commits all that ``write(batch, log, folder)`` writes, or none of it.
+def commit_each(
+    out_dir: str, write: Callable[[DataFrame, CommitLog, str], None], tables: Mapping[str, Schema]
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that commits all ``tables`` that ``write(batch, log, folder)`` writes, or none.
 
     Spark offers a micro-batch again after a stop; one whose epoch is committed is passed over.
+    The folders are folded as they pile up, so that reading stays cheap however long the stream runs.
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -32,6 +35,7 @@ def commit_each(out_dir: str, write: Callable[[DataFrame, CommitLog, str], None]
         if epoch > log.epoch:
             with log.append(epoch) as folder:
                 write(batch, log, folder)
+        log.fold(tables)
 
     return process
 

@@ -10,6 +10,7 @@ from thermogate.operators.staging import build_envelopes
 from thermogate.operators.verification import CSV_SOURCE, JSON_SOURCE, raw_objects, verify_each
 from thermogate.schemas import ENVELOPES
 from thermogate.sources.commits import CommitLog
+from thermogate.sources.deliveries import StoredObjects
 from thermogate.sources.formats import write_table
 from thermogate.sources.storage import work_folder
 from thermogate.sources.tables import read_table, stream_table
@@ -26,10 +27,10 @@ def start_staging(
     def write(arrivals: DataFrame, _: CommitLog, folder: str) -> None:
         verdicts = write_table(verify_each(arrivals, manifests).select(*VERDICTS), f"{folder}/verdicts")
         accepted = arrivals.join(verdicts.where("status != 'OK'"), "object_uri", "left_anti")
-        write_table(build_envelopes(accepted, utc_now()), f"{folder}/envelopes")
+        write_table(build_envelopes(StoredObjects.of(accepted), utc_now()), f"{folder}/envelopes")
 
-    sources = raw_objects(objects, CSV_SOURCE, JSON_SOURCE)
-    return checkpointed(sources, out_dir, trigger).foreachBatch(commit_each(out_dir, write)).start()
+    sink = commit_each(out_dir, write, {"verdicts": VERDICTS, "envelopes": ENVELOPES})
+    return checkpointed(raw_objects(objects, CSV_SOURCE, JSON_SOURCE), out_dir, trigger).foreachBatch(sink).start()
 
 
 def staging_report(spark: SparkSession, out_dir: str) -> DataFrame:
