@@ -166,7 +166,7 @@ def test_single_files_are_read_with_their_declared_schemas(spark, tmp_path):
     for key, content in (DELIVERY | {"bad.csv": "record_id,reference_c\nR1,warm\n"}).items():
         (tmp_path / key).write_text(content)
     assert tuples(files.read_registry_csv(spark, f"{tmp_path}/{REGISTRY_FILE}")) == [("S1", "yard")]
-    assert tuples(files.read_qa_csv(spark, f"{tmp_path}/{QA_FILE}")) == [("R000001", Decimal("10.05"))]
+    assert tuples(files.read_qa_csv(spark, f"{tmp_path}/{QA_FILE}")) == [("R000001", Decimal("10.05"), 0)]
     with pytest.raises(Exception, match="bad reference value: warm"):
         files.read_qa_csv(spark, f"{tmp_path}/bad.csv").collect()
 

@@ -23,7 +23,8 @@ _BLOCK_BYTES = 1 << 22
 _HIDDEN = "(^|/)[._]"
 
 
-def _connector(spark: SparkSession, root: str) -> Callable[[], FileSystem]:
+def file_system(spark: SparkSession, root: str) -> Callable[[], FileSystem]:
+    """A function with which a task gets at the files below ``root``."""
     uri = qualified(spark, root)
 
     def connect() -> FileSystem:
@@ -33,10 +34,10 @@ def _connector(spark: SparkSession, root: str) -> Callable[[], FileSystem]:
     return connect
 
 
-def _creator(spark: SparkSession, root: str) -> Callable[[str], AbstractContextManager[pa.NativeFile]]:
-    """Opens new files that appear whole, so that a repeated task only replaces its own earlier work."""
+def file_creator(spark: SparkSession, root: str) -> Callable[[str], AbstractContextManager[pa.NativeFile]]:
+    """A function with which a task writes a file in a subfolder of ``root``. The file appears whole or not at all."""
     make_folder(spark, root)
-    connect = _connector(spark, root)
+    connect = file_system(spark, root)
 
     def create(path: str) -> Iterator[pa.NativeFile]:
         files, folder = connect(), os.path.dirname(path)
@@ -51,7 +52,7 @@ def _creator(spark: SparkSession, root: str) -> Callable[[str], AbstractContextM
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``path``, ``size_bytes`` and ``stored_at`` of the files in the folders below ``root``, unless hidden."""
-    connect = _connector(spark, root)
+    connect = file_system(spark, root)
     schema = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "stored_at": pa.timestamp("us")})
 
     def below(kind: FileType, recursive: bool) -> Callable:
@@ -72,7 +73,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def hash_files(files: DataFrame, root: str, copy_to: str | None = None) -> DataFrame:
     """Add the ``sha256`` of each file, in constant memory. With ``copy_to``, the very bytes hashed are copied there."""
-    connect, create = _connector(files.sparkSession, root), copy_to and _creator(files.sparkSession, copy_to)
+    connect, create = file_system(files.sparkSession, root), copy_to and file_creator(files.sparkSession, copy_to)
 
     def digest(source: FileSystem, path: str) -> str:
         hasher, target = hashlib.sha256(), create(path) if create else nullcontext()
@@ -95,7 +96,7 @@ def hash_files(files: DataFrame, root: str, copy_to: str | None = None) -> DataF
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's ``content`` to its ``path``, byte for byte. The paths must differ and lie in subfolders."""
-    create = _creator(files.sparkSession, root)
+    create = file_creator(files.sparkSession, root)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
