@@ -7,17 +7,13 @@ Readers go by the index and never see what a lost task left behind.
 """
 
 import hashlib
-import os
-import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -27,6 +23,7 @@ from thermogate.llm.seekable import BundleReader, BundleWriter
 from thermogate.llm.tasks import map_batches
 from thermogate.llm.warc_records import Capture, Record, format_capture, format_warcinfo, parse_captures
 from thermogate.sources.formats import read_parquet, write_table
+from thermogate.sources.raw_files import file_creator, file_system
 from thermogate.sources.storage import Keep, materialize, scratch
 
 # How many frames one unit of a scan holds, and how many rows a task turns into Python objects at once.
@@ -58,30 +55,6 @@ class Layout:
     level: int = 3
 
 
-def _bundle_folder(archive: str) -> tuple[FileSystem, str]:
-    scheme, _, path = archive.rpartition(":")
-    if scheme in ("", "file"):
-        return LocalFileSystem(), os.path.abspath(f"{path}/bundles")
-    return FileSystem.from_uri(f"{archive}/bundles")
-
-
-def _store_bundle(archive: str, content: bytes) -> str:
-    files, folder = _bundle_folder(archive)
-    name, draft = f"{hashlib.sha256(content).hexdigest()[:32]}.warc.zst", f"{folder}/.draft-{uuid.uuid4().hex}"
-    files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    files.move(draft, f"{folder}/{name}")
-    return name
-
-
-@contextmanager
-def _open_bundle(archive: str, name: str) -> Iterator[BundleReader]:
-    files, folder = _bundle_folder(archive)
-    with files.open_input_file(f"{folder}/{name}") as file:
-        yield BundleReader(file, file.size())
-
-
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
@@ -121,6 +94,13 @@ def write_archive(
     becomes ``about:blank``. Without pages there are no bundles. An existing archive is refused.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    create = file_creator(pages.sparkSession, archive)
+
+    def store(content: bytes) -> str:
+        path = f"bundles/{hashlib.sha256(content).hexdigest()[:32]}.warc.zst"
+        with create(path) as stream:
+            stream.write(content)
+        return path
 
     def write_bundles(batches):
         rows = _rows(batches)
@@ -136,7 +116,7 @@ def write_archive(
                     break
             if not entries:
                 return
-            yield *zip(*entries), [_store_bundle(archive, bundle.finish())] * len(entries)
+            yield *zip(*entries), [store(bundle.finish())] * len(entries)
 
     with scratch(pages.sparkSession) as keep:
         index = map_batches(_captures(pages, min_revisit_bytes, keep), write_bundles, _INDEX)
@@ -154,10 +134,12 @@ def scan_archive(spark: SparkSession, archive: str, *, payloads: bool = True) ->
     Bundles are split at frames, which tasks find through the seek table.
     """
     schema = _RECORDS if payloads else _RECORDS.remove(_RECORDS.get_field_index("payload"))
+    connect = file_system(spark, archive)
 
     def read_splits(batches):
         for split in _rows(batches):
-            with _open_bundle(archive, split["bundle"]) as bundle:
+            with connect().open_input_file(split["bundle"]) as file:
+                bundle = BundleReader(file, file.size())
                 for frame in range(bundle.n_frames)[split["first"] :][:_FRAMES_PER_SPLIT]:
                     if records := list(parse_captures(bundle.frame(frame))):
                         yield list(zip(*records))[: len(schema)]
@@ -168,10 +150,12 @@ def scan_archive(spark: SparkSession, archive: str, *, payloads: bool = True) ->
 
 def fetch_records(wanted: DataFrame, archive: str) -> DataFrame:
     """The records whose ``record_id`` is wanted, each once; unknown ids give nothing. Only their frames are read."""
+    connect = file_system(wanted.sparkSession, archive)
 
     def read_positions(batches):
-        for name, in_bundle in groupby(_rows(batches), itemgetter("bundle")):
-            with _open_bundle(archive, name) as bundle:
+        for path, in_bundle in groupby(_rows(batches), itemgetter("bundle")):
+            with connect().open_input_file(path) as file:
+                bundle = BundleReader(file, file.size())
                 for frame, positions in groupby(in_bundle, itemgetter("frame")):
                     data = bundle.frame(frame)
                     records = b"".join(data[at["offset"] : at["offset"] + at["length"]] for at in positions)
