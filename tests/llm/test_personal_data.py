@@ -92,7 +92,8 @@ def test_odd_rows_and_long_runs(spark):
     texts = [*ODD_TEXTS, "1 " * 100_000, "a" * 200_000 + " @", "1.2.3.4", "1.2.3.4", many, "b@" + "c." * 50_000 + "d"]
     rows = documents(spark, texts, [*range(10), None, None, 12, 13], clashing=True)
     masked = {"1.2.3.4": "[IP]", many: " ".join(["[EMAIL]"] * 3000), texts[-1]: "[EMAIL]"}
-    wanted = [row | {"text": masked.get(row["text"], row["text"])} for row in dicts(rows)]
+    changes = {text: {"text": new, "n_chars": len(new)} for text, new in masked.items()}
+    wanted = [row | changes.get(row["text"], {}) for row in dicts(rows)]
     assert sorted(map(repr, dicts(sanitise(rows)))) == sorted(map(repr, wanted))
     assert tuples(sanitise(documents(spark, []))) == []
 

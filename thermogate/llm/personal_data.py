@@ -172,7 +172,13 @@ def find_personal_data(
 
 
 def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
-    """All rows and columns, with ``text`` as ``find_personal_data`` sanitises it."""
+    """All rows and columns, with ``text`` as ``find_personal_data`` sanitises it.
+
+    If there is a column ``n_chars``, it gets the new length of each text that has changed.
+    """
     others = F.struct(*map(column, without(documents.columns, ["text"]))).alias("others")
     found = find_personal_data(documents.select(others, "text"), policy, ["others"])
+    if "n_chars" in documents.columns:
+        length = F.when(F.size("spans") > 0, F.length("sanitised")).otherwise(F.col("others.n_chars"))
+        found = found.withColumn("others", F.col("others").withField("n_chars", length))
     return found.select("others.*", F.col("sanitised").alias("text")).select(*map(column, documents.columns))
