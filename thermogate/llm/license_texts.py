@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-# Spellings that mean the same in a licence, as they read once case, spaces and punctuation are gone.
+# Spellings and stems that mean the same in a licence.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "analogue": "analog",
@@ -12,7 +12,6 @@ EQUIVALENT_SPELLINGS = {
     "cancelled": "canceled",
     "catalogue": "catalog",
     "centre": "center",
-    "copyrightowner": "copyrightholder",
     "favour": "favor",
     "fulfill": "fulfil",
     "https": "http",
@@ -28,7 +27,10 @@ EQUIVALENT_SPELLINGS = {
     "utilis": "utiliz",
     "whilst": "while",
     "wilful": "willful",
+    " & ": " and ",
 }
+# The same for phrases, without their spaces: a line may end anywhere in them.
+EQUIVALENT_PHRASES = {"copyrightowner": "copyrightholder"}
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:

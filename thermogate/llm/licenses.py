@@ -6,11 +6,13 @@ each paragraph and each line is looked up as an entire text too. There are no ap
 one changed word makes a different licence.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermogate.execution import lookup, mark_possible
-from thermogate.llm.license_texts import EQUIVALENT_SPELLINGS, standard_texts
+from thermogate.llm.license_texts import EQUIVALENT_PHRASES, EQUIVALENT_SPELLINGS, standard_texts
 from thermogate.sources.storage import materialize
 from thermogate.sources.tables import small_table
 
@@ -23,19 +25,21 @@ _NUMBERING = r"\(?(?:\d{1,2}|[a-z])[.)](?=\h++\p{L})"
 _IGNORED = r"[^\p{L}\p{N}\n]+"
 
 
+def _respell(text: Column, equivalents: Mapping[str, str]) -> Column:
+    for variant, standard in equivalents.items():
+        text = F.replace(text, F.lit(variant), F.lit(standard))
+    return text
+
+
 def canonical_lines(text: Column) -> Column:
-    """The text without case, copyright lines, list numbers, spaces and punctuation. Line ends stay, as LF."""
-    lines = F.concat(F.lit("\n"), F.regexp_replace(F.lower(text), "\r\n?", "\n"), F.lit("\n"))
+    """The text in one spelling, without case, copyright lines, list numbers, spaces and punctuation. LFs stay."""
+    lines = F.concat(F.lit("\n"), _respell(F.lower(text), {"\r\n": "\n", "\r": "\n"}), F.lit("\n"))
     lines = F.regexp_replace(lines, f"{_MARGIN}(?:{_COPYRIGHT}|{_NUMBERING})", "\n")
-    return F.regexp_replace(F.replace(lines, F.lit(" & "), F.lit("and")), _IGNORED, "")
+    return F.regexp_replace(_respell(lines, EQUIVALENT_SPELLINGS | {" ": ""}), _IGNORED, "")
 
 
 def _digest(lines: Column) -> Column:
-    """Spellings are settled after the lines are joined, as a line may end anywhere."""
-    canonical = F.replace(lines, F.lit("\n"))
-    for variant, standard in EQUIVALENT_SPELLINGS.items():
-        canonical = F.replace(canonical, F.lit(variant), F.lit(standard))
-    return F.sha2(canonical, 256)
+    return F.sha2(_respell(lines, {"\n": ""} | EQUIVALENT_PHRASES), 256)
 
 
 def canonical_digest(text: Column) -> Column:
@@ -50,12 +54,12 @@ def standard_licenses(spark: SparkSession) -> DataFrame:
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """One row per ``doc_id`` and canonical ``digest`` of its entire text, with the licences that it states.
+    """Each ``doc_id`` with the canonical ``digest`` of its entire text and the licences that it states.
 
     ``licenses`` is sorted, and empty if nothing matches. ``is_license_text`` says that the entire
     text matches, not only a paragraph or line. ``known`` (license, text) defaults to the standard
     licences; a text listed under two names reports both. Null and empty texts match nothing on
-    either side. Rows that agree in id and digest give one result row.
+    either side. Rows that agree in id and canonical lines give one result row.
     """
     known = standard_licenses(documents.sparkSession) if known is None else known
     digests = known.select("license", canonical_digest(F.col("text")).alias("part"))
