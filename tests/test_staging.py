@@ -138,7 +138,7 @@ def test_a_correctly_listed_empty_file_verifies(spark, tmp_path):
     (tmp_path / "in" / "batch-1" / MANIFEST_FILE).write_text(json.dumps({"objects": listed}))
     imported = import_deliveries(spark, f"{tmp_path}/in", f"{tmp_path}/tables")
     assert tuples(intake.verify_batches(spark, imported)) == [(1, "VERIFIED", 1)]
-    assert intake.build_input_inventory(spark, f"{tmp_path}/in", store_id="test", from_files=True).count() == 4
+    assert tuples(intake.verify_batches(spark, f"{tmp_path}/in", from_files=True)) == [(1, "VERIFIED", 1)]
 
 
 def test_refused_reference_files_are_reported_with_their_bad_values(spark, tmp_path, out_dir):

@@ -11,7 +11,7 @@ from thermogate.schemas import ENVELOPES, PHYSICAL_KEY, SOURCE_FIELDS, STAGED_RE
 from thermogate.sources.commits import CommitLog, job_output
 from thermogate.sources.deliveries import DeliveredFiles, Delivery, StoredObjects, read_manifests
 from thermogate.sources.formats import write_json, write_table
-from thermogate.sources.storage import Keep, scratch, work_folder
+from thermogate.sources.storage import Keep, retain, scratch, work_folder
 from thermogate.sources.tables import read_table, read_table_at, read_tables, table_path
 
 
@@ -81,9 +81,13 @@ def build_input_inventory(
         return write_json(inventory, f"{folder}/inventory.json").drop("store_id", "bucket")
 
 
-def verify_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_batches(spark: SparkSession, data_dir: str, from_files: bool = False) -> DataFrame:
     """Accept or refuse each delivered batch as a whole, by its trusted manifest."""
-    return verification.verify_batches(*_read_delivery(spark, data_dir))
+    if not from_files:
+        return verification.verify_batches(*_read_delivery(spark, data_dir))
+    with scratch(spark) as keep:
+        delivery, manifests = open_delivery(spark, data_dir, keep, from_files)
+        return retain(verification.judge_batches(delivery.measure(), manifests))
 
 
 def verify_objects(spark: SparkSession, data_dir: str) -> DataFrame:
