@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermogate.execution import first_per_group
 from thermogate.llm.arrays import bounds_of, expand, pack_rows, unpack_rows
 from thermogate.llm.tasks import chunks, map_batches, map_texts
 from thermogate.llm.words import framed
@@ -163,14 +164,8 @@ def train_language_classifier(
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select("lang", "text", F.xxhash64("lang", "text").alias("ticket"))
-    chosen = (
-        labelled.select("lang", "ticket")
-        .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("ticket")))
-        .where(F.col("place") <= documents_per_language)
-        .orderBy("place", "ticket")
-        .limit(max_documents)
-    )
+    leading = first_per_group(labelled.select("lang", "ticket").distinct(), "lang", ["ticket"], documents_per_language)
+    chosen = leading.orderBy("place", "ticket").limit(max_documents)
     sample = labelled.join(F.broadcast(chosen.select("ticket")), "ticket", "left_semi").distinct()
 
     def spaced_windows(batches):
