@@ -77,7 +77,7 @@ def stored(data_dir, name):
 def query(data_dir, sql, **replacements):
     """Run SQL over the tables of a data folder, some of which may be replaced by Arrow tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in TABLES | replacements:
             if name in replacements:
                 connection.register(name, replacements[name])
             else:
