@@ -3,7 +3,8 @@
 import textwrap
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from tests.support import tuples
+from tests.support import stored, tuples
+from thermogate.llm.__main__ import main
 from thermogate.llm.license_texts import FULL_TEXTS
 from thermogate.llm.licenses import scan_licenses
 
@@ -39,3 +40,11 @@ def test_odd_rows_against_a_list_of_ones_own(spark_at_scale):
     licenses = {doc_id: row["licenses"] for doc_id, row in by_id(found).items()}
     assert licenses == dict.fromkeys(ids, []) | {3: ["X", "Y"], None: ["X", "Y"]}
     assert tuples(scan_licenses(documents(spark_at_scale, []), known)) == []
+
+
+def test_the_job_runs_from_the_command_line_and_finds_every_notice(spark, data_dir, out_dir):
+    main(["license_scan", "--data", data_dir, "--result", out_dir])
+    found = {doc_id: bool(row["licenses"]) for doc_id, row in by_id(spark.read.parquet(out_dir)).items()}
+    texts = {row["doc_id"]: row["text"].lower() for row in stored(data_dir, "documents")}
+    assert any(found.values())
+    assert found == {doc_id: "license" in text or "rights reserved" in text for doc_id, text in texts.items()}
