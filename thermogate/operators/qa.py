@@ -14,7 +14,7 @@ from thermogate.execution import lookup
 from thermogate.functions.columns import define, named, stack
 from thermogate.functions.values import normalized
 from thermogate.operators.metrics import gather_counts
-from thermogate.sources.storage import Keep, retain
+from thermogate.sources.storage import Keep, retain, sized
 
 MATCH_KEY = {"batch_id": "bigint", "record_id": "string"}
 OBSERVED = {**MATCH_KEY, "candidate_id": "bigint", "source_row": "bigint", "temperature_c": "decimal(8,2)"}
@@ -108,7 +108,7 @@ def value_pairs(observed: DataFrame, measured: DataFrame) -> DataFrame:
 def match_references(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame, keep: Keep = retain) -> DataFrame:
     """Per candidate and measured id: whether it is matched, whether all or any pairs agree, and the widest gap."""
     measured = measured_values(qa_reference)
-    per_id = keep(summarize_ids(measured))
+    per_id = sized(summarize_ids(measured), keep)
     ids = per_id.select(*MATCH_KEY).where("record_id IS NOT NULL")
     wanted = lookup(ids, candidates.select("batch_id", "candidate_id"), ["batch_id"], "inner", spread_by=["record_id"])
     compared = compare(observed_values(candidates, rows), measured, per_id, keep)
@@ -124,7 +124,7 @@ def match_references(candidates: DataFrame, rows: DataFrame, qa_reference: DataF
 def count_matches(candidates: DataFrame, rows: DataFrame, qa_reference: DataFrame, keep: Keep = retain) -> DataFrame:
     """Per candidate, its batch's measurements and their ids, and the ids with a pair, an agreeing one, or only such."""
     measured = measured_values(qa_reference)
-    per_id = keep(summarize_ids(measured))
+    per_id = sized(summarize_ids(measured), keep)
     batches = per_id.groupBy("batch_id").agg(*named(qa_rows="sum(measurements)", qa_ids="count(record_id)"))
     offered = lookup(
         candidates.select("candidate_id", "batch_id"), batches, ["batch_id"], "inner", spread_by=["candidate_id"]
