@@ -29,9 +29,10 @@ def pairs_at(cosine, count, dimension=64):
 @pytest.mark.parametrize("cosine", [0.0, 0.93])
 def test_estimates_are_unbiased_and_as_precise_as_stated(cosine):
     quantiser, (one, other) = Quantiser(64, seed=0), pairs_at(cosine, 2000)
-    codes, factors = quantiser.encode(one)
-    errors = (quantiser.estimate(codes, factors, other).diagonal() - cosine) / quantiser.deviation(factors, cosine)
-    assert codes.shape == (2000, 16) and abs(errors.mean()) < 0.1 and errors.std() < 1.05 and abs(errors).max() < 5
+    sides = quantiser.encode(one), quantiser.encode(other)
+    errors = (quantiser.estimate(*sides).diagonal() - cosine) / quantiser.deviation(*sides, cosine)
+    assert sides[0].signs.shape == (2000, 16)
+    assert abs(errors.mean()) < 0.1 and errors.std() < 1.05 and abs(errors).max() < 5
 
 
 @pytest.mark.parametrize("population", [10**4, 10**6, 10**8])

@@ -2,13 +2,32 @@
 
 A vector is rotated at random and reduced to the signs of its components. Its correction factor is
 the inner product of the vector with its own code. The inner product of the code with any other
-vector, divided by that factor, is an unbiased estimate of the two vectors' inner product.
+vector, divided by that factor, is an unbiased estimate of the two vectors' inner product. The
+other vector is needed only to four bits per component, rounded at random so that no bias enters.
 """
 
+import math
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
+# The sixteen levels lie evenly around zero.
+_MIDDLE_LEVEL = 7.5
+
+
+class Codes(NamedTuple):
+    """Per vector: its packed signs and their correction factor, and its packed levels and the step between them."""
+
+    signs: np.ndarray
+    factors: np.ndarray
+    levels: np.ndarray
+    steps: np.ndarray
+
+    def take(self, places: np.ndarray) -> "Codes":
+        """The codes of some of the vectors."""
+        return Codes(*(values[places] for values in self))
+
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Scale rows that are finite and not zero to length 1, without overflow."""
@@ -28,20 +47,24 @@ class Quantiser:
         basis, triangle = np.linalg.qr(np.random.default_rng(self.seed).normal(size=(self.bits, self.dimension)))
         return (basis * np.sign(np.diag(triangle))).T.astype(np.float32)
 
-    def rotate(self, units: np.ndarray) -> np.ndarray:
-        """The vectors in the space of the codes. Inner products are unchanged."""
-        return units.astype(np.float32) @ self._rotation
-
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed codes and the correction factors."""
-        rotated = self.rotate(units)
-        return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / np.float32(np.sqrt(self.bits))
+    def encode(self, units: np.ndarray) -> Codes:
+        """All that estimates need to know about the vectors."""
+        rotated = units.astype(np.float32) @ self._rotation
+        steps = np.abs(rotated).max(axis=1) / _MIDDLE_LEVEL
+        dither = np.random.default_rng(self.seed).random(self.bits)
+        levels = np.clip(rotated / steps[:, None] + _MIDDLE_LEVEL + dither, 0, 15).astype(np.uint8)
+        first, second = np.hsplit(levels, 2)
+        factors = np.abs(rotated).sum(axis=1) / math.sqrt(self.bits)
+        return Codes(np.packbits(rotated > 0, axis=1), factors, first << 4 | second, steps)
 
-    def estimate(self, codes: np.ndarray, factors: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """Unbiased inner products of the coded vectors (rows) with the given ones (columns)."""
-        scales = (1 / (factors * np.sqrt(self.bits))).astype(np.float32)[:, None]
-        return np.where(np.unpackbits(codes, axis=1), scales, -scales) @ self.rotate(units).T
+    def estimate(self, rows: Codes, columns: Codes) -> np.ndarray:
+        """Unbiased inner products, from the signs of the one side and the levels of the other."""
+        scales = 1 / (rows.factors[:, None] * math.sqrt(self.bits))
+        levels = np.hstack([columns.levels >> 4, columns.levels & 15]).astype(np.float32)
+        signed = np.where(np.unpackbits(rows.signs, axis=1), scales, -scales)
+        return signed @ ((levels - _MIDDLE_LEVEL) * columns.steps[:, None]).T
 
-    def deviation(self, factors: np.ndarray, cosine: float) -> np.ndarray:
-        """The standard deviation of the estimates for pairs with this true cosine. Closer pairs have less."""
-        return np.sqrt((1 - cosine**2) * np.maximum(1 - factors**2, 0) / (self.bits - 1)) / factors
+    def deviation(self, rows: Codes, columns: Codes, cosine: float) -> np.ndarray:
+        """For each row, a bound on the standard deviation of its estimates for pairs at least this close."""
+        of_signs = (1 - cosine**2) * np.maximum(1 - rows.factors**2, 0) / (self.bits - 1)
+        return np.sqrt(of_signs + columns.steps.max(initial=0) ** 2 / 4) / rows.factors

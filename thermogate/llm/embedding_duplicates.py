@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by cosine, screened with randomised binary codes.
 
-Each vector is filed in the few cells that it points to most; their number grows with its label, so
-that cells stay small. Within a cell, the codes estimate all inner products, and only
-pairs whose confidence bound reaches the threshold are computed exactly. A crowded cell is cut into
-tiles. Tasks hand on counts and spanning trees, never pairs.
+Each vector is filed in the few cells that it points to most; the number of cells grows with its
+label, so that they stay small, and a crowded one is cut into tiles. At first only the codes travel
+to the cells, where they estimate all inner products. A vector follows its code only to the tiles in
+which a confidence bound reaches the threshold. Tasks hand on counts and spanning trees, never pairs.
 """
 
 import math
@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermogate.execution import lookup
+from thermogate.execution import lookup, screen
 from thermogate.llm.arrays import lists, pack_rows, unpack_rows
-from thermogate.llm.binary_codes import Quantiser, unit_rows
+from thermogate.llm.binary_codes import Codes, Quantiser, unit_rows
 from thermogate.llm.components import LINKS, connected_components, smallest_reachable
 from thermogate.llm.tasks import map_batches, map_groups
 from thermogate.sources.storage import Keep, materialize, scratch
@@ -30,13 +30,16 @@ _INDEX = pa.schema(
     {
         "space": pa.int64(),
         "node": pa.int64(),
-        "copies": pa.int64(),
-        "unit": pa.binary(),
-        "code": pa.binary(),
+        "dimension": pa.int32(),
+        "signs": pa.binary(),
         "factor": pa.float32(),
+        "levels": pa.binary(),
+        "step": pa.float32(),
         "cells": pa.list_(pa.int64()),
     }
 )
+_TILE = ["space", "cell", "low", "high"]
+_SUSPECTS = pa.schema(dict.fromkeys([*_TILE, "block", "node"], pa.int64()))
 _TILE_RESULTS = LINKS.append(pa.field("n_links", pa.int64()))
 
 
@@ -47,7 +50,7 @@ class CosineSearch:
     No pair below ``threshold`` is linked. A pair above it is missed if its estimate is more than
     ``confidence`` standard deviations too low, or if it shares no cell. Among n vectors, each is filed
     in ``probe_factor`` times the tenth root of n cells. With the defaults that finds over 99% of the
-    pairs exactly at the threshold at every size, and more of the closer ones.
+    pairs exactly at the threshold (tested up to n of a hundred million), and more of the closer ones.
     """
 
     threshold: float = 0.93
@@ -58,8 +61,9 @@ class CosineSearch:
     seed: int = 0
     _quantisers: dict[int, Quantiser] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def _quantiser(self, units: np.ndarray) -> Quantiser:
-        return self._quantisers.setdefault(units.shape[1], Quantiser(units.shape[1], self.seed))
+    def _quantiser(self, rows: pa.RecordBatch) -> Quantiser:
+        dimension = rows["dimension"][0].as_py()
+        return self._quantisers.setdefault(dimension, Quantiser(dimension, self.seed))
 
     def cells(self, units: np.ndarray, population: int) -> np.ndarray:
         """The cells of each vector. A cell is a pair of random directions, one from each of two sets."""
@@ -82,24 +86,35 @@ class CosineSearch:
                 for start in range(0, len(places), self.tile_rows):
                     rows = batch.take(places[start : start + self.tile_rows])
                     units = unit_rows(_matrix(rows["embedding"]))
-                    codes, factors = self._quantiser(units).encode(units)
+                    signs, factors, levels, steps = self._quantiser(rows).encode(units)
                     cells = self.cells(units, rows["population"][0].as_py())
                     cells = lists(cells.ravel(), np.arange(len(rows) + 1) * cells.shape[1])
-                    carried = rows.select(["space", "node", "copies"]).columns
-                    yield *carried, pack_rows(units), pack_rows(codes), factors, cells
-
-    def link_tile(self, tile: pa.RecordBatch) -> tuple:
-        """For each vector of the tile that has links here: the smallest node they lead to, and their number."""
-        nodes, blocks, factors = (tile[name].to_numpy() for name in ("node", "block", "factor"))
-        units, codes = unpack_rows(tile["unit"], np.float64), unpack_rows(tile["code"], np.uint8)
-        low, high, quantiser = tile["low"][0].as_py(), tile["high"][0].as_py(), self._quantiser(units)
-        rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        floors = self.threshold - self.confidence * quantiser.deviation(factors[rows], self.threshold) - 1e-4
-        doubtful = quantiser.estimate(codes[rows], factors[rows], units[columns]) >= floors[:, None]
+                    carried = rows.select(["space", "node", "dimension"]).columns
+                    yield *carried, pack_rows(signs), factors, pack_rows(levels), steps, cells
+
+    def _doubtful_pairs(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs that the codes cannot rule out, as a matrix over those rows and columns that have any."""
+        signs, levels = (unpack_rows(tile[name], np.uint8) for name in ("signs", "levels"))
+        codes = Codes(signs, tile["factor"].to_numpy(), levels, tile["step"].to_numpy())
+        low, high, quantiser = tile["low"][0].as_py(), tile["high"][0].as_py(), self._quantiser(tile)
+        rows, columns = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+        sides = codes.take(rows), codes.take(columns)
+        floors = self.threshold - self.confidence * quantiser.deviation(*sides, self.threshold)
+        doubtful = quantiser.estimate(*sides) >= floors[:, None]
         if low == high:
             doubtful = np.triu(doubtful, 1)
         open_rows, open_columns = doubtful.any(axis=1), doubtful.any(axis=0)
-        rows, columns, doubtful = rows[open_rows], columns[open_columns], doubtful[open_rows][:, open_columns]
+        return rows[open_rows], columns[open_columns], doubtful[open_rows][:, open_columns]
+
+    def screen_tile(self, tile: pa.RecordBatch) -> list[pa.Array]:
+        """The members of a tile of codes whose vectors are needed there."""
+        rows, columns, _ = self._doubtful_pairs(tile)
+        return tile.select(_SUSPECTS.names).take(np.union1d(rows, columns)).columns
+
+    def link_tile(self, tile: pa.RecordBatch) -> tuple:
+        """For each vector of the tile that has links here: the smallest node they lead to, and their number."""
+        nodes, units = tile["node"].to_numpy(), unit_rows(_matrix(tile["embedding"]))
+        rows, columns, doubtful = self._doubtful_pairs(tile)
         cells = _matrix(tile["cells"])
         doubtful &= ~_meet_before(cells[rows], cells[columns], tile["cell"][0].as_py())
         left, right = np.nonzero(doubtful & (units[rows] @ units[columns].T >= self.threshold))
@@ -134,8 +149,8 @@ def _build_index(distinct: DataFrame, search: CosineSearch, keep: Keep) -> DataF
     return keep(map_batches(placed.drop("label"), search.index, _INDEX))
 
 
-def _link(index: DataFrame, search: CosineSearch, keep: Keep) -> DataFrame:
-    filed = index.withColumn("cell", F.explode("cells"))
+def _link(index: DataFrame, distinct: DataFrame, search: CosineSearch, keep: Keep) -> DataFrame:
+    filed = index.withColumn("cell", F.explode("cells")).drop("cells")
     sizes = filed.groupBy("space", "cell").agg(F.ceil(F.count("*") / search.tile_rows).alias("blocks"))
     tiles = (
         lookup(filed, keep(sizes.where("blocks > 1")), ["space", "cell"], "left", spread_by=["node"])
@@ -143,7 +158,10 @@ def _link(index: DataFrame, search: CosineSearch, keep: Keep) -> DataFrame:
         .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
         .selectExpr("* EXCEPT (blocks, partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
-    return keep(map_groups(tiles, ["space", "cell", "low", "high"], "node", search.link_tile, _TILE_RESULTS))
+    suspects = keep(map_groups(tiles, _TILE, "node", search.screen_tile, _SUSPECTS))
+    codes, vectors = (screen(rows, suspects, ["node"])[0] for rows in (index.drop("space"), distinct.drop("label")))
+    complete = suspects.join(codes.join(vectors, "node"), "node")
+    return keep(map_groups(complete, _TILE, "node", search.link_tile, _TILE_RESULTS))
 
 
 def embedding_duplicate_classes(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -161,7 +179,7 @@ def embedding_duplicate_classes(embeddings: DataFrame, search: CosineSearch = Co
         vectors = keep(first.select("vec_id", "first.*"))
         usable = vectors.where("label IS NOT NULL").groupBy("label", "embedding")
         distinct = keep(usable.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        found = _link(_build_index(distinct, search, keep), search, keep)
+        found = _link(_build_index(distinct, search, keep), distinct, search, keep)
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         linked = keep(degrees.join(connected_components(found, keep), "node", "left"))
 
