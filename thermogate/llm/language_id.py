@@ -16,7 +16,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermogate.execution import first_per_group
 from thermogate.llm.arrays import bounds_of, expand, pack_rows, unpack_rows
 from thermogate.llm.tasks import chunks, map_batches, map_texts
 from thermogate.llm.words import framed
@@ -158,14 +157,15 @@ def train_language_classifier(
 ) -> LanguageClassifier:
     """Learn from the rows of ``documents`` (text, lang) that have a language and a letter.
 
-    The network is fitted on a bounded sample: per language ``documents_per_language`` texts, chosen
-    by hash, ``max_documents`` in all, and of each ``windows_per_document`` evenly spaced windows.
-    Only these windows are collected. Without examples, the model answers ``und`` to everything.
+    The network is fitted on a bounded sample. A hash deals each language's texts into
+    ``documents_per_language`` slots and picks one per slot, ``max_documents`` at most in all. Of each,
+    ``windows_per_document`` evenly spaced windows are collected. Without examples, the model answers
+    ``und`` to everything.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select("lang", "text", F.xxhash64("lang", "text").alias("ticket"))
-    leading = first_per_group(labelled.select("lang", "ticket").distinct(), "lang", ["ticket"], documents_per_language)
-    chosen = leading.orderBy("place", "ticket").limit(max_documents)
+    slots = labelled.groupBy("lang", F.pmod("ticket", documents_per_language).alias("slot"))
+    chosen = slots.agg(F.min("ticket").alias("ticket")).orderBy("slot", "ticket").limit(max_documents)
     sample = labelled.join(F.broadcast(chosen.select("ticket")), "ticket", "left_semi").distinct()
 
     def spaced_windows(batches):
