@@ -64,6 +64,37 @@ def test_classes_equal_brute_force(request, monkeypatch, session, block_members)
     assert found == plain_classes(dict(zip(ids, texts)))
 
 
+def crowd_around_a_passage(own_words):
+    """Texts that share 124 words and end with so many words of their own."""
+    passage = prose(124, 5)
+    return [" ".join([passage, *(f"own{text}x{at}" for at in range(count))]) for text, count in enumerate(own_words)]
+
+
+@pytest.fixture
+def searches(monkeypatch):
+    """Put off every bucket that needs tiles, and note the nodes that each search is given."""
+    given, link = [], near_duplicates._link
+    monkeypatch.setattr(near_duplicates, "_BLOCK_MEMBERS", 8)
+    monkeypatch.setattr(near_duplicates, "_CHEAP_STRIPS", 0)
+    monkeypatch.setattr(near_duplicates, "_link", lambda rows, *rest: given.append(rows.count()) or link(rows, *rest))
+    return given
+
+
+def test_texts_that_share_only_a_passage_are_ruled_out_without_being_compared(spark, searches):
+    texts = crowd_around_a_passage(range(16, 96))
+    assert classes(near_duplicate_classes(documents(spark, texts))) == plain_classes(dict(enumerate(texts)))
+    assert searches == [len(texts)]
+
+
+def test_links_within_a_crowd_survive_even_exactly_at_the_threshold(spark_at_scale, searches):
+    texts = crowd_around_a_passage([*[24] * 40, *range(31, 71)])
+    texts += [f"{text} {prose(36 + at % 2, 300 + at)}" for at, text in enumerate(texts[:12])]
+    wanted = plain_classes(dict(enumerate(texts)))
+    assert len(set(wanted.values())) == len(texts) - 6
+    assert classes(near_duplicate_classes(documents(spark_at_scale, texts))) == wanted
+    assert len(searches) == 2 and searches[1] <= 46
+
+
 def test_odd_and_repeated_rows(spark_at_scale):
     texts = [*ODD_TEXTS, ODD_TEXTS[-1] + "more", "x", "x", "x", "one version", "another version"]
     rows = documents(spark_at_scale, texts, [*range(9), 3, None, None, 9, 9], clashing=True)

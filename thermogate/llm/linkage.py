@@ -1,11 +1,14 @@
 """Single linkage within groups of any size, with bounded tasks and without forming pairs.
 
-A large group is cut into blocks, each of which also gets the group's leader. Members that reach the
-leader within their block are connected already and are never compared with one another, so a group
-of near copies costs linear time. The others, the stragglers, are then compared with all members.
+A large group is cut into blocks, each of which also gets the group's leader: the best connected
+member of one block. Members that reach the leader within their block are connected already and are
+never compared with one another, so a group of near copies costs linear time. The others, the
+stragglers, are cut into strips, and each strip meets each block in a tile.
 """
 
+import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermogate.execution import lookup
+from thermogate.functions.columns import named
 from thermogate.llm.components import LINKS, smallest_reachable
 from thermogate.llm.tasks import map_groups
 from thermogate.sources.storage import Keep
@@ -20,38 +24,69 @@ from thermogate.sources.storage import Keep
 # Takes the payloads of a block. Its result takes some positions and says which members each is linked with.
 Comparison = Callable[[pa.Array], Callable[[np.ndarray], np.ndarray]]
 
-_BLOCK_LINKS = pa.schema([pa.field("bucket", pa.int64()), *LINKS])
+_LEADERS = pa.schema({"bucket": pa.int64(), "blocks": pa.int64(), "leader": pa.int64()})
+_OUTCOMES = pa.schema([("bucket", pa.int64()), *LINKS, ("straggles", pa.bool_()), ("load", pa.float64())])
 
 
-def _link_in_blocks(members: DataFrame, large: DataFrame, compare: Comparison) -> DataFrame:
+class Linkage(NamedTuple):
+    """The ``links`` (node, parent) found, and the ``deferred`` members (node), between which some may be missing."""
+
+    links: DataFrame
+    deferred: DataFrame
+
+
+def _blocks_filled_by(condition: str) -> str:
+    return f"least(count_if({condition}), ceil(sum(IF({condition}, load, 0))))"
+
+
+def _elect_leaders(members: DataFrame, large: DataFrame, compare: Comparison) -> DataFrame:
+    """An outsider as leader would make stragglers of a whole group of near copies."""
+
+    def elect(block: pa.RecordBatch) -> list[pa.Array]:
+        degrees = compare(block["payload"])(np.arange(len(block))).sum(axis=1)
+        return block.select(["bucket", "blocks", "node"]).slice(degrees.argmax(), 1).columns
+
+    placed = lookup(members, large, ["bucket"], "inner", spread_by=["node"])
+    voters = placed.where("pmod(xxhash64(node), blocks) = pmod(xxhash64(smallest), blocks)")
+    return map_groups(voters.select("bucket", "blocks", "node", "payload"), ["bucket"], "node", elect, _LEADERS)
+
+
+def _link_in_blocks(dealt: DataFrame, compare: Comparison) -> DataFrame:
     def link(block: pa.RecordBatch) -> tuple:
         nodes, linked = block["node"].to_numpy(), compare(block["payload"])
-        follows = linked(np.array([0]))[0]
-        parents = np.where(follows, nodes[0], nodes)
+        leader = block["leads"].to_numpy(zero_copy_only=False).argmax()
+        follows = linked(np.array([leader]))[0]
+        parents = np.where(follows, nodes[follows.argmax()], nodes)
         others = np.flatnonzero(~follows)
         if len(others):
             left, right = np.nonzero(linked(others))
             parents = smallest_reachable(parents, others[left], right)
-        return block["bucket"], nodes, parents
+        return block["bucket"], nodes, parents, parents != parents[leader], block["load"]
+
+    needed = dealt.select("bucket", "block", "node", "payload", "load", "leads")
+    return map_groups(needed, ["bucket", "block"], "node", link, _OUTCOMES)
+
 
+def _deal(members: DataFrame, leaders: DataFrame) -> DataFrame:
     own_block = "array(pmod(xxhash64(node), coalesce(blocks, 1)))"
-    dealt = lookup(members, large, ["bucket"], "left", spread_by=["node"]).selectExpr(
-        "bucket", "node", "payload", f"explode(IF(node = leader, sequence(0, blocks - 1), {own_block})) AS block"
+    return lookup(members, leaders, ["bucket"], "left", spread_by=["node"]).selectExpr(
+        "*", "node <=> leader AS leads", f"explode(IF(node = leader, sequence(0, blocks - 1), {own_block})) AS block"
     )
-    return map_groups(dealt, ["bucket", "block"], "node", link, _BLOCK_LINKS)
 
 
-def _link_stragglers(members: DataFrame, compare: Comparison) -> DataFrame:
+def _link_in_tiles(members: DataFrame, outcomes: DataFrame, tiled: DataFrame, compare: Comparison) -> DataFrame:
+    """A missing link has a straggler at one end and an anchor at one end, so the smaller of the two sets asks."""
+
     def link(tile: pa.RecordBatch) -> tuple:
         nodes, asking = tile["node"].to_numpy(), np.flatnonzero(tile["asks"].to_numpy(zero_copy_only=False))
         left, right = np.nonzero(compare(tile["payload"])(asking))
         parents = smallest_reachable(nodes, asking[left], right)
         return nodes[nodes != parents], parents[nodes != parents]
 
-    counted = members.where("straggles").groupBy("bucket").agg(F.expr("least(count(*), ceil(sum(load))) AS strips"))
-    placed = lookup(members, counted, ["bucket"], "inner", spread_by=["node"])
+    placed = lookup(members, tiled, ["bucket"], "inner", spread_by=["node"])
+    stragglers = placed.where("strips < anchor_strips").join(outcomes.where("straggles"), ["bucket", "node"], "semi")
     shared = ("bucket", "node", "payload")
-    asking = placed.where("straggles").selectExpr(
+    asking = stragglers.unionByName(placed.where("strips = anchor_strips AND anchor")).selectExpr(
         *shared, "true AS asks", "pmod(xxhash64(node), strips) AS strip", "explode(sequence(0, blocks - 1)) AS block"
     )
     asked = placed.selectExpr(
@@ -60,19 +95,30 @@ def _link_stragglers(members: DataFrame, compare: Comparison) -> DataFrame:
     return map_groups(asking.unionByName(asked), ["bucket", "strip", "block"], "node", link, LINKS)
 
 
-def link_within_buckets(members: DataFrame, compare: Comparison, keep: Keep) -> DataFrame:
-    """Links (node, parent) that connect the same nodes as all links between members of one bucket would.
+def link_within_buckets(members: DataFrame, compare: Comparison, keep: Keep, max_strips: float = math.inf) -> Linkage:
+    """Links that connect the same nodes as all links between members of one bucket would.
 
-    ``members`` has the integers ``bucket`` and ``node``, the ``payload`` that ``compare`` needs, and
-    ``load``, the share of one block that the member takes up.
+    ``members`` has the integers ``bucket`` and ``node``, the ``payload`` that ``compare`` needs,
+    ``load``, the share of one block that the member takes up, and ``anchor``: a link between two
+    members that are no anchors need not be found. Tiles copy each member once per strip. A bucket
+    that would need more than ``max_strips`` gets none, and its members are returned as deferred.
     """
     members = keep(members)
-    sizes = members.groupBy("bucket").agg(F.expr("min(node) leader"), F.expr("least(count(*), ceil(sum(load))) blocks"))
+    sizes = members.groupBy("bucket").agg(
+        *named(smallest="min(node)", blocks=_blocks_filled_by("true"), anchor_strips=_blocks_filled_by("anchor"))
+    )
     large = keep(sizes.where("blocks > 1"))
-    links = keep(_link_in_blocks(members, large, compare))
-    outcomes = lookup(links, large, ["bucket"], "inner", spread_by=["node"])
-    outcomes = outcomes.selectExpr("bucket", "node", "blocks", "parent != leader AS straggles")
-    if outcomes.where("straggles").isEmpty():
-        return links.drop("bucket")
-    rest = _link_stragglers(keep(members.join(outcomes, ["bucket", "node"])), compare)
-    return links.drop("bucket").unionByName(rest)
+    if large.isEmpty():
+        whole = _link_in_blocks(members.selectExpr("*", "0L AS block", "false AS leads"), compare)
+        return Linkage(whole.select(*LINKS.names), members.select("node").where("false"))
+
+    outcomes = keep(_link_in_blocks(_deal(members, keep(_elect_leaders(members, large, compare))), compare))
+    of_large = lookup(outcomes, large, ["bucket"], "inner", spread_by=["node"]).groupBy(*large.columns)
+    strips = f"least({_blocks_filled_by('straggles')}, anchor_strips)"
+    large = keep(of_large.agg(*named(root="min(IF(straggles, NULL, node))", strips=strips)))
+    links = lookup(outcomes, large, ["bucket"], "left", spread_by=["node"])
+    links = links.selectExpr("node", "IF(straggles, parent, coalesce(root, parent)) AS parent")
+    tiled, crowded = large.where(F.col("strips").between(1, max_strips)), large.where(F.col("strips") > max_strips)
+    if not tiled.isEmpty():
+        links = links.unionByName(_link_in_tiles(members, outcomes, tiled, compare))
+    return Linkage(links, lookup(members, crowded, ["bucket"], "left_semi", spread_by=["node"]).select("node"))

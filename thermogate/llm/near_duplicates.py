@@ -6,6 +6,10 @@
 4. Within a candidate group, the texts themselves are compared. Only these links count.
 
 Steps 3 and 4 hand on spanning trees, never pairs, and only step 4 moves any text.
+
+Texts that share a passage, but little else, crowd a bucket without linking, and comparing them all
+would take quadratic time. Such buckets are put off. A count of their shingles then proves that most
+members have too much text of their own for any further link, and the rest take steps 2 to 4 again.
 """
 
 import math
@@ -19,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermogate.execution import lookup, screen, sparse_lookup
-from thermogate.llm.arrays import pack_rows, unpack_rows
+from thermogate.llm.arrays import bounds_of, lists, pack_rows, unpack_rows
 from thermogate.llm.components import connected_components
 from thermogate.llm.darts import WeightedSets, dart_signatures
-from thermogate.llm.linkage import link_within_buckets
+from thermogate.llm.linkage import Linkage, link_within_buckets
 from thermogate.llm.tasks import map_texts
 from thermogate.llm.words import ngrams, spaced_words
 from thermogate.sources.storage import Keep, materialize, scratch
@@ -31,6 +35,8 @@ from thermogate.sources.storage import Keep, materialize, scratch
 _BLOCK_MEMBERS = 512
 _BLOCK_BYTES = 1 << 22
 _BLOCK_COLUMNS = 4096
+# A bucket is put off if its tiles would copy each member more often than this. The classes do not depend on it.
+_CHEAP_STRIPS = 4
 _SHINGLE_BITS = 48
 _DIGEST = "unhex(sha1(coalesce(text, '')))"
 
@@ -56,6 +62,11 @@ class Resemblance:
         owned, counts = np.unique(owners | hashes >> 64 - _SHINGLE_BITS, return_counts=True)
         return WeightedSets((owned >> _SHINGLE_BITS).view(np.int64), owned & (1 << _SHINGLE_BITS) - 1, counts)
 
+    def occurrences(self, texts: pa.Array) -> pa.Array:
+        """For each text, one hash per occurrence of a shingle. Two texts overlap by the hashes that both have."""
+        owners, hashes, _ = self.shingles(texts).strips()
+        return lists(hashes.view(np.int64), bounds_of(np.bincount(owners)))
+
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """One row of 16-bit coordinates per text."""
         return dart_signatures(self.shingles(texts), len(texts), self.bands * self.band_length)
@@ -103,7 +114,7 @@ def _buckets(representatives: DataFrame, resemblance: Resemblance, keep: Keep) -
     shared = filled.where("size > 1").groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
     members = sparse_lookup(bands, keep(shared.select("bucket")), ["bucket"], "left_semi", spread_by=["node"])
     members = members.join(representatives, "node")
-    return members.selectExpr("bucket", "node", "signature AS payload", f"1 / {_BLOCK_MEMBERS} AS load")
+    return members.selectExpr("bucket", "node", "anchor", "signature AS payload", f"1 / {_BLOCK_MEMBERS} AS load")
 
 
 def _sketches(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -114,14 +125,59 @@ def _sketches(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     return versions.select("doc_id", "n_rows", "first.*")
 
 
+def _with_texts(nodes: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
+    """Replace each node's ``digest`` by its ``text``."""
+    wanted = keep(nodes.withColumn("doc_id", F.col("node")))
+    fetched = sparse_lookup(texts, wanted, ["doc_id", "digest"], "inner", spread_by=["doc_id"])
+    return fetched.drop("doc_id", "digest").fillna({"text": ""}).distinct()
+
+
 def _candidates(groups: DataFrame, representatives: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
     """The members of the candidate groups with their texts."""
     members = groups.unionByName(groups.selectExpr("root AS node", "root").distinct())
-    wanted = keep(members.join(representatives, "node").selectExpr("node AS doc_id", "digest", "root AS bucket"))
-    fetched = sparse_lookup(texts, wanted, ["doc_id", "digest"], "inner", spread_by=["doc_id"])
-    candidates = fetched.selectExpr("bucket", "doc_id AS node", "coalesce(text, '') AS payload").distinct()
-    load = F.greatest(F.lit(1 / _BLOCK_MEMBERS), F.octet_length("payload") / _BLOCK_BYTES)
-    return candidates.withColumn("load", load)
+    members = members.join(representatives, "node").selectExpr("root AS bucket", "node", "anchor", "digest")
+    load = F.greatest(F.lit(1 / _BLOCK_MEMBERS), F.octet_length("text") / _BLOCK_BYTES)
+    return _with_texts(members, texts, keep).withColumn("load", load).withColumnRenamed("text", "payload")
+
+
+def _link(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance, keep: Keep, max_strips: float) -> Linkage:
+    """The verified links between some representatives, and those of them whose bucket or group was put off."""
+    alike = link_within_buckets(_buckets(nodes, resemblance, keep), resemblance.compare_signatures, keep, max_strips)
+    candidates = _candidates(connected_components(alike.links, keep), nodes, texts, keep)
+    verified = link_within_buckets(candidates, resemblance.compare_texts, keep, max_strips)
+    return Linkage(verified.links, alike.deferred.union(verified.deferred))
+
+
+def _linkable(crowd: DataFrame, resemblance: Resemblance, keep: Keep) -> DataFrame:
+    """The nodes of the ``crowd`` (node, root, text) that might link with one of another root. None that does is lost.
+
+    A text overlaps another by at most the shingles that it shares with other roots. These must reach
+    the threshold even if the other text has nothing else. The shorter text of a link, its ``anchor``,
+    must also reach it against a text of its own size.
+    """
+    schema = pa.schema({"shingles": pa.list_(pa.int64())})
+    held = map_texts(crowd, lambda chunk: [resemblance.occurrences(chunk)], schema, ["node", "root"])
+    held = held.withColumn("size", F.size("shingles")).selectExpr("node", "root", "size", "explode(shingles) shingle")
+    holders = held.groupBy("shingle").agg(F.expr("min(root) < max(root) AS several"))
+    common = keep(holders.where("several").select("shingle"))
+    shared = sparse_lookup(held, common, ["shingle"], "left_semi", spread_by=["node"]).groupBy("node", "size").count()
+    anchor = F.expr("count / (2L * size - count)") >= resemblance.threshold
+    return shared.where(F.expr("count / size") >= resemblance.threshold).select("node", anchor.alias("anchor"))
+
+
+def _roots(representatives: DataFrame, texts: DataFrame, resemblance: Resemblance, keep: Keep) -> DataFrame:
+    """``node`` and ``root`` for each representative that links lead from to a smaller one."""
+    links, deferred = _link(representatives.withColumn("anchor", F.lit(True)), texts, resemblance, keep, _CHEAP_STRIPS)
+    roots = connected_components(links, keep)
+    if deferred.isEmpty():
+        return roots
+    crowd = representatives.join(deferred.distinct(), "node").join(roots, "node", "left")
+    crowd = keep(_with_texts(crowd.selectExpr("node", "coalesce(root, node) AS root", "digest"), texts, keep))
+    remaining = keep(representatives.join(_linkable(crowd, resemblance, keep), "node"))
+    if remaining.where("anchor").isEmpty():
+        return roots
+    further = _link(remaining, texts, resemblance, keep, math.inf).links
+    return connected_components(further.union(roots), keep)
 
 
 def _classes(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -131,10 +187,7 @@ def _classes(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
         sketches = keep(_sketches(texts, resemblance))
         copies = sketches.groupBy("digest", "signature")
         representatives = keep(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-        buckets = _buckets(representatives, resemblance, keep)
-        groups = connected_components(link_within_buckets(buckets, resemblance.compare_signatures, keep), keep)
-        candidates = _candidates(groups, representatives, texts, keep)
-        roots = connected_components(link_within_buckets(candidates, resemblance.compare_texts, keep), keep)
+        roots = _roots(representatives, texts, resemblance, keep)
 
         copied = representatives.where("copies > 1").select("digest", "node")
         members = lookup(sketches.drop("signature"), copied, ["digest"], "left", spread_by=["doc_id"])
