@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.support import bag, envelopes, expected_bag, final_plan, registry, tuples
-from thermogate.execution import first_per_group, lookup
+from thermogate.execution import estimated_bytes, first_per_group, lookup
 from thermogate.operators import curation, defects, gate, picking
 from thermogate.plans import curation as curation_jobs
 from thermogate.plans import governance, insights, intake, quality, release
@@ -51,6 +51,17 @@ def test_a_lookup_equals_a_join_whether_it_broadcasts_or_salts(spark, unaided, h
         assert bag(found) == bag(rows.join(table, "k", how))
 
 
+@pytest.mark.parametrize(("cores", "least", "salts"), [(8, 4, 4), (4000, 4, 400), (4000, 1, 1)])
+def test_salts_grow_with_the_cluster_as_far_as_the_size_of_the_table_allows(spark, monkeypatch, cores, least, salts):
+    session = spark.newSession()
+    rows, table = session.range(0, 900, 1, 2).selectExpr("id", "0L AS k"), session.range(0, 100, 1, 2).toDF("k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(table) // 10)
+    monkeypatch.setattr(type(session.sparkContext), "defaultParallelism", cores)
+    found = lookup(rows, table, ["k"], "inner", spread_by=["id"], salts=least)
+    assert f"sequence(0, {salts - 1}," in found._jdf.queryExecution().analyzed().toString()
+    assert found.count() == 900
+
+
 def test_a_hot_sensor_and_a_hot_record_id_are_shared_between_tasks(unaided):
     screened = curation.screen_keys(copies_of_one_record(unaided, 4000))
     assert largest_share(curation.with_sites(screened, registry(unaided)).where("sensor_known")) < 0.3

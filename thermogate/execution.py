@@ -49,6 +49,13 @@ def spread(scan: DataFrame, by: Sequence[str]) -> DataFrame:
     return scan
 
 
+def salt_count(table: DataFrame, least: int) -> int:
+    """How often to repeat a table: once per core, as far as each core gets no more than a broadcast may bring it."""
+    spark = table.sparkSession
+    allowance = spark.sparkContext.defaultParallelism * _settings(spark).autoBroadcastJoinThreshold()
+    return max(least, min(spark.sparkContext.defaultParallelism, allowance // max(estimated_bytes(table), 1)))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str], salts: int = 8
 ) -> DataFrame:
@@ -59,11 +66,14 @@ def lookup(
     The salt also gives both sides a shuffle of their own. Adaptive execution needs that to split a
     partition that is still too large, as with identical copies: it leaves a join alone that sits
     directly on an aggregate.
+
+    ``salts`` is the least number, which grows with the cluster. A 1 says that no key is frequent, and stays.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched rows of its table: {how}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
+    salts = salt_count(table, salts) if salts > 1 else 1
     dealt = define(rows, _salt=f"int(pmod(xxhash64({', '.join(spread_by)}), {salts}))")
     repeated = table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
