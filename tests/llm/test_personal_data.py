@@ -1,6 +1,7 @@
 """All names, addresses, card and phone numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -78,6 +79,47 @@ def test_revealing_terms_are_generalised_or_removed(request, session):
     }
 
 
+def test_a_revealing_term_is_found_however_far_from_the_entity(spark):
+    filler = "the office is open " * 10
+    letters = [f"Xaverina {filler}xm@example.org", f"Xaverina is {filler}xm@example.org", f"Quirinus {filler}10.0.0.1"]
+    found = by_id(sanitise(documents(spark, letters + [filler] * 40)))
+    wanted = [f"[REMOVED] {filler}[EMAIL]", f"[REMOVED] is {filler}[EMAIL]", f"[REMOVED] {filler}[IP]", filler]
+    assert [found[number]["text"] for number in range(4)] == wanted
+
+
+def test_terms_are_judged_as_by_counting_every_pair(spark_at_scale):
+    rng, share = random.Random(2), 0.7
+    addresses = [f"10.0.0.{number}" for number in range(40)]
+    terms = [f"{a}x{b}{c}" for a in "abcdefghijkl" for b in "abcdefghijkl" for c in "abc"]
+
+    def drawn(choices, count):
+        return rng.choices(choices, [1 / (rank + 1) for rank in range(len(choices))], k=count)
+
+    texts = [drawn(terms, 25) + drawn(addresses, rng.choice((0, 0, 1, 3))) for _ in range(150)]
+    texts += texts[:20] + [[*drawn(terms, 20), "shared", "10.0.1.1", "10.0.1.2"] for _ in range(3)]
+    holders = {}
+    for number, text in enumerate(texts):
+        for clue in (*text, *(f"{word[:3]}*" for word in text)):
+            holders.setdefault(clue, set()).add(number)
+
+    def reveals(clue, entity):
+        information = -math.log(len(holders[entity]) / len(texts))
+        return math.log(len(holders[clue] & holders[entity]) / len(holders[clue])) + information >= share * information
+
+    def sanitised(word, text):
+        revealed = [other for other in text if "." in other and reveals(word, other)]
+        if "." in word or not revealed:
+            return "[IP]" if "." in word else word
+        return "[REMOVED]" if any(reveals(f"{word[:3]}*", entity) for entity in revealed) else f"{word[:3]}*"
+
+    rows = documents(spark_at_scale, list(map(" ".join, texts)))
+    found = by_id(sanitise(rows, DisclosurePolicy(max_disclosure=share)))
+    wanted = [" ".join(sanitised(word, text) for word in text) for text in texts]
+    wrong = [number for number, text in enumerate(wanted) if found[number]["text"] != text]
+    assert not wrong, f"{len(wrong)} of {len(texts)} texts differ"
+    assert all(any(mark in text for text in wanted) for mark in ("*", "[REMOVED]"))
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # Of 32 texts, 2 have the diagnosis (4 bits) and 4 the symptom, which discloses 3 of those bits.
     rows = documents(spark, ["Blue Fever cough", "cough, blue fever", "a cough", "a cough", *["a"] * 28])

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermogate.execution import lookup, screen
+from thermogate.execution import lookup, screen, sparse_lookup
 from thermogate.functions.columns import named
 from thermogate.llm.identifiers import IDENTIFIERS, Detector
 from thermogate.llm.spans import let, matches, reaches, rewrite
@@ -36,14 +36,13 @@ def stem(term: Column) -> Column:
 class DisclosurePolicy:
     """What is protected, and how much a term may reveal.
 
-    A term occurs with an entity if it is among the ``window`` words on either side of it. It is
-    revealing if that happens in ``min_texts`` different texts and it discloses ``max_disclosure``
-    of the entity's information or more; 1 means that it never occurs without the entity. It is then
-    sanitised throughout the documents in which it occurs with that entity.
+    A term occurs with an entity if one document holds both, however far apart. It is revealing if
+    that happens in ``min_texts`` different texts and it discloses ``max_disclosure`` of the entity's
+    information or more; 1 means that it never occurs without the entity. It is then sanitised
+    throughout the documents in which it occurs with that entity.
     """
 
     detectors: Sequence[Detector] = IDENTIFIERS
-    window: int = 12
     min_texts: int = 1
     max_disclosure: float = 0.9
     generalise: Callable[[Column], Column] = stem
@@ -81,46 +80,68 @@ def _entities_and_terms(text: Column, entities: Column, rank: int) -> Column:
     return let(F.sort_array(F.concat(entities, terms)), outside_entities)
 
 
-def _neighbours(exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One row for each text, entity and term near it. The window keeps their number linear in the text."""
-    spans = F.col("spans")
+def _holdings(exposed: DataFrame, policy: DisclosurePolicy, keep: Keep) -> DataFrame:
+    """One row for the ``key`` of each text and each ``entity`` in it, with the number of documents ``with_entity``.
+
+    Entities that occur in the very same texts are disclosed by the same terms, so one stands for them
+    all. A long list of addresses is thus paired with its terms once, and not once per address.
+    """
+    spans = F.filter("spans", lambda span: span["kind"] != REVEALING_TERM)
+    hashes = F.array_distinct(F.transform(spans, lambda span: F.xxhash64(span["kind"], span["value"])))
+    mentions = keep(exposed.select("key", "copies", F.explode(hashes).alias("entity")))
+    counts = named(with_entity="sum(copies)", n_texts="count(*)", texts="sum(CAST(xxhash64(key) AS DECIMAL(28,0)))")
+    entities = mentions.groupBy("entity").agg(*counts).where(F.col("n_texts") >= policy.min_texts)
+    entities = entities.groupBy("texts", "with_entity").agg(F.min("entity").alias("entity")).drop("texts")
+    return keep(lookup(mentions.drop("copies"), keep(entities), ["entity"], "inner", spread_by=["key"]))
 
-    def surroundings(span: Column, at: Column) -> Column:
-        first = F.greatest(at - policy.window, F.lit(0))
-        near = F.slice(spans, first + 1, at - first + 1 + policy.window)
-        terms = F.filter(near, lambda other: other["kind"] == REVEALING_TERM)["value"]
-        entity = F.xxhash64(span["kind"], span["value"])
-        return F.when(span["kind"] != REVEALING_TERM, F.struct(entity.alias("entity"), terms.alias("terms")))
 
-    mentions = exposed.select("key", "copies", F.inline(F.array_compact(F.transform(spans, surroundings))))
-    return mentions.select("key", "copies", "entity", F.explode_outer("terms").alias("term")).distinct()
+def _clues(policy: DisclosurePolicy) -> Column:
+    """The ``terms`` and their generalisations, each once."""
+    return F.array_union("terms", F.transform("terms", lambda term: policy.generalise(term)))
 
 
 def _document_frequencies(texts: DataFrame, wanted: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """How many documents of the corpus hold each wanted ``clue``: the hash of a term or of a generalisation."""
     terms = F.array_remove(F.array_distinct(F.split(F.lower("text"), f"[^{_WORD_CHARACTERS}]+")), "")
-    clues = texts.select(terms.alias("terms")).select(
-        F.explode(F.array_union("terms", F.transform("terms", lambda term: policy.generalise(term)))).alias("clue")
-    )
+    clues = texts.select(terms.alias("terms")).select(F.explode(_clues(policy)).alias("clue"))
     possible, _ = screen(clues.select(F.xxhash64("clue").alias("clue")), wanted, ["clue"])
     return possible.groupBy("clue").agg(F.count("*").alias("with_clue"))
 
 
-def _revealing(texts: DataFrame, neighbours: DataFrame, policy: DisclosurePolicy, keep: Keep) -> DataFrame:
-    """The pairs of ``entity`` and ``clue`` that exceed the threshold."""
-    clue = F.explode(F.array(F.xxhash64("term"), F.xxhash64(policy.generalise(F.col("term"))))).alias("clue")
-    sightings = neighbours.where("term IS NOT NULL").select("key", "copies", "entity", clue).distinct()
-    pairs = sightings.groupBy("entity", "clue").agg(F.sum("copies").alias("together"), F.count("*").alias("n_texts"))
-    pairs = keep(pairs.where(F.col("n_texts") >= policy.min_texts))
-    holders = neighbours.select("key", "copies", "entity").distinct()
-    entities = keep(holders.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
-    counted = lookup(pairs, entities, ["entity"], "inner", spread_by=["clue"])
-    clues = keep(_document_frequencies(texts, pairs, policy))
-    counted = lookup(counted, clues, ["clue"], "inner", spread_by=["entity"])
-    information = -F.log(F.col("with_entity") / max(texts.count(), 1))
-    disclosed = F.log(F.col("together") / F.col("with_clue")) + information
-    too_much = (disclosed > 0) & (disclosed >= policy.max_disclosure * information)
-    return keep(counted.where(too_much).select("entity", "clue"))
+def _discloses(together: Column, n_documents: int, policy: DisclosurePolicy) -> Column:
+    """Whether a clue that shares ``together`` of its ``with_clue`` documents with an entity exceeds the threshold."""
+    information = -F.log(F.col("with_entity") / n_documents)
+    disclosed = F.log(together / F.col("with_clue")) + information
+    return (disclosed > 0) & (disclosed >= policy.max_disclosure * information)
+
+
+def _suspects(
+    texts: DataFrame, exposed: DataFrame, n_documents: int, policy: DisclosurePolicy, keep: Keep
+) -> DataFrame:
+    """One row for each text, entity and ``clue`` in it that is rare enough to reveal that entity.
+
+    A clue is left out only if it would stay below the threshold even if all the entity's documents held it.
+    """
+    terms = F.array_distinct(F.filter("spans", lambda span: span["kind"] == REVEALING_TERM)["value"])
+    terms = exposed.select("key", "copies", terms.alias("terms"))
+    sightings = terms.select("key", "copies", F.explode(_clues(policy)).alias("clue"))
+    sightings = keep(sightings.withColumn("clue", F.xxhash64("clue")))
+    clues = keep(_document_frequencies(texts, sightings, policy))
+    counted = lookup(sightings, clues, ["clue"], "inner", spread_by=["key"])
+    paired = lookup(counted, _holdings(exposed, policy, keep), ["key"], "inner", spread_by=["clue"])
+    return keep(paired.where(_discloses(F.col("with_entity"), n_documents, policy)))
+
+
+def _revealing(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy, keep: Keep) -> DataFrame:
+    """For the ``key`` of a text and a ``clue`` in it, the ``entities`` of that text that the clue reveals."""
+    n_documents = max(texts.count(), 1)
+    suspects = _suspects(texts, exposed, n_documents, policy, keep)
+    pairs = suspects.groupBy("entity", "clue", "with_entity", "with_clue")
+    pairs = pairs.agg(F.sum("copies").alias("together"), F.count("*").alias("n_texts"))
+    too_much = (F.col("n_texts") >= policy.min_texts) & _discloses(F.col("together"), n_documents, policy)
+    pairs = keep(pairs.where(too_much).select("entity", "clue"))
+    found = sparse_lookup(suspects, pairs, ["entity", "clue"], "left_semi", spread_by=["key"])
+    return keep(found.groupBy("key", "clue").agg(F.collect_list("entity").alias("entities")))
 
 
 def _term_spans(texts: DataFrame, entities: Column, policy: DisclosurePolicy) -> DataFrame:
@@ -130,21 +151,16 @@ def _term_spans(texts: DataFrame, entities: Column, policy: DisclosurePolicy) ->
     spans = _entities_and_terms(F.col("text"), entities, rank)
     with scratch(texts.sparkSession) as keep:
         exposed = keep(exposed.select(F.sha1("text").alias("key"), "copies", spans.alias("spans")))
-        neighbours = keep(_neighbours(exposed, policy))
-        revealing = _revealing(texts, neighbours, policy, keep)
-
-        general = policy.generalise(F.col("term"))
-        by = {"on": ["entity", "clue"], "spread_by": ["key"]}
-        risky = lookup(neighbours.withColumn("clue", F.xxhash64("term")), revealing, how="left_semi", **by)
-        risky = risky.withColumn("clue", F.xxhash64(general))
-        risky = lookup(risky, revealing.withColumn("still_revealing", F.lit(True)), how="left", **by)
-        replacement = F.when(F.max("still_revealing"), REMOVED).otherwise(general)
-        decisions = keep(risky.groupBy("key", "term").agg(replacement.alias("replacement")))
-
-        words = screen(exposed, decisions, ["key"])[0].select("key", F.explode("spans").alias("word"))
-        words = words.where(F.col("word.rank") == rank).withColumn("term", F.col("word.value"))
-        span = _span(F.col("word"), rank, REVEALING_TERM, F.col("replacement"), F.lit(""))
-        found = screen(words, decisions, ["key", "term"])[0].join(decisions, ["key", "term"])
+        revealing = _revealing(texts, exposed, policy, keep)
+
+        words = screen(exposed, revealing, ["key"])[0].select("key", F.explode("spans").alias("word"))
+        words = words.where(F.col("word.rank") == rank).withColumn("clue", F.xxhash64("word.value"))
+        general = policy.generalise(F.col("word.value"))
+        by = {"on": ["key", "clue"], "spread_by": ["key"], "salts": 1}
+        risky = sparse_lookup(words, revealing, how="inner", **by).withColumn("clue", F.xxhash64(general))
+        found = lookup(risky, revealing.withColumnRenamed("entities", "still_revealed"), how="left", **by)
+        replacement = F.when(F.arrays_overlap("entities", "still_revealed"), REMOVED).otherwise(general)
+        span = _span(F.col("word"), rank, REVEALING_TERM, replacement, F.lit(""))
         return materialize(found.groupBy("key").agg(F.collect_list(span).alias("terms")), "revealing-terms")
 
 
