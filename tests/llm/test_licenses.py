@@ -1,6 +1,7 @@
 """The copyright holders here are made up for the tests."""
 
 import textwrap
+from importlib import resources
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import stored, tuples
@@ -32,6 +33,28 @@ def test_wordings_of_a_licence_match_and_changes_of_meaning_do_not(spark):
     assert found[1]["digest"] == found[2]["digest"] != found[9]["digest"]
 
 
+def test_long_licences_are_known_in_full(spark):
+    def published(name):
+        return resources.files("thermogate.llm").joinpath("long_licenses", f"{name}.txt").read_text("utf-8")
+
+    single = ("Apache-2.0", "Artistic-1.0-Perl", "CC0-1.0", "MPL-2.0")
+    gnu = ("GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0")
+    apache = published("Apache-2.0")
+    cases = [(published(name), [name], True) for name in single]
+    cases += [(published(name), [f"{name}-only", f"{name}-or-later"], True) for name in gnu]
+    cases += [
+        # Its exhibit has the line "All Rights Reserved", and every line is looked up too.
+        (published("MPL-1.1"), ["LicenseRef-all-rights-reserved", "MPL-1.1"], True),
+        (apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody Ltd"), ["Apache-2.0"], True),
+        (textwrap.indent(apache.partition("APPENDIX")[0], "# "), ["Apache-2.0"], True),
+        # This altered licence is made up for the test.
+        (apache.replace("irrevocable", "revocable"), [], False),
+    ]
+    found = by_id(scan_licenses(documents(spark, [text for text, *_ in cases])))
+    wrong = [n for n, case in enumerate(cases) if (found[n]["licenses"], found[n]["is_license_text"]) != case[1:]]
+    assert not wrong, f"{len(wrong)} of {len(cases)} texts are misjudged"
+
+
 def test_odd_rows_against_a_list_of_ones_own(spark_at_scale):
     listed = [("X", "x"), ("Y", "X!"), ("X", "x"), ("Blank", " "), ("Null", None), (None, "y")]
     known = spark_at_scale.createDataFrame(listed, "license string, text string")

@@ -1,6 +1,7 @@
-"""The licences that are known without any set-up: short ones in full, and the usual notices of the others."""
+"""The licences that are known without any set-up: their full texts, and the usual notices."""
 
 from collections.abc import Iterator
+from importlib import resources
 
 # Spellings and stems that mean the same in a licence.
 EQUIVALENT_SPELLINGS = {
@@ -109,6 +110,7 @@ _NAMES = {
 }
 _SUBJECTS = ("", *(f"This {work} is" for work in ("work", "software", "project", "code", "file", "content")))
 _VERBS = ("licensed", "released", "distributed", "available")
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def _gnu_licenses() -> Iterator[tuple[str, str, str, str]]:
@@ -130,9 +132,22 @@ def _names() -> dict[str, tuple[str, ...]]:
     return names
 
 
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """The licences in ``long_licenses``, with and without the appendix on how to apply them.
+
+    A GNU text does not tell whether later versions are allowed, so it has both identifiers, as in SPDX.
+    """
+    for file in resources.files(__package__).joinpath("long_licenses").iterdir():
+        stem, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for suffix in ("-only", "-or-later") if stem.startswith((*_GNU_FAMILIES, "GFDL")) else ("",):
+            yield from ((stem + suffix, wording) for wording in {text, terms + end})
+
+
 def standard_texts() -> Iterator[tuple[str, str]]:
     """Pairs of a licence's identifier and an entire text that states it."""
     yield "LicenseRef-all-rights-reserved", "All rights reserved."
+    yield from _long_texts()
     for identifier, text in FULL_TEXTS.items():
         for title in ("", *_NAMES[identifier], *(f"The {name}" for name in _NAMES[identifier])):
             yield identifier, f"{title}\n{text}"
