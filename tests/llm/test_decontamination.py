@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
 from tests.support import dicts, stored, tuples
-from thermogate.llm import jobs, latent_space
+from thermogate.llm import decontamination, jobs, latent_space
 from thermogate.llm.arrays import pack_rows
 from thermogate.llm.decontamination import (
     LeakSearch,
@@ -18,6 +18,7 @@ from thermogate.llm.decontamination import (
     drop_contaminated,
     find_contamination,
 )
+from thermogate.llm.words import bare_words
 
 
 def benchmark(spark, rows):
@@ -138,3 +139,28 @@ def test_the_job_finds_what_a_search_of_every_text_finds(spark, data_dir):
     }
     found = by_id(jobs.benchmark_contamination(spark, data_dir))
     assert any(wanted.values()) and {doc_id: row["item_ids"] for doc_id, row in found.items()} == wanted
+
+
+def test_the_product_over_whole_texts_equals_that_of_the_dense_matrix(spark):
+    long = prose(270_000, 3, syllables=("ka", "lo", "mi"))
+    texts, weights = [None, "", prose(5, 1), prose(100, 2), prose(100, 2), long], [1, 1, 2, 3, 3, 0.05]
+    rng = np.random.default_rng(0)
+    idf = rng.uniform(1, 2, latent_space.N_TERMS).astype(np.float32)
+    idf[latent_space.BLANK] = 0
+    basis = rng.standard_normal((latent_space.N_TERMS, 4), np.float32)
+    rows = pa.table({"terms": pa.nulls(len(texts), pa.binary()), "text": texts, "weight": weights})
+    found = latent_space._gram_product(spark.createDataFrame(rows).coalesce(1), idf, basis)
+
+    passages = latent_space.Passages.of(bare_words(pa.array(texts)))
+    used, terms = np.unique(latent_space.terms_of(passages.words()), return_inverse=True)
+    matrix = np.array([np.bincount(row, minlength=len(used)) for row in terms]) * idf[used]
+    scales = np.take(weights, passages.texts) / np.maximum((matrix**2).sum(axis=1), 1e-9)
+    assert found[used] == pytest.approx(matrix.T @ (matrix @ basis[used] * scales[:, None]), rel=1e-4, abs=1e-3)
+
+
+def test_every_text_of_a_large_corpus_shapes_the_latent_space(spark):
+    topics = [f"topic{number}" for number in range(40)]
+    rows = documents(spark, [f"{topic} " * 50_000 for topic in topics])
+    (block,) = decontamination._benchmark_blocks(rows, benchmark(spark, [(1, prose(20, 1), None)]), LeakSearch())
+    vectors = block._projection[latent_space.terms_of(bare_words(pa.array(topics)).hashes)]
+    assert (np.linalg.norm(vectors, axis=1) > 1).sum() == len(topics)

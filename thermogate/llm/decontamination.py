@@ -61,10 +61,9 @@ class LeakSearch:
     Items of fewer than ``min_words`` words prove nothing and are ignored. An item without an answer
     is taken as a text to be completed: its answer is its last ``closing_words`` words.
 
-    The latent space is fitted on at most ``max_fit_passages`` passages of the corpus and as many of
-    the benchmark, chosen by hash; the benchmark gets ``benchmark_share`` of the total weight. Term
-    weights come from all passages, and all passages are searched. Tasks get the benchmark in blocks
-    of about ``block_bytes``, with one scan of the documents per block.
+    Term weights and the latent space come from all passages, and all are searched. In the fit, the
+    benchmark gets ``benchmark_share`` of the total weight, and each of the ``iterations`` scans the
+    documents once. Tasks get the benchmark in blocks of about ``block_bytes``, with one scan per block.
     """
 
     min_cosine: float = 0.5
@@ -75,7 +74,6 @@ class LeakSearch:
     closing_words: int = 5
     rank: int = 128
     iterations: int = 2
-    max_fit_passages: int = 60_000
     benchmark_share: float = 0.9
     block_bytes: int = 1 << 25
     seed: int = 0
@@ -224,20 +222,12 @@ def _benchmark_passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     return map_batches(items.distinct(), cut, _QUERIES)
 
 
-def _fitting_sample(
-    documents: DataFrame, n_passages: int, queries: DataFrame, search: LeakSearch, keep: Keep
-) -> DataFrame:
-    def weighted(passages: DataFrame, share: float) -> DataFrame:
-        chosen = keep(passages.select("terms").orderBy(F.xxhash64("terms")).limit(search.max_fit_passages))
-        return chosen.withColumn("weight", F.lit(share / max(chosen.count(), 1)))
-
-    def cut(batches):
-        for chunk in chunks(batches):
-            yield [pack_rows(terms_of(Passages.of(bare_words(chunk["text"])).words()).astype(np.uint16))]
-
-    drawn = F.pmod(F.xxhash64("text"), 1 << 53) < (1 << 53) * search.max_fit_passages / n_passages
-    corpus = map_batches(documents.select("text").where(drawn).distinct(), cut, pa.schema({"terms": pa.binary()}))
-    return weighted(corpus, 1 - search.benchmark_share).union(weighted(queries, search.benchmark_share))
+def _fit_latent_space(
+    documents: DataFrame, n_passages: int, queries: DataFrame, idf: np.ndarray, search: LeakSearch
+) -> np.ndarray:
+    texts = documents.select("text", F.lit((1 - search.benchmark_share) / n_passages).alias("weight"))
+    passages = queries.select("terms", F.lit(search.benchmark_share / queries.count()).alias("weight"))
+    return fit_projection(passages, idf, search.rank, search.iterations, search.seed, texts)
 
 
 def _benchmark_blocks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Iterator[_BenchmarkBlock]:
@@ -247,8 +237,7 @@ def _benchmark_blocks(documents: DataFrame, benchmark: DataFrame, search: LeakSe
         idf, n_passages = inverse_frequencies(documents)
         if not n_bytes or not n_passages:
             return
-        sample = _fitting_sample(documents, n_passages, queries, search, keep)
-        projection = fit_projection(sample, idf, search.rank, search.iterations, search.seed)
+        projection = _fit_latent_space(documents, n_passages, queries, idf, search)
         n_blocks = math.ceil(n_bytes / search.block_bytes)
         for number in range(n_blocks):
             block = queries.where(F.pmod(F.xxhash64("item_id", "words"), n_blocks) == number).toArrow()

@@ -2,7 +2,7 @@
 
 The SVD is the subspace iteration of Halko, Martinsson and Tropp (2011). Tasks multiply their rows
 of the passage matrix with a thin basis, Spark adds the products up, and only that sum, whose size
-is fixed by the number of terms and the rank, is collected.
+is fixed by the number of terms and the rank, is collected. Every passage takes part.
 """
 
 import math
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from thermogate.functions.columns import define, stack
 from thermogate.llm.arrays import bounds_of, expand, pack_rows, unpack_rows
 from thermogate.llm.tasks import chunks, map_batches, map_groups
 from thermogate.llm.words import Words, bare_words
@@ -26,6 +27,9 @@ BLANK = 0
 
 _OVERSAMPLING = 16
 _SHARD_PASSAGES = 32_768
+# Each step updates the sum of every term in it, so larger steps cost less per word.
+_STEP_BYTES = 1 << 20
+_STEP_PASSAGES = 1 << 14
 _BAND_TERMS = 512
 _FREQUENCIES = pa.schema({"term": pa.int64(), "passages": pa.int64()})
 _BANDS = pa.schema({"band": pa.int64(), "values": pa.binary()})
@@ -93,20 +97,61 @@ def project(terms: np.ndarray, table: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _add_by_term(sums: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each row's vector to the sums of all its terms: the transpose of ``project``."""
+    holders = np.argsort(terms.ravel(), kind="stable") // terms.shape[1]
+    counts = np.bincount(terms.ravel())
+    present = np.flatnonzero(counts[1:]) + 1
+    starts, counts = bounds_of(counts)[present], counts[present]
+    # A term's rows are taken in runs of 1, 2, 4 and so on, so that runs of one length form a matrix.
+    for length in 1 << np.arange(int(counts.max(initial=0)).bit_length()):
+        due = np.flatnonzero(counts & length)
+        sums[present[due]] += project(holders[starts[due, None] + np.arange(length)], vectors)
+        starts[due] += length
+
+
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Of the TF-IDF vector of each row of terms. The n-th occurrence of a term adds 2n - 1 to its squared count."""
+    terms, places = np.sort(terms.astype(np.int32)), np.arange(terms.shape[1], dtype=np.int8)
+    firsts = np.maximum.accumulate(places * (np.diff(terms, prepend=np.int32(-1)) != 0), axis=1)
+    return (idf.take(terms) ** 2 * (2 * (places - firsts) + 1)).sum(axis=1)
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bounded groups of passages: the 16-bit terms of their halves, the first half of each, and their weights."""
+    for chunk in chunks(batches, _STEP_BYTES):
+        given, whole = chunk.filter(chunk["terms"].is_valid()), chunk.filter(chunk["terms"].is_null())
+        if len(given):
+            halves = unpack_rows(given["terms"], np.uint16).reshape(-1, STRIDE)
+            yield halves, np.arange(0, len(halves), 2), given["weight"].to_numpy()
+        if len(whole):
+            passages = Passages.of(bare_words(whole["text"]))
+            halves, weights = terms_of(passages.rows).astype(np.uint16), whole["weight"].to_numpy()[passages.texts]
+            for start in range(0, len(weights), _STEP_PASSAGES):
+                firsts = passages.firsts[start : start + _STEP_PASSAGES]
+                yield halves[firsts[0] : firsts[-1] + 2], firsts - firsts[0], weights[start : start + _STEP_PASSAGES]
+
+
 def _gram_product(shards: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'A times the basis, where each row of A is a passage's TF-IDF vector with the squared length ``weight``."""
     weighted = basis * idf[:, None]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        product = np.zeros(weighted.shape[::-1], np.float32)
-        for batch in batches:
-            terms = unpack_rows(batch["terms"], np.uint16).astype(np.intp)
-            repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-            scales = batch["weight"].to_numpy() / np.maximum((idf[terms] ** 2 * repeats).sum(axis=1), 1e-9)
-            for row, coordinates in zip(product, project(terms, weighted).T * scales):
-                row += np.bincount(terms.ravel(), np.repeat(coordinates, PASSAGE_WORDS), N_TERMS)
-        bands = (product * idf).T.reshape(N_TERMS // _BAND_TERMS, -1)
-        yield np.arange(len(bands)), pack_rows(bands)
+        product = np.zeros_like(weighted)
+        for halves, firsts, weights in _steps(batches):
+            squares = _squared_lengths(np.hstack([halves[firsts], halves[firsts + 1]]), idf)
+            scales = np.zeros((len(halves) - 1, 1), np.float32)
+            scales[firsts, 0] = weights / np.maximum(squares, 1e-9)
+            vectors = project(halves, weighted)
+            coordinates = (vectors[:-1] + vectors[1:]) * scales
+            # Each half takes the coordinates of both passages that hold it.
+            vectors[:-1], vectors[-1] = coordinates, 0
+            vectors[1:] += coordinates
+            _add_by_term(product, halves, vectors)
+        product *= idf[:, None]
+        bands = product.reshape(N_TERMS // _BAND_TERMS, -1)
+        for number in range(len(bands)):
+            yield [number], pack_rows(bands[number : number + 1])
 
     def add(parts: pa.RecordBatch) -> tuple:
         return parts["band"][:1], pack_rows(unpack_rows(parts["values"], np.float32).sum(axis=0, keepdims=True))
@@ -122,12 +167,18 @@ def _leading_directions(matrix: np.ndarray) -> np.ndarray:
     return (matrix @ (rotation / np.sqrt(np.where(squares > 1e-12 * squares[0], squares, np.inf)))).astype(np.float32)
 
 
-def fit_projection(passages: DataFrame, idf: np.ndarray, rank: int, iterations: int, seed: int) -> np.ndarray:
+def fit_projection(
+    passages: DataFrame, idf: np.ndarray, rank: int, iterations: int, seed: int, texts: DataFrame | None = None
+) -> np.ndarray:
     """The latent vector of each term, its IDF included, so that ``project`` turns passages into latent vectors.
 
-    ``passages`` is a stored table, not empty, of packed 16-bit ``terms`` and a ``weight``.
+    ``passages`` is a stored table, not empty, of packed 16-bit ``terms`` and a ``weight``. ``texts``
+    adds all passages of each ``text``, each with that row's ``weight``. The texts are scanned once per
+    iteration and never shuffled. Every task sends a whole product, so there is only one per core.
     """
-    shards = passages.repartition(math.ceil(passages.count() / _SHARD_PASSAGES))
+    shards = define(passages, text="string(NULL)").repartition(math.ceil(passages.count() / _SHARD_PASSAGES))
+    if texts is not None:
+        shards = stack([shards, texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)])
     basis = np.random.default_rng(seed).standard_normal((N_TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(iterations):
         basis = _leading_directions(_gram_product(shards, idf, basis))
