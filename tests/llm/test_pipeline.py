@@ -1,12 +1,16 @@
 """The corpus here, with its address and benchmark item, is made up for the tests."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
 from tests.support import dicts
+from thermogate.llm import decontamination
+from thermogate.llm.latent_space import terms_of
 from thermogate.llm.pieces import load_vocabulary
+from thermogate.llm.words import bare_words
 from thermogate.sources.storage import scratch
 
 ITEM = prose(30, 9000)
@@ -51,3 +55,14 @@ def test_stages_pass_odd_rows_and_extra_columns_on(spark, folder, texts):
         found = dicts(docs)
     wanted = [None, 1000, *range(1002, 1007)] if texts else []
     assert sorted((row["doc_id"] for row in found), key=str) == sorted(wanted, key=str)
+
+
+def test_decontamination_learns_from_all_the_texts_that_reach_it(spark, folder, monkeypatch):
+    fitted, fit = [], decontamination.fit_projection
+    monkeypatch.setattr(decontamination, "fit_projection", lambda *given: fitted.append(fit(*given)) or fitted[-1])
+    topics = [f"topic{number}" for number in range(40)]
+    docs = documents(spark, [f"{topic} " * 50_000 for topic in topics] + [ITEM])
+    kept = corpus_pipeline.keep_uncontaminated(spark, docs, folder)
+    assert sorted(by_id(kept.select("doc_id"))) == list(range(len(topics)))
+    vectors = fitted[0][terms_of(bare_words(pa.array(topics)).hashes)]
+    assert (np.linalg.norm(vectors, axis=1) > 1).sum() == len(topics)
