@@ -6,6 +6,7 @@ import json
 from collections import defaultdict
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -278,3 +279,8 @@ def test_plain_files_go_all_the_way_to_an_analysts_table_and_tampering_shows(spa
     (tmp_path / "in" / "batch-01" / JSON_SOURCE).write_text("changed\n")
     failed = batches.judge_candidates(submit(), out_dir).where("status = 'FAIL'")
     assert {row.check_name for row in failed.collect()} == {"INTEGRITY", "curated_hash", "INPUT_INTEGRITY"}
+
+
+def test_a_release_costs_no_files_but_its_own(spark, out_dir, clearance):
+    ReleaseStore(spark, out_dir).publish(*clearance)
+    assert parts(out_dir) and sorted(file for file in Path(out_dir).rglob("*") if file.is_file()) == parts(out_dir)

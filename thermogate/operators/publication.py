@@ -22,7 +22,8 @@ from thermogate.operators.consumer import RELEASE_MANIFEST
 from thermogate.operators.digests import content_digests, part_files
 from thermogate.operators.export import CURATED_FILE
 from thermogate.schemas import CURATED, PHYSICAL_KEY, ddl
-from thermogate.sources.formats import append_json, in_order, read_files, read_json, write_table
+from thermogate.sources.formats import in_order, read_files, read_json
+from thermogate.sources.small_files import append_documents, append_texts, write_tables
 from thermogate.sources.storage import exists, scratch
 from thermogate.sources.tables import small_table
 
@@ -108,10 +109,10 @@ class ReleaseStore:
             if damaged:
                 raise RuntimeError(f"release {damaged.release_id} did not read back as written; nothing was published")
             manifests = define(checked, attempt=text(attempt), published_at=timestamp(utc_now())).select(*MANIFEST)
-            append_json(self._by_release(manifests), f"{self._root}/manifests", ["release_id"])
+            append_documents(self._by_release(manifests), f"{self._root}/manifests", "release_id")
 
     def _by_release(self, documents: DataFrame) -> DataFrame:
-        return documents.repartition(shuffle_partitions(self._spark), "release_id")
+        return documents.repartition(shuffle_partitions(self._spark), "release_id").sortWithinPartitions("release_id")
 
     @staticmethod
     def _with_documents(releases: DataFrame, candidates: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -124,14 +125,14 @@ class ReleaseStore:
     def _write_artifacts(self, releases: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
         def write_documents(name: str) -> None:
             documents = self._by_release(releases.select("release_id", name))
-            documents.write.partitionBy("release_id").text(f"{folder}/{name}")
+            append_texts(documents, f"{folder}/{name}", "release_id", name)
 
         ids = releases.select("candidate_id", "release_id")
         released = lookup(rows, ids, ["candidate_id"], "inner", spread_by=PHYSICAL_KEY)
         ordered = in_order(released.selectExpr(*CURATED, "release_id"), ["record_id"], ["release_id"])
         written, *_ = concurrently(
             self._spark,
-            partial(write_table, ordered, f"{folder}/{CURATED_FILE.name}", ["release_id"]),
+            partial(write_tables, ordered, f"{folder}/{CURATED_FILE.name}", "release_id"),
             *(partial(write_documents, name) for name in _DOCUMENTS),
         )
         return written

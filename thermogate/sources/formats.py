@@ -6,7 +6,8 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,8 +26,8 @@ _CSV = {
 }
 _JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS]'Z'"}
 # A part file is hashed whole and a multi-line CSV file cannot be split, so both are kept moderate.
-_PARQUET_ROWS_PER_FILE = 4_000_000
-_CSV_ROWS_PER_FILE = 50_000
+PARQUET_ROWS_PER_FILE = 4_000_000
+CSV_ROWS_PER_FILE = 50_000
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING = threading.Lock()
@@ -57,7 +58,7 @@ def in_order(rows: DataFrame, order: Sequence[str], folders: Sequence[str] = ())
 
 def write_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write Parquet, with one folder per value of ``folders``, and return the written rows."""
-    rows.write.option("maxRecordsPerFile", _PARQUET_ROWS_PER_FILE).partitionBy(*folders).parquet(path)
+    rows.write.option("maxRecordsPerFile", PARQUET_ROWS_PER_FILE).partitionBy(*folders).parquet(path)
     return read_parquet(rows.sparkSession, [path], rows.schema)
 
 
@@ -69,10 +70,15 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType |
 
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write CSV with a header and return the written rows. Empty text reads back as null."""
-    rows.write.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV).partitionBy(*folders).csv(path)
+    rows.write.options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **_CSV).partitionBy(*folders).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
+def csv_line(columns: Sequence[str]) -> Column:
+    """The record that ``write_csv`` makes of these columns, without its line end."""
+    return F.to_csv(F.struct(*columns), _CSV)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read standard CSV with a header, failing on a header or record that does not fit the schema."""
     with _grouped_listing(spark):
@@ -99,6 +105,11 @@ def write_json(rows: DataFrame, path: str) -> DataFrame:
     return read_json(rows.sparkSession, path, rows.schema)
 
 
+def json_line(columns: Sequence[str]) -> Column:
+    """The object that ``write_json`` makes of these columns, without its line end."""
+    return F.to_json(F.struct(*columns), _JSON)
+
+
 def append_json(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Add files of JSON Lines to a folder that may already hold some."""
     rows.write.mode("append").options(**_JSON).partitionBy(*folders).json(path)
