@@ -7,9 +7,10 @@ import pytest
 
 from tests.support import bag, envelopes, expected_bag, final_plan, registry, tuples
 from thermogate.execution import estimated_bytes, first_per_group, lookup
-from thermogate.operators import curation, defects, gate, picking
+from thermogate.operators import checks, curation, defects, gate, picking
 from thermogate.plans import curation as curation_jobs
 from thermogate.plans import governance, insights, intake, quality, release
+from thermogate.schemas import PHYSICAL_KEY
 from thermogate.sources.storage import retain
 from thermogate.sources.tables import read_tables
 
@@ -134,3 +135,22 @@ def test_winners_take_one_scan_and_one_shuffle_after_a_partial_aggregate(unaided
 def test_filters_reach_the_scan(unaided, tiny_dir):
     assert "EqualTo(dataset_id,curated_candidate)" in final_plan(governance.catalog_lookup(unaided, tiny_dir))
     assert "EqualTo(object_key,observations_a.csv)" in final_plan(intake.read_csv_source(unaided, tiny_dir))
+
+
+def test_a_replay_gets_another_order_and_division_without_a_shuffle(unaided):
+    rows = unaided.range(0, 2000, 1, 2)
+    scrambled = checks.reordered(rows, ["id"])
+    assert "Exchange" not in final_plan(scrambled) and bag(scrambled) == bag(rows)
+    ids, tasks = zip(*scrambled.selectExpr("id", "spark_partition_id()").collect())
+    assert len(set(tasks)) == 4 and 900 < sum(one > other for one, other in zip(ids, ids[1:])) < 1100
+
+
+def test_a_replay_reorders_the_versions_but_not_all_payloads(unaided, tiny_dir):
+    plans, (intake_rows, sensors) = [], read_tables(unaided, tiny_dir, "envelopes", "sensors")
+    outputs = curation.curate(checks.reordered(intake_rows, PHYSICAL_KEY), sensors, keep=recording(plans))
+    (pick,) = [plan for plan in plans if re.search("FileScan.*raw_payload.*envelopes.parquet", plan)]
+    above_scan = pick.partition("FileScan")[0]
+    assert "Exchange" not in above_scan and "Sort" not in above_scan[above_scan.index("BroadcastHashJoin") :]
+    assert "Sort [_order" in plans[0].partition("partial_min")[2]
+    names = ("curate_observations", "quarantine_ledger", "duplicate_ledger")
+    assert [bag(rows) for rows in outputs] == [expected_bag(tiny_dir, name) for name in names]

@@ -121,6 +121,10 @@ def count_cases(cases: Sequence[dict]) -> dict[str, int]:
 
 
 def reordered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The same rows in another order and another division into partitions, repeatably."""
+    """The same rows in another order and another division into partitions, repeatably.
+
+    Each partition is cut in two by a hash of ``by``, and each half is sorted by that hash. Nothing is shuffled.
+    """
     scrambled = define(rows, _order=f"xxhash64('replay', {', '.join(by)})")
-    return scrambled.repartition("_order").sortWithinPartitions("_order").drop("_order")
+    halves = (scrambled.where(f"pmod(_order, 2) = {half}").sortWithinPartitions("_order") for half in range(2))
+    return stack(halves).drop("_order")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermogate.contract import DEFAULT_CONTRACT, SUPPORTED_UNITS, Contract
-from thermogate.execution import fits_broadcast, lookup
+from thermogate.execution import fits_broadcast, lookup, mark_possible
 from thermogate.functions.columns import all_codes, define, first_code, named, texts
 from thermogate.functions.times import latest_first, parse_utc, seconds_between
 from thermogate.functions.values import finite_number, is_blank, matches_whole, normalized, to_celsius, to_hundredths
@@ -270,11 +270,15 @@ def split_envelopes(
     """The three outputs, given the validated winners with their source digests.
 
     Curated rows come straight from the winners. The ledgers need payloads, so the envelopes are read
-    once more and meet only the winners that are contested or invalid.
+    once more and meet only the winners that are contested or invalid. Those of other ids are not shuffled.
     """
     noteworthy = winners.where("versions > 1 OR versions = 1 AND all_reasons IS NOT NULL")
     noteworthy = sized(noteworthy.selectExpr(*scope, "record_id", *PROVENANCE, "all_reasons", "salts"), keep)
-    disposed = with_disposition(attach_winners(screened, noteworthy, ["all_reasons"], scope))
+    doubtful = screened
+    if not fits_broadcast(noteworthy):
+        marked = mark_possible(screened, noteworthy, [*scope, "record_id"])
+        doubtful = marked.where("_possible OR NOT eligible").drop("_possible")
+    disposed = with_disposition(attach_winners(doubtful, noteworthy, ["all_reasons"], scope))
     disposed = _with_payloads(disposed.where("disposition != 'curated'"), screened, noteworthy, keep, scope)
     in_ledgers = [name for name in QUARANTINE | DUPLICATES if name != "reason"]
     set_aside = keep(disposed.selectExpr(*scope, *in_ledgers, "disposition"))

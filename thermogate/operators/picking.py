@@ -47,9 +47,10 @@ def pick_rows(rows: DataFrame, keys: DataFrame, keep: Keep) -> DataFrame:
     placed = define(rows, word=_WORD, slot=slot)
 
     def pick(within: Column) -> DataFrame:
-        bitmap = words.where(within).groupBy(*named(slot=slot)).agg(*named(bits="bit_or(bits)"))
-        marked = placed.where(within).join(F.broadcast(bitmap), "slot")
-        return keep(marked.where(f"bits & {_BIT} != 0").select(*rows.columns))
+        bitmap = words.where(within).groupBy(*named(wanted_slot=slot)).agg(*named(bits="bit_or(bits)"))
+        # Spark moves a semi join down to the scan, so the other rows reach no sort that ``rows`` may hold.
+        wanted = F.expr(f"slot = wanted_slot AND bits & {_BIT} != 0")
+        return keep(placed.where(within).join(F.broadcast(bitmap), wanted, "left_semi").select(*rows.columns))
 
     groups = batched((partial(pick, within) for within in _ranges(words)), _RANGES_AT_ONCE)
     return stack(picked for group in groups for picked in concurrently(rows.sparkSession, *group))
