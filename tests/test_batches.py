@@ -7,9 +7,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests import plain_readers
-from tests.support import Stop, bag, document, expected, json_lines, stop, stored
+from tests.support import Stop, bag, document, expected, json_lines, parts, stop, stored
 from thermogate.operators import export, gate, lineage
 from thermogate.operators.verification import REGISTRY_FILE
 from thermogate.plans import batches, snapshots
@@ -171,3 +172,10 @@ def test_a_snapshot_is_measured_only_while_it_is_unchanged(spark, data_dir, out_
 def test_a_run_id_must_be_a_uuid(spark, data_dir, run_id):
     with pytest.raises(ValueError, match="UUID"):
         snapshots.measure_verified_snapshot(spark, data_dir, run_id=run_id)
+
+
+def test_a_batch_costs_no_files_but_its_own(spark, tiny_dir, out_dir):
+    batches.run_batches_end_to_end(spark, tiny_dir, out_dir)
+    for artifact in export.ARTIFACTS:
+        folder = Path(current_folder(spark, out_dir), artifact.name)
+        assert parts(folder) and sorted(file for file in folder.rglob("*") if file.is_file()) == parts(folder)

@@ -17,6 +17,7 @@ from thermogate.operators.digests import EMPTY_SHA256, code_sha256, part_files,
 from thermogate.schemas import PHYSICAL_KEY
 from thermogate.sources.formats import empty_file, in_order, write_csv, write_json, write_table
 from thermogate.sources.raw_files import write_files
+from thermogate.sources.small_files import write_csvs, write_tables
 from thermogate.sources.storage import scratch, write_document
 
 UNPUBLISHED = "LOCAL_CANDIDATE_NOT_PUBLISHED"
@@ -36,8 +37,10 @@ class Artifact:
 
     def write(self, rows: DataFrame, folder: str, scope: Sequence[str] = ()) -> DataFrame:
         """Write the rows in order, with a subfolder per ``scope`` value, and return them as read back."""
-        writer = write_table if self.format == "parquet" else write_csv
-        return writer(in_order(rows, self.order, scope), f"{folder}/{self.name}", scope)
+        ordered, path = in_order(rows, self.order, scope), f"{folder}/{self.name}"
+        if tuple(scope) == ("batch_id",):
+            return (write_tables if self.format == "parquet" else write_csvs)(ordered, path, "batch_id")
+        return (write_table if self.format == "parquet" else write_csv)(ordered, path, scope)
 
 
 CURATED_FILE = Artifact(

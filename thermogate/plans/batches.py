@@ -119,9 +119,10 @@ def _accept(run: _Run, written: Outputs, replay: Outputs, cases: list[dict], con
         checks.count_changed_outputs(written, replay, _BATCH),
         qa.count_as_written(written.curated, run.qa_reference, _BATCH),
     )
-    # All files come from one write, so the schema that they declare is read once.
+    # All files come from one write, so the schema that they declare is read from those of one batch.
+    first = written.curated.select("batch_id").first() or run.candidates.first()
     files = f"{run.folder}/{export.CURATED_FILE.name}"
-    declared = written.curated if run.candidates.isEmpty() else counts.sparkSession.read.parquet(files)
+    declared = counts.sparkSession.read.parquet(f"{files}/batch_id={first.batch_id}") if first else written.curated
     shared = checks.count_allowed_columns(declared.drop("batch_id")) | checks.count_cases(cases)
     counts = define(counts, **{name: str(count) for name, count in shared.items()})
     return write_json(checks.acceptance_verdicts(counts, contract.thresholds, _BATCH), f"{run.folder}/acceptance.json")
