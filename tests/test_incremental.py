@@ -2,12 +2,15 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Stop, bag, envelopes, overwrite, parts, registry, stop, table, tuples
-from thermogate.operators import incremental
+from thermogate.operators import curation, incremental
 from thermogate.operators.curation import curate
 from thermogate.operators.incremental import CurationStore, curated_changes
+from thermogate.sources.commits import current_folder
+from thermogate.sources.storage import retain
 
 
 def contents(outputs):
@@ -115,3 +118,38 @@ def test_registrations_and_withdrawals_equal_one_curation_and_can_be_repeated(sp
     assert withdraw("a").moves().isEmpty() and store.requalify(registrations).moves().isEmpty()
     assert contents(store.outputs()) == contents(curate(intake.where("source_object != 'a'"), extended))
     assert tuples(store.withdrawals()) == [("a", "ROW_COUNT", intake.where("source_object = 'a'").count())]
+
+
+@pytest.fixture
+def small_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
+def one_split(spark, versions):
+    rows = (version | {"source_object": f"{number % 100}.csv"} for number, version in enumerate(versions))
+    return retain(envelopes(spark, *rows).coalesce(1))
+
+
+def ledger_file_sizes(spark, out_dir):
+    return [pq.read_metadata(file).num_rows for file in parts(f"{current_folder(spark, out_dir)}/ledger")]
+
+
+def test_only_the_versions_of_contested_ids_meet_their_winners(spark_at_scale, out_dir, monkeypatch):
+    intake = envelopes(spark_at_scale, *[{}] * 200, {"record_id": " r000001"}, {"record_id": None})
+    wanted = contents(curate(intake, registry(spark_at_scale)))
+    joined, attach = [], curation.attach_winners
+    monkeypatch.setattr(curation, "attach_winners", lambda *given: joined.append(given[0].count()) or attach(*given))
+    store = CurationStore(spark_at_scale, out_dir)
+    store.merge(intake, registry(spark_at_scale))
+    assert contents(store.outputs()) == wanted and joined == [2]
+
+
+def test_a_large_requalification_is_written_by_several_tasks(small_tasks, out_dir):
+    store = CurationStore(small_tasks, out_dir)
+    store.merge(one_split(small_tasks, [{"sensor_id": "S2"}] * 2000), registry(small_tasks))
+    store.requalify(table(small_tasks, "sensors", {"sensor_id": "S2", "site": "roof"}))
+    sizes = ledger_file_sizes(small_tasks, out_dir)
+    assert sum(sizes) == store.curated().count() == 2000 and max(sizes) < 1000

@@ -17,11 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
-from thermogate.execution import concurrently, lookup, sparse_lookup
+from thermogate.execution import concurrently, fits_broadcast, lookup, screen, sparse_lookup
 from thermogate.functions.columns import define, first_code, named, stack
+from thermogate.functions.values import normalized
 from thermogate.operators import curation
 from thermogate.schemas import CURATED, PHYSICAL_KEY, PROVENANCE, QUARANTINE, SOURCE_FIELDS, WINNER_PROVENANCE
-from thermogate.sources.buckets import BUCKET, in_buckets_of, with_bucket, write_folder
+from thermogate.sources.buckets import BUCKET, in_bounded_tasks, in_buckets_of, with_bucket, write_folder
 from thermogate.sources.commits import CommitLog
 from thermogate.sources.storage import Keep, scratch, sized
 from thermogate.sources.tables import small_table
@@ -113,7 +114,7 @@ class CurationStore:
             if not self.is_new:
                 overtaken = contested.where("former != struct(source_object, source_row)")
                 beaten = _fetch(stored, overtaken.select("former.*"), keep)
-            judged = curation.attach_winners(curation.validate(arrivals, sensors, contract), contested)
+            judged = curation.validate(_with_winners(envelopes, contested, contract), sensors, contract)
             demoted = define(curation.with_reasons(beaten, "string(NULL)"), disposition="'duplicates'")
             return self._commit(beaten, stack([curation.with_disposition(judged), demoted]), contested, epoch=epoch)
 
@@ -179,7 +180,7 @@ class CurationStore:
             rows = self._nothing(table) if rows is None else rows
             return write_folder(rows.select(*_TABLES[table]), f"{folder}/{table}")
 
-        ledger = write("ledger", ledger)
+        ledger = write("ledger", in_bounded_tasks(ledger.select(*_TABLES["ledger"])))
         given["curated"] = curation.as_curated(ledger.where("disposition = 'curated'"), ["revision"])
         others = [table for table in _TABLES if table != "ledger"]
         written = concurrently(self._log.spark, *(partial(write, table, given.get(table)) for table in others))
@@ -204,6 +205,15 @@ def _contest(arrivals: DataFrame, stored_winners: DataFrame) -> DataFrame:
     return curation.group_versions(contenders, ["source_sha256"], former="min(held)").where("versions > 1")
 
 
+def _with_winners(envelopes: DataFrame, contested: DataFrame, contract: Contract) -> DataFrame:
+    """The screened envelopes and whether each is ``superseded``. Those of uncontested ids stay out of the join."""
+    if fits_broadcast(contested):
+        return curation.attach_winners(curation.screen_keys(envelopes, contract), contested)
+    parts = screen(define(envelopes, _id=normalized("record_id")), contested.selectExpr("record_id AS _id"), ["_id"])
+    rivals, alone = (curation.screen_keys(rows.drop("_id"), contract) for rows in parts)
+    return stack([curation.attach_winners(rivals, contested), define(alone, superseded="false")])
+
+
 def _as_winners(stored: DataFrame, sensors: DataFrame, contract: Contract) -> DataFrame:
     """Eligible rows of the ledger, validated anew as the winners of their ids."""
     envelopes = stored.selectExpr(*PROVENANCE, *SOURCE_FIELDS, "raw_payload", "'true' parse_ok", "false superseded")

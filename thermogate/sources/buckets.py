@@ -18,6 +18,9 @@ BUCKET = {"bucket": "int"}
 # Both are part of the stored layout: state written with other values cannot be updated.
 IDS_PER_RANGE = 1_000_000
 BUCKETS = 1024
+# The rows of a bucket are dealt to so many writing tasks, in runs of neighbours, which compress well.
+_SLICES = 8
+_RUN_ROWS = 1024
 
 
 def with_bucket(rows: DataFrame) -> DataFrame:
@@ -31,6 +34,12 @@ def in_buckets_of(rows: DataFrame) -> Column:
     return F.col("bucket").isin([row.bucket for row in with_bucket(rows).select("bucket").distinct().collect()])
 
 
+def in_bounded_tasks(envelopes: DataFrame) -> DataFrame:
+    """Deal rows with a ``bucket`` to tasks of about the advisory size, as a task sorts all that it writes by bucket."""
+    sliced = define(envelopes, _slice=f"pmod(xxhash64(source_object, source_row DIV {_RUN_ROWS}), {_SLICES})")
+    return sliced.hint("rebalance", "bucket", "_slice").drop("_slice")
+
+
 def write_folder(rows: DataFrame, path: str, gather: bool = False) -> DataFrame:
     """Write a table, in buckets if it has that column. ``gather`` spends a shuffle on making its files large."""
     folders = [name for name in BUCKET if name in rows.columns]
