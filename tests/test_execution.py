@@ -154,3 +154,11 @@ def test_a_replay_reorders_the_versions_but_not_all_payloads(unaided, tiny_dir):
     assert "Sort [_order" in plans[0].partition("partial_min")[2]
     names = ("curate_observations", "quarantine_ledger", "duplicate_ledger")
     assert [bag(rows) for rows in outputs] == [expected_bag(tiny_dir, name) for name in names]
+
+
+def test_sole_valid_versions_are_not_joined_back_to_their_winners(unaided, monkeypatch):
+    joined, attach = [], curation.attach_winners
+    monkeypatch.setattr(curation, "attach_winners", lambda *given: joined.append(given[0].count()) or attach(*given))
+    rows = envelopes(unaided, *[{}] * 200, {"record_id": "R000001"}, {"reading": "900"}, {"record_id": None})
+    outputs = curation.curate(rows, registry(unaided), keep=retain)
+    assert [output.count() for output in outputs] == [200, 2, 1] and joined == [4]
