@@ -179,3 +179,17 @@ def test_a_batch_costs_no_files_but_its_own(spark, tiny_dir, out_dir):
     for artifact in export.ARTIFACTS:
         folder = Path(current_folder(spark, out_dir), artifact.name)
         assert parts(folder) and sorted(file for file in folder.rglob("*") if file.is_file()) == parts(folder)
+
+
+def test_judging_never_lists_the_batches_with_a_task_for_each(spark, tiny_dir, out_dir, monkeypatch):
+    tasks, read = [], DataFrameReader.parquet
+
+    def noting(reader, *paths):
+        if paths[0].endswith(export.CURATED_FILE.name):
+            tasks.append(int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")))
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting)
+    found = batches.gate_written_candidates(spark, tiny_dir, out_dir)
+    assert set(bag(found.where("check_name = 'SCHEMA'").select("numerator", "status"))) == {(10, "PASS")}
+    assert max(tasks) <= spark.sparkContext.defaultParallelism
