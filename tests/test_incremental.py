@@ -153,3 +153,11 @@ def test_a_large_requalification_is_written_by_several_tasks(small_tasks, out_di
     store.requalify(table(small_tasks, "sensors", {"sensor_id": "S2", "site": "roof"}))
     sizes = ledger_file_sizes(small_tasks, out_dir)
     assert sum(sizes) == store.curated().count() == 2000 and max(sizes) < 1000
+
+
+def test_a_large_merge_is_written_by_several_tasks(small_tasks, out_dir):
+    store, intake = CurationStore(small_tasks, out_dir), one_split(small_tasks, [{}] * 4000)
+    for part in ("source_row <= 2000", "source_row > 2000"):
+        store.merge(intake.where(part), registry(small_tasks))
+        sizes = ledger_file_sizes(small_tasks, out_dir)
+        assert sum(sizes) == 2000 and max(sizes) < 1000
