@@ -161,3 +161,12 @@ def test_a_large_merge_is_written_by_several_tasks(small_tasks, out_dir):
         store.merge(intake.where(part), registry(small_tasks))
         sizes = ledger_file_sizes(small_tasks, out_dir)
         assert sum(sizes) == 2000 and max(sizes) < 1000
+
+
+def test_the_heirs_of_a_large_withdrawal_are_written_by_several_tasks(small_tasks, out_dir):
+    corrections = envelopes(small_tasks, *[{"ingest_time": "2026-02-01T10:05:00Z"}] * 2000)
+    store, sensors = CurationStore(small_tasks, out_dir), registry(small_tasks)
+    store.merge(retain(one_split(small_tasks, [{}] * 2000).union(corrections).coalesce(1)), sensors)
+    store.withdraw(small_tasks.createDataFrame([("a.csv", "ROW_COUNT")], ["source_object", "status"]), sensors)
+    sizes = ledger_file_sizes(small_tasks, out_dir)
+    assert sum(sizes) == store.curated().count() == 2000 and max(sizes) < 1000
