@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from tests.support import dicts, final_plan, stored, tuples
-from thermogate.llm import jobs
+from thermogate.llm import jobs, personal_data
 from thermogate.llm.identifiers import IDENTIFIERS, listed_terms
 from thermogate.llm.personal_data import DisclosurePolicy, find_personal_data, sanitise
 
@@ -150,3 +150,17 @@ def test_the_report_needs_no_python_and_matches_the_plain_patterns(spark, data_d
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert sum(row[f"n_{detector.kind}"] for detector in IDENTIFIERS) == len(spans)
         assert set(spans) <= set(row["spans"].split(",")) and bool(row["spans"]) == bool(spans)
+
+
+def test_common_words_stay_out_of_the_joins(spark_at_scale, monkeypatch):
+    joined, lookup = [], personal_data.lookup
+
+    def counting(rows, *arguments, **options):
+        joined.append(rows.count())
+        return lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr(personal_data, "lookup", counting)
+    common = " ".join(f"word{number}" for number in range(300))
+    rows = documents(spark_at_scale, [f"{common} zebra nobody@example.org", *[common] * 50])
+    assert by_id(sanitise(rows))[0]["text"] == f"{common} [REMOVED] [EMAIL]"
+    assert max(joined) == 2

@@ -121,14 +121,19 @@ def _suspects(
     """One row for each text, entity and ``clue`` in it that is rare enough to reveal that entity.
 
     A clue is left out only if it would stay below the threshold even if all the entity's documents held it.
+    The commonest entity beside a clue is the easiest to reveal, so that one decides before any join.
     """
+    holdings, may_disclose = _holdings(exposed, policy, keep), _discloses(F.col("with_entity"), n_documents, policy)
+    commonest = F.max("with_entity").alias("with_entity")
     terms = F.array_distinct(F.filter("spans", lambda span: span["kind"] == REVEALING_TERM)["value"])
-    terms = exposed.select("key", "copies", terms.alias("terms"))
-    sightings = terms.select("key", "copies", F.explode(_clues(policy)).alias("clue"))
+    terms = exposed.select("key", "copies", terms.alias("terms")).join(holdings.groupBy("key").agg(commonest), "key")
+    sightings = terms.select("key", "copies", "with_entity", F.explode(_clues(policy)).alias("clue"))
     sightings = keep(sightings.withColumn("clue", F.xxhash64("clue")))
-    clues = keep(_document_frequencies(texts, sightings, policy))
-    counted = lookup(sightings, clues, ["clue"], "inner", spread_by=["key"])
-    paired = lookup(counted, _holdings(exposed, policy, keep), ["key"], "inner", spread_by=["clue"])
+    wanted = keep(sightings.groupBy("clue").agg(commonest))
+    clues = _document_frequencies(texts, wanted, policy).join(wanted, "clue")
+    rare = keep(clues.where(may_disclose).drop("with_entity"))
+    counted = sparse_lookup(sightings, rare, ["clue"], "inner", spread_by=["key"]).where(may_disclose)
+    paired = lookup(counted.drop("with_entity"), holdings, ["key"], "inner", spread_by=["clue"])
     return keep(paired.where(_discloses(F.col("with_entity"), n_documents, policy)))
 
 
