@@ -162,3 +162,20 @@ def test_sole_valid_versions_are_not_joined_back_to_their_winners(unaided, monke
     rows = envelopes(unaided, *[{}] * 200, {"record_id": "R000001"}, {"reading": "900"}, {"record_id": None})
     outputs = curation.curate(rows, registry(unaided), keep=retain)
     assert [output.count() for output in outputs] == [200, 2, 1] and joined == [4]
+
+
+def test_sole_versions_win_without_being_shuffled(spark, unaided, monkeypatch):
+    versions = [*[{}] * 200, {"record_id": " r000001"}, {"reading": "900"}, {"record_id": None}, {"ingest_time": ""}]
+    wanted = [bag(rows) for rows in curation.curate(envelopes(spark, *versions), registry(spark), keep=retain)]
+    ranked, group = [], curation.group_versions
+    monkeypatch.setattr(curation, "group_versions", lambda *given: ranked.append(given[0].count()) or group(*given))
+    outputs = curation.curate(envelopes(unaided, *versions), registry(unaided), keep=retain)
+    assert [bag(rows) for rows in outputs] == wanted and ranked == [2]
+
+
+def test_a_replay_scrambles_objects_and_their_rows_but_keeps_each_object_together(unaided):
+    rows = unaided.range(0, 4000, 1, 1).selectExpr("id DIV 100 AS source_object", "id % 100 AS source_row")
+    objects, ordinals = zip(*checks.reordered(rows, PHYSICAL_KEY).collect())
+    steps = [other - one for one, other in zip(objects, objects[1:]) if one != other]
+    assert len(steps) == 2 * 40 - 1 and 25 < sum(step < 0 for step in steps) < 55
+    assert 1800 < sum(one > other for one, other in zip(ordinals, ordinals[1:])) < 2200

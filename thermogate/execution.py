@@ -99,6 +99,11 @@ def screen(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFr
     return marked.where("_possible").drop("_possible"), marked.where("NOT _possible").drop("_possible")
 
 
+def screen_repeats(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split the rows into those whose key may recur and those whose key does not. Only the keys are shuffled."""
+    return screen(rows, rows.groupBy(*on).count().where("count > 1"), on)
+
+
 def sparse_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str], salts: int = 8
 ) -> DataFrame:

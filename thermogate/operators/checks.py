@@ -124,7 +124,10 @@ def reordered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """The same rows in another order and another division into partitions, repeatably.
 
     Each partition is cut in two by a hash of ``by``, and each half is sorted by that hash. Nothing is shuffled.
+    Any two rows are as likely to change places as not, but those that differ only in the last column of ``by``
+    share the upper bits of the hash. They stay together, so that what is made of them still compresses well.
     """
-    scrambled = define(rows, _order=f"xxhash64('replay', {', '.join(by)})")
+    group, row = (f"xxhash64({', '.join([text('replay'), *names])})" for names in (list(by)[:-1], by))
+    scrambled = define(rows, _order=f"shiftleft({group}, 32) | shiftrightunsigned({row}, 32)")
     halves = (scrambled.where(f"pmod(_order, 2) = {half}").sortWithinPartitions("_order") for half in range(2))
     return stack(halves).drop("_order")

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermogate.contract import DEFAULT_CONTRACT, SUPPORTED_UNITS, Contract
-from thermogate.execution import fits_broadcast, lookup, mark_possible
-from thermogate.functions.columns import all_codes, define, first_code, named, texts
+from thermogate.execution import fits_broadcast, lookup, mark_possible, screen_repeats
+from thermogate.functions.columns import all_codes, define, first_code, named, stack, texts
 from thermogate.functions.times import latest_first, parse_utc, seconds_between
 from thermogate.functions.values import finite_number, is_blank, matches_whole, normalized, to_celsius, to_hundredths
 from thermogate.operators.picking import pick_rows
@@ -289,6 +289,17 @@ def split_envelopes(
     )
 
 
+def _released_winners(envelopes: DataFrame, contract: Contract, scope: Sequence[str]) -> DataFrame:
+    """``select_winners`` with the released values. In a large intake, an id's only version wins where it lies."""
+    if fits_broadcast(envelopes):
+        return select_winners(screen_keys(envelopes, contract), RELEASED_VALUES, scope)
+    parts = screen_repeats(define(envelopes, _id=normalized("record_id")), [*scope, "_id"])
+    rivals, alone = (screen_keys(rows.drop("_id"), contract) for rows in parts)
+    winners = select_winners(rivals, RELEASED_VALUES, scope)
+    unopposed = define(alone.where("eligible"), versions="1L", salts=f"shiftleft(1L, {_SALT})")
+    return stack([winners, unopposed.select(winners.columns)])
+
+
 def curate(
     envelopes: DataFrame,
     sensors: DataFrame,
@@ -302,7 +313,7 @@ def curate(
     when more than one output is used, so that each is computed once.
     """
     screened = screen_keys(envelopes, contract)
-    judged = validate(select_winners(screened, RELEASED_VALUES, scope), sensors, contract, scope)
+    judged = validate(_released_winners(envelopes, contract, scope), sensors, contract, scope)
     values = ("record_id", "sensor_id", "site", "event_ts", "ingest_ts", "temperature_c", "is_late")
     winners = keep(judged.selectExpr(*scope, *values, *PROVENANCE, "all_reasons", "versions", "salts"))
     return split_envelopes(screened, winners, scope, keep)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from thermogate.contract import QA_TOLERANCE, QA_TOLERANCE_HUNDREDTHS
-from thermogate.execution import lookup
+from thermogate.execution import fits_broadcast, lookup, screen
 from thermogate.functions.columns import define, named, stack
 from thermogate.functions.values import normalized
 from thermogate.operators.metrics import gather_counts
@@ -150,6 +150,8 @@ def count_as_written(curated: DataFrame, qa_reference: DataFrame, by: Sequence[s
         "agreeing": f"abs(reference_c - temperature_c) <= {QA_TOLERANCE}",
     }
     totals = {name: f"coalesce(sum(IF({condition}, count, 0)), 0L)" for name, condition in conditions.items()}
+    if not fits_broadcast(curated):
+        curated, _ = screen(curated, qa_reference, [*by, "record_id"])
     return distinct.join(curated, [*by, "record_id"], "left").groupBy(*by).agg(*named(**totals))
 
 
