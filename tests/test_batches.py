@@ -193,3 +193,23 @@ def test_judging_never_lists_the_batches_with_a_task_for_each(spark, tiny_dir, o
     found = batches.gate_written_candidates(spark, tiny_dir, out_dir)
     assert set(bag(found.where("check_name = 'SCHEMA'").select("numerator", "status"))) == {(10, "PASS")}
     assert max(tasks) <= spark.sparkContext.defaultParallelism
+
+
+def test_the_driver_lists_the_files_of_the_batches_only_once(spark, tiny_dir, out_dir, monkeypatch):
+    listed = Counter()
+
+    def noting(read):
+        def noted(reader, *paths, **options):
+            rows = read(reader, *paths, **options)
+            files = [file for file in rows.inputFiles() if "/batch_id=" in file]
+            if len({Path(file).parent for file in files}) > 1:
+                listed.update({Path(file).parent.parent.name for file in files})
+            return rows
+
+        return noted
+
+    for name in ("parquet", "csv", "load"):
+        monkeypatch.setattr(DataFrameReader, name, noting(getattr(DataFrameReader, name)))
+    found = batches.gate_written_candidates(spark, tiny_dir, out_dir)
+    assert set(bag(found.where("check_name RLIKE '_hash|REPLAY|CONSERVATION'").select("status"))) == {("PASS",)}
+    assert listed == {export.CURATED_FILE.name: 1}

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import bag, parts
+from thermogate.operators.digests import part_files
 from thermogate.sources import formats, small_files
 from thermogate.sources.tables import small_table
 
@@ -50,3 +51,15 @@ def test_no_rows_make_an_empty_table_and_no_path_is_written_twice(rows, out_dir,
     assert write(rows.where("n < 0"), out_dir, "key").isEmpty()
     with pytest.raises(FileExistsError):
         write(rows, out_dir, "key")
+
+
+@pytest.mark.parametrize("write", [small_files.write_tables, small_files.write_csvs])
+def test_tasks_read_and_hash_what_sparks_readers_do(spark, rows, tmp_path, write):
+    odd = ["NULL", "NaN", " ", "\r", "\n\n", '""', '\\"', "\ufeffa", "a\0b", "x" * 2_000_000]
+    more = small_table(rows.sparkSession, [{"text": text, "key": 7} for text in odd], dict(rows.dtypes))
+    rows, path = rows.union(more), f"{tmp_path}/found"
+    found, wanted = write(rows, path, "key", read_once=True), write(rows, f"{tmp_path}/wanted", "key")
+    (tmp_path / "found/key=0/.draft").write_bytes(b"unfinished")
+    assert not found.inputFiles() and found.dtypes == wanted.dtypes and bag(found) == bag(wanted)
+    assert bag(small_files.hash_parts(spark, path)) == bag(part_files(spark, path))
+    assert write(rows.where("n < 0"), f"{tmp_path}/none", "key", read_once=True).isEmpty()

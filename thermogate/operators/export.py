@@ -17,7 +17,7 @@ from thermogate.operators.digests import EMPTY_SHA256, code_sha256, part_files,
 from thermogate.schemas import PHYSICAL_KEY
 from thermogate.sources.formats import empty_file, in_order, write_csv, write_json, write_table
 from thermogate.sources.raw_files import write_files
-from thermogate.sources.small_files import write_csvs, write_tables
+from thermogate.sources.small_files import hash_parts, is_mounted, write_csvs, write_tables
 from thermogate.sources.storage import scratch, write_document
 
 UNPUBLISHED = "LOCAL_CANDIDATE_NOT_PUBLISHED"
@@ -36,10 +36,13 @@ class Artifact:
     count: str
 
     def write(self, rows: DataFrame, folder: str, scope: Sequence[str] = ()) -> DataFrame:
-        """Write the rows in order, with a subfolder per ``scope`` value, and return them as read back."""
+        """Write the rows in order, with a subfolder per ``scope`` value, and return them as read back.
+
+        Rows that were written per batch are to be read once and stored; see ``write_tables``.
+        """
         ordered, path = in_order(rows, self.order, scope), f"{folder}/{self.name}"
         if tuple(scope) == ("batch_id",):
-            return (write_tables if self.format == "parquet" else write_csvs)(ordered, path, "batch_id")
+            return (write_tables if self.format == "parquet" else write_csvs)(ordered, path, "batch_id", read_once=True)
         return (write_table if self.format == "parquet" else write_csv)(ordered, path, scope)
 
 
@@ -90,7 +93,8 @@ def write_outputs(
 
 def artifact_parts(spark: SparkSession, folder: str, per_batch: bool = False) -> DataFrame:
     """The ``part_files`` of the written artifacts, with the ``name`` and perhaps ``batch_id`` that they belong to."""
-    files = part_files(spark, *(f"{folder}/{artifact.name}" for artifact in ARTIFACTS))
+    measure = hash_parts if per_batch and is_mounted(spark, folder) else part_files
+    files = measure(spark, *(f"{folder}/{artifact.name}" for artifact in ARTIFACTS))
     if not per_batch:
         return define(files, name="split_part(path, '/', -2)").drop("path")
     batch_id = "bigint(split_part(split_part(path, '/', -2), '=', 2))"

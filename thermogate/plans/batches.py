@@ -43,7 +43,7 @@ from thermogate.schemas import CURATED, PHYSICAL_KEY, SOURCE_FIELDS, TABLES, Sch
 from thermogate.sources.commits import CommitLog, job_output
 from thermogate.sources.deliveries import Delivery
 from thermogate.sources.formats import read_json, write_json, write_table
-from thermogate.sources.storage import Keep, scratch, scratch_folder, work_folder
+from thermogate.sources.storage import Keep, retain, scratch, scratch_folder, work_folder
 from thermogate.sources.tables import read_candidate, table_path
 
 RESULT = {
@@ -239,7 +239,7 @@ def submit_candidates(delivery: Delivery, manifests: DataFrame, out_dir: str) ->
         read_candidate(spark, f"{folder}/{export.CURATED_FILE.name}", {"batch_id": "bigint"}) for folder in log.folders
     )
     artifacts = {
-        folder: summarize_files(export.artifact_parts(spark, folder, per_batch=True), ["batch_id", "name"])
+        folder: summarize_files(retain(export.artifact_parts(spark, folder, per_batch=True)), ["batch_id", "name"])
         for folder in log.folders
     }
     return gate.Submissions(

@@ -3,34 +3,52 @@
 On a mounted file system Hadoop may start several processes per file just to set permissions, and
 the files are then committed one by one. There, tasks write their own files through Arrow instead.
 Each appears whole, and a repeated task arrives at the same names. Other stores get Spark's writers.
+Tasks also list, read back and hash such files, so that the driver keeps no entry for each.
 
 The rows of a key must be adjacent within each partition, as ``formats.in_order`` leaves them.
 Keys are numbers or plain names, and never null.
 """
 
+import hashlib
+import os
 import sys
 import uuid
-from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import csv
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from thermogate.execution import shuffle_partitions
 from thermogate.sources import formats
 from thermogate.sources.raw_files import file_creator
 from thermogate.sources.storage import exists, qualified
 
 _Encode = Callable[[Iterator[pa.RecordBatch], pa.NativeFile], None]
+_Decode = Callable[[str, pa.Schema], Iterable[pa.RecordBatch]]
+
+_MOUNTED = "file:"
+# How many names, and how much of the content of small files, a task hands to Spark at a time.
+_BATCH_NAMES = 1 << 8
+_BATCH_BYTES = 1 << 22
+
+
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path lies on a mounted file system."""
+    return qualified(spark, path).startswith(_MOUNTED)
 
 
 def _is_mounted(rows: DataFrame, path: str) -> bool:
-    return qualified(rows.sparkSession, path).startswith("file:")
+    return is_mounted(rows.sparkSession, path)
 
 
 def _require_new(rows: DataFrame, path: str) -> None:
@@ -75,8 +93,80 @@ def _write_lines(
     _write_parts(lines, path, key, extension, most, encode)
 
 
-def write_tables(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Write Parquet into a new folder, with a subfolder per ``key``, and return the written rows."""
+def _map_files(
+    spark: SparkSession,
+    folders: Sequence[str],
+    read: Callable[[Iterator[str]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Deal out the subfolders and ``read`` their files. Like Spark's readers, this skips hidden and empty ones."""
+    roots = [qualified(spark, folder).removeprefix(_MOUNTED) for folder in folders]
+
+    def entries(folder: str) -> Iterator[str]:
+        with os.scandir(folder) as listing:
+            yield from (entry.path for entry in listing if not entry.name.startswith((".", "_")))
+
+    def subfolders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for paths in batched((path for root in roots for path in entries(root)), _BATCH_NAMES):
+            yield pa.record_batch({"path": paths})
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+        for batch in batches:
+            pending = batch["path"].to_pylist()
+            while pending:
+                path = pending.pop()
+                if os.path.isdir(path):
+                    pending.extend(sorted(entries(path), reverse=True))
+                elif os.path.getsize(path):
+                    yield path
+
+    listed = spark.range(0, 1, 1, 1).mapInArrow(subfolders, "path string")
+    dealt = listed.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), "path")
+    return dealt.mapInArrow(lambda batches: read(files(batches)), schema)
+
+
+def _read_parts(rows: DataFrame, path: str, key: str, decode: _Decode) -> DataFrame:
+    """What the files hold that ``_write_parts`` made of these rows."""
+    values = rows.drop(key).schema.toNullable()
+    columns = to_arrow_schema(values)
+
+    def read(files: Iterator[str]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
+        for file in files:
+            value = pa.scalar(unquote(os.path.dirname(file).rpartition("=")[2]), pa.string())
+            for batch in decode(file, columns):
+                typed = batch if batch.schema == columns else batch.cast(columns)
+                gathered.append(typed.append_column(key, pa.repeat(value, len(batch))))
+                size += batch.get_total_buffer_size()
+                if size >= _BATCH_BYTES or len(gathered) >= _BATCH_NAMES:
+                    yield pa.concat_batches(gathered)
+                    gathered, size = [], 0
+        if gathered:
+            yield pa.concat_batches(gathered)
+
+    found = _map_files(rows.sparkSession, [path], read, values.add(key, "string"))
+    return found.withColumn(key, F.col(key).cast(rows.schema[key].dataType)).select(rows.columns)
+
+
+def hash_parts(spark: SparkSession, *folders: str) -> DataFrame:
+    """The ``path``, name (``part``), ``bytes`` and ``sha256`` of every data file below these mounted folders."""
+
+    def measure(file: str) -> dict:
+        with open(file, "rb") as stream:
+            digest = hashlib.file_digest(stream, "sha256").hexdigest()
+            return {"path": _MOUNTED + file, "part": os.path.basename(file), "bytes": stream.tell(), "sha256": digest}
+
+    def read(files: Iterator[str]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(some)) for some in batched(map(measure, files), _BATCH_NAMES))
+
+    return _map_files(spark, folders, read, "path string, part string, bytes bigint, sha256 string")
+
+
+def write_tables(rows: DataFrame, path: str, key: str, read_once: bool = False) -> DataFrame:
+    """Write Parquet into a new folder, with a subfolder per ``key``, and return the written rows.
+
+    With ``read_once`` each file costs less to read, but Spark knows no size of the rows: store them before a join.
+    """
     if not _is_mounted(rows, path):
         return formats.write_table(rows, path, [key])
 
@@ -87,19 +177,35 @@ def write_tables(rows: DataFrame, path: str, key: str) -> DataFrame:
             for batch in batches:
                 writer.write_batch(batch)
 
+    def decode(file: str, _: pa.Schema) -> Iterator[pa.RecordBatch]:
+        with pa.OSFile(file) as stream:
+            yield from pq.ParquetFile(stream).iter_batches(use_threads=False)
+
     _require_new(rows, path)
     _write_parts(rows, path, key, "parquet", formats.PARQUET_ROWS_PER_FILE, encode)
+    if read_once:
+        return _read_parts(rows, path, key, decode)
     return formats.read_parquet(rows.sparkSession, [path], rows.schema)
 
 
-def write_csvs(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Write CSV like ``formats.write_csv`` into a new folder, with a subfolder per ``key``, and return the rows."""
+def write_csvs(rows: DataFrame, path: str, key: str, read_once: bool = False) -> DataFrame:
+    """Like ``write_tables``, but in the CSV of ``formats.write_csv``."""
     if not _is_mounted(rows, path):
         return formats.write_csv(rows, path, [key])
+
+    def decode(file: str, columns: pa.Schema) -> list[pa.RecordBatch]:
+        # No record may be longer than a block.
+        blocks = csv.ReadOptions(use_threads=False, block_size=min(os.path.getsize(file), 1 << 30))
+        cells = csv.ConvertOptions(column_types=columns, null_values=[""], strings_can_be_null=True)
+        with pa.OSFile(file) as stream:
+            return csv.read_csv(stream, blocks, csv.ParseOptions(newlines_in_values=True), cells).to_batches()
+
     schema = rows.drop(key).schema
     line, header = formats.csv_line(schema.names), formats.empty_file(schema, "csv")
     _require_new(rows, path)
     _write_lines(rows, line, path, key, "csv", header, formats.CSV_ROWS_PER_FILE)
+    if read_once:
+        return _read_parts(rows, path, key, decode)
     return formats.read_csv(rows.sparkSession, path, rows.schema)
 
 
