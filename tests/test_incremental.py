@@ -170,3 +170,19 @@ def test_the_heirs_of_a_large_withdrawal_are_written_by_several_tasks(small_task
     store.withdraw(small_tasks.createDataFrame([("a.csv", "ROW_COUNT")], ["source_object", "status"]), sensors)
     sizes = ledger_file_sizes(small_tasks, out_dir)
     assert sum(sizes) == store.curated().count() == 2000 and max(sizes) < 1000
+
+
+def test_a_merge_ranks_only_the_versions_that_have_a_rival(spark_at_scale, out_dir, monkeypatch):
+    correction = {"record_id": " r000001", "ingest_time": "2026-02-01T10:05:00Z", "source_object": "b.csv"}
+    intake = envelopes(spark_at_scale, *[{}] * 100, *[{"source_object": "b.csv"}] * 100, correction)
+    store, sensors = CurationStore(spark_at_scale, out_dir), registry(spark_at_scale)
+    ranked, group = [], curation.group_versions
+
+    def counting(rows, *given, **tallies):
+        ranked.append(rows.count())
+        return group(rows, *given, **tallies)
+
+    monkeypatch.setattr(curation, "group_versions", counting)
+    store.merge(intake.where("source_row <= 100"), sensors)
+    changes = store.merge(intake.where("source_row > 90"), sensors).to_curated()
+    assert bag(changes.select("action")) == {("INSERT",): 100, ("UPDATE",): 1} and ranked == [0, 2]

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from thermogate.contract import DEFAULT_CONTRACT, Contract
-from thermogate.execution import concurrently, fits_broadcast, lookup, screen, sparse_lookup
+from thermogate.execution import concurrently, fits_broadcast, lookup, screen, screen_repeats, sparse_lookup
 from thermogate.functions.columns import define, first_code, named, stack
 from thermogate.functions.values import normalized
 from thermogate.operators import curation
@@ -107,8 +107,7 @@ class CurationStore:
             stored = beaten = self._nothing("ledger")
             if not self.is_new:
                 stored = self._current("ledger", in_buckets_of(envelopes))
-                repeats = sized(stored.select(*_KEY).join(envelopes, _KEY, "left_semi"), keep)
-                envelopes = _by_key(envelopes, repeats, "left_anti")
+                envelopes = _by_key(envelopes, _stored_already(envelopes, stored, keep), "left_anti")
             arrivals = curation.screen_keys(envelopes, contract)
             contested = keep(_contest(arrivals, stored.where(_IS_WINNER)))
             if not self.is_new:
@@ -196,13 +195,30 @@ def _fetch(stored: DataFrame, keys: DataFrame, keep: Keep) -> DataFrame:
     return keep(_by_key(stored, sized(keys.select(*_KEY), keep), "left_semi"))
 
 
+def _stored_already(envelopes: DataFrame, stored: DataFrame, keep: Keep) -> DataFrame:
+    """The physical keys that both have. Only those of source objects that both may have are shuffled."""
+    arriving, held = envelopes.select(*_KEY), stored.select(*_KEY)
+    if not fits_broadcast(arriving):
+        held = keep(screen(held, arriving, ["source_object"])[0])
+        arriving, _ = screen(arriving, held, ["source_object"])
+    return sized(held.join(arriving, _KEY, "left_semi"), keep)
+
+
 def _contest(arrivals: DataFrame, stored_winners: DataFrame) -> DataFrame:
-    """The arriving ids that have several versions, with their winner and the stored ``former`` one, if any."""
+    """The arriving ids that have several versions, with their winner and the stored ``former`` one, if any.
+
+    A task sorts all the versions that it ranks, so those without a rival are left out first.
+    """
     ranking = ("record_id", "eligible", "ingest_ts", *PROVENANCE)
-    rivals = stored_winners.join(arrivals.select("record_id").distinct(), "record_id", "left_semi")
+    rivals, ids = stored_winners, arrivals.select("record_id")
+    if fits_broadcast(ids):
+        rivals = rivals.join(ids, "record_id", "left_semi")
     rivals = rivals.selectExpr(*ranking, "struct(source_object, source_row) AS held")
     contenders = stack([arrivals.select(*ranking), rivals])
-    return curation.group_versions(contenders, ["source_sha256"], former="min(held)").where("versions > 1")
+    if not fits_broadcast(arrivals):
+        contenders, _ = screen_repeats(contenders, ["record_id"])
+    ranked = curation.group_versions(contenders, ["source_sha256"], former="min(held)", arrived="any(held IS NULL)")
+    return ranked.where("versions > 1 AND arrived").drop("arrived")
 
 
 def _with_winners(envelopes: DataFrame, contested: DataFrame, contract: Contract) -> DataFrame:
