@@ -7,12 +7,12 @@ import pytest
 
 from tests.support import bag, envelopes, expected_bag, final_plan, registry, tuples
 from thermogate.execution import estimated_bytes, first_per_group, lookup
-from thermogate.operators import checks, curation, defects, gate, picking
+from thermogate.operators import checks, curation, defects, gate, picking, verification
 from thermogate.plans import curation as curation_jobs
 from thermogate.plans import governance, insights, intake, quality, release
-from thermogate.schemas import PHYSICAL_KEY
+from thermogate.schemas import PHYSICAL_KEY, TABLES
 from thermogate.sources.storage import retain
-from thermogate.sources.tables import read_tables
+from thermogate.sources.tables import read_tables, small_table
 
 
 def largest_share(rows):
@@ -132,6 +132,17 @@ def test_winners_take_one_scan_and_one_shuffle_after_a_partial_aggregate(unaided
     assert "struct<record_id:string,ingest_time:string,source_object:string,source_row:bigint,parse_ok:string>" in plan
 
 
+def test_ordinals_are_audited_without_sorting_the_envelopes(unaided):
+    ordinals = {"whole": range(1, 201), "doubled": [*range(1, 64), 63, *range(65, 201)], "unnumbered": [None] * 200}
+    rows = ({"source_object": f"raw/{key}", "source_row": row} for key, numbers in ordinals.items() for row in numbers)
+    claims = [{"key": key, "bytes": 1, "records": 200, "sha256": "a" * 64} for key in ordinals]
+    manifest = {"batch_id": 1, "folder_uri": "raw", "objects": claims}
+    manifests = small_table(unaided, [manifest], TABLES["trusted_manifests"])
+    audit = verification.audit_staged_records(envelopes(unaided, *rows), manifests).select("source_object", "status")
+    assert dict(tuples(audit)) == {"raw/whole": "OK", "raw/doubled": "ORDINALS", "raw/unnumbered": "ORDINALS"}
+    assert re.findall(r"(\w+)Aggregate.*partial_min\(source_row", final_plan(audit)) == ["Hash"]
+
+
 def test_filters_reach_the_scan(unaided, tiny_dir):
     assert "EqualTo(dataset_id,curated_candidate)" in final_plan(governance.catalog_lookup(unaided, tiny_dir))
     assert "EqualTo(object_key,observations_a.csv)" in final_plan(intake.read_csv_source(unaided, tiny_dir))

@@ -164,15 +164,16 @@ def audit_staged_records(envelopes: DataFrame, manifests: DataFrame) -> DataFram
     """Check per source object that staging kept digest, record count and the ordinals 1 to that count.
 
     Ordinals are gathered in bitmaps, which finds a repeated one exactly without shuffling the rows.
+    Each bitmap is one bigint, as Spark would sort all rows of a task to aggregate wider ones.
     """
     blocks = (
-        define(type_envelopes(envelopes), block="bitmap_bucket_number(source_row)")
+        define(type_envelopes(envelopes), block="shiftright(source_row, 6)")
         .groupBy("source_object", "source_sha256", "block")
         .agg(
             *named(
                 envelopes="count(*)",
                 unparsed="count_if(NOT parsed)",
-                ordinals="bitmap_count(bitmap_construct_agg(bitmap_bit_position(source_row)))",
+                ordinals="coalesce(bit_count(bit_or(shiftleft(1L, int(source_row & 63)))), 0)",
                 lowest="min(source_row)",
                 highest="max(source_row)",
             )
