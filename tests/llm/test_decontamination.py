@@ -164,3 +164,31 @@ def test_every_text_of_a_large_corpus_shapes_the_latent_space(spark):
     (block,) = decontamination._benchmark_blocks(rows, benchmark(spark, [(1, prose(20, 1), None)]), LeakSearch())
     vectors = block._projection[latent_space.terms_of(bare_words(pa.array(topics)).hashes)]
     assert (np.linalg.norm(vectors, axis=1) > 1).sum() == len(topics)
+
+
+def test_the_fit_reads_stored_terms_and_finds_the_space_of_the_texts(spark, monkeypatch):
+    rows = documents(spark, [*ODD_TEXTS, *(prose(length, length) for length in range(1, 200))])
+    fit, columns, wanted = decontamination.fit_projection, [], []
+
+    def both_ways(*given):
+        *settings, corpus = given
+        columns.extend(corpus.columns)
+        wanted.append(fit(*settings, rows.selectExpr("text", f"{corpus.first().weight}D AS weight")))
+        return fit(*given)
+
+    monkeypatch.setattr(decontamination, "fit_projection", both_ways)
+    (block,) = decontamination._benchmark_blocks(rows, benchmark(spark, [(1, prose(20, 1), None)]), LeakSearch(rank=2))
+    assert columns == ["terms", "weight"]
+    assert np.allclose(np.abs(block._projection), np.abs(wanted[0]), atol=1e-3)
+
+
+@pytest.mark.parametrize("n_vectors", [1, 500])
+def test_ruling_vectors_out_by_length_loses_no_pair(n_vectors):
+    rng = np.random.default_rng(0)
+    wanted = latent_space.Passages.of(bare_words(pa.array([prose(8 + n % 24, n) for n in range(60)]))).words()
+    queries = pa.table({"item_id": range(len(wanted)), "words": pack_rows(wanted), "answer": [b"x"] * len(wanted)})
+    projection = rng.standard_normal((latent_space.N_TERMS, 3))
+    block = decontamination._BenchmarkBlock(queries, np.ones(latent_space.N_TERMS), projection, LeakSearch())
+    vectors = rng.standard_normal((n_vectors, 3)) * rng.lognormal(size=(n_vectors, 1))
+    found = [pair for rows, near, _ in block._reaching(vectors) for pair in zip(rows, near)]
+    assert sorted(found) == list(zip(*np.nonzero(vectors @ block._directions > 0.4 * block._norms)))

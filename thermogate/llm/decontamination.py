@@ -29,6 +29,7 @@ from thermogate.llm.latent_space import (
     inverse_frequencies,
     project,
     terms_of,
+    text_terms,
 )
 from thermogate.llm.shared_runs import RunIndex
 from thermogate.llm.tasks import chunks, filter_texts, map_batches, map_texts
@@ -42,6 +43,7 @@ _MAX_COSINES = 1 << 18
 _MAX_CANDIDATES = 1 << 12
 # The size of the table in which a passage's words are ticked off by hash.
 _SLOTS = 1 << 10
+_ROUNDING_MARGIN = 1.001
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class LeakSearch:
 
     Term weights and the latent space come from all passages, and all are searched. In the fit, the
     benchmark gets ``benchmark_share`` of the total weight, and each of the ``iterations`` scans the
-    documents once. Tasks get the benchmark in blocks of about ``block_bytes``, with one scan per block.
+    stored terms once. Tasks get the benchmark in blocks of about ``block_bytes``, with one scan per block.
     """
 
     min_cosine: float = 0.5
@@ -128,6 +130,9 @@ class _BenchmarkBlock:
         vectors = project(terms_of(self._words), projection)
         self._norms = np.linalg.norm(vectors, axis=1)
         self._directions = np.ascontiguousarray(vectors.T / np.maximum(self._norms, 1e-20))
+        self._by_extent = np.argsort(search.min_extent * self._norms)
+        self._min_extents = search.min_extent * self._norms[self._by_extent]
+        self._sorted_directions = self._directions.T[self._by_extent]
         self._min_cosines = np.where(self._lengths < PASSAGE_WORDS, -np.inf, search.min_cosine)
         self._slots = _slots(self._words)
         self._runs = RunIndex(self._words, min(search.min_words, search.run_words))
@@ -138,6 +143,18 @@ class _BenchmarkBlock:
         present[np.arange(len(windows))[:, None] * _SLOTS + _slots(windows)] = True
         return (present.take(window[:, None] * _SLOTS + self._slots[query]) * self._weight_shares[query]).sum(axis=1)
 
+    def _reaching(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of a vector, a benchmark passage along which it extends far enough, and their cosine.
+
+        No vector extends beyond its own length, so the many short ones are held against few benchmark passages.
+        """
+        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        for band in np.split(np.argsort(lengths), [len(lengths) * 3 // 4, len(lengths) * 19 // 20]):
+            reach = np.searchsorted(self._min_extents, lengths[band].max(initial=0) * _ROUNDING_MARGIN, "right")
+            extents = vectors[band] @ self._sorted_directions[:reach].T
+            row, place = np.divmod(np.flatnonzero(extents > self._min_extents[:reach]), max(reach, 1))
+            yield band[row], self._by_extent[place], extents[row, place] / lengths[band[row]]
+
     def _latent_candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of a passage, a benchmark passage near it, and their cosine."""
         step = max(_MAX_COSINES // max(len(self._norms), 64), 64)
@@ -145,10 +162,7 @@ class _BenchmarkBlock:
             firsts = passages.firsts[start : start + step]
             halves = project(terms_of(passages.rows[firsts[0] : firsts[-1] + 2]), self._projection)
             vectors = (halves[:-1] + halves[1:])[firsts - firsts[0]]
-            extents = (vectors @ self._directions).ravel()
-            near = np.flatnonzero(extents.reshape(len(firsts), -1) > self._search.min_extent * self._norms)
-            passage, query = np.divmod(near, len(self._norms))
-            cosines = extents[near] / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[passage]
+            passage, query, cosines = map(np.concatenate, zip(*self._reaching(vectors)))
             close = np.flatnonzero(cosines >= self._min_cosines[query])
             windows = passages.words(slice(start, start + step), margin=1)
             for batch in np.split(close, range(_MAX_CANDIDATES, len(close), _MAX_CANDIDATES)) if len(close) else ():
@@ -223,9 +237,9 @@ def _benchmark_passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
 
 
 def _fit_latent_space(
-    documents: DataFrame, n_passages: int, queries: DataFrame, idf: np.ndarray, search: LeakSearch
+    corpus: DataFrame, n_passages: int, queries: DataFrame, idf: np.ndarray, search: LeakSearch
 ) -> np.ndarray:
-    texts = documents.select("text", F.lit((1 - search.benchmark_share) / n_passages).alias("weight"))
+    texts = corpus.select("terms", F.lit((1 - search.benchmark_share) / n_passages).alias("weight"))
     passages = queries.select("terms", F.lit(search.benchmark_share / queries.count()).alias("weight"))
     return fit_projection(passages, idf, search.rank, search.iterations, search.seed, texts)
 
@@ -234,10 +248,11 @@ def _benchmark_blocks(documents: DataFrame, benchmark: DataFrame, search: LeakSe
     with scratch(documents.sparkSession) as keep:
         queries = keep(_benchmark_passages(benchmark, search))
         n_bytes = queries.agg(F.sum(F.length("answer") + 4 * search.rank + 32 * PASSAGE_WORDS)).first()[0]
-        idf, n_passages = inverse_frequencies(documents)
+        corpus = keep(text_terms(documents))
+        idf, n_passages = inverse_frequencies(corpus)
         if not n_bytes or not n_passages:
             return
-        projection = _fit_latent_space(documents, n_passages, queries, idf, search)
+        projection = _fit_latent_space(corpus, n_passages, queries, idf, search)
         n_blocks = math.ceil(n_bytes / search.block_bytes)
         for number in range(n_blocks):
             block = queries.where(F.pmod(F.xxhash64("item_id", "words"), n_blocks) == number).toArrow()

@@ -7,6 +7,7 @@ is fixed by the number of terms and the rank, is collected. Every passage takes
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from thermogate.functions.columns import define, stack
-from thermogate.llm.arrays import bounds_of, expand, pack_rows, unpack_rows
-from thermogate.llm.tasks import chunks, map_batches, map_groups
+from thermogate.llm.arrays import bounds_of, cut_bytes, expand, pack_rows, raw_bytes, unpack_rows
+from thermogate.llm.tasks import chunks, map_batches, map_groups, map_texts
 from thermogate.llm.words import Words, bare_words
 
 STRIDE = 16
@@ -30,7 +31,11 @@ _SHARD_PASSAGES = 32_768
 # Each step updates the sum of every term in it, so larger steps cost less per word.
 _STEP_BYTES = 1 << 20
 _STEP_PASSAGES = 1 << 14
+# So many vectors are gathered at a time, which stay in the processor's cache until they are added up.
+_GATHERED = 1 << 10
+_HALF_BYTES = 2 * STRIDE
 _BAND_TERMS = 512
+_TERMS = pa.schema({"terms": pa.binary()})
 _FREQUENCIES = pa.schema({"term": pa.int64(), "passages": pa.int64()})
 _BANDS = pa.schema({"band": pa.int64(), "values": pa.binary()})
 
@@ -69,20 +74,44 @@ class Passages(NamedTuple):
         return self.rows[rows].reshape(len(rows), rows.shape[1] * STRIDE)
 
 
-def inverse_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
-    """The IDF weight of every term, counted over all passages of all documents, and the number of passages."""
+def _packed_terms(texts: pa.Array) -> pa.Array:
+    passages = Passages.of(bare_words(texts))
+    used = np.zeros(len(passages.rows), bool)
+    used[passages.firsts] = used[passages.firsts + 1] = True
+    halves = terms_of(passages.rows).astype(np.uint16)[used]
+    return cut_bytes(halves.tobytes(), bounds_of(np.bincount(passages.texts) + 1) * _HALF_BYTES)
+
+
+def text_terms(documents: DataFrame) -> DataFrame:
+    """Each whole text as packed 16-bit ``terms``, filled up with blanks to the end of its last passage."""
+    return map_texts(documents, lambda texts: [_packed_terms(texts)], _TERMS, [])
+
+
+def _passage_groups(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bounded groups of the passages in packed terms: their halves, the first half of each, and its text."""
+    data, bounds = raw_bytes(packed)
+    halves = np.frombuffer(data, np.uint16).reshape(-1, STRIDE)
+    all_texts = np.repeat(np.arange(len(packed)), np.diff(bounds) // _HALF_BYTES - 1)
+    for start in range(0, len(all_texts), _STEP_PASSAGES):
+        texts = all_texts[start : start + _STEP_PASSAGES]
+        firsts = start + np.arange(len(texts)) + texts
+        yield halves[firsts[0] : firsts[-1] + 2], firsts - firsts[0], texts
+
+
+def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """The IDF weight of every term, counted over all passages of ``text_terms``, and the number of passages."""
 
     def count(batches):
         holding = np.zeros(N_TERMS, np.int64)
-        for chunk in chunks(batches):
-            terms = np.sort(terms_of(Passages.of(bare_words(chunk["text"])).words()).astype(np.int32))
+        for halves, firsts, _ in (group for batch in batches for group in _passage_groups(batch["terms"])):
+            terms = np.sort(np.hstack([halves[firsts], halves[firsts + 1]]).astype(np.int32))
             terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
             counts = np.bincount(terms.ravel(), minlength=N_TERMS)
             counts[BLANK] = len(terms)
             holding += counts
         yield np.flatnonzero(holding), holding[holding > 0]
 
-    counted = map_batches(documents.select("text"), count, _FREQUENCIES).groupBy("term").sum("passages").toArrow()
+    counted = map_batches(texts.select("terms"), count, _FREQUENCIES).groupBy("term").sum("passages").toArrow()
     holding = np.bincount(*(values.to_numpy() for values in counted.columns), N_TERMS)
     weights = np.log((holding[BLANK] + 2) / (holding + 1))
     weights[BLANK] = 0
@@ -103,11 +132,16 @@ def _add_by_term(sums: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> No
     counts = np.bincount(terms.ravel())
     present = np.flatnonzero(counts[1:]) + 1
     starts, counts = bounds_of(counts)[present], counts[present]
-    # A term's rows are taken in runs of 1, 2, 4 and so on, so that runs of one length form a matrix.
-    for length in 1 << np.arange(int(counts.max(initial=0)).bit_length()):
-        due = np.flatnonzero(counts & length)
-        sums[present[due]] += project(holders[starts[due, None] + np.arange(length)], vectors)
-        starts[due] += length
+    # The rows of equally frequent terms form a matrix, so each sum is updated only once.
+    order = np.argsort(counts, kind="stable")
+    for length, first, number in zip(*np.unique(counts[order], return_index=True, return_counts=True)):
+        due, step = order[first : first + number], max(_GATHERED // length, 1)
+        rows, targets = holders[starts[due] + np.arange(length)[:, None]], present[due]
+        for start in range(0, number, step):
+            total = sums.take(targets[start : start + step], axis=0)
+            for top in range(0, length, _GATHERED):
+                total += vectors.take(rows[top : top + _GATHERED, start : start + step], axis=0).sum(axis=0)
+            sums[targets[start : start + step]] = total
 
 
 def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -119,17 +153,12 @@ def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Bounded groups of passages: the 16-bit terms of their halves, the first half of each, and their weights."""
-    for chunk in chunks(batches, _STEP_BYTES):
-        given, whole = chunk.filter(chunk["terms"].is_valid()), chunk.filter(chunk["terms"].is_null())
-        if len(given):
-            halves = unpack_rows(given["terms"], np.uint16).reshape(-1, STRIDE)
-            yield halves, np.arange(0, len(halves), 2), given["weight"].to_numpy()
-        if len(whole):
-            passages = Passages.of(bare_words(whole["text"]))
-            halves, weights = terms_of(passages.rows).astype(np.uint16), whole["weight"].to_numpy()[passages.texts]
-            for start in range(0, len(weights), _STEP_PASSAGES):
-                firsts = passages.firsts[start : start + _STEP_PASSAGES]
-                yield halves[firsts[0] : firsts[-1] + 2], firsts - firsts[0], weights[start : start + _STEP_PASSAGES]
+    for batch in batches:
+        given, whole = batch.filter(batch["terms"].is_valid()), batch.filter(batch["terms"].is_null())
+        split = ((_packed_terms(chunk["text"]), chunk["weight"]) for chunk in chunks([whole], _STEP_BYTES))
+        for packed, weights in chain([(given["terms"], given["weight"])], split):
+            for halves, firsts, texts in _passage_groups(packed):
+                yield halves, firsts, weights.to_numpy()[texts]
 
 
 def _gram_product(shards: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -174,7 +203,8 @@ def fit_projection(
 
     ``passages`` is a stored table, not empty, of packed 16-bit ``terms`` and a ``weight``. ``texts``
     adds all passages of each ``text``, each with that row's ``weight``. The texts are scanned once per
-    iteration and never shuffled. Every task sends a whole product, so there is only one per core.
+    iteration and never shuffled; given as a stored table of ``text_terms``, they are not split into
+    words each time. Every task sends a whole product, so there is only one per core.
     """
     shards = define(passages, text="string(NULL)").repartition(math.ceil(passages.count() / _SHARD_PASSAGES))
     if texts is not None:
