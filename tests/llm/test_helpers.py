@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import components
 from tests.support import tuples
 from thermogate.llm.components import connected_components
-from thermogate.llm.tasks import chunks, map_groups
+from thermogate.llm.tasks import chunks, map_batches, map_groups
 from thermogate.llm.words import bare_words, ngrams, spaced_words
 from thermogate.sources.storage import scratch
 
@@ -42,6 +42,23 @@ def test_chunks_are_bounded_and_lose_nothing():
     assert max(map(len, parts)) <= 4
 
 
+def batch_sizes(session):
+    rows = session.range(0, 1000, 1, 1).selectExpr("rpad(string(id), 10000, 'x') AS text")
+    schema = pa.schema({"rows": pa.int64()})
+    return [size for (size,) in tuples(map_batches(rows, lambda batches: [[list(map(len, batches))]], schema))]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    sizes = batch_sizes(spark.newSession())
+    assert sum(sizes) == 1000 and max(sizes) < 250
+
+
+def test_a_batch_size_chosen_for_the_session_holds(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
+    assert batch_sizes(session) == [1000]
+
+
 def test_groups_that_span_several_batches_arrive_whole(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

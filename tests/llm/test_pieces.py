@@ -1,6 +1,7 @@
 import os
 import random
 from itertools import product
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import dicts, stored, tuples
 from thermogate.llm import jobs
 from thermogate.llm.pieces import DEFAULT_MODEL, decode_ids, encode_texts, load_vocabulary
@@ -35,6 +36,23 @@ def test_ids_equal_those_of_the_sentencepiece_library(vocabulary, library, texts
     assert vocabulary.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+def test_words_are_remembered_between_blocks_within_a_bound(library, monkeypatch):
+    monkeypatch.setattr("thermogate.llm.pieces._REMEMBERED_BYTES", 10_000)
+    vocabulary, sizes = load_vocabulary(), []
+    for seed in range(20):
+        texts = [prose(50, seed), prose(50, seed + 1)]
+        assert vocabulary.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+        sizes.append(vocabulary._remembered.nbytes)
+    assert 5_000 < max(sizes) <= 10_000 and sizes != sorted(sizes)
+
+
+def test_a_large_partition_is_encoded_in_small_blocks(spark):
+    rows = spark.range(0, 1000, 1, 1).selectExpr("rpad(string(id), 10000, 'x') AS text")
+    measuring = SimpleNamespace(encode=lambda texts: pa.array([[texts.nbytes]] * len(texts)))
+    sizes = [row["ids"][0] for row in dicts(encode_texts(rows, measuring, []))]
+    assert len(sizes) == 1000 and max(sizes) < 1_100_000
+
+
 def test_a_unigram_model_gets_the_best_of_all_segmentations():
     rng = random.Random(2)
     spellings = ["".join(letters) for length in range(1, 8) for letters in product("ab", repeat=length)]

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding.
 
-Each task cuts a block of texts into marked words, segments every distinct word once (see
-``viterbi``) and spreads the ids back over the texts. Nothing is shuffled. The ``sentencepiece``
-package only reads the model file.
+Each task cuts a block of texts into marked words, segments the distinct words that it does not
+remember from earlier blocks (see ``viterbi``) and spreads the ids back over the texts. Nothing is
+shuffled. The ``sentencepiece`` package only reads the model file.
 """
 
 import os
@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermogate.llm.arrays import bounds_of, cut_bytes, lists, raw_bytes
-from thermogate.llm.tasks import column, map_texts, without
+from thermogate.llm.tasks import column, map_texts, record_batch, without
 from thermogate.llm.viterbi import Segmenter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 WORD_MARK = "▁"
 
-# Larger blocks have fewer distinct words per byte, and need about fifteen times their size in memory.
-_BLOCK_BYTES = 1 << 23
+# A block needs about fifteen times its size in memory.
+_BLOCK_BYTES = 1 << 20
+# Of the words of earlier blocks and their ids, no more than this is remembered.
+_REMEMBERED_BYTES = 1 << 23
+_SEGMENTED = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 _ENCODED = pa.schema({"ids": pa.list_(pa.int32()), "n_tokens": pa.int64()})
 
 
@@ -42,6 +45,10 @@ class Vocabulary:
         self._surfaces = pa.array([*surfaces, "\N{REPLACEMENT CHARACTER}".encode()], pa.binary())
         joinable = set("".join(piece for piece in ids if len(piece) > 1))
         self._stands_alone = bytes(byte < 128 and chr(byte) not in joinable for byte in range(256))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._remembered = record_batch(_SEGMENTED, [[], []])
 
     def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut where no piece can reach across: before a run of marks, and around characters that stand alone."""
@@ -55,13 +62,23 @@ class Vocabulary:
         edges = np.flatnonzero(cuts)
         return cut_bytes(data, edges).view(pa.string()), np.searchsorted(edges, bounds)
 
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each of some distinct words."""
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"]))).sort()
+        ids, bounds = self._segmenter.segment(new.to_numpy(zero_copy_only=False))
+        segmented = record_batch(_SEGMENTED, [new, lists(np.asarray(ids), np.asarray(bounds))])
+        self._remembered = pa.concat_batches([self._remembered, segmented])
+        if self._remembered.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        known = pa.concat_batches([known, segmented])
+        return known["ids"].take(pc.index_in(words, known["word"]))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         words, word_bounds = self._marked_words(texts)
         words = words.dictionary_encode()
-        order = pc.sort_indices(words.dictionary).to_numpy()
-        ids, bounds = self._segmenter.segment(words.dictionary.take(order).to_numpy(zero_copy_only=False))
-        spread = lists(np.asarray(ids), np.asarray(bounds)).take(np.argsort(order)).take(words.indices)
+        spread = self._word_ids(words.dictionary).take(words.indices)
         return lists(spread.values, spread.offsets.to_numpy()[word_bounds])
 
     def decode(self, ids: pa.Array) -> pa.Array:

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 1 << 18
 # What a row counts besides its text, so that a chunk of tiny texts is bounded too.
 _ROW_BYTES = 512
+# Each batch is copied several times outside the JVM's heap, and Spark by itself lets it reach 64 MB.
+_BATCH_BYTES = 1 << 21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def column(name: str) -> Column:
@@ -43,12 +46,31 @@ def record_batch(schema: pa.Schema, columns: Sequence) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _map_in_arrow(
+    rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType
+) -> DataFrame:
+    """``mapInArrow`` over small batches, in workers that hand freed memory back before they wait for another task.
+
+    Spark reads the batch size only when the plan runs, so it stays set in the session. One set before is respected.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        # The system's pool is the allocator that NumPy uses too.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(task, schema)
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
-    return rows.mapInArrow(
-        lambda batches: (record_batch(schema, columns) for columns in compute(batches)), from_arrow_schema(schema)
+    return _map_in_arrow(
+        rows, lambda batches: (record_batch(schema, columns) for columns in compute(batches)), from_arrow_schema(schema)
     )
 
 
@@ -76,7 +98,7 @@ def map_groups(
         if parts:
             yield record_batch(schema, compute(pa.concat_batches(parts)))
 
-    return rows.repartition(*by).sortWithinPartitions(*by, order).mapInArrow(each_group, from_arrow_schema(schema))
+    return _map_in_arrow(rows.repartition(*by).sortWithinPartitions(*by, order), each_group, from_arrow_schema(schema))
 
 
 def _aliases(names: Sequence[str]) -> dict[str, str]:
@@ -104,13 +126,13 @@ def map_texts(
             yield pa.record_batch(chunk.columns[: len(carried)] + computed.columns, [*carried.values(), *schema.names])
 
     fields = source.schema.fields[: len(carried)] + from_arrow_schema(schema).fields
-    return source.mapInArrow(extend, StructType(fields)).toDF(*carried, *schema.names)
+    return _map_in_arrow(source, extend, StructType(fields)).toDF(*carried, *schema.names)
 
 
 def filter_texts(documents: DataFrame, accept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose text is accepted, with all their columns unchanged. Nothing is shuffled."""
     source = documents.toDF(*_aliases(documents.columns).values())
-    accepted = source.mapInArrow(
-        lambda batches: (chunk.filter(accept(chunk["text"])) for chunk in chunks(batches)), source.schema
+    accepted = _map_in_arrow(
+        source, lambda batches: (chunk.filter(accept(chunk["text"])) for chunk in chunks(batches)), source.schema
     )
     return accepted.toDF(*documents.columns)
